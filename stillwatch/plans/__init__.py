@@ -5,3 +5,24 @@ appear as digests and lists as text. Tables and files that a job writes go to a
 ``spark.checkpoint.dir``. Where SQL can state a job's result, a ``*_SQL`` constant beside it does so
 in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job of this package, by name."""
+    jobs = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters == ["spark", "tables"] and not name.startswith("_"):
+                jobs[name] = function
+    return jobs

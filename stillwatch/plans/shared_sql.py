@@ -3,7 +3,7 @@
 SOUND_IMAGE = """coalesce(
     frame_dtype = '|u1' AND len(frame_shape) = 3 AND frame_shape[3] = 3
     AND frame_shape[1] > 0 AND frame_shape[2] > 0
-    AND octet_length(frame) = frame_shape[1]::BIGINT * frame_shape[2] * 3, false)"""
+    AND octet_length(frame) = frame_shape[1]::HUGEINT * frame_shape[2] * 3, false)"""
 
 USABLE_FRAMES = f"""usable_frames AS (
     SELECT DISTINCT ON (camera_id, frame_no) * FROM frames
