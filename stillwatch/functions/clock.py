@@ -11,6 +11,11 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def instant(epoch_micros: int | None) -> Column:
+    """A timestamp literal that has never passed through a local time zone."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("bigint"))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division that goes toward minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

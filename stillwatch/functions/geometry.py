@@ -36,15 +36,23 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def bounding_box(points: Column) -> Column:
-    """The smallest upright box around an outline."""
-    left, top = F.array_min(points["x"]), F.array_min(points["y"])
-    return F.struct(
-        left.alias("x"),
-        top.alias("y"),
-        (F.array_max(points["x"]) - left + 1).alias("w"),
-        (F.array_max(points["y"]) - top + 1).alias("h"),
-    )
+def bounding_box(points: Column, *labels: Column) -> Column:
+    """The smallest upright box around an outline, with any ``labels`` as its first fields."""
+
+    def box(ends: Column) -> Column:
+        left, right, top, bottom = (ends[index] for index in range(4))
+        sides = {"x": left, "y": top, "w": right - left + 1, "h": bottom - top + 1}
+        return F.struct(*labels, *(side.alias(name) for name, side in sides.items()))
+
+    # Spark shares no work within a lambda, so each value that is used twice is passed through one.
+    axes = F.array(points["x"], points["y"])
+    ends = F.flatten(F.transform(axes, lambda axis: F.array(F.array_min(axis), F.array_max(axis))))
+    return F.transform(F.array(ends), box)[0]
+
+
+def bounding_boxes(contours: Column | str) -> Column:
+    """The box of each outline in an array."""
+    return F.transform(contours, lambda points: bounding_box(points))
 
 
 def centre(box: Column) -> tuple[Column, Column]:
@@ -60,11 +68,11 @@ def centre_cell(box: Column) -> Column:
 
 def covered_cells(box: Column) -> Column:
     """The row-major numbers of the view's grid cells that a box touches."""
-    columns = _cell_range(box["x"], box["w"], VIEW_WIDTH)
-    rows = _cell_range(box["y"], box["h"], VIEW_HEIGHT)
-    return F.flatten(
-        F.transform(rows, lambda y: F.transform(columns, lambda x: y * CELL_COLUMNS + x))
-    )
+    left, right, is_across = _cell_range(box["x"], box["w"], VIEW_WIDTH)
+    top, bottom, is_down = _cell_range(box["y"], box["h"], VIEW_HEIGHT)
+    row_starts = F.sequence(top * CELL_COLUMNS, bottom * CELL_COLUMNS, F.lit(CELL_COLUMNS))
+    cells = F.flatten(F.transform(row_starts, lambda start: F.sequence(start + left, start + right)))
+    return F.when(is_across & is_down, cells).otherwise(F.array())
 
 
 def shared_pixels(a: Column, b: Column) -> Column:
@@ -103,8 +111,8 @@ def _shared_length(a: Column, b: Column, start: str, length: str) -> Column:
     return F.greatest(end - F.greatest(a[start], b[start]), F.lit(0))
 
 
-def _cell_range(start: Column, length: Column, view_length: int) -> Column:
+def _cell_range(start: Column, length: Column, view_length: int) -> tuple[Column, Column, Column]:
+    """The first and last cell along one axis, and whether anything lies inside the view."""
     first = F.greatest(start, F.lit(0))
     last = F.least(start + length - 1, F.lit(view_length - 1))
-    cells = F.sequence((first / CELL_SIZE).cast("int"), (last / CELL_SIZE).cast("int"))
-    return F.when(first <= last, cells).otherwise(F.array())
+    return (first / CELL_SIZE).cast("int"), (last / CELL_SIZE).cast("int"), first <= last

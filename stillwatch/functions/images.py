@@ -119,9 +119,9 @@ def per_image(
     return F.arrow_udf(apply, return_type)(image)
 
 
-def _stripes(image: np.ndarray, length: int) -> list[memoryview]:
+def _stripes(image: np.ndarray, length: int) -> list[bytes]:
     flat = image.reshape(-1)
-    return [flat[start : start + length].data for start in range(0, flat.size, length)]
+    return [flat[start : start + length].tobytes() for start in range(0, flat.size, length)]
 
 
 def _digest(image: np.ndarray) -> dict:

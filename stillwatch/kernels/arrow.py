@@ -13,8 +13,8 @@ def to_images(pixels: pa.Array, shapes: pa.Array) -> Iterator[np.ndarray]:
 
 
 def from_pixels(images: Sequence[np.ndarray]) -> pa.Array:
-    """A ``binary`` column of row-major pixels."""
-    return pa.array([np.ascontiguousarray(image).reshape(-1).data for image in images], pa.binary())
+    """A ``binary`` column of row-major pixels. They are copied: Arrow never frees a memoryview."""
+    return pa.array([image.tobytes() for image in images], pa.binary())
 
 
 def from_images(images: Sequence[np.ndarray]) -> pa.Array:

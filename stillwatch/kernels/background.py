@@ -1,60 +1,54 @@
 """Nearest-neighbour background models after Zivkovic and van der Heijden (2006).
 
-A model keeps up to 21 earlier values of each pixel in a short, a medium and a long memory. Which
+A model keeps seven earlier values of each pixel in each of a short, medium and long memory. Which
 frames those come from depends only on the frame's position ``t`` in its recording, never on the
 pixels, and no pixel looks at another. A recording can therefore be split in time (given a short
 lead-in) or in space, and every piece gives exactly the masks of one unbroken pass.
 """
 
 from bisect import bisect_right
+from collections.abc import Sequence
 from functools import cache
-from math import log
+from math import lcm, log
 
 import numpy as np
 
 SHADOW = 127
 FOREGROUND = 255
 NEAR_DISTANCE = 20
-WARMUP_FRAMES = 4
 
 _NEIGHBOURS = 2
 _SAMPLES_PER_MEMORY = 7
-_STRIDES = (1, 8, 64)
-_MEMORIES = len(_STRIDES)
-_CAPACITY = _SAMPLES_PER_MEMORY * _MEMORIES
 _HISTORY_FRAMES = 500
 # The weight that a frame has left as it enters and leaves the short, medium and long memory.
 _FADING = (1.0, 0.7, 0.4, 0.1)
-
-ALIGNMENT = max(_STRIDES)
+_MEMORIES = len(_FADING) - 1
 
 
 class StridedBackground:
-    """Remembers the last seven frames, and the last seven of every 8th and of every 64th."""
+    """Remembers, for each stride, the last seven frames whose position is a multiple of it."""
 
-    def __init__(self, pixel_count: int):
+    def __init__(self, pixel_count: int, strides: Sequence[int]):
+        self.alignment = lcm(*strides)
+        self._strides = strides
         self._times: list[int] = []
-        self._values = np.empty((_CAPACITY, pixel_count), dtype=np.uint8)
-        self._stable = np.empty((_CAPACITY, pixel_count), dtype=bool)
+        shape = (_SAMPLES_PER_MEMORY * len(strides) + 1, pixel_count)
+        self._values, self._stable = np.empty(shape, np.uint8), np.empty(shape, bool)
 
-    @staticmethod
-    def lead_in() -> list[int]:
-        """How far before an aligned position the frames lie that later masks depend on."""
-        start = 2 * _SAMPLES_PER_MEMORY * ALIGNMENT
-        samples = _sample_times(start)
-        return sorted(start - t for t in samples.union(*map(_sample_times, samples)))
+    def lead_in(self) -> list[int]:
+        """How far before a multiple of ``alignment`` the frames lie that later masks depend on."""
+        start = 2 * _SAMPLES_PER_MEMORY * self.alignment
+        samples = self._sample_times(start)
+        return sorted(start - t for t in samples.union(*map(self._sample_times, samples)))
 
     def apply(self, t: int, pixels: np.ndarray) -> np.ndarray:
         """Return the mask of frame ``t`` and learn the frame."""
-        self._keep_only(_sample_times(t))
+        self._forget_before(t)
         count = len(self._times)
         newest = sorted(range(count), key=self._times.__getitem__)[-_NEIGHBOURS:]
         mask, stable = _classify(pixels, self._values[:count], self._stable[:count], newest)
-
-        needed = _sample_times(t + 1)
-        slot = next((i for i, u in enumerate(self._times) if u not in needed), count)
-        self._times[slot : slot + 1] = [t]
-        self._values[slot], self._stable[slot] = pixels, stable
+        self._times.append(t)
+        self._values[count], self._stable[count] = pixels, stable
         return mask
 
     def save(self) -> bytes:
@@ -77,7 +71,16 @@ class StridedBackground:
         size = self._values.shape[1]
         return np.dtype([("t", "<i8"), ("values", "u1", (size,)), ("stable", "u1", (-(-size // 8),))])
 
-    def _keep_only(self, times: set[int]) -> None:
+    def _sample_times(self, t: int) -> set[int]:
+        return {
+            u
+            for stride in self._strides
+            for u in range((t - 1) // stride * stride, -1, -stride)[:_SAMPLES_PER_MEMORY]
+        }
+
+    def _forget_before(self, t: int) -> None:
+        """Drop the samples that frame ``t`` no longer uses, keeping the others side by side."""
+        times = self._sample_times(t)
         for slot in reversed(range(len(self._times))):
             if self._times[slot] not in times:
                 last = len(self._times) - 1
@@ -96,13 +99,13 @@ class RenewingBackground:
     """
 
     def __init__(self, pixel_count: int, seed: int):
+        self.alignment = 1
         self._seed = seed % 2**64
-        self._values = np.zeros((_CAPACITY, pixel_count), dtype=np.uint8)
-        self._stable = np.zeros((_CAPACITY, pixel_count), dtype=bool)
+        shape = (_SAMPLES_PER_MEMORY * _MEMORIES, pixel_count)
+        self._values, self._stable = np.zeros(shape, np.uint8), np.zeros(shape, bool)
         self._drawn: dict[int, tuple[int, np.ndarray]] = {}
 
-    @staticmethod
-    def lead_in() -> list[int]:
+    def lead_in(self) -> list[int]:
         """How far before a position the frames lie that later masks depend on."""
         periods = sum(_period_length(memory, _HISTORY_FRAMES) for memory in range(_MEMORIES))
         oldest_sample = (_SAMPLES_PER_MEMORY + 1) * periods
@@ -114,29 +117,39 @@ class RenewingBackground:
         newest = [_slot(0, periods[0] - age) for age in range(1, _NEIGHBOURS + 1)]
         mask, stable = _classify(pixels, self._values, self._stable, newest)
 
-        for memory in reversed(range(_MEMORIES)):
-            due = np.flatnonzero(moments[memory] == elapsed[memory])
-            if memory == 0:
-                sample = pixels[due], stable[due]
-            else:
-                renewed = moments[memory - 1][due] < elapsed[memory - 1]
-                oldest = _slot(memory - 1, periods[memory - 1] + renewed) * len(pixels) + due
-                sample = self._values.take(oldest), self._stable.take(oldest)
-            slot = _slot(memory, periods[memory])
-            self._values[slot][due], self._stable[slot][due] = sample
+        for samples, current in (self._values, pixels), (self._stable, stable):
+            for memory in reversed(range(_MEMORIES)):
+                incoming, shorter = current, memory - 1
+                if memory > 0:
+                    oldest, second = (samples[_slot(shorter, periods[shorter] + n)] for n in (0, 1))
+                    incoming = _blend(oldest, second, moments[shorter] < elapsed[shorter])
+                slot = _slot(memory, periods[memory])
+                samples[slot] = _blend(samples[slot], incoming, moments[memory] == elapsed[memory])
         return mask
 
     def _schedule(self, memory: int, t: int) -> tuple[int, int, np.ndarray]:
         """The memory's current period, the frames gone in it, and each pixel's moment in it."""
         period, start = _period_at(memory, t)
         if memory not in self._drawn or self._drawn[memory][0] != period:
-            random = np.random.default_rng([self._seed, memory, period])
-            length, pixel_count = _period_length(memory, start), self._values.shape[1]
-            self._drawn[memory] = period, random.integers(length, size=pixel_count, dtype=np.uint8)
+            lots = _lots(self._values.shape[1])
+            shift = np.random.default_rng([self._seed, memory, period]).integers(len(lots))
+            moments = np.roll(lots, shift) * _period_length(memory, start)
+            self._drawn[memory] = period, moments.astype(np.uint8)
         return period, t - start, self._drawn[memory][1]
 
 
-def _slot(memory: int, period: int | np.ndarray) -> int | np.ndarray:
+@cache
+def _lots(count: int) -> np.ndarray:
+    """Uniform numbers below 1. Dealing them out anew from a random place is cheaper than drawing."""
+    return np.random.default_rng(0).integers(2**16, size=count).astype(np.float32) / 2**16
+
+
+def _blend(old: np.ndarray, new: np.ndarray, take_new: np.ndarray) -> np.ndarray:
+    """``np.where`` without a branch per pixel."""
+    return old ^ (old ^ new) * take_new.view(old.dtype)
+
+
+def _slot(memory: int, period: int) -> int:
     return memory * _SAMPLES_PER_MEMORY + period % _SAMPLES_PER_MEMORY
 
 
@@ -162,14 +175,6 @@ def _growing_periods(memory: int) -> list[int]:
     return starts
 
 
-def _sample_times(t: int) -> set[int]:
-    return {
-        u
-        for stride in _STRIDES
-        for u in range((t - 1) // stride * stride, -1, -stride)[:_SAMPLES_PER_MEMORY]
-    }
-
-
 def _classify(
     pixels: np.ndarray, values: np.ndarray, stable: np.ndarray, newest: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -178,11 +183,11 @@ def _classify(
     Most of a picture agrees with its two ``newest`` samples, which already makes it background.
     Only the short segments where that fails are compared with all samples.
     """
-    width = np.gcd(len(pixels), 32)
     settled = np.full(len(pixels), len(newest) == _NEIGHBOURS)
     for slot in newest:
         settled &= _near(values[slot], pixels) & stable[slot]
-    open_segments = np.flatnonzero(~settled.reshape(-1, width).all(axis=1))
+    width = 1 if len(pixels) % 32 else 32
+    open_segments = np.flatnonzero(np.packbits(~settled).view(np.uint32) if width > 1 else ~settled)
 
     shape = (len(values), len(pixels) // width, width)
     current = pixels.reshape(-1, width).take(open_segments, axis=0)

@@ -1,30 +1,42 @@
-"""Groups of detected regions with similar size and proportions, found without labels."""
+"""Groups of detected regions with similar size and proportions, found without labels.
 
-from math import ceil
+This is k-means over the distinct box sizes, weighted by how often they occur. That is the same
+problem as over all boxes, and the size of the view bounds it however many boxes there are. MLlib's
+k-means does not serve here: it ignores weights when it picks its start, and so spends its clusters
+on rare outliers.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwatch.runtime import materialize, materialize_with_totals
+from stillwatch.runtime import materialize
 
-_SIZES_PER_TASK = 50_000
-_ATTEMPTS = 8
-_MAX_UNEXPLAINED = 0.5
+_STARTS = 16
+_START_SIZES = 4096
+_START_STEPS = 50
+_SETTLED = 0.005
 
 
 def cluster_shapes(boxes: DataFrame, count: int = 4) -> DataFrame:
-    """Split boxes into ``count`` clusters by k-means on the logarithms of ``w`` and ``h``.
+    """Split boxes into ``count`` clusters by the logarithms of their ``w`` and ``h``.
 
     Adds ``cluster``, counted from the narrowest centre, and ``centre_ln_w`` and ``centre_ln_h``.
-    The model is fitted on the distinct sizes, weighted by how often they occur. That is the same
-    problem, and the picture's size bounds it however many boxes there are.
+    There are fewer clusters only if there are fewer different sizes.
     """
     boxes = materialize(boxes)
-    sizes = boxes.groupBy("w", "h").agg(F.count("*").alias("weight"))
-    centres = sorted(_fit_centres(sizes, count))
+    sizes = materialize(boxes.groupBy("w", "h").agg(F.count("*").alias("weight")))
+    centres = _starting_centres(sizes, count)
+    while centres:
+        moved = _move_centres(sizes, centres)
+        if np.abs(np.subtract(moved, centres)).max() <= _SETTLED:
+            break
+        centres = sorted(moved)
+    nearest = boxes.withColumn("_nearest", _nearest(centres))
+    return nearest.select(*boxes.columns, "_nearest.*").drop("distance")
+
+
+def _nearest(centres: list[list[float]]) -> Column:
     options = F.transform(
         F.lit(centres).cast("array<array<double>>"),
         lambda centre, number: F.struct(
@@ -34,30 +46,52 @@ def cluster_shapes(boxes: DataFrame, count: int = 4) -> DataFrame:
             centre[1].alias("centre_ln_h"),
         ),
     )
-    nearest = boxes.withColumn("_nearest", F.array_min(options))
-    return nearest.select(*boxes.columns, "_nearest.*").drop("distance")
-
+    return F.array_min(options)
 
-def _fit_centres(sizes: DataFrame, count: int) -> list[list[float]]:
-    """Start afresh while a fit has lost a cluster or leaves most of the spread unexplained."""
-    x, y, weight = F.ln("w"), F.ln("h"), F.col("weight")
-    squares = F.sum(weight * (x * x + y * y))
-    spread = squares - (F.sum(weight * x) ** 2 + F.sum(weight * y) ** 2) / F.sum(weight)
-    sizes, totals = materialize_with_totals(sizes, distinct=F.count("*"), spread=spread)
-    if totals["distinct"] <= count:
-        return [list(point) for point in sizes.select(x, y).collect()]
 
-    points = (
-        sizes.repartition(ceil(totals["distinct"] / _SIZES_PER_TASK), "w", "h")
-        .sortWithinPartitions("w", "h")
-        .select(array_to_vector(F.array(x, y)).alias("features"), weight)
+def _move_centres(sizes: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move each centre to its members' mean, or to the worst-served size if it has no member."""
+    point, weight = [F.ln("w"), F.ln("h")], F.col("weight")
+    clusters = (
+        sizes.withColumn("nearest", _nearest(centres))
+        .groupBy("nearest.cluster")
+        .agg(
+            F.array(*(F.sum(weight * axis) / F.sum(weight) for axis in point)).alias("mean"),
+            F.max(F.array("nearest.distance", *point)).alias("worst"),
+        )
+        .collect()
     )
-    fits = []
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=count, weightCol="weight", maxIter=200, tol=1e-3, seed=seed).fit(points)
-        lost = count - np.count_nonzero(model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        fits.append((lost, cost, [centre.tolist() for centre in model.clusterCenters()]))
-        if not lost and cost <= _MAX_UNEXPLAINED * totals["spread"]:
-            break
-    return min(fits)[2]
+    means = {row.cluster: row.mean for row in clusters}
+    _, *worst = max(row.worst for row in clusters)
+    return [means.get(number, worst) for number in range(len(centres))]
+
+
+def _starting_centres(sizes: DataFrame, count: int) -> list[list[float]]:
+    """The best of several k-means++ runs on a repeatable sample that favours frequent sizes."""
+    lot = (F.pmod(F.xxhash64("w", "h"), F.lit(2**32)) + 1) / 2**32
+    ranked = sizes.select(F.ln("w"), F.ln("h"), "weight", (F.col("weight") / lot).alias("priority"))
+    sample = np.array(ranked.orderBy(F.desc("priority")).limit(_START_SIZES).collect()).reshape(-1, 4)
+    points, weights = sample[:, :2], sample[:, 2]
+    if len(sample) <= count:
+        return sorted(points.tolist())
+    if len(sample) == _START_SIZES:
+        weights = np.maximum(weights, sample[-1, 3])
+    runs = (_run_on_sample(points, weights, count, seed) for seed in range(_STARTS))
+    return sorted(min(runs)[1])
+
+
+def _run_on_sample(
+    points: np.ndarray, weights: np.ndarray, count: int, seed: int
+) -> tuple[float, list[list[float]]]:
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return (points[:, 0] - centres[:, :1]) ** 2 + (points[:, 1] - centres[:, 1:]) ** 2
+
+    random, centres, chances = np.random.default_rng(seed), np.empty((0, 2)), weights
+    for _ in range(count):
+        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
+        chances = weights * squared_distances(centres).min(axis=0)
+    for _ in range(_START_STEPS):
+        shares = weights * (squared_distances(centres).argmin(axis=0) == np.arange(count)[:, None])
+        totals = shares.sum(axis=1, keepdims=True)
+        np.divide(shares @ points, totals, out=centres, where=totals > 0)
+    return weights @ squared_distances(centres).min(axis=0), centres.tolist()

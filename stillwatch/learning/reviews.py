@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.operators.deliveries import FRAME_KEY
+from stillwatch.operators.lookups import Lookup
 from stillwatch.operators.ordering import running_sum, with_preceding
 from stillwatch.settings import MIN_AREA
 
@@ -79,3 +80,20 @@ def fit_min_areas(sizes: DataFrame, reviews: DataFrame, default: float = MIN_ARE
         (F.sum("false") + best["change"]).alias("errors"),
         (F.sum("false") + F.max(F.when(size == default, F.col("change")))).alias("default_errors"),
     )
+
+
+def flag_with_min_areas(
+    sizes: DataFrame, min_areas: DataFrame, default: float = MIN_AREA
+) -> DataFrame:
+    """Flag each frame by its own camera's ``min_area``, or by ``default`` if it has none.
+
+    ``changed`` marks the frames that ``default`` would have judged the other way.
+    """
+    size, min_area = F.col("size"), F.coalesce("min_area", F.lit(float(default)))
+    own = Lookup.of(min_areas.select("camera_id", "min_area")).join_to(sizes, ["camera_id"], "left")
+    return own.select(
+        *FRAME_KEY,
+        min_area.alias("min_area"),
+        (size >= min_area).alias("is_movement_present"),
+        ((size >= min_area) != (size >= default)).alias("changed"),
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stillwatch.functions.images import CONTOURS_TYPE
 from stillwatch.operators.deliveries import FRAME_KEY, first_deliveries, sound_frames, with_lateness
-from stillwatch.operators.detection import detect_recordings
+from stillwatch.operators.detection import detect_motion, detect_recordings
 from stillwatch.operators.lookups import Lookup
 from stillwatch.operators.recordings import by_frame_no
 from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
@@ -30,6 +30,13 @@ def without_late_frames(deliveries: DataFrame) -> DataFrame:
     return Lookup.of(late).join_to(sound, FRAME_KEY, "left_anti")
 
 
+def store_detections(
+    table: KeyedTable, deliveries: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS
+) -> None:
+    """Judge whole recordings and store every frame's detection."""
+    table.upsert(detect_motion(deliveries, settings, carry=["ts"]))
+
+
 def backfill(
     table: KeyedTable, deliveries: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS
 ) -> None:
@@ -40,12 +47,13 @@ def backfill(
     """
     sound, stored = sound_frames(deliveries), table.read()
     missing = sound.select(*FRAME_KEY).distinct().join(stored, FRAME_KEY, "left_anti")
+    behind = Lookup.of(missing.groupBy("camera_id").agg(F.min("frame_no").alias("first_missing")))
+    unaffected = behind.join_to(stored, ["camera_id"]).where("frame_no < first_missing")
     starts = (
-        missing.groupBy("camera_id")
-        .agg(F.min("frame_no").alias("_first_missing"))
-        .join(stored, "camera_id", "left")
+        unaffected.select(*FRAME_KEY)
+        .unionByName(behind.rows.select("camera_id"), allowMissingColumns=True)
         .groupBy("camera_id")
-        .agg(F.count_if(F.col("frame_no") < F.col("_first_missing")).alias("start"))
+        .agg(F.count("frame_no").alias("start"))
     )
     recordings = by_frame_no(Lookup.of(starts).join_to(sound, ["camera_id"]))
     fresh = detect_recordings(recordings, settings, ["frame_no", "ts"], start=F.col("start"))

@@ -4,6 +4,8 @@ Cameras repeat rows, send frames again, restart their counters and deliver broke
 each camera and frame number, the sound row with the lowest ``delivery_id`` is the frame.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,13 @@ def first_deliveries(sound: DataFrame) -> DataFrame:
     Every column is shuffled, so reduce pixels or outlines to what is needed first. Each task drops
     its own repeats before the shuffle, which makes a frame that was sent a million times harmless.
     """
-    others = [name for name in sound.columns if name not in FRAME_KEY]
-    first = F.min_by(F.struct(*others), "delivery_id").alias("_first")
-    return sound.groupBy(*FRAME_KEY).agg(first).select(*FRAME_KEY, "_first.*")
+    return first_per_key(sound, FRAME_KEY, "delivery_id")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Keep each key's row with the lowest ``order``. Rows that tie in it must be copies."""
+    others = (F.min_by(name, order).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*others)
 
 
 def with_lateness(frames: DataFrame) -> DataFrame:

@@ -18,15 +18,17 @@ from pyspark.sql.types import StructType
 
 from stillwatch.functions import geometry, images
 from stillwatch.kernels import arrow, background, outlines
-from stillwatch.kernels.background import ALIGNMENT, WARMUP_FRAMES
 from stillwatch.operators.deliveries import sound_frames
 from stillwatch.operators.recordings import Recordings, by_frame_no
 from stillwatch.runtime import cores, ship_package
-from stillwatch.settings import DEFAULT_SETTINGS, Background, DetectionSettings
+from stillwatch.settings import DEFAULT_SETTINGS, WARMUP_FRAMES, Background, DetectionSettings
 
 PICTURE_COLUMNS = ["frame", "frame_shape", "frame_dtype"]
 
-_TASKS_PER_CORE = 4
+_Model = background.StridedBackground | background.RenewingBackground
+
+_CHUNKS_PER_CORE = 4
+_MIN_TASK_FRAMES = 128
 _MASK_FIELDS = "mask binary, foreground_pixels bigint, shadow_pixels bigint"
 
 
@@ -69,9 +71,9 @@ def detect_recordings(
     spark = recordings.frames.sparkSession
     ship_package(spark)
     start = F.lit(0) if start is None else start
-    lead_in = _model_class(settings).lead_in()
-    tasks = cores(spark) * _TASKS_PER_CORE
-    chunk_frames = _chunk_frames(recordings.frame_count / tasks, len(lead_in))
+    model = _new_model(settings, camera_id=0)
+    chunk_frames = _chunk_frames(recordings.frame_count, cores(spark), model)
+    tasks = _task_count(recordings.frame_count, cores(spark), chunk_frames)
 
     kept = ["camera_id", "position", *carry]
     needed = dict.fromkeys([*kept, "precedence", "frame", "frame_shape"])
@@ -79,8 +81,8 @@ def detect_recordings(
     added = f"contours {images.CONTOURS_TYPE}" + (f", {_MASK_FIELDS}" if with_mask else "")
     schema = StructType([*frames.select(*kept).schema, *StructType.fromDDL(added)])
     judged = (
-        _route_to_chunks(frames, chunk_frames, lead_in)
-        .repartition(max(tasks, recordings.frame_count // chunk_frames), "camera_id", "_chunk")
+        _route_to_chunks(frames, chunk_frames, model)
+        .repartition(tasks, "camera_id", "_chunk")
         .sortWithinPartitions("camera_id", "_chunk", "position", "precedence")
         .mapInArrow(partial(_judge, settings=settings, kept=kept, with_mask=with_mask), schema)
     )
@@ -104,32 +106,40 @@ def with_verdict(judged: DataFrame) -> DataFrame:
             .otherwise("ok"),
             "contours_len": F.array_size("contours"),
             "is_movement_present": F.array_size("contours") > 0,
-            "boxes": F.transform("contours", geometry.bounding_box),
+            "boxes": geometry.bounding_boxes("contours"),
         }
     )
 
 
-def _model_class(settings: DetectionSettings) -> type:
+def _new_model(settings: DetectionSettings, camera_id: int) -> _Model:
+    pixel_count = settings.width * settings.height
     if settings.background == Background.RENEWING:
-        return background.RenewingBackground
-    return background.StridedBackground
+        return background.RenewingBackground(pixel_count, seed=camera_id)
+    return background.StridedBackground(pixel_count, settings.strides)
+
 
+def _chunk_frames(frame_count: int, core_count: int, model: _Model) -> int:
+    """Part of a core's fair share, within limits that keep both the lead-in and a retry cheap."""
+    lead_in = len(model.lead_in())
+    wanted = min(max(frame_count / core_count / _CHUNKS_PER_CORE, 2 * lead_in), 32 * lead_in)
+    return ceil(wanted / model.alignment) * model.alignment
 
-def _chunk_frames(frames_per_task: float, lead_in_frames: int) -> int:
-    """A task's fair share, within limits that keep both the lead-in and a retry cheap."""
-    wanted = min(max(frames_per_task, 2 * lead_in_frames), 32 * lead_in_frames)
-    return ceil(wanted / ALIGNMENT) * ALIGNMENT
 
+def _task_count(frame_count: int, core_count: int, chunk_frames: int) -> int:
+    """Spark would size tasks by bytes, but a frame costs the same however few bytes it has."""
+    return max(core_count, frame_count // max(chunk_frames // 2, _MIN_TASK_FRAMES))
 
-def _route_to_chunks(frames: DataFrame, chunk_frames: int, lead_in: list[int]) -> DataFrame:
+
+def _route_to_chunks(frames: DataFrame, chunk_frames: int, model: _Model) -> DataFrame:
     """Give each frame a row for its own ``_chunk`` and for each later one that needs it."""
-    position, start = F.col("position"), F.col("_start")
-    offset = position - (start - start % ALIGNMENT)
+    position, start, chunk = F.col("position"), F.col("_start"), F.col("_chunk")
+    lead_in = model.lead_in()
+    offset = position - (start - start % model.alignment)
     own = F.floor(offset / chunk_frames)
     reachable = F.sequence(own, own + ceil(max(lead_in) / chunk_frames))
-    chunk = F.col("_chunk")
     distance = chunk * chunk_frames - offset
-    is_needed = distance <= max(lead_in) if len(lead_in) == max(lead_in) else distance.isin(lead_in)
+    is_unbroken = len(lead_in) == max(lead_in)
+    is_needed = distance <= max(lead_in) if is_unbroken else distance.isin(lead_in)
     return (
         frames.withColumn("_chunk", F.explode(reachable))
         .where((chunk >= 0) & ((chunk == own) | is_needed))
@@ -165,20 +175,14 @@ class _Subtractor:
         pictures = arrow.to_images(rows["frame"], rows["frame_shape"])
         for index, (camera, chunk, position, is_wanted, picture) in enumerate(zip(*keys, pictures)):
             if self._chunk != (camera, chunk):
-                self._chunk, self._model = (camera, chunk), self._new_model(camera)
+                self._chunk, self._model = (camera, chunk), _new_model(self._settings, camera)
             elif self._position == position:
                 continue
             self._position = position
             gray = self._prepare(picture)
             mask = self._model.apply(position, gray.ravel()).reshape(gray.shape)
             if is_wanted:
-                yield index, mask if position >= WARMUP_FRAMES else np.zeros_like(mask)
-
-    def _new_model(self, camera: int):
-        pixel_count = self._settings.width * self._settings.height
-        if self._settings.background == Background.RENEWING:
-            return background.RenewingBackground(pixel_count, seed=camera)
-        return background.StridedBackground(pixel_count)
+                yield index, np.zeros_like(mask) if self._settings.is_blanked(position) else mask
 
 
 def _with_results(

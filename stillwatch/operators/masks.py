@@ -56,7 +56,7 @@ def judge_masks(deliveries: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
             {
                 "contours_len": F.size("contours"),
                 "is_movement_present": is_moving,
-                "boxes": F.transform("contours", geometry.bounding_box),
+                "boxes": geometry.bounding_boxes("contours"),
                 "shadow_alarm": is_moving & (F.col("solid_contours_len") == 0),
             }
         )

@@ -67,7 +67,10 @@ def with_preceding(
             blocks of even size are then found by sampling, at the cost of storing the rows once.
         columns: The columns to add.
     """
-    blocked = _sampled_blocks(rows, keys, order) if block is None else rows.withColumn("_block", block)
+    if block is None:
+        blocked = materialize(with_sampled_blocks(rows, keys, order))
+    else:
+        blocked = rows.withColumn("_block", block)
     block_key = [*keys, "_block"]
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*before)
@@ -92,6 +95,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return with_preceding(rows, keys, order, None, **{name: running_sum(F.lit(1))})
 
 
+def with_sampled_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add a ``_block`` of even size. Its borders are drawn at random, so store the result."""
+    return rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+
+
 def merge_runs(
     pieces: DataFrame,
     keys: Sequence[str],
@@ -135,14 +145,6 @@ def joined_in_order(text: Column | str, order: Column | str, separator: str) ->
     return F.array_join(F.sort_array(entries)["text"], separator)
 
 
-def _sampled_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Range borders are drawn at random, so the blocks are stored before anything reads them."""
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
-
-
 def _merge_within(
     pieces: DataFrame,
     keys: Sequence[str],

@@ -101,6 +101,11 @@ def box_frames(deliveries: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
     return per_frame(deliveries, kept_boxes(min_area).alias("boxes")).drop("delivery_id")
 
 
+def frame_sizes(deliveries: DataFrame) -> DataFrame:
+    """One row per frame with its ``size``: the area of its largest outline, or 0."""
+    return per_frame(deliveries, F.zeroifnull(F.array_max("areas")).alias("size"))
+
+
 def kept_areas(min_area: float) -> Column:
     """The ``contour_no`` and ``area`` of each of a row's outlines of at least ``min_area``."""
     numbered = F.transform("areas", lambda area, i: F.struct(i.alias("contour_no"), area.alias("area")))
@@ -109,13 +114,9 @@ def kept_areas(min_area: float) -> Column:
 
 def kept_boxes(min_area: float) -> Column:
     """The ``contour_no`` and ``x, y, w, h`` of each of a row's outlines of at least ``min_area``."""
-    boxed = F.transform(
-        kept_areas(min_area)["contour_no"],
-        lambda i: F.struct(i.alias("no"), geometry.bounding_box(F.col("contours")[i]).alias("box")),
-    )
     return F.transform(
-        boxed,
-        lambda entry: F.struct(entry.no.alias("contour_no"), *(entry.box[f].alias(f) for f in "xywh")),
+        kept_areas(min_area)["contour_no"],
+        lambda number: geometry.bounding_box(F.col("contours")[number], number.alias("contour_no")),
     )
 
 

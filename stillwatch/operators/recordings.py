@@ -5,13 +5,19 @@ it is broadcast, and the pixels are shuffled only once: to the task that detects
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillwatch.operators.deliveries import first_per_key
 from stillwatch.operators.lookups import Lookup
-from stillwatch.operators.ordering import frame_block, number_rows, running_sum, with_preceding
+from stillwatch.operators.ordering import (
+    frame_block,
+    running_sum,
+    with_preceding,
+    with_sampled_blocks,
+)
 
 MAX_RIDING_REPEATS = 256
 
@@ -39,40 +45,42 @@ def by_frame_no(deliveries: DataFrame) -> Recordings:
     The index has one row per 64 numbers: a bit for each number that is present, and the count of
     frames before them. It can be broadcast up to about a hundred million frames.
     """
-    keys = ["camera_id", "_word_no"]
     rows = deliveries.withColumn("_word_no", F.shiftright("frame_no", 6))
-    own_bit = F.expr("shiftleft(1L, int(frame_no % 64))")
-    lower_bits = F.expr("~shiftleft(-1L, int(frame_no % 64))")
-    words = rows.groupBy(*keys).agg(F.bit_or(own_bit).alias("_word"), F.count("*").alias("_rows"))
-    index = with_preceding(
-        words.withColumn("_frames", F.bit_count("_word")),
-        ["camera_id"],
-        ["_word_no"],
-        frame_block("_word_no"),
-        _before=running_sum(F.col("_frames")),
+    word = F.bit_or(F.expr("shiftleft(1L, int(frame_no % 64))"))
+    entries = rows.groupBy("camera_id", "_word_no").agg(
+        word.alias("_word"),
+        F.bit_count(word).alias("_frames"),
+        F.count("*").alias("_rows"),
+        frame_block("_word_no").alias("_block"),
     )
-    position = F.col("_before") + F.bit_count(F.col("_word").bitwiseAND(lower_bits))
-    return _positioned(rows, index, keys, position, F.col("delivery_id"))
+    place_in_word = F.expr("bit_count(_word & ~shiftleft(-1L, int(frame_no % 64)))")
+    return _positioned(rows, entries, ["_word_no"], place_in_word, F.col("delivery_id"))
 
 
 def by_order(frames: DataFrame, order: Sequence[str]) -> Recordings:
     """Order sound frames by any non-null columns. Rows that are equal in them must be copies."""
-    keys = ["camera_id", *order]
-    distinct = frames.groupBy(*keys).agg(F.count("*").alias("_rows"), F.lit(1).alias("_frames"))
-    index = number_rows(distinct, ["camera_id"], order, "_before")
-    return _positioned(frames, index, keys, F.col("_before"), F.lit(0))
+    distinct = frames.groupBy("camera_id", *order).agg(
+        F.lit(1).alias("_frames"), F.count("*").alias("_rows")
+    )
+    entries = with_sampled_blocks(distinct, ["camera_id"], order)
+    return _positioned(frames, entries, order, F.lit(0), F.lit(0))
 
 
 def _positioned(
-    rows: DataFrame, index: DataFrame, keys: list[str], position: Column, precedence: Column
+    rows: DataFrame, entries: DataFrame, order: Sequence[str], offset: Column, precedence: Column
 ) -> Recordings:
-    lookup = Lookup.of(
-        index, frames=F.sum("_frames"), repeats=F.max(F.col("_rows") - F.col("_frames"))
+    """Place each row ``offset`` after the frames of all of its camera's earlier index entries."""
+    repeats = F.max(F.col("_rows") - F.col("_frames"))
+    stored = Lookup.of(entries, frames=F.sum("_frames"), repeats=repeats)
+    index = with_preceding(
+        stored.rows, ["camera_id"], order, F.col("_block"), _before=running_sum(F.col("_frames"))
     )
-    frames = lookup.join_to(rows, keys).select(
-        *rows.drop("_word_no").columns, position.alias("position"), precedence.alias("precedence")
+    frames = (
+        replace(stored, rows=index)
+        .join_to(rows, ["camera_id", *order])
+        .withColumns({"position": F.col("_before") + offset, "precedence": precedence})
+        .select(*rows.columns, "position", "precedence")
     )
-    if (lookup.totals["repeats"] or 0) > MAX_RIDING_REPEATS:
-        first = F.min_by(F.struct(*frames.columns), "precedence").alias("_first")
-        frames = frames.groupBy("camera_id", "position").agg(first).select("_first.*")
-    return Recordings(frames, lookup.totals["frames"] or 0)
+    if (stored.totals["repeats"] or 0) > MAX_RIDING_REPEATS:
+        frames = first_per_key(frames, ["camera_id", "position"], "precedence")
+    return Recordings(frames, stored.totals["frames"] or 0)

@@ -14,7 +14,7 @@ from stillwatch.operators.screening import screen_for_motion
 from stillwatch.plans.reports import RECORD, VERDICT, report
 from stillwatch.settings import Background, DetectionSettings
 from stillwatch.sources.replay import restore_spool
-from stillwatch.sources.tables import read_spread, read_table, write_table
+from stillwatch.sources.tables import read_table, write_table
 
 _MASK = ["foreground_pixels", "shadow_pixels", "mask_sha256"]
 
@@ -88,7 +88,7 @@ def motion_backfill_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Store detections without the late frames, bring those in, and report what that changed."""
     deliveries = read_table(spark, tables, "frames")
     table = backfill.detections_table(spark, fresh_path(spark, "detections"))
-    backfill.backfill(table, backfill.without_late_frames(deliveries))
+    backfill.store_detections(table, backfill.without_late_frames(deliveries))
     first = table.read()
     backfill.backfill(table, deliveries)
     compared = backfill.compare_detections(first, table.read())
@@ -103,7 +103,7 @@ def live_motion_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def spool_replay_detect(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the spool by file number, write each mask and boxed picture, and report the log."""
-    folder = restore_spool(read_spread(spark, tables, "spool_files"))
+    folder = restore_spool(read_table(spark, tables, "spool_files"))
     stored = write_table(workflows.detect_in_spool(spark, folder), fresh_path(spark, "replayed"))
     log = ["replay_no", "status", "contours_len", "message"]
     return report(stored, "path", *FRAME_KEY, *log, "mask_sha256", "annotated_sha256")

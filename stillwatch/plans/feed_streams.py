@@ -12,12 +12,12 @@ from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.plans.reports import report
 from stillwatch.plans.shared_sql import OUTLINES, USABLE_CAPTURES
 from stillwatch.sources.replay import Replay, replay_table
-from stillwatch.sources.tables import read_spread, read_table, stream_table
+from stillwatch.sources.tables import read_table
 from stillwatch.streaming import detection, incidents, monitoring, pacing
 from stillwatch.streaming.deliveries import flag_new_frames
 
 _PICTURES_PER_WAVE = 1_000_000
-_OUTLINE_ROWS_PER_WAVE = 20_000_000
+_OUTLINE_ROWS_PER_WAVE = 5_000_000
 
 
 def frame_throttle_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,7 +25,7 @@ def frame_throttle_stream(spark: SparkSession, tables: str) -> DataFrame:
     captures = read_table(spark, tables, "captures")
     passed = pacing.throttled_table(spark, fresh_path(spark, "throttled"))
     with replay_table(captures, F.col("capture_id"), _PICTURES_PER_WAVE) as feed:
-        start = partial(pacing.start_throttle, spark, feed.folder, passed, feed.checkpoint)
+        start = partial(pacing.start_throttle, feed.rows("captures"), passed, feed.checkpoint)
         feed.run_with_restart(start)
     return report(passed.read(), *FRAME_KEY, "capture_id", "ts", "frame_sha256")
 
@@ -51,18 +51,16 @@ def sampled_motion_stream(spark: SparkSession, tables: str) -> DataFrame:
     folder, stripes = fresh_path(spark, "sampled-motion"), detection.stripes_for(spark)
     passed = pacing.throttled_table(spark, f"{folder}/frames")
     frames = passed.stream().withColumn("arrival", detection.arrival_key(F.col("frame_no")))
-    results = detection.results_table(frames, f"{folder}/detections")
+    judged = detection.MotionStream(frames, f"{folder}/detections", console=False, stripes=stripes)
     totals = monitoring.totals_table(spark, f"{folder}/totals")
 
     captures = read_table(spark, tables, "captures")
     with replay_table(captures, F.col("capture_id"), detection.frames_per_batch(stripes)) as feed:
-        checkpoint = feed.checkpoint
+        records, checkpoint = judged.results.stream(), feed.checkpoint
         feed.run(
-            lambda: pacing.start_throttle(spark, feed.folder, passed, f"{checkpoint}/throttle"),
-            lambda: detection.start_frame_detection(
-                frames, f"{checkpoint}/detection", results.folder, stripes=stripes
-            ),
-            lambda: monitoring.start_motion_totals(results.stream(), totals, f"{checkpoint}/totals"),
+            partial(pacing.start_throttle, feed.rows("captures"), passed, f"{checkpoint}/throttle"),
+            partial(judged.start, f"{checkpoint}/detection"),
+            partial(monitoring.start_motion_totals, records, totals, f"{checkpoint}/totals"),
         )
     return totals.read()
 
@@ -72,7 +70,7 @@ def frame_reorder_stream(spark: SparkSession, tables: str) -> DataFrame:
     frames = read_table(spark, tables, "frames")
     buffer = pacing.ReorderBuffer(spark, fresh_path(spark, "reordered"))
     with replay_table(frames, F.col("delivery_id"), _PICTURES_PER_WAVE) as feed:
-        start = partial(buffer.start, feed.folder, feed.checkpoint)
+        start = partial(buffer.start, feed.rows("frames"), feed.checkpoint)
         feed.run(start)
         buffer.flush(frames)
         feed.run(start)
@@ -198,8 +196,7 @@ def camera_outages_stream(spark: SparkSession, tables: str) -> DataFrame:
     signs = read_table(spark, tables, "edge_contours").select("camera_id", "received_at")
     outages = monitoring.Outages(spark, fresh_path(spark, "outages"))
     with replay_table(signs, F.unix_micros("received_at"), _OUTLINE_ROWS_PER_WAVE) as feed:
-        deliveries = stream_table(spark, feed.folder, "edge_contours")
-        feed.run(partial(outages.start, deliveries, feed.checkpoint))
+        feed.run(partial(outages.start, feed.rows("edge_contours"), feed.checkpoint))
     return outages.read()
 
 
@@ -217,6 +214,6 @@ FROM silences WHERE micros > 60000000
 
 @contextmanager
 def _replayed_flags(spark: SparkSession, tables: str) -> Iterator[tuple[Replay, DataFrame]]:
-    deliveries = read_spread(spark, tables, "edge_contours")
+    deliveries = read_table(spark, tables, "edge_contours")
     with replay_table(deliveries, F.col("delivery_id"), _OUTLINE_ROWS_PER_WAVE) as feed:
-        yield feed, flag_new_frames(stream_table(spark, feed.folder, "edge_contours"))
+        yield feed, flag_new_frames(feed.rows("edge_contours"))

@@ -10,6 +10,7 @@ from stillwatch.learning.features import motion_features
 from stillwatch.operators import outlines
 from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.plans.shared_sql import OUTLINES
+from stillwatch.runtime import materialize
 from stillwatch.settings import MIN_AREA
 from stillwatch.sources.tables import read_spread, read_table, write_table
 
@@ -42,8 +43,7 @@ FROM judged GROUP BY camera_id
 
 def area_threshold_fit(spark: SparkSession, tables: str) -> DataFrame:
     """Write a settings table with the least area that best matches each camera's reviews."""
-    size = F.zeroifnull(F.array_max("areas")).alias("size")
-    sizes = outlines.per_frame(read_spread(spark, tables, "edge_contours"), size)
+    sizes = outlines.frame_sizes(read_spread(spark, tables, "edge_contours"))
     fitted = reviews.fit_min_areas(sizes, read_table(spark, tables, "frame_reviews"))
     return write_table(fitted, fresh_path(spark, "area-settings"))
 
@@ -62,6 +62,25 @@ QUALIFY row_number() OVER (
 """
 
 
+def tuned_motion_flag(spark: SparkSession, tables: str) -> DataFrame:
+    """Flag every frame with its camera's fitted least area, and mark the flags that this changes."""
+    sizes = materialize(outlines.frame_sizes(read_spread(spark, tables, "edge_contours")))
+    fitted = reviews.fit_min_areas(sizes, read_table(spark, tables, "frame_reviews"))
+    return reviews.flag_with_min_areas(sizes, fitted)
+
+
+TUNED_MOTION_FLAG_SQL = f"""
+WITH {OUTLINES}, limits AS (
+    SELECT camera_id, frame_no, coalesce(min_area, 2000) AS min_area,
+           coalesce(list_max(areas), 0) AS size
+    FROM outlined_frames LEFT JOIN ({AREA_THRESHOLD_FIT_SQL}) USING (camera_id)
+)
+SELECT camera_id, frame_no, min_area, size >= min_area AS is_movement_present,
+       is_movement_present <> (size >= 2000) AS changed
+FROM limits
+"""
+
+
 def false_alarm_model(spark: SparkSession, tables: str) -> DataFrame:
     """Learn which alarms are real and score every moving frame, so that the rest can be muted."""
     scored = classifiers.learn_and_apply(

@@ -29,10 +29,10 @@ _DIGEST_SUFFIX = "_sha256"
 
 def report(rows: DataFrame, *names: str) -> DataFrame:
     """Select columns, with shapes, outlines and boxes as text and ``x_sha256`` as x's digest."""
-    return rows.select(*map(_column, names))
+    return rows.select(*(_column(name, rows.columns) for name in names))
 
 
-def _column(name: str) -> Column | str:
-    if name.endswith(_DIGEST_SUFFIX):
+def _column(name: str, present: list[str]) -> Column | str:
+    if name.endswith(_DIGEST_SUFFIX) and name not in present:
         return text.sha256(name.removesuffix(_DIGEST_SUFFIX)).alias(name)
     return _TEXT_FORMS[name](name).alias(name) if name in _TEXT_FORMS else name

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stillwatch import workflows
 from stillwatch.folders import fresh_path
 from stillwatch.functions import clock, paths
+from stillwatch.functions.text import sha256
 from stillwatch.operators import envelope, ingest, sequence
 from stillwatch.operators.deliveries import FRAME_KEY, first_deliveries, sound_frames
 from stillwatch.plans.reports import report
@@ -16,9 +17,9 @@ from stillwatch.plans.shared_sql import (
     decoded,
     encoded,
 )
-from stillwatch.sources import spool
+from stillwatch.sources import lines, spool
 from stillwatch.sources.replay import restore_spool, weeks_of
-from stillwatch.sources.tables import read_spread, read_table
+from stillwatch.sources.tables import read_table
 
 _FRAME_PATH = "'data/' || camera_id || '/' || frame_no || '_data.frame' AS path"
 
@@ -79,7 +80,7 @@ WINDOW replay AS (PARTITION BY folder ORDER BY name_no, path)
 
 def frame_batch_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Restore the spool, read it once and take stock of each camera folder."""
-    folder = restore_spool(read_spread(spark, tables, "spool_files"))
+    folder = restore_spool(read_table(spark, tables, "spool_files"))
     return ingest.folder_stock(spool.read_spool(spark, folder))
 
 
@@ -106,6 +107,21 @@ SELECT {_FRAME_PATH}, camera_id, frame_no, length, content_sha256 FROM {encoded(
 """
 
 
+def frame_line_write(spark: SparkSession, tables: str) -> DataFrame:
+    """Export all of ``frames`` as a text feed, and list the frames read back from it."""
+    folder = fresh_path(spark, "feed")
+    lines.write_lines(first_deliveries(sound_frames(read_table(spark, tables, "frames"))), folder)
+    return report(lines.read_lines(spark, folder), *FRAME_KEY, "ts", "frame_shape", "frame_sha256")
+
+
+FRAME_LINE_WRITE_SQL = f"""
+WITH {USABLE_FRAMES}
+SELECT camera_id, frame_no, ts, array_to_string(frame_shape, ',') AS frame_shape,
+       sha256(frame) AS frame_sha256
+FROM usable_frames
+"""
+
+
 def capture_spool_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Publish ``captures`` to a new spool, and list the files found there afterwards."""
     folder = fresh_path(spark, "spool")
@@ -137,7 +153,7 @@ def spool_ingest_merge(spark: SparkSession, tables: str) -> DataFrame:
     weeks = weeks_of(files)
     for week in [*weeks, *weeks[-1:]]:
         store.load(files.where(clock.in_utc_week("modification_time", week)))
-    stored = store.frames.read()
+    stored = store.frames.read(frame_sha256=sha256("frame"))
     return report(
         stored, *FRAME_KEY, "path", "modification_time", "ts", "frame_shape", "frame_sha256"
     )

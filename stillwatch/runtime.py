@@ -15,13 +15,19 @@ from stillwatch import folders
 # A frame can take megabytes once read, so Spark's default of 4,096 rows at a time is too many.
 WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
+_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression makes building a plan four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _equipped: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create or join a session. Leave ``master`` out when ``spark-submit`` supplies it."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
-    builder = SparkSession.builder.appName("stillwatch").config(map=settings)
+    builder = SparkSession.builder.appName("stillwatch").config(map={**_SESSION, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     set_defaults(spark, WIDE_ROW_SETTINGS)
     return spark
@@ -51,6 +57,16 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a plain table scan out over all cores if it has too few splits to occupy them.
+
+    Pictures shrink up to 400 times on disk, so a table can mean minutes of work and still be a
+    single split. A large table is never shuffled.
+    """
+    core_count = cores(scan.sparkSession)
+    return scan.repartition(core_count) if 2 * scan.rdd.getNumPartitions() <= core_count else scan
+
+
 def compute(rows: DataFrame) -> None:
     """Compute all of ``rows`` for their side effects, and keep nothing."""
     rows.write.format("noop").mode("append").save()

@@ -7,6 +7,9 @@ VIEW_WIDTH = 640
 VIEW_HEIGHT = 480
 BLUR_SIZE = 21
 MIN_AREA = 2000
+WARMUP_FRAMES = 4
+
+_MAX_MEMORIES = 8
 
 
 class Background(StrEnum):
@@ -27,6 +30,9 @@ class DetectionSettings:
         min_area: Least outline area that counts as motion, in working pixels.
         background: ``STRIDED`` absorbs a stopped object within four frames; ``RENEWING`` lets it
             fade over up to a few hundred.
+        strides: For each memory of the strided background, every how many frames it takes a sample.
+        suppress_warmup: Whether to blank the masks of a camera's first four frames, in which no
+            pixel can be background yet.
     """
 
     width: int = VIEW_WIDTH
@@ -34,12 +40,20 @@ class DetectionSettings:
     blur_size: int = BLUR_SIZE
     min_area: float = MIN_AREA
     background: Background = Background.STRIDED
+    strides: tuple[int, ...] = (1, 8, 64)
+    suppress_warmup: bool = True
 
     def __post_init__(self) -> None:
         check_size(self.width, self.height)
         check_blur_size(self.blur_size)
         if self.min_area < 0:
             raise ValueError(f"min_area must not be negative, got {self.min_area}")
+        if not 1 <= len(self.strides) <= _MAX_MEMORIES or min(self.strides) < 1:
+            raise ValueError(f"need 1 to {_MAX_MEMORIES} positive strides, got {self.strides}")
+
+    def is_blanked(self, position: int) -> bool:
+        """Whether the mask of a camera's frame at ``position`` is reported as empty."""
+        return self.suppress_warmup and position < WARMUP_FRAMES
 
 
 def check_size(width: int, height: int) -> None:

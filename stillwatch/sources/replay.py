@@ -16,13 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch import folders
 from stillwatch.functions import clock
-from stillwatch.runtime import cores, defaults
-from stillwatch.sources.spool import listing_settings, write_files
-from stillwatch.sources.tables import write_parquet
+from stillwatch.runtime import cores, defaults, spread
+from stillwatch.sources.spool import listing_settings, stream_spool, write_files
+from stillwatch.sources.tables import stream_table, write_parquet
 
 Stage = Callable[[], StreamingQuery]
 
 MIN_WAVES = 3
+# The file limit of a stream whose input is bounded already, as by a wave, and must stay in one piece.
+ALL_FILES = 2**31 - 1
 
 _PENDING = "pending"
 
@@ -66,6 +68,14 @@ class Replay:
         self.checkpoint = f"{scratch.path}/checkpoint"
         folders.create(spark, self._feed)
 
+    def files(self) -> DataFrame:
+        """The stream of a replayed spool's files."""
+        return stream_spool(self._spark, self.folder, ALL_FILES)
+
+    def rows(self, name: str) -> DataFrame:
+        """The stream of the rows of the replayed table ``name``."""
+        return stream_table(self._spark, self.folder, name, ALL_FILES)
+
     def run(self, *stages: Stage, until: float = inf) -> None:
         """Start the queries, feed them what is left before the cut ``until``, and stop them."""
         due = [wave for wave in self._waves if self._borders[wave] < until]
@@ -85,11 +95,13 @@ class Replay:
 
 
 @contextmanager
-def replay_table(rows: DataFrame, arrival: Column, rows_per_wave: int) -> Iterator[Replay]:
+def replay_table(
+    rows: DataFrame, arrival: Column, rows_per_wave: int, min_waves: int = MIN_WAVES
+) -> Iterator[Replay]:
     """Replay a table as Parquet files, in order of the number ``arrival``."""
-    spark, cuts = rows.sparkSession, even_cuts(rows, arrival, rows_per_wave)
+    spark, cuts = rows.sparkSession, even_cuts(rows, arrival, rows_per_wave, min_waves)
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
-        waves = _with_wave(rows, arrival, cuts)
+        waves = _with_wave(spread(rows), arrival, cuts)
         write_parquet(waves, f"{scratch.path}/{_PENDING}", partition_by="wave")
         yield Replay(spark, scratch, cuts)
 
@@ -99,7 +111,7 @@ def replay_spool(files: DataFrame, cuts: Sequence[float]) -> Iterator[Replay]:
     """Replay archived spool files; a new wave starts at each of the :func:`file_arrival` ``cuts``."""
     spark = files.sparkSession
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
-        waves = _with_wave(files, file_arrival(), cuts)
+        waves = _with_wave(spread(files), file_arrival(), cuts)
         placed = waves.withColumn("path", F.format_string("wave=%d/%s", "wave", "path"))
         write_files(placed, f"{scratch.path}/{_PENDING}")
         yield Replay(spark, scratch, cuts)
@@ -108,7 +120,7 @@ def replay_spool(files: DataFrame, cuts: Sequence[float]) -> Iterator[Replay]:
 def restore_spool(files: DataFrame) -> str:
     """Lay archived spool files out all at once in a new folder, and return it."""
     folder = folders.fresh_path(files.sparkSession, "spool")
-    write_files(files.select("path", "content"), folder)
+    write_files(spread(files).select("path", "content"), folder)
     return folder
 
 

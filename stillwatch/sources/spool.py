@@ -22,6 +22,7 @@ from stillwatch.runtime import compute, cores, defaults, ship_package
 from stillwatch.sources.tables import watch_options
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILES_PER_BATCH = 100_000
 
 # Hadoop cannot list some names, and others would lead out of the spool. They are stored in hex.
 _ESCAPE = "%%"
@@ -41,7 +42,7 @@ def read_spool(spark: SparkSession, folder: str) -> DataFrame:
     return _relative_to(files, folder)
 
 
-def stream_spool(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def stream_spool(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Watch ``folder`` and give one row per new visible file, at most ``max_files`` at a time."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     return _relative_to(reader.options(**watch_options(max_files)).load(folder), folder)

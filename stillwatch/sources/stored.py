@@ -10,7 +10,7 @@ state would not advance otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,9 +77,15 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the commit numbered ``before``."""
-        return self._newest(self._history(self._live_commits(before)))
+    def read(self, **derived: Column) -> DataFrame:
+        """The rows as they are now, which later commits do not change.
+
+        ``derived`` columns are added before the commits are merged, so that reading a digest of the
+        pixels does not shuffle the pixels.
+        """
+        commits = self._live_commits()
+        history = self._history(commits).withColumns(derived)
+        return _live_rows(history if len(commits) <= 1 else self._newest(history))
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, replaced: DataFrame | None = None
@@ -105,16 +111,15 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         path = _commit_path(self.folder, number)
         if len(live) >= self._compact_after:
-            whole = self._newest(self._history(live).unionByName(changes))
+            whole = _live_rows(self._newest(self._history(live).unionByName(changes)))
             _commit(_stamped(whole, number, is_live=True), self.folder, path + _FULL)
         else:
             _commit(changes, self.folder, path, even_if_empty=batch_id is not None)
 
-    def _live_commits(self, before: int | None = None) -> list[str]:
+    def _live_commits(self) -> list[str]:
         live = []
         for name in _commits(self._spark, self.folder):
-            if before is None or _number(name) < before:
-                live = [name] if name.endswith(_FULL) else [*live, name]
+            live = [name] if name.endswith(_FULL) else [*live, name]
         return live
 
     def _history(self, commits: list[str]) -> DataFrame:
@@ -123,10 +128,13 @@ class KeyedTable:
         return reader.parquet(*(f"{self.folder}/{name}" for name in commits))
 
     def _newest(self, history: DataFrame) -> DataFrame:
-        age = 2 * F.col("_commit") + F.col("_is_live").cast("int")
-        values = [name for name in [*self.schema.names, "_is_live"] if name not in self.keys]
-        newest = history.groupBy(*self.keys).agg(*(F.max_by(v, age).alias(v) for v in values))
-        return newest.where("_is_live").select(*self.schema.names)
+        recency = 2 * F.col("_commit") + F.col("_is_live").cast("int")
+        values = (F.max_by(name, recency).alias(name) for name in history.drop(*self.keys).columns)
+        return history.groupBy(*self.keys).agg(*values)
+
+
+def _live_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("_is_live").drop("_commit", "_is_live")
 
 
 def _commits(spark: SparkSession, folder: str) -> list[str]:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwatch.runtime import WIDE_ROW_SETTINGS, cores, set_defaults
+from stillwatch.runtime import WIDE_ROW_SETTINGS, set_defaults, spread
 
+FEED_FILES_PER_BATCH = 64
 PICTURE_FIELDS = "frame binary, frame_shape array<int>, frame_dtype string"
 
 _DELIVERY_FIELDS = (
@@ -34,30 +35,22 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for jobs that do heavy work on every row.
-
-    Pictures shrink up to 400 times on disk, so a table can mean minutes of work and still be a
-    single split. Such a table is dealt out over all cores; a large one is not shuffled.
-    """
-    rows = read_table(spark, tables, name)
-    if 2 * rows.rdd.getNumPartitions() <= cores(spark):
-        return rows.repartition(cores(spark))
-    return rows
+    """Like :func:`read_table`, spread over all cores, for jobs that work hard on every row."""
+    return spread(read_table(spark, tables, name))
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files: int = FEED_FILES_PER_BATCH
 ) -> DataFrame:
-    """Watch a folder for Parquet files with the rows of table ``name``, oldest file first."""
+    """Watch a folder for Parquet files with rows of table ``name``, oldest ``max_files`` first."""
     set_defaults(spark, WIDE_ROW_SETTINGS)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**watch_options(max_files))
     return reader.parquet(folder)
 
 
-def watch_options(max_files: int | None) -> dict[str, str]:
+def watch_options(max_files: int) -> dict[str, object]:
     """Options of a file stream that looks into subfolders and misses no file for being old."""
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    return options if max_files is None else {**options, "maxFilesPerTrigger": str(max_files)}
+    return {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": max_files}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

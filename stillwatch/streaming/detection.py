@@ -9,6 +9,7 @@ single camera.
 from enum import StrEnum
 from functools import partial
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import images
 from stillwatch.kernels import arrow, outlines
-from stillwatch.kernels.background import WARMUP_FRAMES, StridedBackground
+from stillwatch.kernels.background import StridedBackground
 from stillwatch.operators import envelope
 from stillwatch.operators.detection import with_verdict
 from stillwatch.operators.records import flat_records
 from stillwatch.runtime import cores, defaults
 from stillwatch.settings import DEFAULT_SETTINGS, Background, DetectionSettings
+from stillwatch.sources.lines import stream_lines
 from stillwatch.sources.spool import stream_spool
 from stillwatch.sources.stored import AppendTable
 from stillwatch.sources.tables import stream_table
@@ -63,9 +65,7 @@ def frames_per_batch(stripes: int) -> int:
     return stripes * _FRAMES_PER_STRIPE
 
 
-def arriving_frames(
-    spark: SparkSession, kind: SourceKind, folder: str, max_files: int | None = None
-) -> DataFrame:
+def arriving_frames(spark: SparkSession, kind: SourceKind, folder: str, max_files: int) -> DataFrame:
     """Stream the sound frames in ``folder``, each with its ``arrival``. Others are skipped."""
     by_file = F.concat(arrival_key(F.unix_micros("modification_time")), "path")
     match SourceKind(kind):
@@ -76,11 +76,7 @@ def arriving_frames(
             decoded = envelope.decode_lines(stream_table(spark, folder, "feed_lines", max_files))
             arrival = arrival_key(F.col("line_id"))
         case SourceKind.TEXT:
-            lines = F.posexplode(F.split(F.col("content").cast("string"), "\n"))
-            files = stream_spool(spark, folder, max_files)
-            decoded = envelope.decode_lines(
-                files.select("path", "modification_time", lines.alias("line_no", "value"))
-            )
+            decoded = stream_lines(spark, folder, max_files)
             arrival = F.concat(by_file, F.lit("\0"), arrival_key(F.col("line_no")))
     return envelope.readable(decoded).withColumn("arrival", arrival)
 
@@ -90,75 +86,80 @@ def arrival_key(number: Column) -> Column:
     return F.lpad(F.hex(number.cast("bigint").bitwiseXOR(-(2**63))), 16, "0")
 
 
-def start_detection(
-    spark: SparkSession,
-    kind: SourceKind,
-    folder: str,
-    checkpoint: str,
-    results: str | None = None,
-    *,
-    console: bool = True,
-    settings: DetectionSettings = DEFAULT_SETTINGS,
-    stripes: int = DEFAULT_STRIPES,
-    max_files: int | None = frames_per_batch(DEFAULT_STRIPES),
-) -> StreamingQuery:
-    """Watch a folder and deliver a result record for every frame that arrives in it.
-
-    ``max_files`` limits a micro-batch; choose it so that one holds :func:`frames_per_batch` frames
-    at most. See :func:`start_frame_detection` for the other arguments.
-    """
-    frames = arriving_frames(spark, kind, folder, max_files)
-    return start_frame_detection(
-        frames, checkpoint, results, console=console, settings=settings, stripes=stripes
-    )
-
-
-def start_frame_detection(
-    frames: DataFrame,
-    checkpoint: str,
-    results: str | None = None,
-    *,
-    console: bool = False,
-    settings: DetectionSettings = DEFAULT_SETTINGS,
-    stripes: int = DEFAULT_STRIPES,
-) -> StreamingQuery:
-    """Judge a stream of sound frames and deliver flat result records with all their columns.
+class MotionStream:
+    """Judges a stream of frames and delivers a flat result record for each, with all its columns.
 
     A frame whose number is not above all earlier ones of its camera gets the status ``late``, has
     no findings and leaves the background alone.
 
-    Args:
-        frames: Frames with ``arrival``, a text that is unique within a camera and sorts in order
-            of arrival; see :func:`arrival_key`.
-        checkpoint: Where progress and backgrounds are kept.
-        results: A folder to append the records to, exactly once each.
-        console: Whether to print the head of each micro-batch.
-        settings: What counts as motion. The working size is fixed once a checkpoint exists.
-        stripes: Over how many tasks one camera's background is shared. Also fixed from then on.
+    Attributes:
+        results: The table that the records are appended to, if there is one.
     """
-    if settings.background != Background.STRIDED:
-        raise ValueError("streams keep the strided background only")
-    if results is None and not console:
-        raise ValueError("name a results folder or turn the console on")
 
-    def deliver(pieces: DataFrame, batch_id: int) -> None:
-        records = _records(pieces, settings)
+    def __init__(
+        self,
+        frames: DataFrame,
+        results: str | None = None,
+        *,
+        console: bool = True,
+        settings: DetectionSettings = DEFAULT_SETTINGS,
+        stripes: int = DEFAULT_STRIPES,
+    ):
+        """
+        Args:
+            frames: Sound frames with ``arrival``, a text that is unique within a camera and sorts
+                in order of arrival; see :func:`arrival_key`.
+            results: A folder to append the records to, exactly once each.
+            console: Whether to print the head of each micro-batch.
+            settings: What counts as motion. The working size is fixed once a checkpoint exists.
+            stripes: Over how many tasks a camera's background is shared. Also fixed from then on.
+        """
+        if settings.background != Background.STRIDED:
+            raise ValueError("streams keep the strided background only")
+        if results is None and not console:
+            raise ValueError("name a results folder or turn the console on")
+        self._spark, self._console, self._settings = frames.sparkSession, console, settings
+        self._pieces = _pieces(frames, settings, stripes)
+        self.results = None
         if results is not None:
-            table = AppendTable(pieces.sparkSession, results, records.schema)
-            table.append(records, batch_id)
-            records = table.read(batch_id)
-        if console:
+            self.results = AppendTable(self._spark, results, _records(self._pieces, settings).schema)
+
+    @classmethod
+    def watching(
+        cls,
+        spark: SparkSession,
+        kind: SourceKind,
+        folder: str,
+        results: str | None = None,
+        *,
+        console: bool = True,
+        settings: DetectionSettings = DEFAULT_SETTINGS,
+        stripes: int = DEFAULT_STRIPES,
+        max_files: int | None = None,
+    ) -> Self:
+        """Judge the frames that arrive in a folder.
+
+        ``max_files`` should keep a micro-batch within :func:`frames_per_batch`. By default it does
+        so as long as a file of lines holds no more than a thousand.
+        """
+        if max_files is None:
+            max_files = frames_per_batch(stripes) if kind == SourceKind.FILES else stripes
+        frames = arriving_frames(spark, kind, folder, max_files)
+        return cls(frames, results, console=console, settings=settings, stripes=stripes)
+
+    def start(self, checkpoint: str) -> StreamingQuery:
+        """Start, or carry on with the progress and backgrounds that ``checkpoint`` holds."""
+        with defaults(self._spark, _SMALL_BATCHES):
+            return sinks.start_batches(self._pieces, self._deliver, checkpoint)
+
+    def _deliver(self, pieces: DataFrame, batch_id: int) -> None:
+        records = _records(pieces, self._settings)
+        if self.results is not None:
+            self.results.append(records, batch_id)
+            records = self.results.read(batch_id)
+        if self._console:
             sinks.print_batch(records, batch_id)
 
-    with defaults(frames.sparkSession, _SMALL_BATCHES):
-        return sinks.start_batches(_pieces(frames, settings, stripes), deliver, checkpoint)
-
-
-def results_table(frames: DataFrame, folder: str) -> AppendTable:
-    """The table that :func:`start_frame_detection` keeps in ``folder`` for these frames."""
-    schema = _records(_pieces(frames, DEFAULT_SETTINGS, 1), DEFAULT_SETTINGS).schema
-    return AppendTable(frames.sparkSession, folder, schema)
-
 
 def _pieces(frames: DataFrame, settings: DetectionSettings, stripes: int) -> DataFrame:
     """Each frame's subtracted stripes, and beside them the frame, which bypasses the state."""
@@ -168,7 +169,7 @@ def _pieces(frames: DataFrame, settings: DetectionSettings, stripes: int) -> Dat
     subtracted = apply_in_order(
         frames.select("camera_id", "arrival", "frame_no", F.posexplode(cut).alias("stripe", "pixels")),
         ["camera_id", "stripe"],
-        _subtract,
+        partial(_subtract, settings=settings),
         output_schema="arrival string, position bigint, changed binary",
         state_schema="last_frame_no bigint, position bigint, size bigint, samples binary",
     )
@@ -195,10 +196,12 @@ def _records(pieces: DataFrame, settings: DetectionSettings) -> DataFrame:
     return flat_records(with_verdict(judged))
 
 
-def _subtract(arrivals: list[tuple], state: tuple | None) -> tuple[list[tuple], tuple]:
+def _subtract(
+    arrivals: list[tuple], state: tuple | None, settings: DetectionSettings
+) -> tuple[list[tuple], tuple]:
     """Give each frame of one stripe its position, unless it is late, and a bit per changed pixel."""
     last_frame_no, position, size, samples = state or (-1, 0, 0, b"")
-    model = StridedBackground(pixel_count=len(arrivals[0][-1]))
+    model = StridedBackground(len(arrivals[0][-1]), settings.strides)
     if size:
         model.restore(pa.decompress(samples, size, "zstd"))
 
@@ -208,7 +211,7 @@ def _subtract(arrivals: list[tuple], state: tuple | None) -> tuple[list[tuple],
             results.append((arrival, None, b""))
             continue
         mask = model.apply(position, np.frombuffer(pixels, np.uint8))
-        changed = np.packbits(mask).tobytes() if position >= WARMUP_FRAMES else b""
+        changed = b"" if settings.is_blanked(position) else np.packbits(mask).tobytes()
         results.append((arrival, position, changed))
         last_frame_no, position = frame_no, position + 1
 

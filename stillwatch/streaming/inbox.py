@@ -40,7 +40,7 @@ class Inbox:
         """Put rows of ``path`` and ``content`` into the folder, whether or not the stream runs."""
         spool.write_files(files, self._folder)
 
-    def start(self, max_files: int | None = None) -> StreamingQuery:
+    def start(self, max_files: int = spool.FILES_PER_BATCH) -> StreamingQuery:
         """Start the stream, or carry on where it was stopped."""
         files = spool.stream_spool(self._spark, self._folder, max_files)
         return sinks.start_batches(files, self._store, self._checkpoint)

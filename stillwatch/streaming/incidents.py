@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import clock
 from stillwatch.operators.ordering import blocks_between, merge_runs
-from stillwatch.runtime import materialize
+from stillwatch.runtime import materialize_with_totals
 from stillwatch.sources.stored import AppendTable, KeyedTable
 from stillwatch.streaming import sinks
 from stillwatch.streaming.state import apply_in_order
@@ -45,7 +45,7 @@ class Sessions:
             "camera_id bigint, start_ts timestamp, end_ts timestamp, moving_frames bigint,"
             " peak_area double"
         )
-        self.table = KeyedTable(spark, folder, schema, ["camera_id", "start_ts"])
+        self.table = KeyedTable(spark, folder, schema, ["camera_id", "end_ts"])
 
     def start(self, flags: DataFrame, checkpoint: str) -> StreamingQuery:
         """Keep the table current."""
@@ -55,7 +55,7 @@ class Sessions:
 
     def _add(self, moving: DataFrame, batch_id: int) -> None:
         first, last, gap = F.col("first"), F.col("last"), self._gap
-        new = materialize(
+        new, totals = materialize_with_totals(
             moving.groupBy("camera_id", clock.floor_div(F.col("time"), gap).alias("slot"))
             .agg(
                 F.min("time").alias("first"),
@@ -63,12 +63,14 @@ class Sessions:
                 F.count("*").alias("moving_frames"),
                 F.max("largest_area").alias("peak_area"),
             )
-            .drop("slot")
+            .drop("slot"),
+            earliest=F.min(first) - gap,
         )
         span = gap * _GAPS_PER_BLOCK
         touched = new.withColumn("block", F.explode(blocks_between(first - gap, last + gap, span)))
         nearby = (
             self.table.read()
+            .where(F.col("end_ts") >= clock.instant(totals["earliest"]))
             .withColumns({"first": F.unix_micros("start_ts"), "last": F.unix_micros("end_ts")})
             .withColumn("block", F.explode(blocks_between(first, last, span)))
             .join(touched, ["camera_id", "block"], "left_semi")

@@ -148,7 +148,7 @@ class MinuteCounts:
 
         keys = self.counts.keys
         new = frames.where(minute.isNotNull()).groupBy(*keys).agg(*_counts())
-        recent = self.counts.read().where(minute >= _timestamp(totals["earliest"]))
+        recent = self.counts.read().where(minute >= clock.instant(totals["earliest"]))
         both = new.unionByName(recent.join(new, keys, "left_semi"))
         sums = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
         self.counts.upsert(sums, batch_id)
@@ -191,7 +191,7 @@ class Outages:
         ).select("camera_id", "silent_from", F.col("first").alias("resumed_at"))
         current = slots.groupBy("camera_id").agg(F.max("last").alias("silent_from"))
 
-        end = F.coalesce("resumed_at", _timestamp(totals["now"]))
+        end = F.coalesce("resumed_at", clock.instant(totals["now"]))
         seconds = (F.unix_micros(end) - F.unix_micros("silent_from")) / 1e6
         silences = closed.unionByName(current, allowMissingColumns=True).withColumn("silent_seconds", seconds)
         self._silences.upsert(silences.where(F.col("resumed_at").isNull() | self._is_outage()), batch_id)
@@ -205,10 +205,6 @@ def _counts() -> list[Column]:
     ]
 
 
-def _timestamp(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
 def _runs(numbers: Column) -> Column:
     firsts = F.filter(numbers, lambda number, i: fails(F.get(numbers, i - 1) == number - 1))
     lasts = F.filter(numbers, lambda number, i: fails(F.get(numbers, i + 1) - 1 == number))

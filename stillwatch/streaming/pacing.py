@@ -20,7 +20,7 @@ from stillwatch.operators.deliveries import sound_captures, sound_frames
 from stillwatch.operators.lookups import Lookup
 from stillwatch.operators.sequence import FRAME_INTERVAL
 from stillwatch.sources.stored import AppendTable
-from stillwatch.sources.tables import SCHEMAS, stream_table
+from stillwatch.sources.tables import SCHEMAS
 from stillwatch.streaming import sinks
 from stillwatch.streaming.state import apply_in_order
 
@@ -39,18 +39,13 @@ def throttled_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def start_throttle(
-    spark: SparkSession,
-    feed: str,
-    passed: AppendTable,
-    checkpoint: str,
-    interval: timedelta = FRAME_INTERVAL,
-    max_files: int | None = None,
+    feed: DataFrame, passed: AppendTable, checkpoint: str, interval: timedelta = FRAME_INTERVAL
 ) -> StreamingQuery:
     """Pass and number each capture that is at least ``interval`` after its camera's last passed.
 
-    ``feed`` is a folder of Parquet files with captures, which arrive by ``capture_id``.
+    ``feed`` is a stream of Parquet files with captures, which arrive by ``capture_id``.
     """
-    captures = sound_captures(stream_table(spark, feed, "captures", max_files))
+    captures = sound_captures(feed)
     time = F.unix_micros("ts").alias("time")
     decisions = apply_in_order(
         captures.select("camera_id", "capture_id", time, _source_file()),
@@ -83,9 +78,9 @@ class ReorderBuffer:
         self.outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
         self._flushes = AppendTable(spark, f"{folder}/flushes", "camera_id bigint")
 
-    def start(self, feed: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
-        """Follow a folder of Parquet files with frames, which arrive by ``delivery_id``."""
-        frames = sound_frames(stream_table(self._spark, feed, "frames", max_files))
+    def start(self, feed: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Follow a stream of Parquet files with frames, which arrive by ``delivery_id``."""
+        frames = sound_frames(feed)
         arrivals = frames.select("camera_id", "delivery_id", "frame_no", _source_file())
         flushes = self._flushes.stream().select("camera_id", *map(F.lit, _FLUSH))
         decisions = apply_in_order(

@@ -24,7 +24,7 @@ def database(tables):
 
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)])
 def test_job_agrees_with_its_sql(spark, tables, database, job):
-    expected = database.execute(sql_of(job)).to_arrow_table()
+    expected = database.sql(sql_of(job)).to_arrow_table()
     result = job(spark, tables)
     assert result.columns == expected.column_names
     assert_rows(result, fleet.plain_rows(expected))
