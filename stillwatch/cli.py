@@ -69,7 +69,7 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stillwatch", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default the one that Spark is set up with")
+    parser.add_argument("--master", help="Spark master, if not the one that Spark is set up with")
     commands = parser.add_subparsers(required=True)
 
     def add(command: Callable, with_settings: bool = False) -> argparse.ArgumentParser:
@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = add(_watch, with_settings=True)
     watch.add_argument("folder", help="folder to watch")
     watch.add_argument("checkpoint", help="folder for progress and backgrounds")
-    watch.add_argument("--kind", type=SourceKind, choices=list(SourceKind), default=SourceKind.FILES)
+    watch.add_argument("--kind", type=SourceKind, choices=list(SourceKind), default="files")
     watch.add_argument("--results", help="folder to append result records to")
     watch.add_argument("--stripes", type=int, default=DEFAULT_STRIPES, help="tasks per camera")
     watch.add_argument("--once", action="store_true", help="stop when no input is left")

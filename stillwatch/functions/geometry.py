@@ -71,7 +71,7 @@ def covered_cells(box: Column) -> Column:
     left, right, is_across = _cell_range(box["x"], box["w"], VIEW_WIDTH)
     top, bottom, is_down = _cell_range(box["y"], box["h"], VIEW_HEIGHT)
     row_starts = F.sequence(top * CELL_COLUMNS, bottom * CELL_COLUMNS, F.lit(CELL_COLUMNS))
-    cells = F.flatten(F.transform(row_starts, lambda start: F.sequence(start + left, start + right)))
+    cells = F.flatten(F.transform(row_starts, lambda row: F.sequence(row + left, row + right)))
     return F.when(is_across & is_down, cells).otherwise(F.array())
 
 

@@ -8,7 +8,7 @@ CHANNELS = 3
 
 
 def image_fault(byte_count: Column, shape: Column, dtype: Column) -> Column:
-    """The first of ``dtype``, ``shape`` and ``length`` that is wrong for a colour image, or null."""
+    """The first of a colour image's ``dtype``, ``shape`` and ``length`` that is wrong, or null."""
     is_colour = (F.size(shape) == 3) & (F.get(shape, 2) == CHANNELS) & _has_pixels(shape)
     expected_bytes = F.try_multiply(_pixel_count(shape), F.lit(CHANNELS))
     return (

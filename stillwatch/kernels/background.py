@@ -9,7 +9,7 @@ lead-in) or in space, and every piece gives exactly the masks of one unbroken pa
 from bisect import bisect_right
 from collections.abc import Sequence
 from functools import cache
-from math import lcm, log
+from math import ceil, lcm, log
 
 import numpy as np
 
@@ -65,11 +65,13 @@ class StridedBackground:
         count, pixel_count = samples["values"].shape
         self._times = samples["t"].tolist()
         self._values[:count] = samples["values"]
-        self._stable[:count] = np.unpackbits(samples["stable"], axis=1, count=pixel_count).view(bool)
+        flags = np.unpackbits(samples["stable"], axis=1, count=pixel_count)
+        self._stable[:count] = flags.view(bool)
 
     def _saved_sample(self) -> np.dtype:
         size = self._values.shape[1]
-        return np.dtype([("t", "<i8"), ("values", "u1", (size,)), ("stable", "u1", (-(-size // 8),))])
+        flag_bytes = ceil(size / 8)
+        return np.dtype([("t", "<i8"), ("values", "u1", (size,)), ("stable", "u1", (flag_bytes,))])
 
     def _sample_times(self, t: int) -> set[int]:
         return {
@@ -140,7 +142,7 @@ class RenewingBackground:
 
 @cache
 def _lots(count: int) -> np.ndarray:
-    """Uniform numbers below 1. Dealing them out anew from a random place is cheaper than drawing."""
+    """Uniform numbers below 1. Dealing them out from a new place is cheaper than drawing again."""
     return np.random.default_rng(0).integers(2**16, size=count).astype(np.float32) / 2**16
 
 

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwatch.learning.features import FEATURE_COUNT
+from stillwatch.learning.features import features
 from stillwatch.learning.reviews import SUBJECTS
 from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.runtime import materialize
@@ -37,7 +37,7 @@ class FrameClassifier:
             examples = examples.repartition(ceil(count / _EXAMPLES_PER_TASK), *FRAME_KEY)
             examples = examples.sortWithinPartitions(*FRAME_KEY)
         else:
-            blank = F.array_repeat(F.lit(0.0), FEATURE_COUNT)
+            blank = F.array_repeat(F.lit(0.0), len(features()))
             classes = frames.sparkSession.range(len(self.classes), numPartitions=1).toDF("class")
             examples = classes.withColumn("features", blank)
 
@@ -79,9 +79,10 @@ def is_held_out() -> Column:
 
 
 def learn_and_apply(
-    classifier: FrameClassifier, features: DataFrame, labels: DataFrame, path: str
+    classifier: FrameClassifier, moving: DataFrame, labels: DataFrame, path: str
 ) -> DataFrame:
     """Train on the cameras that are not ``held_out``, then classify the frames of all cameras."""
-    frames = materialize(features.join(labels, FRAME_KEY, "left").withColumn("held_out", is_held_out()))
+    frames = materialize(moving.join(labels, FRAME_KEY, "left"))
+    frames = frames.withColumn("held_out", is_held_out())
     classifier.train(frames.where(~F.col("held_out")), path)
     return classifier.apply(frames, path)

@@ -70,7 +70,8 @@ def _starting_centres(sizes: DataFrame, count: int) -> list[list[float]]:
     """The best of several k-means++ runs on a repeatable sample that favours frequent sizes."""
     lot = (F.pmod(F.xxhash64("w", "h"), F.lit(2**32)) + 1) / 2**32
     ranked = sizes.select(F.ln("w"), F.ln("h"), "weight", (F.col("weight") / lot).alias("priority"))
-    sample = np.array(ranked.orderBy(F.desc("priority")).limit(_START_SIZES).collect()).reshape(-1, 4)
+    drawn = ranked.orderBy(F.desc("priority")).limit(_START_SIZES)
+    sample = np.reshape(drawn.collect(), (-1, 4))
     points, weights = sample[:, :2], sample[:, 2]
     if len(sample) <= count:
         return sorted(points.tolist())

@@ -1,62 +1,98 @@
-"""What a moving frame's outlines look like, as numbers that a model can learn from."""
+"""What a moving frame's outlines look like, as numbers that a model can learn from.
 
-from pyspark.sql import Column, DataFrame
+Real subjects keep their shape and travel. Foliage is ragged and comes back to the same place, and
+glare flashes up for a frame or two. No feature names a camera or a time, so a model carries over to
+cameras that it has not seen.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stillwatch.functions import geometry
-from stillwatch.operators.deliveries import FRAME_KEY, first_deliveries, with_frame_before
+from stillwatch.operators.deliveries import FRAME_KEY, first_deliveries
+from stillwatch.operators.ordering import BLOCK_FRAMES, blocks_between, frame_block
 from stillwatch.operators.outlines import sound_outlines
 from stillwatch.settings import MIN_AREA
 
-FEATURE_COUNT = 14
-
+_NEARBY_FRAMES = 4
 _UNKNOWN = -1.0
 
 
 def motion_features(deliveries: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
-    """One row per moving frame with its ``features``, none of which names a camera or a time.
+    """One row per moving frame with its ``features``.
 
-    They describe the largest outline's size, proportions and raggedness, what else is in the frame,
-    and how the largest outline has changed since the frame before.
+    Frames are compared within blocks of their recording. Those at a block's border are also lent
+    to the block beside it, so that every frame sees all of its neighbours.
     """
-    outline = F.get("contours", F.array_position("areas", F.array_max("areas")).cast("int") - 1)
-    points = F.col("_outline")
-    look = F.struct(
-        F.array_max("areas").alias("area"),
-        geometry.bounding_box(points).alias("box"),
-        geometry.perimeter(points).alias("perimeter"),
-        F.size(points).alias("corners"),
-        F.size("areas").alias("outlines"),
-        F.size(F.filter("areas", lambda area: area >= min_area)).alias("large_outlines"),
-        geometry.total(F.col("areas")).alias("total_area"),
-    )
-    looks = sound_outlines(deliveries).withColumn("_outline", outline)
-    frames = first_deliveries(looks.select(*FRAME_KEY, "delivery_id", look.alias("look")))
-    values = _features(F.col("look"), F.col("previous_look")).values()
-    features = F.array(*(F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in values))
+    number = F.col("frame_no")
+    blocks = blocks_between(number - _NEARBY_FRAMES, number + _NEARBY_FRAMES, BLOCK_FRAMES)
+    values = (F.coalesce(value.cast("double"), F.lit(_UNKNOWN)) for value in features().values())
     return (
-        with_frame_before(frames, "look")
-        .where(F.col("look.area") >= min_area)
-        .select(*FRAME_KEY, features.alias("features"))
+        _largest_outlines(deliveries, min_area)
+        .withColumn("block", F.explode(blocks))
+        .withColumn("features", F.array(*values))
+        .where(F.col("block") == frame_block())
+        .select(*FRAME_KEY, "features")
     )
 
 
-def _features(now: Column, before: Column) -> dict[str, Column]:
-    (x, y), (earlier_x, earlier_y) = geometry.centre(now.box), geometry.centre(before.box)
-    width, height = now.box.w.cast("double"), now.box.h.cast("double")
+def features() -> dict[str, Column]:
+    """The features by name, in their order."""
+    box, area = F.col("box"), F.col("area")
+    width, height = box.w.cast("double"), box.h.cast("double")
+    centre_x, centre_y = geometry.centre(box)
+    fill = area / (width * height)
+    raggedness = F.col("perimeter") / (2 * (width + height))
+
+    block = Window.partitionBy("camera_id", "block")
+    place = Window.partitionBy("camera_id", "block", "cell")
+    in_order = block.orderBy("frame_no")
+    nearby = in_order.rangeBetween(-_NEARBY_FRAMES, _NEARBY_FRAMES)
+
+    def overlap_with(step: int) -> Column:
+        is_adjacent = F.lead("frame_no", step).over(in_order) - F.col("frame_no") == step
+        return F.when(is_adjacent, geometry.overlap(box, F.lead(box, step).over(in_order)))
+
+    def extent(value: Column) -> Column:
+        return F.max(value).over(nearby) - F.min(value).over(nearby)
+
     return {
-        "area": now.area,
+        "area": area,
         "width": width,
         "height": height,
         "aspect": width / height,
-        "fill": now.area / (width * height),
-        "raggedness": now.perimeter / (2 * (width + height)),
-        "corners": now.corners,
-        "centre_y": y,
-        "outlines": now.outlines,
-        "large_outlines": now.large_outlines,
-        "dominance": F.try_divide(now.area, now.total_area),
-        "growth": F.try_divide(before.area, now.area),
-        "speed_x": F.abs(x - earlier_x),
-        "speed_y": F.abs(y - earlier_y),
+        "fill": fill,
+        "raggedness": raggedness,
+        "corners": F.col("corners"),
+        "large_outlines": F.col("large_outlines"),
+        "dominance": F.try_divide(area, "total_area"),
+        "steadiness": F.greatest(overlap_with(-1), overlap_with(1)),
+        "nearby_moving_frames": F.count("*").over(nearby),
+        "nearby_area": F.avg(area).over(nearby),
+        "nearby_aspect": F.avg(F.ln(width / height)).over(nearby),
+        "nearby_fill": F.avg(fill).over(nearby),
+        "nearby_raggedness": F.avg(raggedness).over(nearby),
+        "speed_x": F.try_divide(extent(centre_x), extent(F.col("frame_no"))),
+        "speed_y": F.try_divide(extent(centre_y), extent(F.col("frame_no"))),
+        "recurrence": F.count("*").over(place) / F.count("*").over(block),
     }
+
+
+def _largest_outlines(deliveries: DataFrame, min_area: float) -> DataFrame:
+    largest, points = F.array_max("areas"), F.col("_largest")
+    measured = (
+        sound_outlines(deliveries)
+        .withColumn("_largest", F.get("contours", F.array_position("areas", largest) - 1))
+        .select(
+            *FRAME_KEY,
+            "delivery_id",
+            largest.alias("area"),
+            geometry.bounding_box(points).alias("box"),
+            geometry.perimeter(points).alias("perimeter"),
+            F.size(points).alias("corners"),
+            F.size(F.filter("areas", lambda area: area >= min_area)).alias("large_outlines"),
+            geometry.total(F.col("areas")).alias("total_area"),
+        )
+    )
+    moving = first_deliveries(measured).where(F.col("area") >= min_area)
+    return moving.withColumn("cell", geometry.centre_cell(F.col("box")))

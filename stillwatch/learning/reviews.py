@@ -4,7 +4,7 @@
 gives it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.operators.deliveries import FRAME_KEY
@@ -61,17 +61,22 @@ def fit_min_areas(sizes: DataFrame, reviews: DataFrame, default: float = MIN_ARE
         reviews: The reviews.
         default: The area in use, whose errors are reported as ``default_errors``.
     """
-    size, real = F.col("size"), F.col("verdict")
-    frame = F.struct(size, real.cast("int").alias("real"), (~real).cast("int").alias("false"))
-    fallback = F.struct(F.lit(float(default)).alias("size"), F.lit(0).alias("real"), F.lit(0).alias("false"))
+    size, verdict = F.col("size"), F.col("verdict")
+
+    def candidate(area: Column, is_real: Column, is_false: Column) -> Column:
+        return F.struct(area.alias("size"), is_real.alias("is_real"), is_false.alias("is_false"))
+
+    frame = candidate(size, verdict, ~verdict)
+    fallback = candidate(F.lit(float(default)), F.lit(False), F.lit(False))
     candidates = (
         sizes.join(verdicts(reviews), FRAME_KEY)
         .select("camera_id", F.inline(F.array(frame, fallback)))
         .groupBy("camera_id", "size")
-        .agg(F.sum("real").alias("real"), F.sum("false").alias("false"))
+        .agg(F.count_if("is_real").alias("real"), F.count_if("is_false").alias("false"))
     )
     change = running_sum(F.col("real") - F.col("false"))
-    scored = with_preceding(candidates, ["camera_id"], ["size"], F.floor(size / _AREA_BLOCK), change=change)
+    block = F.floor(size / _AREA_BLOCK)
+    scored = with_preceding(candidates, ["camera_id"], ["size"], block, change=change)
     rank = F.struct("change", F.abs(size - default), size)
     best = F.min(F.when((size > 0) | (size == default), rank))
     return scored.groupBy("camera_id").agg(

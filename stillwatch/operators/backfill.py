@@ -61,9 +61,11 @@ def backfill(
 
 
 def compare_detections(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Add to ``new`` each frame's ``old_contours_len`` and ``outcome``: inserted, updated or same."""
+    """Add ``old_contours_len`` and an ``outcome`` of inserted, updated or same to ``new``."""
     verdict, before = F.struct("status", "contours_len"), F.col("_before")
-    outcome = F.when(before.isNull(), "inserted").when(before != verdict, "updated").otherwise("same")
+    outcome = (
+        F.when(before.isNull(), "inserted").when(before != verdict, "updated").otherwise("same")
+    )
     return new.join(old.select(*FRAME_KEY, verdict.alias("_before")), FRAME_KEY, "left").select(
         *new.columns, before.contours_len.alias("old_contours_len"), outcome.alias("outcome")
     )

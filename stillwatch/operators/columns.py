@@ -1,4 +1,6 @@
-"""Control over when an expensive column is evaluated."""
+"""Helpers that keep large or costly column expressions cheap."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def with_column_once(rows: DataFrame, name: str, column: Column) -> DataFrame:
     pushes down. It never looks inside a generator, here one that yields exactly one row.
     """
     return rows.withColumn(name, F.explode(F.array(column)))
+
+
+def integer_array(numbers: Iterable[int]) -> Column:
+    """A constant array. ``lit`` would make a call into the JVM for every element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")

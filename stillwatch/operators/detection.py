@@ -1,9 +1,10 @@
 """Motion detection over stored recordings.
 
 Each frame is scaled, grayed and blurred, compared with its camera's background, and the changed
-regions are outlined. The background makes this sequential, but it has a finite memory. A recording
-is therefore cut into chunks, and each chunk is sent the few earlier frames that its masks depend
-on. The result is exactly that of one pass, however long the busiest camera's recording is.
+regions are outlined. The background makes this sequential, but it has a finite memory. So all
+recordings are laid end to end and cut into chunks of equal length, one per task. Where a cut falls
+inside a recording, the next chunk is also sent the few earlier frames that its masks depend on. The
+result is exactly that of one pass, however long the busiest camera's recording is.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from stillwatch.functions import geometry, images
 from stillwatch.kernels import arrow, background, outlines
+from stillwatch.operators.columns import integer_array
 from stillwatch.operators.deliveries import sound_frames
 from stillwatch.operators.recordings import Recordings, by_frame_no
 from stillwatch.runtime import cores, ship_package
@@ -27,8 +29,8 @@ PICTURE_COLUMNS = ["frame", "frame_shape", "frame_dtype"]
 
 _Model = background.StridedBackground | background.RenewingBackground
 
-_CHUNKS_PER_CORE = 4
-_MIN_TASK_FRAMES = 128
+# Longer chunks would save little more lead-in, and make a lost task dearer.
+_MAX_CHUNK_LEAD_INS = 16
 _MASK_FIELDS = "mask binary, foreground_pixels bigint, shadow_pixels bigint"
 
 
@@ -73,17 +75,17 @@ def detect_recordings(
     start = F.lit(0) if start is None else start
     model = _new_model(settings, camera_id=0)
     chunk_frames = _chunk_frames(recordings.frame_count, cores(spark), model)
-    tasks = _task_count(recordings.frame_count, cores(spark), chunk_frames)
+    chunk_count = max(ceil(recordings.frame_count / chunk_frames), 1)
 
     kept = ["camera_id", "position", *carry]
-    needed = dict.fromkeys([*kept, "precedence", "frame", "frame_shape"])
-    frames = recordings.frames.select(*needed, start.alias("_start"))
+    needed = dict.fromkeys([*kept, "_chunk", "_is_wanted", "precedence", "frame", "frame_shape"])
     added = f"contours {images.CONTOURS_TYPE}" + (f", {_MASK_FIELDS}" if with_mask else "")
-    schema = StructType([*frames.select(*kept).schema, *StructType.fromDDL(added)])
+    schema = StructType([*recordings.frames.select(*kept).schema, *StructType.fromDDL(added)])
     judged = (
-        _route_to_chunks(frames, chunk_frames, model)
-        .repartition(tasks, "camera_id", "_chunk")
-        .sortWithinPartitions("camera_id", "_chunk", "position", "precedence")
+        _route_to_chunks(recordings.frames, start, chunk_frames, model)
+        .select(*needed)
+        .repartitionById(chunk_count, "_chunk")
+        .sortWithinPartitions("_chunk", "camera_id", "position", "precedence")
         .mapInArrow(partial(_judge, settings=settings, kept=kept, with_mask=with_mask), schema)
     )
     if with_mask:
@@ -119,31 +121,30 @@ def _new_model(settings: DetectionSettings, camera_id: int) -> _Model:
 
 
 def _chunk_frames(frame_count: int, core_count: int, model: _Model) -> int:
-    """Part of a core's fair share, within limits that keep both the lead-in and a retry cheap."""
-    lead_in = len(model.lead_in())
-    wanted = min(max(frame_count / core_count / _CHUNKS_PER_CORE, 2 * lead_in), 32 * lead_in)
-    return ceil(wanted / model.alignment) * model.alignment
+    """A length that gives every core the same number of chunks, as few as may be."""
+    longest = _MAX_CHUNK_LEAD_INS * len(model.lead_in())
+    share = max(frame_count, 1) / core_count
+    return ceil(share / ceil(share / longest) / model.alignment) * model.alignment
 
 
-def _task_count(frame_count: int, core_count: int, chunk_frames: int) -> int:
-    """Spark would size tasks by bytes, but a frame costs the same however few bytes it has."""
-    return max(core_count, frame_count // max(chunk_frames // 2, _MIN_TASK_FRAMES))
+def _route_to_chunks(
+    frames: DataFrame, start: Column, chunk_frames: int, model: _Model
+) -> DataFrame:
+    """Give each frame a row for its own ``_chunk`` and for each later one that needs it."""
+    lead_in, position, chunk = model.lead_in(), F.col("position"), F.col("_chunk")
+    base, origin = (place - place % model.alignment for place in (F.col("recording_start"), start))
 
+    def chunk_of(place: Column) -> Column:
+        return F.floor((base + place) / chunk_frames).cast("int")
 
-def _route_to_chunks(frames: DataFrame, chunk_frames: int, model: _Model) -> DataFrame:
-    """Give each frame a row for its own ``_chunk`` and for each later one that needs it."""
-    position, start, chunk = F.col("position"), F.col("_start"), F.col("_chunk")
-    lead_in = model.lead_in()
-    offset = position - (start - start % model.alignment)
-    own = F.floor(offset / chunk_frames)
-    reachable = F.sequence(own, own + ceil(max(lead_in) / chunk_frames))
-    distance = chunk * chunk_frames - offset
-    is_unbroken = len(lead_in) == max(lead_in)
-    is_needed = distance <= max(lead_in) if is_unbroken else distance.isin(lead_in)
+    first_user = F.greatest(position, origin)
+    last_user = F.least(position + max(lead_in), F.col("recording_length") - 1)
+    distance = F.greatest(chunk.cast("bigint") * chunk_frames - base, origin) - position
     return (
-        frames.withColumn("_chunk", F.explode(reachable))
-        .where((chunk >= 0) & ((chunk == own) | is_needed))
-        .withColumn("_is_wanted", (chunk == own) & (position >= start))
+        frames.where(first_user <= last_user)
+        .withColumn("_chunk", F.explode(F.sequence(chunk_of(first_user), chunk_of(last_user))))
+        .where((distance <= 0) | F.array_contains(integer_array(lead_in), distance))
+        .withColumn("_is_wanted", (distance <= 0) & (position >= start))
     )
 
 

@@ -36,7 +36,8 @@ def annotate(detections: DataFrame, settings: DetectionSettings = DEFAULT_SETTIN
 
 def crops(detections: DataFrame, settings: DetectionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per box, with the original pixels that it covers, even partly, and their place."""
-    cut = images.per_image("cut", _boxed_frame(), partial(_cut, settings=settings), _CROPS_TYPE, pa.array)
+    kernel = partial(_cut, settings=settings)
+    cut = images.per_image("cut", _boxed_frame(), kernel, _CROPS_TYPE, pa.array)
     return (
         detections.where("is_movement_present")
         .select(*FRAME_KEY, F.posexplode(cut).alias("box_no", "_crop"))

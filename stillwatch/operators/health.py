@@ -149,7 +149,7 @@ def delay_quantiles(deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def _with_previous(frames: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous``: the number and ``columns`` of the camera's frame of the next lower number."""
+    """Add ``previous``: the number and ``columns`` of the camera's next lower frame."""
     previous = running_max(F.struct("frame_no", *columns))
     narrow = frames.select(*FRAME_KEY, *columns)
     return with_preceding(narrow, ["camera_id"], ["frame_no"], frame_block(), previous=previous)

@@ -18,7 +18,7 @@ BLOCK_FRAMES = 4096
 
 
 def frame_block(frame_no: str = "frame_no") -> Column:
-    """The block of a frame number. It holds at most ``BLOCK_FRAMES`` distinct frames of a camera."""
+    """The block of a frame number, which at most ``BLOCK_FRAMES`` frames of a camera share."""
     return floor_div(F.col(frame_no), BLOCK_FRAMES)
 
 

@@ -108,12 +108,14 @@ def frame_sizes(deliveries: DataFrame) -> DataFrame:
 
 def kept_areas(min_area: float) -> Column:
     """The ``contour_no`` and ``area`` of each of a row's outlines of at least ``min_area``."""
-    numbered = F.transform("areas", lambda area, i: F.struct(i.alias("contour_no"), area.alias("area")))
+    numbered = F.transform(
+        "areas", lambda area, i: F.struct(i.alias("contour_no"), area.alias("area"))
+    )
     return F.filter(numbered, lambda entry: entry.area >= min_area)
 
 
 def kept_boxes(min_area: float) -> Column:
-    """The ``contour_no`` and ``x, y, w, h`` of each of a row's outlines of at least ``min_area``."""
+    """The ``contour_no`` and ``x, y, w, h`` of a row's outlines of at least ``min_area``."""
     return F.transform(
         kept_areas(min_area)["contour_no"],
         lambda number: geometry.bounding_box(F.col("contours")[number], number.alias("contour_no")),

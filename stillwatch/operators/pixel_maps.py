@@ -116,12 +116,13 @@ def _medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stripe_row(group: pa.Table | pa.RecordBatch, frame_count: int, values: dict) -> pa.RecordBatch:
     key = {name: pa.array([group[name][0]]) for name in _STRIPE_KEY}
-    return pa.record_batch({**key, "frame_count": [frame_count], **{k: [v] for k, v in values.items()}})
+    cells = {name: [value] for name, value in {"frame_count": frame_count, **values}.items()}
+    return pa.record_batch(key | cells)
 
 
 def _integrate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for view in (view for batch in batches for view in batch):
-        height, width, mask_count = (view[name].as_py() for name in ("height", "width", "mask_count"))
+        height, width, mask_count = (view[field].as_py() for field in range(3))
         at, step = view["steps"].values.to_numpy().reshape(-1, 2).T
         rises = np.zeros(height * width + 1, dtype=np.int64)
         rises[at] = step

@@ -12,11 +12,13 @@ from stillwatch.functions.geometry import CELL_COLUMNS, CELL_ROWS
 from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.operators.ordering import frame_block, running_sum, with_preceding
 
+_CELL_TYPE = "struct<cell: int, cell_x: int, cell_y: int, hit_frames: bigint>"
+# Every frame touches this extra cell, which counts a camera's frames in the same pass.
 _WHOLE_VIEW = -1
 
 
 def heatmap(frames: DataFrame) -> DataFrame:
-    """Per camera and touched cell, how many frames touch it and what share of all frames that is."""
+    """Per camera and touched cell, how many frames touch it, and their share of all its frames."""
     cells = _views(frames).select("camera_id", "frame_count", F.inline("cells"))
     share = F.col("hit_frames") / F.col("frame_count")
     return cells.select("camera_id", "cell_x", "cell_y", "hit_frames", share.alias("hit_share"))
@@ -35,7 +37,7 @@ def hotspots(frames: DataFrame) -> DataFrame:
             "camera_id",
             F.array_min(spot.cell).alias("first_cell"),
             F.size(spot).alias("cell_count"),
-            F.aggregate(spot.hit_frames, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("hit_sum"),
+            geometry.total(spot.hit_frames).cast("bigint").alias("hit_sum"),
             F.array_max(spot.hit_frames).alias("hit_max"),
             F.array_min(spot.cell_x).alias("min_cell_x"),
             F.array_min(spot.cell_y).alias("min_cell_y"),
@@ -128,5 +130,5 @@ def _connected(cells: Column) -> Column:
         united = F.array_prepend(F.flatten(F.filter(groups, touches)), cell)
         return F.array_prepend(F.filter(groups, lambda group: ~touches(group)), united)
 
-    no_groups = F.array_repeat(F.transform(cells, lambda cell: F.when(F.lit(False), cell)), 0)
+    no_groups = F.array().cast(f"array<array<{_CELL_TYPE}>>")
     return F.aggregate(F.sort_array(cells), no_groups, add)

@@ -6,10 +6,12 @@ it is broadcast, and the pixels are shuffled only once: to the task that detects
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stillwatch.operators.columns import integer_array
 from stillwatch.operators.deliveries import first_per_key
 from stillwatch.operators.lookups import Lookup
 from stillwatch.operators.ordering import (
@@ -21,18 +23,23 @@ from stillwatch.operators.ordering import (
 
 MAX_RIDING_REPEATS = 256
 
+_SHELVES = 1024
+
 
 @dataclass(frozen=True)
 class Recordings:
-    """Sound frames, each with its ``position``, which counts a camera's frames from 0.
+    """Sound frames that know their place in their camera's recording.
+
+    ``position`` counts a camera's frames from 0, and ``recording_length`` is how many there are.
+    ``recording_start`` is where they would start if all recordings were laid end to end.
 
     A few rows may share a position. The one with the lowest ``precedence`` is the frame; the others
     ride along, because dropping them earlier would cost a shuffle of all pixels. That price is paid
     only when repeats pile up so high that they would burden one task.
 
     Attributes:
-        frames: The rows.
-        frame_count: How many distinct frames there are, for sizing tasks.
+        frames: The rows, with those four columns.
+        frame_count: How many distinct frames there are.
     """
 
     frames: DataFrame
@@ -74,13 +81,29 @@ def _positioned(
     stored = Lookup.of(entries, frames=F.sum("_frames"), repeats=repeats)
     index = with_preceding(
         stored.rows, ["camera_id"], order, F.col("_block"), _before=running_sum(F.col("_frames"))
-    )
+    ).join(_end_to_end(stored.rows), "camera_id")
     frames = (
-        replace(stored, rows=index)
+        replace(stored, rows=index.drop("_frames", "_rows", "_block"))
         .join_to(rows, ["camera_id", *order])
         .withColumns({"position": F.col("_before") + offset, "precedence": precedence})
-        .select(*rows.columns, "position", "precedence")
     )
     if (stored.totals["repeats"] or 0) > MAX_RIDING_REPEATS:
         frames = first_per_key(frames, ["camera_id", "position"], "precedence")
     return Recordings(frames, stored.totals["frames"] or 0)
+
+
+def _end_to_end(entries: DataFrame) -> DataFrame:
+    """Each camera's ``recording_length`` and ``recording_start``, in an arbitrary fixed order.
+
+    Cameras are dealt onto a fixed number of shelves, and only the shelves' totals are fetched.
+    """
+    shelf = F.pmod(F.xxhash64("camera_id"), F.lit(_SHELVES))
+    shelved = entries.withColumn("_shelf", shelf)
+    totals = dict(shelved.groupBy("_shelf").sum("_frames").collect())
+    shelf_starts = accumulate((totals.get(number, 0) for number in range(_SHELVES)), initial=0)
+
+    length = F.col("recording_length")
+    through = F.sum(length).over(Window.partitionBy("_shelf").orderBy("camera_id"))
+    start = integer_array(shelf_starts)[F.col("_shelf")] + through - length
+    lengths = shelved.groupBy("_shelf", "camera_id").agg(F.sum("_frames").alias("recording_length"))
+    return lengths.select("camera_id", length, start.alias("recording_start"))

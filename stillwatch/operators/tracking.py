@@ -123,7 +123,8 @@ def _with_predecessors(frames: DataFrame) -> DataFrame:
 
 def _best_match(box: Column, others: Column) -> Column:
     ranked = F.transform(
-        others, lambda other: F.struct((-geometry.overlap(box, other)).alias("rank"), other.alias("box"))
+        others,
+        lambda other: F.struct((-geometry.overlap(box, other)).alias("rank"), other.alias("box")),
     )
     return F.array_min(F.filter(ranked, lambda entry: entry["rank"] < 0))["box"]
 
@@ -158,7 +159,8 @@ def _label_tracks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys = batch.select(["camera_id", "block", "first_frame_no", "last_frame_no", "continues"])
         last_contours = batch["last_box"].field("contour_no").to_pylist()
         labels = []
-        for *key, first, last, continues, last_contour in zip(*keys.to_pydict().values(), last_contours):
+        pieces = zip(*keys.to_pydict().values(), last_contours)
+        for *key, first, last, continues, last_contour in pieces:
             if key != group:
                 group, frame_no, open_ends, next_label = key, None, {}, 0
             if first != frame_no:

@@ -74,7 +74,8 @@ def motion_crops(spark: SparkSession, tables: str) -> DataFrame:
     stored = write_table(footage.crops(detections), fresh_path(spark, "crops"))
     height, width = images.size_of("crop_shape")
     sized = stored.withColumns({"crop_w": width, "crop_h": height})
-    return report(sized, *FRAME_KEY, "box_no", "crop_x", "crop_y", "crop_w", "crop_h", "crop_sha256")
+    place = ["crop_x", "crop_y", "crop_w", "crop_h"]
+    return report(sized, *FRAME_KEY, "box_no", *place, "crop_sha256")
 
 
 def motion_clip_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -204,7 +204,8 @@ CAMERA_OUTAGES_STREAM_SQL = """
 WITH silences AS (
     SELECT camera_id, received_at AS silent_from,
            lead(received_at) OVER (PARTITION BY camera_id ORDER BY received_at) AS resumed_at,
-           epoch_us(coalesce(resumed_at, max(received_at) OVER ())) - epoch_us(received_at) AS micros
+           coalesce(resumed_at, max(received_at) OVER ()) AS silent_until,
+           epoch_us(silent_until) - epoch_us(silent_from) AS micros
     FROM edge_contours
 )
 SELECT camera_id, silent_from, resumed_at, micros / 1e6 AS silent_seconds

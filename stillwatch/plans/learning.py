@@ -63,7 +63,7 @@ QUALIFY row_number() OVER (
 
 
 def tuned_motion_flag(spark: SparkSession, tables: str) -> DataFrame:
-    """Flag every frame with its camera's fitted least area, and mark the flags that this changes."""
+    """Flag every frame with its camera's fitted least area, and mark the flags that change."""
     sizes = materialize(outlines.frame_sizes(read_spread(spark, tables, "edge_contours")))
     fitted = reviews.fit_min_areas(sizes, read_table(spark, tables, "frame_reviews"))
     return reviews.flag_with_min_areas(sizes, fitted)

@@ -9,12 +9,14 @@ from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stillwatch import folders
 
 # A frame can take megabytes once read, so Spark's default of 4,096 rows at a time is too many.
 WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
 
+_TOLERABLE_IMBALANCE = 1.5
 _SESSION = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -58,13 +60,19 @@ def cores(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a plain table scan out over all cores if it has too few splits to occupy them.
+    """Deal a plain table scan out over all cores if its splits would leave most of them idle.
 
     Pictures shrink up to 400 times on disk, so a table can mean minutes of work and still be a
-    single split. A large table is never shuffled.
+    single split, or a single row group. A large table is never shuffled.
     """
-    core_count = cores(scan.sparkSession)
-    return scan.repartition(core_count) if 2 * scan.rdd.getNumPartitions() <= core_count else scan
+    core_count, splits = cores(scan.sparkSession), scan.rdd.getNumPartitions()
+    if splits > 2 * core_count:
+        return scan
+    if splits > core_count / 2:
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) * core_count <= _TOLERABLE_IMBALANCE * sum(sizes):
+            return scan
+    return scan.repartition(core_count)
 
 
 def compute(rows: DataFrame) -> None:

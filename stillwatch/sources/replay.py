@@ -23,7 +23,7 @@ from stillwatch.sources.tables import stream_table, write_parquet
 Stage = Callable[[], StreamingQuery]
 
 MIN_WAVES = 3
-# The file limit of a stream whose input is bounded already, as by a wave, and must stay in one piece.
+# The file limit for input that is bounded already, as a wave is, and must stay in one piece.
 ALL_FILES = 2**31 - 1
 
 _PENDING = "pending"
@@ -108,7 +108,7 @@ def replay_table(
 
 @contextmanager
 def replay_spool(files: DataFrame, cuts: Sequence[float]) -> Iterator[Replay]:
-    """Replay archived spool files; a new wave starts at each of the :func:`file_arrival` ``cuts``."""
+    """Replay archived spool files; a new wave starts at each cut in :func:`file_arrival`."""
     spark = files.sparkSession
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
         waves = _with_wave(spread(files), file_arrival(), cuts)

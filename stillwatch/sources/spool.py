@@ -1,6 +1,6 @@
 """Spool folders: one file per frame, written by executors and read in batch or as a stream.
 
-Files are rows of ``path``, ``modification_time``, ``length`` and ``content``, with ``path`` relative
+Files are rows of ``path``, ``modification_time``, ``length`` and ``content``, with paths relative
 to the spool, just as in an archived ``spool_files`` table.
 """
 

@@ -69,7 +69,7 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        compact_after: int = 64,
+        compact_after: int = 32,
     ):
         self._spark = spark
         self._compact_after = compact_after
@@ -130,7 +130,7 @@ class KeyedTable:
     def _newest(self, history: DataFrame) -> DataFrame:
         recency = 2 * F.col("_commit") + F.col("_is_live").cast("int")
         values = (F.max_by(name, recency).alias(name) for name in history.drop(*self.keys).columns)
-        return history.groupBy(*self.keys).agg(*values)
+        return history.groupBy(*self.keys).agg(*values).select(*history.columns)
 
 
 def _live_rows(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ SCHEMAS = {
 }
 
 # By default Parquet buffers 100 rows or more before it looks at their size.
-_WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
+WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def watch_options(max_files: int) -> dict[str, object]:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet table whose rows may hold pictures. Fails if ``path`` is taken."""
-    rows.write.options(**_WIDE_ROW_OPTIONS).parquet(path, partitionBy=partition_by)
+    rows.write.options(**WIDE_ROW_OPTIONS).parquet(path, partitionBy=partition_by)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

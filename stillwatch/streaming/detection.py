@@ -30,7 +30,7 @@ from stillwatch.sources.spool import stream_spool
 from stillwatch.sources.stored import AppendTable
 from stillwatch.sources.tables import stream_table
 from stillwatch.streaming import sinks
-from stillwatch.streaming.state import apply_in_order
+from stillwatch.streaming.state import Step, apply_in_order
 
 DEFAULT_STRIPES = 8
 
@@ -65,7 +65,9 @@ def frames_per_batch(stripes: int) -> int:
     return stripes * _FRAMES_PER_STRIPE
 
 
-def arriving_frames(spark: SparkSession, kind: SourceKind, folder: str, max_files: int) -> DataFrame:
+def arriving_frames(
+    spark: SparkSession, kind: SourceKind, folder: str, max_files: int
+) -> DataFrame:
     """Stream the sound frames in ``folder``, each with its ``arrival``. Others are skipped."""
     by_file = F.concat(arrival_key(F.unix_micros("modification_time")), "path")
     match SourceKind(kind):
@@ -122,7 +124,8 @@ class MotionStream:
         self._pieces = _pieces(frames, settings, stripes)
         self.results = None
         if results is not None:
-            self.results = AppendTable(self._spark, results, _records(self._pieces, settings).schema)
+            schema = _records(self._pieces, settings).schema
+            self.results = AppendTable(self._spark, results, schema)
 
     @classmethod
     def watching(
@@ -166,8 +169,9 @@ def _pieces(frames: DataFrame, settings: DetectionSettings, stripes: int) -> Dat
     units = ceil(settings.width * settings.height / _STRIPE_ALIGNMENT)
     length = ceil(units / stripes) * _STRIPE_ALIGNMENT
     cut = images.stripes(images.prepare(images.image_of(), settings), length)
+    each_stripe = F.posexplode(cut).alias("stripe", "pixels")
     subtracted = apply_in_order(
-        frames.select("camera_id", "arrival", "frame_no", F.posexplode(cut).alias("stripe", "pixels")),
+        frames.select("camera_id", "arrival", "frame_no", each_stripe),
         ["camera_id", "stripe"],
         partial(_subtract, settings=settings),
         output_schema="arrival string, position bigint, changed binary",
@@ -196,10 +200,8 @@ def _records(pieces: DataFrame, settings: DetectionSettings) -> DataFrame:
     return flat_records(with_verdict(judged))
 
 
-def _subtract(
-    arrivals: list[tuple], state: tuple | None, settings: DetectionSettings
-) -> tuple[list[tuple], tuple]:
-    """Give each frame of one stripe its position, unless it is late, and a bit per changed pixel."""
+def _subtract(arrivals: list[tuple], state: tuple | None, settings: DetectionSettings) -> Step:
+    """Give each frame of one stripe its position, unless it is late, and its mask as bits."""
     last_frame_no, position, size, samples = state or (-1, 0, 0, b"")
     model = StridedBackground(len(arrivals[0][-1]), settings.strides)
     if size:

@@ -46,9 +46,10 @@ class Inbox:
         return sinks.start_batches(files, self._store, self._checkpoint)
 
     def whereabouts(self, files: DataFrame) -> DataFrame:
-        """For each ``path``, its ``times_stored`` in the table and whether it ``remains`` a file."""
+        """For each ``path``, its ``times_stored`` and whether it ``remains`` in the folder."""
         look = partial(_look_up, folder=self._folder)
-        found = spool.with_stored_name(files.select("path")).mapInArrow(look, "path string, remains boolean")
+        names = spool.with_stored_name(files.select("path"))
+        found = names.mapInArrow(look, "path string, remains boolean")
         counts = self.stored.read().groupBy("path").count()
         return found.join(counts, "path", "left").select(
             "path", F.zeroifnull("count").alias("times_stored"), "remains"
@@ -64,7 +65,8 @@ class Inbox:
 def _look_up(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     store, root = spool.open_store(folder)
     for batch in batches:
-        entries = store.get_file_info([f"{root}/{name}" for name in batch["stored_name"].to_pylist()])
+        names = batch["stored_name"].to_pylist()
+        entries = store.get_file_info([f"{root}/{name}" for name in names])
         remains = [entry.is_file for entry in entries]
         yield pa.record_batch({"path": batch["path"], "remains": pa.array(remains, pa.bool_())})
 

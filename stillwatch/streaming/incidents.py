@@ -16,7 +16,7 @@ from stillwatch.operators.ordering import blocks_between, merge_runs
 from stillwatch.runtime import materialize_with_totals
 from stillwatch.sources.stored import AppendTable, KeyedTable
 from stillwatch.streaming import sinks
-from stillwatch.streaming.state import apply_in_order
+from stillwatch.streaming.state import Step, apply_in_order
 
 SESSION_GAP = timedelta(seconds=5)
 ALERT_COOLDOWN = timedelta(seconds=30)
@@ -78,7 +78,8 @@ class Sessions:
             .distinct()
         )
         pieces = new.unionByName(nearby.select(*new.columns))
-        merged = merge_runs(pieces, ["camera_id"], gap, {"moving_frames": F.sum, "peak_area": F.max})
+        measures = {"moving_frames": F.sum, "peak_area": F.max}
+        merged = merge_runs(pieces, ["camera_id"], gap, measures)
         bounds = {"start_ts": F.timestamp_micros(first), "end_ts": F.timestamp_micros(last)}
         self.table.upsert(merged.withColumns(bounds), batch_id, replaced=nearby)
 
@@ -106,7 +107,8 @@ class Alerts:
 
     def start_collecting(self, flags: DataFrame, checkpoint: str) -> StreamingQuery:
         """Store the moving frames."""
-        return sinks.start_batches(flags.where("is_movement_present"), self._moving.append, checkpoint)
+        moving = flags.where("is_movement_present")
+        return sinks.start_batches(moving, self._moving.append, checkpoint)
 
     def start_raising(self, checkpoint: str) -> StreamingQuery:
         """Raise alerts for the stored moving frames."""
@@ -121,9 +123,7 @@ class Alerts:
         return sinks.start_batches(alerts, self.table.append, checkpoint)
 
 
-def _raise_alerts(
-    frames: list[tuple], state: tuple | None, cooldown: int
-) -> tuple[list[tuple], tuple]:
+def _raise_alerts(frames: list[tuple], state: tuple | None, cooldown: int) -> Step:
     last_alert, raised, suppressed = state or (None, 0, 0)
     alerts = []
     for _, frame_no, time, contours_len in frames:

@@ -155,46 +155,55 @@ class MinuteCounts:
 
 
 class Outages:
-    """The times when a camera sent nothing at all for more than ``longest_silence``.
+    """The times when a camera sent nothing at all for more than ``tolerance``.
 
     Time is the newest ``received_at`` of the whole fleet, never the wall clock. The stored table
     holds every closed outage and, for each camera, the open silence since its last sign of life.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, longest_silence: timedelta = LONGEST_SILENCE):
-        self._longest_silence = longest_silence
-        schema = "camera_id bigint, silent_from timestamp, resumed_at timestamp, silent_seconds double"
-        self._silences = KeyedTable(spark, folder, schema, ["camera_id", "resumed_at"])
+    def __init__(self, spark: SparkSession, folder: str, tolerance: timedelta = LONGEST_SILENCE):
+        self._tolerance = tolerance
+        self._silences = KeyedTable(
+            spark,
+            folder,
+            "camera_id bigint, silent_from timestamp, resumed_at timestamp, silent_seconds double",
+            ["camera_id", "resumed_at"],
+        )
 
     def start(self, deliveries: DataFrame, checkpoint: str) -> StreamingQuery:
         """Follow any rows, sound or not, that arrive in order of ``received_at``."""
-        return sinks.start_batches(deliveries.select("camera_id", "received_at"), self._add, checkpoint)
+        signs_of_life = deliveries.select("camera_id", "received_at")
+        return sinks.start_batches(signs_of_life, self._add, checkpoint)
 
     def read(self) -> DataFrame:
         """All outages so far. ``resumed_at`` is null while the camera is still silent."""
         return self._silences.read().where(self._is_outage())
 
     def _is_outage(self) -> Column:
-        return F.col("silent_seconds") > self._longest_silence.total_seconds()
+        return F.col("silent_seconds") > self._tolerance.total_seconds()
 
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         """No outage fits inside a slot of the allowed length, so only a slot's ends matter."""
         still_open = self._silences.read().where(F.col("resumed_at").isNull())
         signs = batch.union(still_open.select("camera_id", "silent_from"))
+        slot = clock.slot_no("received_at", self._tolerance).alias("slot")
+        ends = [F.min("received_at").alias("first"), F.max("received_at").alias("last")]
         slots, totals = materialize_with_totals(
-            signs.groupBy("camera_id", clock.slot_no("received_at", self._longest_silence).alias("slot"))
-            .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")),
-            now=F.unix_micros(F.max("last")),
+            signs.groupBy("camera_id", slot).agg(*ends), now=F.unix_micros(F.max("last"))
         )
+
+        last_seen = running_max(F.col("last"))
         closed = with_preceding(
-            slots, ["camera_id"], ["slot"], frame_block("slot"), silent_from=running_max(F.col("last"))
+            slots, ["camera_id"], ["slot"], frame_block("slot"), silent_from=last_seen
         ).select("camera_id", "silent_from", F.col("first").alias("resumed_at"))
         current = slots.groupBy("camera_id").agg(F.max("last").alias("silent_from"))
-
         end = F.coalesce("resumed_at", clock.instant(totals["now"]))
-        seconds = (F.unix_micros(end) - F.unix_micros("silent_from")) / 1e6
-        silences = closed.unionByName(current, allowMissingColumns=True).withColumn("silent_seconds", seconds)
-        self._silences.upsert(silences.where(F.col("resumed_at").isNull() | self._is_outage()), batch_id)
+        silences = (
+            closed.unionByName(current, allowMissingColumns=True)
+            .withColumn("silent_seconds", (F.unix_micros(end) - F.unix_micros("silent_from")) / 1e6)
+            .where(F.col("resumed_at").isNull() | self._is_outage())
+        )
+        self._silences.upsert(silences, batch_id)
 
 
 def _counts() -> list[Column]:

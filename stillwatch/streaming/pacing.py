@@ -22,10 +22,11 @@ from stillwatch.operators.sequence import FRAME_INTERVAL
 from stillwatch.sources.stored import AppendTable
 from stillwatch.sources.tables import SCHEMAS
 from stillwatch.streaming import sinks
-from stillwatch.streaming.state import apply_in_order
+from stillwatch.streaming.state import Step, apply_in_order
 
 HELD_FRAMES = 8
 
+_RELEASED_SCHEMA = f"{SCHEMAS['frames']}, release_no bigint"
 _OUTCOME_SCHEMA = (
     "delivery_id bigint, camera_id bigint, frame_no bigint, outcome string, release_no bigint"
 )
@@ -74,7 +75,7 @@ class ReorderBuffer:
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int = HELD_FRAMES):
         self._spark, self._capacity = spark, capacity
-        self.released = AppendTable(spark, f"{folder}/released", f"{SCHEMAS['frames']}, release_no bigint")
+        self.released = AppendTable(spark, f"{folder}/released", _RELEASED_SCHEMA)
         self.outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
         self._flushes = AppendTable(spark, f"{folder}/flushes", "camera_id bigint")
 
@@ -88,7 +89,8 @@ class ReorderBuffer:
             ["camera_id"],
             partial(_reorder, capacity=self._capacity),
             output_schema=(
-                "delivery_id bigint, frame_no bigint, outcome string, release_no bigint, file string"
+                "delivery_id bigint, frame_no bigint, outcome string, release_no bigint,"
+                " file string"
             ),
             state_schema=(
                 "last_delivery_id bigint, last_frame_no bigint, released bigint,"
@@ -124,7 +126,7 @@ def _fetch(decisions: Lookup, table: str, keys: list[str]) -> DataFrame:
     return rows.where(F.col("file").isNotNull()).dropDuplicates(keys)
 
 
-def _throttle(captures: list[tuple], state: tuple | None, interval: int) -> tuple[list[tuple], tuple]:
+def _throttle(captures: list[tuple], state: tuple | None, interval: int) -> Step:
     last_time, count = state or (None, 0)
     passed = []
     for capture_id, time, file in captures:
@@ -134,7 +136,7 @@ def _throttle(captures: list[tuple], state: tuple | None, interval: int) -> tupl
     return passed, (last_time, count)
 
 
-def _reorder(arrivals: list[tuple], state: tuple | None, capacity: int) -> tuple[list[tuple], tuple]:
+def _reorder(arrivals: list[tuple], state: tuple | None, capacity: int) -> Step:
     last_delivery_id, last_frame_no, released, held = state or (None, -1, 0, [])
     held = [tuple(frame) for frame in held]
     decisions = []

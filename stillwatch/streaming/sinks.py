@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import clock
 from stillwatch.sources.stored import AppendTable, KeyedTable
+from stillwatch.sources.tables import WIDE_ROW_OPTIONS
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -49,7 +50,8 @@ def tally_table(spark: SparkSession, folder: str) -> AppendTable:
 
 def start_parquet(rows: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
     """Append every row to a Parquet folder exactly once."""
-    return rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).start(folder)
+    writer = rows.writeStream.format("parquet").options(**WIDE_ROW_OPTIONS)
+    return writer.option("checkpointLocation", checkpoint).start(folder)
 
 
 def print_batch(rows: DataFrame, batch_id: int) -> None:

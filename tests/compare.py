@@ -19,7 +19,8 @@ def assert_rows(result, expected):
 
 
 def sha256(content):
-    return hashlib.sha256(content.tobytes() if isinstance(content, np.ndarray) else content).hexdigest()
+    data = content.tobytes() if isinstance(content, np.ndarray) else content
+    return hashlib.sha256(data).hexdigest()
 
 
 _SEPARATORS = {"frame_shape": ",", "points": ";,", "boxes": ";,", "contours": "|;,"}

@@ -8,7 +8,7 @@ from tests import fleet
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with a half-hour offset and summer time, which no result may depend on."""
+    """A session in a zone with a half-hour offset and summer time, which must not matter."""
     conf = {
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -17,7 +17,8 @@ START = 1_762_055_940 * SECOND
 
 _TIME = pa.timestamp("us", "UTC")
 _ID, _SHAPE = pa.int64(), pa.list_(pa.int32())
-_DELIVERY = {"delivery_id": _ID, "camera_id": _ID, "frame_no": _ID, "ts": _TIME, "received_at": _TIME}
+_FRAME_KEY = {"camera_id": _ID, "frame_no": _ID}
+_DELIVERY = {"delivery_id": _ID, **_FRAME_KEY, "ts": _TIME, "received_at": _TIME}
 _PICTURE = {"frame": pa.binary(), "frame_shape": _SHAPE, "frame_dtype": pa.string()}
 _POINT = pa.struct({"x": pa.int32(), "y": pa.int32()})
 SCHEMAS = {
@@ -204,7 +205,8 @@ def _mask(dice, step):
 
 def _outlines(dice, step):
     """One steady mover among twins, boxes that touch or leave the view, specks and tangles."""
-    tile = rectangle(60 * dice.randrange(-2, 12), 60 * dice.randrange(-2, 9), 60, dice.choice([60, 61]))
+    column, row = dice.randrange(-2, 12), dice.randrange(-2, 9)
+    tile = rectangle(60 * column, 60 * row, 60, dice.choice([60, 61]))
     pile = [
         rectangle(dice.randrange(400), dice.randrange(300), *dice.sample([25, 140], 2))
         for _ in range(9)
@@ -221,7 +223,7 @@ def _captures(dice):
     for camera_id in _CAMERAS:
         time = START if camera_id >= 0 else -2 * SECOND
         for step in range(20):
-            time += dice.choice([0, SECOND // 2, SECOND // 2, SECOND // 2 - 1, SECOND, -SECOND // 4])
+            time += dice.choice([0, 500_000, 500_000, 499_999, 1_000_000, -250_000])
             rows.append({"camera_id": camera_id, "ts": time, "step": step, **_scene(dice, step)})
     rows += [dice.choice(rows) | fault for fault in [*_BROKEN_PICTURES, {"ts": None}]]
     rows.sort(key=lambda row: row["step"])
@@ -249,7 +251,10 @@ def _spool_files(dice):
 
 def _feed_lines(dice):
     lines = [base64.b64encode(row["content"]).decode() for row in _payloads(dice)]
-    lines = [dice.choice([line] * 9 + [f" \t{line}\r\n", line[:-1], f"{line[:8]}    {line[8:]}"]) for line in lines]
+    lines = [
+        dice.choice([line] * 9 + [f" \t{line}\r\n", line[:-1], f"{line[:8]}    {line[8:]}"])
+        for line in lines
+    ]
     lines += [None, "", "====", "# link down…", "RlJNMQ==", "QUJD"]
     return [{"line_id": index - 5, "value": line} for index, line in enumerate(lines)]
 

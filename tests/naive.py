@@ -4,6 +4,7 @@ import base64
 import json
 import re
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 
@@ -46,7 +47,12 @@ def _mirror(index, size):
 
 
 def prepare(image, width=640, height=480, half=BLUR_21):
-    return blur(gray(resize(image, width, height)), half)
+    return _prepare(image.tobytes(), image.shape, width, height, tuple(half))
+
+
+@lru_cache(maxsize=1024)
+def _prepare(content, shape, width, height, half):
+    return blur(gray(resize(np.frombuffer(content, np.uint8).reshape(shape), width, height)), half)
 
 
 def masks(grays):
@@ -162,7 +168,8 @@ def merge_boxes(numbered):
     for i, (m, ax, ay, aw, ah, a_count) in enumerate(numbered):
         for j, (n, bx, by, bw, bh, b_count) in enumerate(numbered[:i]):
             if ax < bx + bw and bx < ax + aw and ay < by + bh and by < ay + ah:
-                corners = [(ax, ay), (bx, by), (ax + aw - 1, ay + ah - 1), (bx + bw - 1, by + bh - 1)]
+                corners = [(ax, ay), (ax + aw - 1, ay + ah - 1)]
+                corners += [(bx, by), (bx + bw - 1, by + bh - 1)]
                 others = [entry for k, entry in enumerate(numbered) if k not in (i, j)]
                 return merge_boxes([*others, (min(m, n), *box(corners), a_count + b_count)])
     return numbered

@@ -9,11 +9,13 @@ SMALL = ["--width", "16", "--height", "8", "--blur-size", "1", "--min-area", "20
 def test_a_published_spool_can_be_watched_and_replayed(spark, tmp_path, capsys):
     images = [np.full((8, 16), 200 if number == 6 else 50) for number in range(9)]
     rows = [row | {"capture_id": row["delivery_id"]} for row in fleet.recording(images)]
-    captures, spool = f"{fleet.write_tables(tmp_path, captures=rows)}/captures.parquet", f"{tmp_path}/run/spool"
+    captures = f"{fleet.write_tables(tmp_path, captures=rows)}/captures.parquet"
+    spool = f"{tmp_path}/run/spool"
 
     main(["live", captures, f"{tmp_path}/run", "--last-frame", "7", *SMALL])
     results = spark.read.parquet(f"{tmp_path}/run/results")
-    assert dict(results.select("frame_no", "contours_len").collect()) == {n: n == 6 for n in range(8)}
+    counts = dict(results.select("frame_no", "contours_len").collect())
+    assert counts == dict.fromkeys(range(8), 0) | {6: 1}
     assert "Batch: 0" in capsys.readouterr().out
 
     main(["watch", spool, f"{tmp_path}/checkpoint", "--once", *SMALL])

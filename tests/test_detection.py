@@ -24,7 +24,8 @@ def scene(x=0, size=0, value=220):
 
 def long_recording(count, camera_id=1):
     """A recording whose numbers have gaps of every size."""
-    rows, dice, number = fleet.recording(fleet.flicker(count, 8, 16, 1), camera_id), random.Random(1), 0
+    rows = fleet.recording(fleet.flicker(count, 8, 16, 1), camera_id)
+    dice, number = random.Random(1), 0
     for row in rows:
         number += dice.choice([1] * 40 + [2, 64, 2**20])
         row["frame_no"] = number
@@ -56,7 +57,8 @@ def test_typical_scenes(spark):
 
 def test_warm_up_can_be_shown(spark):
     frames = fleet.table(spark, "frames", fleet.recording([np.full((8, 16), 9)] * 6))
-    found = detect_motion(frames, replace(TINY, suppress_warmup=False)).orderBy("frame_no").collect()
+    settings = replace(TINY, suppress_warmup=False)
+    found = detect_motion(frames, settings).orderBy("frame_no").collect()
     assert [row.boxes for row in found] == [[(0, 0, 16, 8)]] * 4 + [[], []]
 
 
@@ -64,7 +66,9 @@ def test_warm_up_can_be_shown(spark):
 def test_one_long_recording_is_shared_out_and_still_exact(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     rows = long_recording(2500)
-    conflicts = [row | {"delivery_id": 9000 + n, "frame": bytes(384)} for n, row in enumerate(rows[::7])]
+    conflicts = [
+        row | {"delivery_id": 9000 + row["delivery_id"], "frame": bytes(384)} for row in rows[::7]
+    ]
     frames = fleet.table(spark, "frames", conflicts + rows[::-1] + rows[::5])
     detections = detect_motion(frames, TINY, with_mask=True)
     found = detections.withColumn("task", F.spark_partition_id()).collect()
@@ -98,17 +102,20 @@ def test_long_memory_keeps_seeing_a_stopped_object(spark, tmp_path):
     tables = fleet.write_tables(tmp_path, frames=fleet.recording(images))
 
     def moving(job):
-        return sorted(row.frame_no for row in job(spark, tables).collect() if row.is_movement_present)
+        rows = job(spark, tables).where("is_movement_present").collect()
+        return sorted(row.frame_no for row in rows)
 
     assert moving(jobs.motion_detect_batch) == list(range(60, 64))
     assert moving(jobs.adaptive_background_masks) == list(range(60, 72))
 
 
 def test_backfill_writes_only_what_late_frames_change(spark, tmp_path):
-    rows, other = long_recording(1600), fleet.recording(fleet.flicker(9, 8, 16, 2), 2, first_id=5000)
+    rows = long_recording(1600)
+    other = fleet.recording(fleet.flicker(9, 8, 16, 2), 2, first_id=5000)
     newcomer = fleet.recording(fleet.flicker(6, 8, 16, 3), 3, first_id=6000)
     table = backfill.detections_table(spark, str(tmp_path))
-    backfill.store_detections(table, fleet.table(spark, "frames", rows[:1100] + rows[1102:] + other), TINY)
+    timely = fleet.table(spark, "frames", rows[:1100] + rows[1102:] + other)
+    backfill.store_detections(table, timely, TINY)
     everything = fleet.table(spark, "frames", rows + other + newcomer)
     backfill.backfill(table, everything, TINY)
     backfill.backfill(table, everything, TINY)
@@ -116,7 +123,8 @@ def test_backfill_writes_only_what_late_frames_change(spark, tmp_path):
     def verdicts(found, outlines):
         return sorted((r["camera_id"], r["frame_no"], r["status"], outlines(r)) for r in found)
 
-    expected = verdicts(naive.detect(rows + other + newcomer, **NAIVE_TINY), lambda r: r["contours"])
+    one_pass = naive.detect(rows + other + newcomer, **NAIVE_TINY)
+    expected = verdicts(one_pass, lambda row: row["contours"])
     assert verdicts(fleet.plain_rows(table.read()), naive.outlines_of) == expected
     _, correction = sorted(tmp_path.glob("commit=*"))
     firsts = spark.read.parquet(str(correction)).groupBy("camera_id").min("frame_no")
@@ -130,7 +138,8 @@ def test_boxes_are_drawn_at_the_frames_own_size(spark, scale, painted):
     row = footage.annotate(boxed).first()
     red = np.argwhere(np.frombuffer(row.annotated, np.uint8).reshape(row.frame_shape))
     assert row.painted_pixels == len(red) == painted
-    assert [red[0].tolist(), red[-1].tolist()] == [[10 * scale] * 2 + [2], [20 * scale, 30 * scale, 2]]
+    assert red[0].tolist() == [10 * scale, 10 * scale, 2]
+    assert red[-1].tolist() == [20 * scale, 30 * scale, 2]
 
 
 @pytest.mark.parametrize("folder", ["sample_tables", "large_tables", "awkward_tables"])

@@ -87,7 +87,8 @@ def test_shape_clusters(spark, tables):
     [
         [(50, 50)] * 3,
         [(50, 60), (50, 50), (50, 50), (90, 50)],
-        [(50, 50), (60, 50), (50, 60), (60, 60)] * 3000 + [(600, 9), (9, 400), (640, 480), (9, 300)],
+        [(50, 50), (60, 50), (50, 60), (60, 60)] * 3000
+        + [(600, 9), (9, 400), (640, 480), (9, 300)],
     ],
 )
 def test_clusters_of_few_or_lopsided_sizes(spark, sizes):
@@ -105,7 +106,8 @@ def test_false_alarms_are_recognised_on_unseen_cameras(spark, large_tables):
     area_under_curve = (np.sign(real[:, None] - false).mean() + 1) / 2
     assert min(len(real), len(false)) >= 50
     assert area_under_curve >= 0.75
-    assert all(0 <= row.real_score <= 1 and row.held_out == (row.camera_id % 4 == 0) for row in rows)
+    assert all(0 <= row.real_score <= 1 for row in rows)
+    assert all(row.held_out == (row.camera_id % 4 == 0) for row in rows)
 
 
 def test_subjects_are_recognised_on_unseen_cameras(spark, large_tables):
@@ -126,11 +128,15 @@ def test_reviews_of_unseen_cameras_change_no_prediction(spark, awkward_tables, t
     assert predictions(fleet.write_tables(tmp_path, **rows)) == predictions(awkward_tables)
 
 
-@pytest.mark.parametrize("labelled, score, subject", [(0, 0.5, "person"), (1, 0, "animal"), (3, 0, "animal")])
+@pytest.mark.parametrize(
+    "labelled, score, subject", [(0, 0.5, "person"), (1, 0, "animal"), (3, 0, "animal")]
+)
 def test_few_labels_of_one_kind_still_give_predictions(spark, tmp_path, labelled, score, subject):
     frames = [fleet.delivery(n, 1, n, contours=[fleet.rectangle(n, n, 99, 99)]) for n in range(5)]
     review = {"reviewed_at": 0, "real_motion": False, "subject": "animal"}
     reviews = [row | review | {"review_id": n} for n, row in enumerate(frames[:labelled])]
     tables = fleet.write_tables(tmp_path, edge_contours=frames, frame_reviews=reviews)
-    assert [r.real_score for r in learning.false_alarm_model(spark, tables).collect()] == [score] * 5
-    assert [r.predicted for r in learning.motion_subject_model(spark, tables).collect()] == [subject] * 5
+    scored = learning.false_alarm_model(spark, tables).collect()
+    assert [row.real_score for row in scored] == [score] * 5
+    named = learning.motion_subject_model(spark, tables).collect()
+    assert [row.predicted for row in named] == [subject] * 5

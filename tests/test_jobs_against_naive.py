@@ -14,7 +14,8 @@ from tests import naive
 from tests.compare import assert_rows, sha256
 from tests.fleet import SECOND, plain_rows, read_rows
 
-LATE = {"status": "late"} | dict.fromkeys(["contours", "contours_len", "is_movement_present", "boxes"])
+FINDINGS = ["contours", "contours_len", "is_movement_present", "boxes"]
+LATE = {"status": "late"} | dict.fromkeys(FINDINGS)
 
 
 @pytest.fixture(scope="session")
@@ -104,7 +105,8 @@ def test_nested_records(spark, tables, detections):
 def test_foreground_masks(spark, tables, detections):
     def with_counts(row):
         mask = row["mask"]
-        return row | {"foreground_pixels": (mask == 255).sum(), "shadow_pixels": (mask == 127).sum()}
+        foreground, shadow = (mask == 255).sum(), (mask == 127).sum()
+        return row | {"foreground_pixels": foreground, "shadow_pixels": shadow}
 
     assert_rows(detection.foreground_mask(spark, tables), map(with_counts, detections))
 
@@ -162,7 +164,8 @@ def test_backfill(spark, tables, frames, detections):
         if old is None:
             return row | {"old_contours_len": None, "outcome": "inserted"}
         same = all(old[name] == row[name] for name in ("status", "contours_len"))
-        return row | {"old_contours_len": old["contours_len"], "outcome": "same" if same else "updated"}
+        outcome = "same" if same else "updated"
+        return row | {"old_contours_len": old["contours_len"], "outcome": outcome}
 
     assert late
     assert_rows(detection.motion_backfill_upsert(spark, tables), map(expected, detections))
@@ -201,7 +204,9 @@ def test_detection_across_restarts(spark, tables, streamed_files):
 def test_detection_in_lines(spark, tables):
     lines = sorted(read_rows(tables, "feed_lines"), key=lambda row: row["line_id"])
     arrivals = [
-        row | frame for row in lines if (frame := naive.decode(naive.line_payload(row["value"]) or b""))
+        row | frame
+        for row in lines
+        if (frame := naive.decode(naive.line_payload(row["value"]) or b""))
     ]
     assert_rows(spool_streams.line_motion_stream(spark, tables), streamed(arrivals))
 
@@ -239,7 +244,8 @@ def test_totals_of_throttled_captures(spark, tables, captures):
 
 
 def test_reordering(spark, tables):
-    arrivals = {r["delivery_id"]: r for r in naive.sound(read_rows(tables, "frames"), naive.has_image)}
+    sound = naive.sound(read_rows(tables, "frames"), naive.has_image)
+    arrivals = {row["delivery_id"]: row for row in sound}
     expected = []
     for rows in naive.by_camera(arrivals[key] for key in sorted(arrivals)).values():
         held, released = {}, []
@@ -302,7 +308,7 @@ def test_box_merging(spark, tables):
     expected = []
     for row in naive.first_deliveries(read_rows(tables, "edge_contours"), naive.has_outlines):
         outlines = enumerate(naive.outlines_of(row))
-        boxes = [(no, *naive.box(points), 1) for no, points in outlines if naive.area(points) >= 2000]
+        boxes = [(no, *naive.box(p), 1) for no, p in outlines if naive.area(p) >= 2000]
         names = ["first_contour_no", "x", "y", "w", "h", "members"]
         expected += [row | dict(zip(names, merged)) for merged in naive.merge_boxes(boxes)]
     assert_rows(tracking.box_merge(spark, tables), expected)

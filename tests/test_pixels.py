@@ -35,7 +35,9 @@ def test_resize_and_prepare_equal_integer_arithmetic(image, width, height):
     assert np.array_equal(prepared, naive.prepare(image, width, height))
 
 
-@pytest.mark.parametrize("size", [(48, 64), (54, 96), (64, 48), (480, 640), (701, 333), (720, 1280)])
+@pytest.mark.parametrize(
+    "size", [(48, 64), (54, 96), (64, 48), (480, 640), (701, 333), (720, 1280)]
+)
 def test_camera_sizes_are_exact_at_the_working_size(size):
     for image in noise(*size, 3), noise(*size, 3) | 0xF0:
         assert np.array_equal(pixels.resize(image, 640, 480), naive.resize(image, 640, 480))

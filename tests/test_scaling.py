@@ -54,13 +54,16 @@ def test_the_table_is_scanned_once_and_nothing_is_paired_up(spark, sample_tables
 
 
 @pytest.mark.parametrize(
-    "name", ["frame_blur", "frame_preprocess", "lighting_jumps", "mask_contours", "mask_motion_detect"]
+    "name",
+    ["frame_blur", "frame_preprocess", "lighting_jumps", "mask_contours", "mask_motion_detect"],
 )
 def test_pixel_steps_share_one_python_stage(spark, sample_tables, name):
     assert final_plan(all_jobs()[name](spark, sample_tables)).count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("name, work", [("motion_events", "zip_with"), ("frame_decode", "from_json")])
+@pytest.mark.parametrize(
+    "name, work", [("motion_events", "zip_with"), ("frame_decode", "from_json")]
+)
 def test_costly_expressions_are_evaluated_once(spark, sample_tables, name, work):
     assert final_plan(all_jobs()[name](spark, sample_tables)).count(f"{work}(") == 1
 
@@ -88,13 +91,15 @@ def test_an_episode_and_a_track_can_span_many_blocks(spark):
     (episode,) = activity.episodes(outlines.flag_frames(deliveries)).collect()
     (track,) = tracking.track_objects(outlines.box_frames(deliveries)).collect()
     assert (episode.frame_count, episode.peak_frame_no) == (count, 5)
-    assert (track.box_count, track.dx, track.dy, track.path_length) == (count, 3, 4, 5 * (count - 1))
+    assert (track.box_count, track.dx, track.dy) == (count, 3, 4)
+    assert track.path_length == 5 * (count - 1)
 
 
 def test_a_median_is_exact_over_many_blocks_and_stripes(spark):
     stack = np.random.default_rng(1).integers(256, size=(300, 90, 100), dtype=np.uint8)
     frames = fleet.table(spark, "frames", fleet.recording(stack))
-    (row,) = pixel_maps.median_backgrounds(frames.withColumn("frame_no", F.col("frame_no") * 99)).collect()
+    far_apart = frames.withColumn("frame_no", F.col("frame_no") * 99)
+    (row,) = pixel_maps.median_backgrounds(far_apart).collect()
     assert row.background == np.sort(stack, axis=0)[149].tobytes()
 
 

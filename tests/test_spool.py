@@ -20,11 +20,13 @@ def captures(count):
 
 
 def test_any_name_comes_back_unchanged_and_stays_inside_the_spool(spark, tmp_path):
-    names = ["../out", "/etc/x", "a//b", "_a/.b/c", "12:30", "%%41", "x._COPYING_", "é [1]%20*", "z.gz"]
+    names = ["../out", "/rooted", "a//b", "_a/.b/c", "12:30", "%%41", "x._COPYING_"]
+    names += ["é [1]%20*", "z.gz"]
     rows = [file_row(name, name.encode(), START + n * 1000) for n, name in enumerate(names)]
     unseen = [file_row(name, b"x") for name in ["a/.x", "_metadata", "_a=b", "a/.."]]
     folder = tmp_path / "my spool"
-    spool.write_files(fleet.table(spark, "spool_files", [*rows, *unseen, file_row("e", b"")]), str(folder))
+    files = fleet.table(spark, "spool_files", [*rows, *unseen, file_row("empty", b"")])
+    spool.write_files(files, str(folder))
 
     found = fleet.plain_rows(spool.read_spool(spark, str(folder)).orderBy("modification_time"))
     assert found == rows

@@ -75,7 +75,8 @@ def crash_after(monkeypatch):
 
 @pytest.fixture(scope="module")
 def arrivals():
-    rows = fleet.recording(fleet.flicker(150, 9, 13, 1)) + fleet.recording(fleet.flicker(7, 9, 13, 2), 2)
+    rows = fleet.recording(fleet.flicker(150, 9, 13, 1))
+    rows += fleet.recording(fleet.flicker(7, 9, 13, 2), camera_id=2)
     dice = random.Random(1)
     return sorted(rows + rows[::9], key=lambda row: row["frame_no"] + dice.choice([0] * 9 + [70]))
 
@@ -84,10 +85,11 @@ def assert_judged_in_order(records, arrivals):
     timely, late = naive.split_late(arrivals)
     expected = naive.detect(timely, min_area=2, width=13, height=9, half=[4096])
     found = plain_rows(records)
-    judged = [row | {"contours": naive.outlines_of(row)} for row in found if row["status"] != "late"]
+    judged = [r | {"contours": naive.outlines_of(r)} for r in found if r["status"] != "late"]
 
     def essence(rows):
-        return sorted((r["camera_id"], r["frame_no"], r["status"], r["contours"], r["frame"]) for r in rows)
+        names = ["camera_id", "frame_no", "status", "contours", "frame"]
+        return sorted([row[name] for name in names] for row in rows)
 
     assert essence(judged) == essence(expected)
     assert len(found) - len(judged) == len(late) > 0
@@ -100,7 +102,9 @@ def test_detection_depends_on_neither_cuts_nor_stripes_nor_a_crash(
     files = [file_row(str(n), envelope_of(row), START + n * 1000) for n, row in enumerate(arrivals)]
     spool.write_files(fleet.table(spark, "spool_files", files), f"{tmp_path}/spool")
     options = {"settings": ODD_SIZE, "stripes": stripes, "max_files": max_files}
-    stream = MotionStream.watching(spark, "files", f"{tmp_path}/spool", f"{tmp_path}/out", **options)
+    stream = MotionStream.watching(
+        spark, SourceKind.FILES, f"{tmp_path}/spool", f"{tmp_path}/out", **options
+    )
     start = partial(stream.start, f"{tmp_path}/checkpoint")
     with crash_after(AppendTable, "append"):
         run(spark, start)
@@ -110,10 +114,11 @@ def test_detection_depends_on_neither_cuts_nor_stripes_nor_a_crash(
 
 def test_detection_in_text_files(spark, tmp_path, arrivals):
     (tmp_path / "feed").mkdir()
-    for second, (name, rows) in enumerate({"b": arrivals[:80], "a": arrivals[80:]}.items(), start=1):
+    for second, name, rows in (1, "b", arrivals[:80]), (2, "a", arrivals[80:]):
         path = tmp_path / "feed" / name
         # The status message is made up.
-        path.write_bytes(b"\r\n".join([b"# link up", *(base64.b64encode(envelope_of(r)) for r in rows)]))
+        lines = [b"# link up", *(base64.b64encode(envelope_of(row)) for row in rows)]
+        path.write_bytes(b"\r\n".join(lines))
         os.utime(path, (second, second))
     stream = MotionStream.watching(
         spark, SourceKind.TEXT, f"{tmp_path}/feed", f"{tmp_path}/out", settings=ODD_SIZE
@@ -168,7 +173,8 @@ def test_minutes_add_up_once_and_untimely_frames_are_set_aside(spark, tmp_path,
     minutes = monitoring.MinuteCounts(spark, feed.output)
     start = partial(minutes.start, flag_new_frames(feed.rows), feed.checkpoint)
     with crash_after(KeyedTable, "upsert"):
-        feed.send([moving(0, 0, 1), moving(1, 1, 2, delay=61), moving(2, 2, 3) | {"ts": None}], start)
+        untimely = [moving(1, 1, 2, delay=61), moving(2, 2, 3) | {"ts": None}]
+        feed.send([moving(0, 0, 1), *untimely], start)
     feed.send([moving(3, 0, 1), moving(4, 3, 4, delay=-60)], start)
     assert [row.frame_count for row in minutes.counts.read().collect()] == [2]
     assert sorted(row.frame_no for row in minutes.untimely.read().collect()) == [1, 2]
@@ -209,10 +215,14 @@ def test_an_inbox_removes_only_on_request_and_after_the_commit(
 
 
 def test_a_replay_is_cut_into_bounded_waves_in_order(spark):
-    lines = spark.range(500).select((F.col("id") * 7919 % 500).alias("line_id"), F.lit("").alias("value"))
+    lines = spark.range(500).selectExpr("id * 7919 % 500 AS line_id", "'' AS value")
     batches = []
+
+    def keep(batch, _):
+        batches.append(batch.collect())
+
     with replay.replay_table(lines, F.col("line_id"), rows_per_wave=100) as feed:
         ids = feed.rows("feed_lines").select("line_id")
-        feed.run(partial(sinks.start_batches, ids, lambda b, _: batches.append(b.collect()), feed.checkpoint))
+        feed.run(partial(sinks.start_batches, ids, keep, feed.checkpoint))
     assert [line_id for batch in batches for (line_id,) in sorted(batch)] == list(range(500))
     assert [len(batch) for batch in batches] == pytest.approx([100] * 5, abs=3)
