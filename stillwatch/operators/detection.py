@@ -82,7 +82,7 @@ def detect_recordings(
     added = f"contours {images.CONTOURS_TYPE}" + (f", {_MASK_FIELDS}" if with_mask else "")
     schema = StructType([*recordings.frames.select(*kept).schema, *StructType.fromDDL(added)])
     judged = (
-        _route_to_chunks(recordings.frames, start, chunk_frames, model)
+        _route_to_chunks(_lightened(recordings, settings, carry), start, chunk_frames, model)
         .select(*needed)
         .repartitionById(chunk_count, "_chunk")
         .sortWithinPartitions("_chunk", "camera_id", "position", "precedence")
@@ -96,9 +96,8 @@ def detect_recordings(
 def with_verdict(judged: DataFrame) -> DataFrame:
     """Add ``status``, ``contours_len``, ``is_movement_present`` and ``boxes``.
 
-    ``status`` is ``warmup`` for a camera's first four frames, which never have contours, and
-    ``late`` for a frame without a position, whose other three columns are null. Otherwise it is
-    ``ok``.
+    ``status`` is ``warmup`` for a camera's first four frames and ``late`` for a frame without a
+    position, whose other three columns are null. Otherwise it is ``ok``.
     """
     position = F.col("position")
     return judged.withColumns(
@@ -127,10 +126,27 @@ def _chunk_frames(frame_count: int, core_count: int, model: _Model) -> int:
     return ceil(share / ceil(share / longest) / model.alignment) * model.alignment
 
 
+def _lightened(
+    recordings: Recordings, settings: DetectionSettings, carry: Sequence[str]
+) -> DataFrame:
+    """Prepare frames before they are shuffled, if that shrinks them and keeps all cores busy."""
+    frames = recordings.frames
+    shrinks = recordings.pixel_bytes > recordings.frame_count * settings.width * settings.height
+    is_carried = "frame" in carry or "frame_shape" in carry
+    if is_carried or not shrinks or recordings.split_count < cores(frames.sparkSession):
+        return frames
+    gray = images.prepare(images.image_of(), settings)
+    return frames.withColumns({"frame": gray.pixels, "frame_shape": gray.shape})
+
+
 def _route_to_chunks(
     frames: DataFrame, start: Column, chunk_frames: int, model: _Model
 ) -> DataFrame:
-    """Give each frame a row for its own ``_chunk`` and for each later one that needs it."""
+    """Give each frame a row for its own ``_chunk`` and for each later one that needs it.
+
+    A lead-in is sparse only before an aligned position, so recordings and starts are moved back to
+    one. ``distance`` is how far a frame lies before the first position that a chunk works on.
+    """
     lead_in, position, chunk = model.lead_in(), F.col("position"), F.col("_chunk")
     base, origin = (place - place % model.alignment for place in (F.col("recording_start"), start))
 
@@ -180,7 +196,7 @@ class _Subtractor:
             elif self._position == position:
                 continue
             self._position = position
-            gray = self._prepare(picture)
+            gray = picture if picture.ndim == 2 else self._prepare(picture)
             mask = self._model.apply(position, gray.ravel()).reshape(gray.shape)
             if is_wanted:
                 yield index, np.zeros_like(mask) if self._settings.is_blanked(position) else mask

@@ -40,56 +40,74 @@ class Recordings:
     Attributes:
         frames: The rows, with those four columns.
         frame_count: How many distinct frames there are.
+        pixel_bytes: The size of all rows' pixels.
+        split_count: Over at least how many partitions the rows are spread where they are read.
     """
 
     frames: DataFrame
     frame_count: int
+    pixel_bytes: int
+    split_count: int
 
 
 def by_frame_no(deliveries: DataFrame) -> Recordings:
     """Order sound deliveries by frame number, closing gaps. The lowest ``delivery_id`` counts.
 
     The index has one row per 64 numbers: a bit for each number that is present, and the count of
-    frames before them. It can be broadcast up to about a hundred million frames.
+    frames before them. It can be broadcast up to about eighty million frames.
     """
     rows = deliveries.withColumn("_word_no", F.shiftright("frame_no", 6))
     word = F.bit_or(F.expr("shiftleft(1L, int(frame_no % 64))"))
-    entries = rows.groupBy("camera_id", "_word_no").agg(
-        word.alias("_word"),
-        F.bit_count(word).alias("_frames"),
-        F.count("*").alias("_rows"),
-        frame_block("_word_no").alias("_block"),
-    )
+    entries = _entries(rows, ["_word_no"], F.bit_count(word), word.alias("_word"))
+    entries = entries.withColumn("_block", frame_block("_word_no"))
     place_in_word = F.expr("bit_count(_word & ~shiftleft(-1L, int(frame_no % 64)))")
     return _positioned(rows, entries, ["_word_no"], place_in_word, F.col("delivery_id"))
 
 
 def by_order(frames: DataFrame, order: Sequence[str]) -> Recordings:
     """Order sound frames by any non-null columns. Rows that are equal in them must be copies."""
-    distinct = frames.groupBy("camera_id", *order).agg(
-        F.lit(1).alias("_frames"), F.count("*").alias("_rows")
-    )
-    entries = with_sampled_blocks(distinct, ["camera_id"], order)
+    entries = with_sampled_blocks(_entries(frames, order, F.lit(1)), ["camera_id"], order)
     return _positioned(frames, entries, order, F.lit(0), F.lit(0))
 
 
+def _entries(rows: DataFrame, order: Sequence[str], frames: Column, *others: Column) -> DataFrame:
+    """One index entry per camera and value of ``order``, with its count of distinct ``frames``."""
+    return (
+        rows.withColumn("_split", F.spark_partition_id())
+        .groupBy("camera_id", *order)
+        .agg(
+            frames.alias("_frames"),
+            (F.count("*") - frames).alias("_repeats"),
+            F.sum(F.length("frame")).alias("_bytes"),
+            F.min("_split").alias("_split"),
+            *others,
+        )
+    )
+
+
 def _positioned(
     rows: DataFrame, entries: DataFrame, order: Sequence[str], offset: Column, precedence: Column
 ) -> Recordings:
     """Place each row ``offset`` after the frames of all of its camera's earlier index entries."""
-    repeats = F.max(F.col("_rows") - F.col("_frames"))
-    stored = Lookup.of(entries, frames=F.sum("_frames"), repeats=repeats)
+    stored = Lookup.of(
+        entries,
+        frames=F.zeroifnull(F.sum("_frames")),
+        repeats=F.zeroifnull(F.max("_repeats")),
+        pixel_bytes=F.zeroifnull(F.sum("_bytes")),
+        splits=F.approx_count_distinct("_split"),
+    )
     index = with_preceding(
         stored.rows, ["camera_id"], order, F.col("_block"), _before=running_sum(F.col("_frames"))
     ).join(_end_to_end(stored.rows), "camera_id")
     frames = (
-        replace(stored, rows=index.drop("_frames", "_rows", "_block"))
+        replace(stored, rows=index.drop("_frames", "_repeats", "_bytes", "_split", "_block"))
         .join_to(rows, ["camera_id", *order])
         .withColumns({"position": F.col("_before") + offset, "precedence": precedence})
     )
-    if (stored.totals["repeats"] or 0) > MAX_RIDING_REPEATS:
+    totals = stored.totals
+    if totals["repeats"] > MAX_RIDING_REPEATS:
         frames = first_per_key(frames, ["camera_id", "position"], "precedence")
-    return Recordings(frames, stored.totals["frames"] or 0)
+    return Recordings(frames, totals["frames"], totals["pixel_bytes"], totals["splits"])
 
 
 def _end_to_end(entries: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ def screen_for_motion(
     """Give each frame ``likely_motion``, by detecting at ``1/shrink`` of the working size.
 
     The blur and the least area shrink along with the picture, so the verdict differs from that of
-    full detection only for regions that are close to the least area or barely stand out.
+    full detection only for regions that are close to the least area or barely stand out. Expect
+    it to miss, and to invent, well under one alarm in twenty.
     """
     small = replace(
         settings,

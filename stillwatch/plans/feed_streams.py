@@ -11,20 +11,22 @@ from stillwatch.folders import fresh_path
 from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.plans.reports import report
 from stillwatch.plans.shared_sql import OUTLINES, USABLE_CAPTURES
+from stillwatch.runtime import cores
 from stillwatch.sources.replay import Replay, replay_table
 from stillwatch.sources.tables import read_table
 from stillwatch.streaming import detection, incidents, monitoring, pacing
 from stillwatch.streaming.deliveries import flag_new_frames
 
-_PICTURES_PER_WAVE = 1_000_000
-_OUTLINE_ROWS_PER_WAVE = 5_000_000
+# A sequential rule sorts a camera's keys in one task, so its waves do not grow with the cluster.
+_SEQUENTIAL_WAVE_ROWS = 2_000_000
+_WAVE_ROWS_PER_CORE = 1_000_000
 
 
 def frame_throttle_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Slow the captures to at most two a second and number them as they pass, across a restart."""
     captures = read_table(spark, tables, "captures")
     passed = pacing.throttled_table(spark, fresh_path(spark, "throttled"))
-    with replay_table(captures, F.col("capture_id"), _PICTURES_PER_WAVE) as feed:
+    with replay_table(captures, F.col("capture_id"), _SEQUENTIAL_WAVE_ROWS) as feed:
         start = partial(pacing.start_throttle, feed.rows("captures"), passed, feed.checkpoint)
         feed.run_with_restart(start)
     return report(passed.read(), *FRAME_KEY, "capture_id", "ts", "frame_sha256")
@@ -69,7 +71,7 @@ def frame_reorder_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Put the frames back in order across a restart, and report what became of each delivery."""
     frames = read_table(spark, tables, "frames")
     buffer = pacing.ReorderBuffer(spark, fresh_path(spark, "reordered"))
-    with replay_table(frames, F.col("delivery_id"), _PICTURES_PER_WAVE) as feed:
+    with replay_table(frames, F.col("delivery_id"), _SEQUENTIAL_WAVE_ROWS) as feed:
         start = partial(buffer.start, feed.rows("frames"), feed.checkpoint)
         feed.run(start)
         buffer.flush(frames)
@@ -163,7 +165,7 @@ FROM numbered GROUP BY camera_id, session_no
 def motion_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Raise an alert when a camera sees motion, at most once in 30 seconds, across a restart."""
     alerts = incidents.Alerts(spark, fresh_path(spark, "alerts"))
-    with _replayed_flags(spark, tables) as (feed, flags):
+    with _replayed_flags(spark, tables, _SEQUENTIAL_WAVE_ROWS) as (feed, flags):
         feed.run_with_restart(
             partial(alerts.start_collecting, flags, f"{feed.checkpoint}/collecting"),
             partial(alerts.start_raising, f"{feed.checkpoint}/raising"),
@@ -195,7 +197,7 @@ def camera_outages_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Report every time a camera fell silent for over a minute, also if it has not come back."""
     signs = read_table(spark, tables, "edge_contours").select("camera_id", "received_at")
     outages = monitoring.Outages(spark, fresh_path(spark, "outages"))
-    with replay_table(signs, F.unix_micros("received_at"), _OUTLINE_ROWS_PER_WAVE) as feed:
+    with replay_table(signs, F.unix_micros("received_at"), _wave_rows(spark)) as feed:
         feed.run(partial(outages.start, feed.rows("edge_contours"), feed.checkpoint))
     return outages.read()
 
@@ -213,8 +215,14 @@ FROM silences WHERE micros > 60000000
 """
 
 
+def _wave_rows(spark: SparkSession) -> int:
+    return _WAVE_ROWS_PER_CORE * cores(spark)
+
+
 @contextmanager
-def _replayed_flags(spark: SparkSession, tables: str) -> Iterator[tuple[Replay, DataFrame]]:
+def _replayed_flags(
+    spark: SparkSession, tables: str, wave_rows: int | None = None
+) -> Iterator[tuple[Replay, DataFrame]]:
     deliveries = read_table(spark, tables, "edge_contours")
-    with replay_table(deliveries, F.col("delivery_id"), _OUTLINE_ROWS_PER_WAVE) as feed:
+    with replay_table(deliveries, F.col("delivery_id"), wave_rows or _wave_rows(spark)) as feed:
         yield feed, flag_new_frames(feed.rows("edge_contours"))

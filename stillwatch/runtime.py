@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stillwatch import folders
 
 # A frame can take megabytes once read, so Spark's default of 4,096 rows at a time is too many.
-WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "128"}
+WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+# Likewise, Parquet would buffer 100 rows or more before it looks at their size.
+WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
 
 _TOLERABLE_IMBALANCE = 1.5
 _SESSION = {
@@ -84,7 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     path = folders.fresh_path(spark, "checkpoint")
-    rows.write.parquet(path)
+    rows.write.options(**WIDE_ROW_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch import folders
 from stillwatch.functions import clock
-from stillwatch.runtime import cores, defaults, spread
-from stillwatch.sources.spool import listing_settings, stream_spool, write_files
-from stillwatch.sources.tables import stream_table, write_parquet
+from stillwatch.runtime import WIDE_ROW_OPTIONS, cores, defaults, spread
+from stillwatch.sources.spool import small_file_settings, stream_spool, write_files
+from stillwatch.sources.tables import stream_table
 
 Stage = Callable[[], StreamingQuery]
 
@@ -26,6 +26,7 @@ MIN_WAVES = 3
 # The file limit for input that is bounded already, as a wave is, and must stay in one piece.
 ALL_FILES = 2**31 - 1
 
+_MIN_FILE_ROWS = 256
 _PENDING = "pending"
 
 
@@ -37,7 +38,7 @@ def running(spark: SparkSession, *stages: Stage) -> Iterator[Callable[[], None]]
     what another writes, name the writer first. Spark never coalesces the partitions of a stream's
     state, so there is one per core unless the session says otherwise.
     """
-    settings = {"spark.sql.shuffle.partitions": cores(spark), **listing_settings(spark)}
+    settings = {"spark.sql.shuffle.partitions": cores(spark), **small_file_settings(spark)}
     queries = []
 
     def catch_up() -> None:
@@ -100,9 +101,11 @@ def replay_table(
 ) -> Iterator[Replay]:
     """Replay a table as Parquet files, in order of the number ``arrival``."""
     spark, cuts = rows.sparkSession, even_cuts(rows, arrival, rows_per_wave, min_waves)
+    rows_per_file = max(rows.count() // (len(cuts) + 1) // (2 * cores(spark)), _MIN_FILE_ROWS)
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
         waves = _with_wave(spread(rows), arrival, cuts)
-        write_parquet(waves, f"{scratch.path}/{_PENDING}", partition_by="wave")
+        writer = waves.write.partitionBy("wave").option("maxRecordsPerFile", rows_per_file)
+        writer.options(**WIDE_ROW_OPTIONS).parquet(f"{scratch.path}/{_PENDING}")
         yield Replay(spark, scratch, cuts)
 
 

@@ -30,14 +30,17 @@ _AWKWARD_NAME = r"(?s)^\.{0,2}\z|^%%|[:\x00]|\._COPYING_\z"
 _AWKWARD_FOLDER = "^[._]"
 
 
-def listing_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings under which Spark lists many small files with a task per core, not one per path."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
+def small_file_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings under which Spark lists and reads many small files with few tasks."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
 
 
 def read_spool(spark: SparkSession, folder: str) -> DataFrame:
     """Read every visible file under ``folder`` once. A glob names several spools."""
-    with defaults(spark, listing_settings(spark)):
+    with defaults(spark, small_file_settings(spark)):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _relative_to(files, folder)
 

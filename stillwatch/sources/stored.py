@@ -2,12 +2,10 @@
 
 Each commit is written under a hidden name and then renamed, so readers see all of it or none, and a
 failed job leaves the table as it was. Nothing that was committed is ever rewritten or removed. A
-table has one writer at a time.
-
-A micro-batch that was stored before is not stored again. It is still computed, because its stream's
-state would not advance otherwise.
+table has one writer at a time, and one that a stream writes belongs to that stream's checkpoint.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +19,8 @@ from stillwatch.sources.tables import write_parquet
 _COMMIT = "commit="
 _FULL = "-full"
 
+logger = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table that takes each micro-batch exactly once."""
@@ -37,7 +37,7 @@ class AppendTable:
         if batch_id is None:
             batch_id = max(map(_number, _commits(self._spark, self.folder)), default=-1) + 1
         if folders.exists(self._spark, self._path(batch_id)):
-            compute(rows)
+            _skip(rows, batch_id, self.folder)
         else:
             _commit(rows, self.folder, self._path(batch_id))
 
@@ -102,7 +102,7 @@ class KeyedTable:
         following = _number(live[-1]) + 1 if live else 0
         number = following if batch_id is None else batch_id
         if number < following:
-            compute(rows)
+            _skip(rows, batch_id, self.folder)
             return
 
         changes = _stamped(rows.select(*self.schema.names), number, is_live=True)
@@ -160,3 +160,9 @@ def _commit(rows: DataFrame, folder: str, path: str, even_if_empty: bool = True)
         write_parquet(counted, f"{staging.path}/rows")
         if even_if_empty or written.get["rows"]:
             staging.publish("rows", path)
+
+
+def _skip(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """A repeated micro-batch must still be computed, or its stream's state would not advance."""
+    logger.warning("micro-batch %d is already in %s and is not stored again", batch_id, folder)
+    compute(rows)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwatch.runtime import WIDE_ROW_SETTINGS, set_defaults, spread
+from stillwatch.runtime import WIDE_ROW_OPTIONS, WIDE_ROW_SETTINGS, set_defaults, spread
 
 FEED_FILES_PER_BATCH = 64
 PICTURE_FIELDS = "frame binary, frame_shape array<int>, frame_dtype string"
@@ -24,9 +24,6 @@ SCHEMAS = {
     ),
 }
 
-# By default Parquet buffers 100 rows or more before it looks at their size.
-WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
-
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -53,9 +50,9 @@ def watch_options(max_files: int) -> dict[str, object]:
     return {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": max_files}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str) -> None:
     """Write a new Parquet table whose rows may hold pictures. Fails if ``path`` is taken."""
-    rows.write.options(**WIDE_ROW_OPTIONS).parquet(path, partitionBy=partition_by)
+    rows.write.options(**WIDE_ROW_OPTIONS).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -22,8 +22,9 @@ _NO_TIME = -(2**63)
 
 
 def flag_new_frames(deliveries: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
-    """The streaming form of :func:`stillwatch.operators.outlines.flag_frames`."""
-    return first_arrivals(flag_deliveries(deliveries, min_area))
+    """One row per frame of a stream of outlines, with its times and what it says about motion."""
+    flagged = flag_deliveries(deliveries, min_area)
+    return first_arrivals(flagged.drop("contours_seen", "moving_area"))
 
 
 def first_arrivals(sound: DataFrame) -> DataFrame:
@@ -45,8 +46,11 @@ def _unseen(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iter
     seen = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool)
     firsts = None
     for chunk in chunks:
-        new = chunk[~seen[chunk.frame_no % BLOCK_FRAMES]]
-        firsts = pd.concat([firsts, new]).sort_values("delivery_id").drop_duplicates("frame_no")
-    seen[firsts.frame_no % BLOCK_FRAMES] = True
+        rows = chunk if firsts is None else pd.concat([firsts, chunk])
+        by_arrival = np.argsort(rows["delivery_id"].to_numpy())
+        places = rows["frame_no"].to_numpy()[by_arrival] % BLOCK_FRAMES
+        places, earliest = np.unique(places, return_index=True)
+        firsts = rows.take(by_arrival[earliest[~seen[places]]])
+    seen[places] = True
     state.update((np.packbits(seen).tobytes(),))
     yield firsts

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import clock
+from stillwatch.runtime import WIDE_ROW_OPTIONS
 from stillwatch.sources.stored import AppendTable, KeyedTable
-from stillwatch.sources.tables import WIDE_ROW_OPTIONS
 
 BatchHandler = Callable[[DataFrame, int], None]
 

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import numpy as np
 
 from stillwatch.cli import main
+from stillwatch.plans import all_jobs
 from tests import fleet
 
 SMALL = ["--width", "16", "--height", "8", "--blur-size", "1", "--min-area", "20"]
@@ -31,3 +34,8 @@ def test_jobs_can_be_listed_and_run(spark, awkward_tables, tmp_path, capsys):
     assert "motion_detect_batch" in capsys.readouterr().out
     main(["run", "motion_events", awkward_tables, "--output", f"{tmp_path}/events"])
     assert "message" in spark.read.parquet(f"{tmp_path}/events").columns
+
+
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in catalogue] == []

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ from stillwatch.kernels.background import RenewingBackground
 from stillwatch.operators import backfill, footage, lookups, recordings
 from stillwatch.operators.detection import detect_motion
 from stillwatch.plans import detection as jobs
+from stillwatch.runtime import cores
 from tests import fleet, naive
 
 TINY = DetectionSettings(width=16, height=8, blur_size=1, min_area=2)
@@ -63,7 +65,7 @@ def test_warm_up_can_be_shown(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
-def test_one_long_recording_is_shared_out_and_still_exact(spark, monkeypatch, broadcast_bytes):
+def test_one_long_recording_is_shared_out_evenly_and_exact(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     rows = long_recording(2500)
     conflicts = [
@@ -74,7 +76,19 @@ def test_one_long_recording_is_shared_out_and_still_exact(spark, monkeypatch, br
     found = detections.withColumn("task", F.spark_partition_id()).collect()
 
     assert masks_of(found) == masks_of(naive.detect(rows, **NAIVE_TINY))
-    assert len({row.task for row in found}) >= 4
+    assert max(Counter(row.task for row in found).values()) < 2500 / cores(spark) + 64
+
+
+@pytest.mark.parametrize("carry, early_stages", [([], 1), (["frame"], 0)])
+def test_large_frames_are_prepared_before_the_shuffle(spark, capsys, carry, early_stages):
+    rows = long_recording(400)
+    for number, row in enumerate(rows):
+        row["frame_no"] = 64 * number
+    frames = fleet.table(spark, "frames", rows).repartition(2 * cores(spark))
+    detections = detect_motion(frames, TINY, carry, with_mask=True)
+    detections.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == early_stages
+    assert masks_of(detections.collect()) == masks_of(naive.detect(rows, **NAIVE_TINY))
 
 
 def test_a_pile_of_repeats_is_dropped_before_it_reaches_one_task(spark):

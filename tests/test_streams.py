@@ -214,6 +214,18 @@ def test_an_inbox_removes_only_on_request_and_after_the_commit(
     assert inbox.whereabouts(files).collect() == [("a/1", 1, remains)]
 
 
+def test_an_inbox_recovers_from_a_crash_after_its_files_are_gone(spark, tmp_path, crash_after):
+    first, second = (fleet.table(spark, "spool_files", [file_row(name, b"x")]) for name in "ab")
+    inbox = Inbox(spark, str(tmp_path), remove_processed=True)
+    inbox.receive(first)
+    with crash_after(Inbox, "_store"):
+        run(spark, inbox.start)
+    inbox.receive(second)
+    run(spark, inbox.start)
+    found = inbox.whereabouts(first.union(second)).collect()
+    assert sorted(found) == [("a", 1, False), ("b", 1, False)]
+
+
 def test_a_replay_is_cut_into_bounded_waves_in_order(spark):
     lines = spark.range(500).selectExpr("id * 7919 % 500 AS line_id", "'' AS value")
     batches = []
