@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 from stillwatch import workflows
 from stillwatch.operators.sequence import LAST_FRAME_NO
 from stillwatch.plans import all_jobs
-from stillwatch.runtime import build_session
+from stillwatch.runtime import build_session, running
 from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
-from stillwatch.sources.replay import running
 from stillwatch.sources.tables import write_parquet, write_table
 from stillwatch.streaming.detection import DEFAULT_STRIPES, MotionStream, SourceKind
 

@@ -2,17 +2,20 @@
 
 import io
 import zipfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch import folders
 
+Stage = Callable[[], StreamingQuery]
+
 # A frame can take megabytes once read, so Spark's default of 4,096 rows at a time is too many.
 WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 # Likewise, Parquet would buffer 100 rows or more before it looks at their size.
@@ -56,6 +59,36 @@ def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[No
             spark.conf.unset(key)
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, object]:
+    """Settings under which Spark lists and reads many small files with few tasks."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
+@contextmanager
+def running(spark: SparkSession, *stages: Stage) -> Iterator[Callable[[], None]]:
+    """Run streaming queries for the length of a ``with`` block.
+
+    The block gets a function that waits until they have used up their input. Where one query reads
+    what another writes, name the writer first. Spark never coalesces the partitions of a stream's
+    state, so there is one per core unless the session says otherwise.
+    """
+    settings = {"spark.sql.shuffle.partitions": cores(spark), **small_file_settings(spark)}
+    queries = []
+
+    def catch_up() -> None:
+        for query in queries:
+            query.processAllAvailable()
+
+    with defaults(spark, settings), ExitStack() as stack:
+        for start in stages:
+            queries.append(start())
+            stack.callback(queries[-1].stop)
+        yield catch_up
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

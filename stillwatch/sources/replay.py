@@ -2,26 +2,27 @@
 
 The record is written once into numbered waves, in order of arrival. Each wave is then moved into
 the watched folder in one step and becomes one micro-batch. Rows are neither changed nor left out.
+
+The order of arrival is given as a struct column, and a *cut* is the tuple of its values at which a
+new wave starts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
-from math import ceil, inf
+from math import ceil
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from stillwatch import folders
 from stillwatch.functions import clock
-from stillwatch.runtime import WIDE_ROW_OPTIONS, cores, defaults, spread
-from stillwatch.sources.spool import small_file_settings, stream_spool, write_files
+from stillwatch.runtime import WIDE_ROW_OPTIONS, Stage, cores, running, spread
+from stillwatch.sources.spool import stream_spool, write_files
 from stillwatch.sources.tables import stream_table
 
-Stage = Callable[[], StreamingQuery]
-
 MIN_WAVES = 3
 # The file limit for input that is bounded already, as a wave is, and must stay in one piece.
 ALL_FILES = 2**31 - 1
@@ -30,28 +31,6 @@ _MIN_FILE_ROWS = 256
 _PENDING = "pending"
 
 
-@contextmanager
-def running(spark: SparkSession, *stages: Stage) -> Iterator[Callable[[], None]]:
-    """Run streaming queries for the length of a ``with`` block.
-
-    The block gets a function that waits until they have used up their input. Where one query reads
-    what another writes, name the writer first. Spark never coalesces the partitions of a stream's
-    state, so there is one per core unless the session says otherwise.
-    """
-    settings = {"spark.sql.shuffle.partitions": cores(spark), **small_file_settings(spark)}
-    queries = []
-
-    def catch_up() -> None:
-        for query in queries:
-            query.processAllAvailable()
-
-    with defaults(spark, settings), ExitStack() as stack:
-        for start in stages:
-            queries.append(start())
-            stack.callback(queries[-1].stop)
-        yield catch_up
-
-
 class Replay:
     """Recorded input that is ready to be fed to streaming queries.
 
@@ -60,8 +39,8 @@ class Replay:
         checkpoint: A checkpoint folder that lasts as long as the replay.
     """
 
-    def __init__(self, spark: SparkSession, scratch: folders.Scratch, cuts: Sequence[float]):
-        self._spark, self._scratch, self._borders = spark, scratch, _borders(cuts)
+    def __init__(self, spark: SparkSession, scratch: folders.Scratch, cuts: Sequence[tuple]):
+        self._spark, self._scratch, self._cuts = spark, scratch, sorted(cuts)
         written = set(folders.names_in(spark, f"{scratch.path}/{_PENDING}"))
         self._waves = [wave for wave in range(len(cuts) + 1) if f"wave={wave}" in written]
         self._feed = f"{scratch.path}/feed"
@@ -77,30 +56,33 @@ class Replay:
         """The stream of the rows of the replayed table ``name``."""
         return stream_table(self._spark, self.folder, name, ALL_FILES)
 
-    def run(self, *stages: Stage, until: float = inf) -> None:
-        """Start the queries, feed them what is left before the cut ``until``, and stop them."""
-        due = [wave for wave in self._waves if self._borders[wave] < until]
+    def run(self, *stages: Stage, until: tuple | None = None) -> None:
+        """Start the queries, feed them what is left, or up to the cut ``until``, and stop them."""
+        last = len(self._cuts) if until is None else self._cuts.index(until)
+        self._feed_to(stages, [wave for wave in self._waves if wave <= last])
+
+    def run_with_restart(self, *stages: Stage) -> None:
+        """Like :meth:`run`, but stop halfway and carry on from the checkpoint."""
+        self._feed_to(stages, self._waves[: len(self._waves) // 2])
+        self.run(*stages)
+
+    def _feed_to(self, stages: Sequence[Stage], waves: list[int]) -> None:
         with running(self._spark, *stages) as catch_up:
-            if not due:
+            if not waves:
                 catch_up()
-            for wave in due:
+            for wave in waves:
                 self._scratch.publish(f"{_PENDING}/wave={wave}", f"{self._feed}/{wave}")
                 self._waves.remove(wave)
                 catch_up()
 
-    def run_with_restart(self, *stages: Stage) -> None:
-        """Like :meth:`run`, but stop halfway and carry on from the checkpoint."""
-        if self._waves:
-            self.run(*stages, until=self._borders[self._waves[len(self._waves) // 2]])
-        self.run(*stages)
-
 
 @contextmanager
 def replay_table(
-    rows: DataFrame, arrival: Column, rows_per_wave: int, min_waves: int = MIN_WAVES
+    rows: DataFrame, order: Column, rows_per_wave: int, min_waves: int = MIN_WAVES
 ) -> Iterator[Replay]:
-    """Replay a table as Parquet files, in order of the number ``arrival``."""
-    spark, cuts = rows.sparkSession, even_cuts(rows, arrival, rows_per_wave, min_waves)
+    """Replay a table as Parquet files, in order of the integer ``order``."""
+    spark, arrival = rows.sparkSession, F.struct(order.alias("order"))
+    cuts = even_cuts(rows, arrival, rows_per_wave, min_waves)
     rows_per_file = max(rows.count() // (len(cuts) + 1) // (2 * cores(spark)), _MIN_FILE_ROWS)
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
         waves = _with_wave(spread(rows), arrival, cuts)
@@ -110,8 +92,8 @@ def replay_table(
 
 
 @contextmanager
-def replay_spool(files: DataFrame, cuts: Sequence[float]) -> Iterator[Replay]:
-    """Replay archived spool files; a new wave starts at each cut in :func:`file_arrival`."""
+def replay_spool(files: DataFrame, cuts: Sequence[tuple]) -> Iterator[Replay]:
+    """Replay archived spool files, with their times, cut in order of :func:`file_arrival`."""
     spark = files.sparkSession
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
         waves = _with_wave(spread(files), file_arrival(), cuts)
@@ -128,18 +110,23 @@ def restore_spool(files: DataFrame) -> str:
 
 
 def file_arrival() -> Column:
-    """When a spool file arrived, in epoch milliseconds."""
-    return F.unix_millis("modification_time")
+    """The order in which spool files arrive: by time in epoch ``millis``, then by ``path``."""
+    return F.struct(F.unix_millis("modification_time").alias("millis"), "path")
 
 
 def even_cuts(
     rows: DataFrame, arrival: Column, rows_per_wave: int, min_waves: int = MIN_WAVES
-) -> list[float]:
-    """Values of ``arrival`` that cut the rows into waves of about equal and limited size."""
+) -> list[tuple]:
+    """Cut the rows into waves of roughly equal size, about ``rows_per_wave`` at most."""
     arrivals = rows.select(arrival.alias("arrival"))
     waves = max(min_waves, ceil(arrivals.count() / rows_per_wave))
-    shares = [wave / waves for wave in range(1, waves)]
-    return arrivals.approxQuantile("arrival", shares, relativeError=0.01 / waves) if shares else []
+    ranges = arrivals.repartitionByRange(waves, "arrival").groupBy(F.spark_partition_id())
+    return sorted(tuple(first) for _, first in ranges.agg(F.min("arrival")).collect())[1:]
+
+
+def weekly_cuts(files: DataFrame) -> list[tuple]:
+    """Cut spool files into one wave per UTC week."""
+    return [(int(clock.utc_midnight(monday).timestamp()) * 1000, "") for monday in weeks_of(files)]
 
 
 def weeks_of(files: DataFrame) -> list[date]:
@@ -148,13 +135,14 @@ def weeks_of(files: DataFrame) -> list[date]:
     return sorted(week for (week,) in weeks.collect())
 
 
-def _borders(cuts: Sequence[float]) -> list[float]:
-    return [-inf, *sorted(set(map(float, cuts))), inf]
+def _with_wave(rows: DataFrame, arrival: Column, cuts: Sequence[tuple]) -> DataFrame:
+    """Add ``wave``, the count of cuts at or before each row, found by binary search."""
+    key_type = rows.select(arrival).schema[0].dataType
+    keys = json.dumps([dict(zip(key_type.names, cut)) for cut in sorted(cuts)])
+    borders = F.from_json(F.lit(keys), ArrayType(key_type))
 
+    def advance(wave: Column, step: Column) -> Column:
+        return F.when(F.get(borders, wave + step - 1) <= arrival, wave + step).otherwise(wave)
 
-def _with_wave(rows: DataFrame, arrival: Column, cuts: Sequence[float]) -> DataFrame:
-    if not cuts:
-        return rows.withColumn("wave", F.lit(0))
-    bucketizer = Bucketizer(splits=_borders(cuts), inputCol="_arrival", outputCol="wave")
-    waves = bucketizer.transform(rows.withColumn("_arrival", arrival))
-    return waves.withColumn("wave", F.col("wave").cast("int")).drop("_arrival")
+    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
+    return rows.withColumn("wave", F.aggregate(F.lit(steps), F.lit(0), advance))

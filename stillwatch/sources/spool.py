@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stillwatch import folders
 from stillwatch.functions import paths
 from stillwatch.operators import envelope
-from stillwatch.runtime import compute, cores, defaults, ship_package
+from stillwatch.runtime import compute, defaults, ship_package, small_file_settings
 from stillwatch.sources.tables import watch_options
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,14 +30,6 @@ _AWKWARD_NAME = r"(?s)^\.{0,2}\z|^%%|[:\x00]|\._COPYING_\z"
 _AWKWARD_FOLDER = "^[._]"
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings under which Spark lists and reads many small files with few tasks."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-
-
 def read_spool(spark: SparkSession, folder: str) -> DataFrame:
     """Read every visible file under ``folder`` once. A glob names several spools."""
     with defaults(spark, small_file_settings(spark)):

@@ -34,7 +34,8 @@ from stillwatch.streaming.state import Step, apply_in_order
 
 DEFAULT_STRIPES = 8
 
-# A task sorts one stripe of a camera's micro-batch in memory: at most this many frames' worth.
+# A task sorts one stripe of a camera's micro-batch in memory: at most as many bytes as this many
+# whole gray frames have, which is 315 MB at the default size.
 _FRAMES_PER_STRIPE = 1024
 _MAX_STRIPES = 240
 _STRIPE_ALIGNMENT = 32
@@ -107,7 +108,8 @@ class MotionStream:
         settings: DetectionSettings = DEFAULT_SETTINGS,
         stripes: int = DEFAULT_STRIPES,
     ):
-        """
+        """Plan the stream without starting it.
+
         Args:
             frames: Sound frames with ``arrival``, a text that is unique within a camera and sorts
                 in order of arrival; see :func:`arrival_key`.
@@ -175,7 +177,7 @@ def _pieces(frames: DataFrame, settings: DetectionSettings, stripes: int) -> Dat
         ["camera_id", "stripe"],
         partial(_subtract, settings=settings),
         output_schema="arrival string, position bigint, changed binary",
-        state_schema="last_frame_no bigint, position bigint, size bigint, samples binary",
+        state_schema="last_frame_no bigint, position bigint, pixels int, size int, samples binary",
     )
     others = F.struct(*frames.drop("camera_id", "arrival").columns)
     originals = frames.select("camera_id", "arrival", others.alias("original"))
@@ -202,8 +204,11 @@ def _records(pieces: DataFrame, settings: DetectionSettings) -> DataFrame:
 
 def _subtract(arrivals: list[tuple], state: tuple | None, settings: DetectionSettings) -> Step:
     """Give each frame of one stripe its position, unless it is late, and its mask as bits."""
-    last_frame_no, position, size, samples = state or (-1, 0, 0, b"")
-    model = StridedBackground(len(arrivals[0][-1]), settings.strides)
+    pixel_count = len(arrivals[0][-1])
+    last_frame_no, position, saved_pixels, size, samples = state or (-1, 0, pixel_count, 0, b"")
+    if saved_pixels != pixel_count:
+        raise ValueError("the checkpoint was made with another working size or stripe count")
+    model = StridedBackground(pixel_count, settings.strides)
     if size:
         model.restore(pa.decompress(samples, size, "zstd"))
 
@@ -219,7 +224,7 @@ def _subtract(arrivals: list[tuple], state: tuple | None, settings: DetectionSet
 
     samples = model.save()
     packed = pa.compress(samples, "zstd", asbytes=True)
-    return results, (last_frame_no, position, len(samples), packed)
+    return results, (last_frame_no, position, pixel_count, len(samples), packed)
 
 
 def _trace_bits(bits: np.ndarray, settings: DetectionSettings) -> list[np.ndarray]:

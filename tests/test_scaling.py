@@ -5,6 +5,8 @@ import re
 from contextlib import redirect_stdout
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from stillwatch.operators import activity, health, outlines, pixel_maps, trackin
 from stillwatch.operators.detection import detect_motion
 from stillwatch.operators.ordering import BLOCK_FRAMES
 from stillwatch.plans import all_jobs
+from stillwatch.runtime import cores, defaults, spread
 from stillwatch.sources.tables import read_table
 from tests import fleet
 
@@ -81,6 +84,16 @@ def test_filters_and_columns_reach_the_scan(spark, sample_tables, capsys):
     assert "contours:" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("rows_per_group, is_shuffled", [(4000, True), (10, False)])
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, tmp_path, rows_per_group, is_shuffled):
+    generator, path = np.random.default_rng(1), str(tmp_path / "table.parquet")
+    table = pa.table({"content": [generator.bytes(1000) for _ in range(4000)]})
+    pq.write_table(table, path, row_group_size=rows_per_group, write_statistics=False)
+    with defaults(spark, {"spark.sql.files.openCostInBytes": 1}):
+        scan = spark.read.parquet(path)
+        assert (spread(scan) is not scan) == (is_shuffled and cores(spark) > 1)
+
+
 def test_an_episode_and_a_track_can_span_many_blocks(spark):
     count = 3 * BLOCK_FRAMES + 10
     rows = [

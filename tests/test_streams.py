@@ -8,9 +8,9 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from stillwatch import Background, DetectionSettings
+from stillwatch.runtime import running
 from stillwatch.sources import replay, spool
 from stillwatch.sources.replay import ALL_FILES
 from stillwatch.sources.stored import AppendTable, KeyedTable
@@ -41,7 +41,7 @@ class Feed:
 
 
 def run(spark, *stages):
-    with replay.running(spark, *stages) as catch_up:
+    with running(spark, *stages) as catch_up:
         catch_up()
 
 
@@ -135,6 +135,18 @@ def test_a_stream_that_cannot_work_is_refused(spark, tmp_path, options):
         MotionStream.watching(spark, SourceKind.FILES, str(tmp_path), **options)
 
 
+def test_a_checkpoint_of_other_stripes_is_refused(spark, tmp_path, arrivals):
+    def send(name, stripes):
+        files = fleet.table(spark, "spool_files", [file_row(name, envelope_of(arrivals[0]))])
+        spool.write_files(files, f"{tmp_path}/spool")
+        stream = MotionStream.watching(spark, "files", f"{tmp_path}/spool", stripes=stripes)
+        run(spark, partial(stream.start, f"{tmp_path}/checkpoint"))
+
+    send("a", stripes=2)
+    with pytest.raises(StreamingQueryException, match="stripe count"):
+        send("b", stripes=1)
+
+
 def test_held_frames_and_their_pixels_survive_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, "frames")
     buffer = pacing.ReorderBuffer(spark, feed.output, capacity=2)
@@ -226,15 +238,16 @@ def test_an_inbox_recovers_from_a_crash_after_its_files_are_gone(spark, tmp_path
     assert sorted(found) == [("a", 1, False), ("b", 1, False)]
 
 
-def test_a_replay_is_cut_into_bounded_waves_in_order(spark):
-    lines = spark.range(500).selectExpr("id * 7919 % 500 AS line_id", "'' AS value")
-    batches = []
+def test_a_replay_is_cut_into_bounded_waves_even_where_times_are_equal(spark):
+    rows = [file_row(f"{n * 7919 % 500:03}", b"x", START + (n >= 450) * SECOND) for n in range(500)]
+    files, batches = fleet.table(spark, "spool_files", rows), []
 
     def keep(batch, _):
-        batches.append(batch.collect())
+        batches.append(plain_rows(batch.orderBy("modification_time", "path")))
 
-    with replay.replay_table(lines, F.col("line_id"), rows_per_wave=100) as feed:
-        ids = feed.rows("feed_lines").select("line_id")
-        feed.run(partial(sinks.start_batches, ids, keep, feed.checkpoint))
-    assert [line_id for batch in batches for (line_id,) in sorted(batch)] == list(range(500))
+    cuts = replay.even_cuts(files, replay.file_arrival(), rows_per_wave=100)
+    with replay.replay_spool(files, cuts) as feed:
+        feed.run(partial(sinks.start_batches, feed.files(), keep, feed.checkpoint))
+    in_order = sorted(rows, key=lambda row: (row["modification_time"], row["path"]))
+    assert [row for batch in batches for row in batch] == in_order
     assert [len(batch) for batch in batches] == pytest.approx([100] * 5, abs=3)
