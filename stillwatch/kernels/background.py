@@ -6,6 +6,7 @@ pixels, and no pixel looks at another. A recording can therefore be split in tim
 lead-in) or in space, and every piece gives exactly the masks of one unbroken pass.
 """
 
+from abc import ABC, abstractmethod
 from bisect import bisect_right
 from collections.abc import Sequence
 from functools import cache
@@ -13,6 +14,8 @@ from math import ceil, lcm, log
 
 import numpy as np
 
+from stillwatch.settings import Background, DetectionSettings
+
 SHADOW = 127
 FOREGROUND = 255
 NEAR_DISTANCE = 20
@@ -23,56 +26,100 @@ _HISTORY_FRAMES = 500
 # The weight that a frame has left as it enters and leaves the short, medium and long memory.
 _FADING = (1.0, 0.7, 0.4, 0.1)
 _MEMORIES = len(_FADING) - 1
+_LOT_COUNT = 65521
+
+
+class Model(ABC):
+    """The background of a run of pixels: rows of samples, each value with a ``stable`` flag."""
+
+    alignment = 1
+
+    def __init__(self, rows: int, pixel_count: int):
+        self._labels: list[int] = []
+        self._values = np.empty((rows, pixel_count), dtype=np.uint8)
+        self._stable = np.empty((rows, pixel_count), dtype=bool)
+
+    @abstractmethod
+    def lead_in(self) -> list[int]:
+        """How far before a multiple of ``alignment`` the frames lie that later masks depend on."""
+
+    @abstractmethod
+    def apply(self, t: int, pixels: np.ndarray) -> np.ndarray:
+        """Return the mask of frame ``t`` and learn the frame."""
 
+    def save(self) -> bytes:
+        """The rows in use as bytes: for each, its label, its values and its packed flags."""
+        count = len(self._labels)
+        rows = np.empty(count, self._saved_row())
+        rows["label"], rows["values"] = self._labels, self._values[:count]
+        rows["stable"] = np.packbits(self._stable[:count], axis=1)
+        return rows.tobytes()
 
-class StridedBackground:
+    def restore(self, saved: bytes) -> None:
+        """Carry on from what a model of the same kind and size has saved."""
+        rows = np.frombuffer(saved, self._saved_row())
+        count, pixel_count = rows["values"].shape
+        flags = np.unpackbits(rows["stable"], axis=1, count=pixel_count)
+        self._labels = rows["label"].tolist()
+        self._values[:count], self._stable[:count] = rows["values"], flags.view(bool)
+
+    def _saved_row(self) -> np.dtype:
+        size = self._values.shape[1]
+        fields = [("label", "<i8"), ("values", "u1", (size,)), ("stable", "u1", (ceil(size / 8),))]
+        return np.dtype(fields)
+
+    def _classify(self, pixels: np.ndarray, newest: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Return the mask, and which pixels are stable: near to at least two samples.
+
+        A pixel is background if two stable samples are near it, and else shadow if two are at least
+        as bright but at most twice as bright. Most of a picture is settled by its two ``newest``
+        rows alone, so only the short segments where they fall short meet all samples.
+        """
+        settled = np.full(len(pixels), len(newest) == _NEIGHBOURS)
+        for row in newest:
+            settled &= _near(self._values[row], pixels) & self._stable[row]
+        width = 1 if len(pixels) % 32 else 32
+        segments = np.flatnonzero(np.packbits(~settled).view(np.uint32) if width > 1 else ~settled)
+
+        count = len(self._labels)
+        shape = (count, len(pixels) // width, width)
+        current = pixels.reshape(-1, width).take(segments, axis=0)
+        samples = self._values[:count].reshape(shape).take(segments, axis=1)
+        stable = self._stable[:count].reshape(shape).take(segments, axis=1)
+        near = _near(samples, current)
+        # A darker sample wraps around to more than 255 - current, so one comparison does for both.
+        brighter = samples - current <= np.minimum(current, 255 - current)
+
+        shadow = _enough(brighter & stable) & (current > 0)
+        verdict = FOREGROUND - shadow.view(np.uint8) * (FOREGROUND - SHADOW)
+        mask = np.zeros(shape[1:], dtype=np.uint8)
+        mask[segments] = verdict * ~_enough(near & stable)
+        settled.reshape(-1, width)[segments] = _enough(near)
+        return mask.ravel(), settled
+
+
+class StridedBackground(Model):
     """Remembers, for each stride, the last seven frames whose position is a multiple of it."""
 
     def __init__(self, pixel_count: int, strides: Sequence[int]):
+        super().__init__(_SAMPLES_PER_MEMORY * len(strides) + 1, pixel_count)
         self.alignment = lcm(*strides)
         self._strides = strides
-        self._times: list[int] = []
-        shape = (_SAMPLES_PER_MEMORY * len(strides) + 1, pixel_count)
-        self._values, self._stable = np.empty(shape, np.uint8), np.empty(shape, bool)
 
     def lead_in(self) -> list[int]:
-        """How far before a multiple of ``alignment`` the frames lie that later masks depend on."""
         start = 2 * _SAMPLES_PER_MEMORY * self.alignment
         samples = self._sample_times(start)
         return sorted(start - t for t in samples.union(*map(self._sample_times, samples)))
 
     def apply(self, t: int, pixels: np.ndarray) -> np.ndarray:
-        """Return the mask of frame ``t`` and learn the frame."""
-        self._forget_before(t)
-        count = len(self._times)
-        newest = sorted(range(count), key=self._times.__getitem__)[-_NEIGHBOURS:]
-        mask, stable = _classify(pixels, self._values[:count], self._stable[:count], newest)
-        self._times.append(t)
+        self._keep_only(self._sample_times(t))
+        count = len(self._labels)
+        newest = sorted(range(count), key=self._labels.__getitem__)[-_NEIGHBOURS:]
+        mask, stable = self._classify(pixels, newest)
+        self._labels.append(t)
         self._values[count], self._stable[count] = pixels, stable
         return mask
 
-    def save(self) -> bytes:
-        """The samples as bytes: for each, its position, its values and its packed stable flags."""
-        count = len(self._times)
-        samples = np.empty(count, self._saved_sample())
-        samples["t"], samples["values"] = self._times, self._values[:count]
-        samples["stable"] = np.packbits(self._stable[:count], axis=1)
-        return samples.tobytes()
-
-    def restore(self, saved: bytes) -> None:
-        """Carry on from what a model of the same size has saved."""
-        samples = np.frombuffer(saved, self._saved_sample())
-        count, pixel_count = samples["values"].shape
-        self._times = samples["t"].tolist()
-        self._values[:count] = samples["values"]
-        flags = np.unpackbits(samples["stable"], axis=1, count=pixel_count)
-        self._stable[:count] = flags.view(bool)
-
-    def _saved_sample(self) -> np.dtype:
-        size = self._values.shape[1]
-        flag_bytes = ceil(size / 8)
-        return np.dtype([("t", "<i8"), ("values", "u1", (size,)), ("stable", "u1", (flag_bytes,))])
-
     def _sample_times(self, t: int) -> set[int]:
         return {
             u
@@ -80,70 +127,77 @@ class StridedBackground:
             for u in range((t - 1) // stride * stride, -1, -stride)[:_SAMPLES_PER_MEMORY]
         }
 
-    def _forget_before(self, t: int) -> None:
-        """Drop the samples that frame ``t`` no longer uses, keeping the others side by side."""
-        times = self._sample_times(t)
-        for slot in reversed(range(len(self._times))):
-            if self._times[slot] not in times:
-                last = len(self._times) - 1
-                self._values[slot], self._stable[slot] = self._values[last], self._stable[last]
-                self._times[slot] = self._times[last]
-                self._times.pop()
+    def _keep_only(self, times: set[int]) -> None:
+        """Fill each row that is no longer needed with the last, so that rows stay side by side."""
+        for row in reversed(range(len(self._labels))):
+            if self._labels[row] not in times:
+                last = len(self._labels) - 1
+                self._values[row], self._stable[row] = self._values[last], self._stable[last]
+                self._labels[row] = self._labels[last]
+                self._labels.pop()
 
 
-class RenewingBackground:
+class RenewingBackground(Model):
     """Renews each pixel's samples at random moments, so that stopped objects fade slowly.
 
     Once per period, each memory replaces a pixel's oldest sample: the short memory with the
     current value, the others with the oldest value of the next shorter memory. Periods lengthen
-    until the memories span a 500-frame history. The moments are drawn from the seed and the period
-    alone, so any task can replay them.
+    until the memories span a 500-frame history. The moments follow from the seed, the period and
+    the pixel's place in the picture alone, so any task can replay them.
     """
 
-    def __init__(self, pixel_count: int, seed: int):
-        self.alignment = 1
-        self._seed = seed % 2**64
-        shape = (_SAMPLES_PER_MEMORY * _MEMORIES, pixel_count)
-        self._values, self._stable = np.zeros(shape, np.uint8), np.zeros(shape, bool)
+    def __init__(self, pixel_count: int, seed: int, first_pixel: int = 0):
+        super().__init__(_SAMPLES_PER_MEMORY * _MEMORIES, pixel_count)
+        self._labels = list(range(len(self._values)))
+        self._values[:], self._stable[:] = 0, False
+        self._seed, self._first_pixel = seed % 2**64, first_pixel
         self._drawn: dict[int, tuple[int, np.ndarray]] = {}
 
     def lead_in(self) -> list[int]:
-        """How far before a position the frames lie that later masks depend on."""
         periods = sum(_period_length(memory, _HISTORY_FRAMES) for memory in range(_MEMORIES))
         oldest_sample = (_SAMPLES_PER_MEMORY + 1) * periods
         return list(range(1, 2 * oldest_sample + 1))
 
     def apply(self, t: int, pixels: np.ndarray) -> np.ndarray:
-        """Return the mask of frame ``t`` and learn the frame."""
         periods, elapsed, moments = zip(*(self._schedule(m, t) for m in range(_MEMORIES)))
-        newest = [_slot(0, periods[0] - age) for age in range(1, _NEIGHBOURS + 1)]
-        mask, stable = _classify(pixels, self._values, self._stable, newest)
+        newest = [_row(0, periods[0] - age) for age in range(1, _NEIGHBOURS + 1)]
+        mask, stable = self._classify(pixels, newest)
 
         for samples, current in (self._values, pixels), (self._stable, stable):
             for memory in reversed(range(_MEMORIES)):
                 incoming, shorter = current, memory - 1
                 if memory > 0:
-                    oldest, second = (samples[_slot(shorter, periods[shorter] + n)] for n in (0, 1))
+                    oldest, second = (samples[_row(shorter, periods[shorter] + n)] for n in (0, 1))
                     incoming = _blend(oldest, second, moments[shorter] < elapsed[shorter])
-                slot = _slot(memory, periods[memory])
-                samples[slot] = _blend(samples[slot], incoming, moments[memory] == elapsed[memory])
+                row = _row(memory, periods[memory])
+                samples[row] = _blend(samples[row], incoming, moments[memory] == elapsed[memory])
         return mask
 
     def _schedule(self, memory: int, t: int) -> tuple[int, int, np.ndarray]:
         """The memory's current period, the frames gone in it, and each pixel's moment in it."""
         period, start = _period_at(memory, t)
         if memory not in self._drawn or self._drawn[memory][0] != period:
-            lots = _lots(self._values.shape[1])
-            shift = np.random.default_rng([self._seed, memory, period]).integers(len(lots))
-            moments = np.roll(lots, shift) * _period_length(memory, start)
-            self._drawn[memory] = period, moments.astype(np.uint8)
+            shift = np.random.default_rng([self._seed, memory, period]).integers(_LOT_COUNT)
+            lots = np.roll(_lots(_period_length(memory, start)), shift - self._first_pixel)
+            self._drawn[memory] = period, np.resize(lots, self._values.shape[1])
         return period, t - start, self._drawn[memory][1]
 
 
-@cache
-def _lots(count: int) -> np.ndarray:
-    """Uniform numbers below 1. Dealing them out from a new place is cheaper than drawing again."""
-    return np.random.default_rng(0).integers(2**16, size=count).astype(np.float32) / 2**16
+def new_model(
+    settings: DetectionSettings, camera_id: int, pixel_count: int, first_pixel: int = 0
+) -> Model:
+    """An empty background for ``pixel_count`` pixels of a camera's row-major working picture."""
+    if settings.background == Background.RENEWING:
+        return RenewingBackground(pixel_count, camera_id, first_pixel)
+    return StridedBackground(pixel_count, settings.strides)
+
+
+def _near(samples: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    return np.maximum(samples, pixels) - np.minimum(samples, pixels) < NEAR_DISTANCE
+
+
+def _enough(votes: np.ndarray) -> np.ndarray:
+    return votes.view(np.uint8).sum(axis=0, dtype=np.uint8) >= _NEIGHBOURS
 
 
 def _blend(old: np.ndarray, new: np.ndarray, take_new: np.ndarray) -> np.ndarray:
@@ -151,10 +205,16 @@ def _blend(old: np.ndarray, new: np.ndarray, take_new: np.ndarray) -> np.ndarray
     return old ^ (old ^ new) * take_new.view(old.dtype)
 
 
-def _slot(memory: int, period: int) -> int:
+def _row(memory: int, period: int) -> int:
     return memory * _SAMPLES_PER_MEMORY + period % _SAMPLES_PER_MEMORY
 
 
+@cache
+def _lots(period_length: int) -> np.ndarray:
+    """Random moments in a period. Dealing them out from a new place is cheaper than drawing."""
+    return np.random.default_rng(0).integers(period_length, size=_LOT_COUNT, dtype=np.uint8)
+
+
 def _period_length(memory: int, start: int) -> int:
     learning_rate = 1 / min(2 * (start + 1), _HISTORY_FRAMES)
     frames = log(_FADING[memory + 1] / _FADING[memory]) / log(1 - learning_rate)
@@ -175,40 +235,3 @@ def _growing_periods(memory: int) -> list[int]:
     while starts[-1] < _HISTORY_FRAMES:
         starts.append(starts[-1] + _period_length(memory, starts[-1]))
     return starts
-
-
-def _classify(
-    pixels: np.ndarray, values: np.ndarray, stable: np.ndarray, newest: list[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Compare pixels with their samples; return the mask and which pixels are stable.
-
-    Most of a picture agrees with its two ``newest`` samples, which already makes it background.
-    Only the short segments where that fails are compared with all samples.
-    """
-    settled = np.full(len(pixels), len(newest) == _NEIGHBOURS)
-    for slot in newest:
-        settled &= _near(values[slot], pixels) & stable[slot]
-    width = 1 if len(pixels) % 32 else 32
-    open_segments = np.flatnonzero(np.packbits(~settled).view(np.uint32) if width > 1 else ~settled)
-
-    shape = (len(values), len(pixels) // width, width)
-    current = pixels.reshape(-1, width).take(open_segments, axis=0)
-    samples = values.reshape(shape).take(open_segments, axis=1)
-    trusted = stable.reshape(shape).take(open_segments, axis=1)
-    near = _near(samples, current)
-    dimmed = (samples - current <= np.minimum(current, 255 - current)) & trusted
-
-    shadow = _enough(dimmed) & (current > 0)
-    verdict = FOREGROUND - shadow.view(np.uint8) * (FOREGROUND - SHADOW)
-    mask = np.zeros(shape[1:], dtype=np.uint8)
-    mask[open_segments] = verdict * ~_enough(near & trusted)
-    settled.reshape(-1, width)[open_segments] = _enough(near)
-    return mask.ravel(), settled
-
-
-def _near(samples: np.ndarray, pixels: np.ndarray) -> np.ndarray:
-    return np.maximum(samples, pixels) - np.minimum(samples, pixels) < NEAR_DISTANCE
-
-
-def _enough(votes: np.ndarray) -> np.ndarray:
-    return votes.view(np.uint8).sum(axis=0, dtype=np.uint8) >= _NEIGHBOURS

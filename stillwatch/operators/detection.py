@@ -23,12 +23,10 @@ from stillwatch.operators.columns import integer_array
 from stillwatch.operators.deliveries import sound_frames
 from stillwatch.operators.recordings import Recordings, by_frame_no
 from stillwatch.runtime import cores, ship_package
-from stillwatch.settings import DEFAULT_SETTINGS, WARMUP_FRAMES, Background, DetectionSettings
+from stillwatch.settings import DEFAULT_SETTINGS, WARMUP_FRAMES, DetectionSettings
 
 PICTURE_COLUMNS = ["frame", "frame_shape", "frame_dtype"]
 
-_Model = background.StridedBackground | background.RenewingBackground
-
 # Longer chunks would save little more lead-in, and make a lost task dearer.
 _MAX_CHUNK_LEAD_INS = 16
 _MASK_FIELDS = "mask binary, foreground_pixels bigint, shadow_pixels bigint"
@@ -73,7 +71,7 @@ def detect_recordings(
     spark = recordings.frames.sparkSession
     ship_package(spark)
     start = F.lit(0) if start is None else start
-    model = _new_model(settings, camera_id=0)
+    model = background.new_model(settings, camera_id=0, pixel_count=1)
     chunk_frames = _chunk_frames(recordings.frame_count, cores(spark), model)
     chunk_count = max(ceil(recordings.frame_count / chunk_frames), 1)
 
@@ -112,14 +110,7 @@ def with_verdict(judged: DataFrame) -> DataFrame:
     )
 
 
-def _new_model(settings: DetectionSettings, camera_id: int) -> _Model:
-    pixel_count = settings.width * settings.height
-    if settings.background == Background.RENEWING:
-        return background.RenewingBackground(pixel_count, seed=camera_id)
-    return background.StridedBackground(pixel_count, settings.strides)
-
-
-def _chunk_frames(frame_count: int, core_count: int, model: _Model) -> int:
+def _chunk_frames(frame_count: int, core_count: int, model: background.Model) -> int:
     """A length that gives every core the same number of chunks, as few as may be."""
     longest = _MAX_CHUNK_LEAD_INS * len(model.lead_in())
     share = max(frame_count, 1) / core_count
@@ -131,7 +122,7 @@ def _lightened(
 ) -> DataFrame:
     """Prepare frames before they are shuffled, if that shrinks them and keeps all cores busy."""
     frames = recordings.frames
-    shrinks = recordings.pixel_bytes > recordings.frame_count * settings.width * settings.height
+    shrinks = recordings.pixel_bytes > recordings.frame_count * settings.pixel_count
     is_carried = "frame" in carry or "frame_shape" in carry
     if is_carried or not shrinks or recordings.split_count < cores(frames.sparkSession):
         return frames
@@ -140,7 +131,7 @@ def _lightened(
 
 
 def _route_to_chunks(
-    frames: DataFrame, start: Column, chunk_frames: int, model: _Model
+    frames: DataFrame, start: Column, chunk_frames: int, model: background.Model
 ) -> DataFrame:
     """Give each frame a row for its own ``_chunk`` and for each later one that needs it.
 
@@ -188,18 +179,20 @@ class _Subtractor:
 
     def masks(self, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         """Yield the row index and mask of each wanted frame."""
+        settings = self._settings
         keys = rows.select(["camera_id", "_chunk", "position", "_is_wanted"]).to_pydict().values()
         pictures = arrow.to_images(rows["frame"], rows["frame_shape"])
         for index, (camera, chunk, position, is_wanted, picture) in enumerate(zip(*keys, pictures)):
             if self._chunk != (camera, chunk):
-                self._chunk, self._model = (camera, chunk), _new_model(self._settings, camera)
+                self._chunk = camera, chunk
+                self._model = background.new_model(settings, camera, settings.pixel_count)
             elif self._position == position:
                 continue
             self._position = position
             gray = picture if picture.ndim == 2 else self._prepare(picture)
             mask = self._model.apply(position, gray.ravel()).reshape(gray.shape)
             if is_wanted:
-                yield index, np.zeros_like(mask) if self._settings.is_blanked(position) else mask
+                yield index, np.zeros_like(mask) if settings.is_blanked(position) else mask
 
 
 def _with_results(

@@ -51,6 +51,11 @@ class DetectionSettings:
         if not 1 <= len(self.strides) <= _MAX_MEMORIES or min(self.strides) < 1:
             raise ValueError(f"need 1 to {_MAX_MEMORIES} positive strides, got {self.strides}")
 
+    @property
+    def pixel_count(self) -> int:
+        """The pixels of a picture at the working size."""
+        return self.width * self.height
+
     def is_blanked(self, position: int) -> bool:
         """Whether the mask of a camera's frame at ``position`` is reported as empty."""
         return self.suppress_warmup and position < WARMUP_FRAMES

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import images
-from stillwatch.kernels import arrow, outlines
-from stillwatch.kernels.background import StridedBackground
+from stillwatch.kernels import arrow, background, outlines
 from stillwatch.operators import envelope
 from stillwatch.operators.detection import with_verdict
 from stillwatch.operators.records import flat_records
 from stillwatch.runtime import cores, defaults
-from stillwatch.settings import DEFAULT_SETTINGS, Background, DetectionSettings
+from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
 from stillwatch.sources.lines import stream_lines
 from stillwatch.sources.spool import stream_spool
 from stillwatch.sources.stored import AppendTable
@@ -115,11 +114,9 @@ class MotionStream:
                 in order of arrival; see :func:`arrival_key`.
             results: A folder to append the records to, exactly once each.
             console: Whether to print the head of each micro-batch.
-            settings: What counts as motion. The working size is fixed once a checkpoint exists.
-            stripes: Over how many tasks a camera's background is shared. Also fixed from then on.
+            settings: What counts as motion. A checkpoint fixes the working size and background.
+            stripes: Over how many tasks a camera's background is shared; also fixed by it.
         """
-        if settings.background != Background.STRIDED:
-            raise ValueError("streams keep the strided background only")
         if results is None and not console:
             raise ValueError("name a results folder or turn the console on")
         self._spark, self._console, self._settings = frames.sparkSession, console, settings
@@ -168,16 +165,16 @@ class MotionStream:
 
 def _pieces(frames: DataFrame, settings: DetectionSettings, stripes: int) -> DataFrame:
     """Each frame's subtracted stripes, and beside them the frame, which bypasses the state."""
-    units = ceil(settings.width * settings.height / _STRIPE_ALIGNMENT)
+    units = ceil(settings.pixel_count / _STRIPE_ALIGNMENT)
     length = ceil(units / stripes) * _STRIPE_ALIGNMENT
     cut = images.stripes(images.prepare(images.image_of(), settings), length)
     each_stripe = F.posexplode(cut).alias("stripe", "pixels")
     subtracted = apply_in_order(
         frames.select("camera_id", "arrival", "frame_no", each_stripe),
         ["camera_id", "stripe"],
-        partial(_subtract, settings=settings),
+        partial(_subtract, settings=settings, length=length),
         output_schema="arrival string, position bigint, changed binary",
-        state_schema="last_frame_no bigint, position bigint, pixels int, size int, samples binary",
+        state_schema="layout string, last_frame_no long, position long, size int, samples binary",
     )
     others = F.struct(*frames.drop("camera_id", "arrival").columns)
     originals = frames.select("camera_id", "arrival", others.alias("original"))
@@ -202,13 +199,16 @@ def _records(pieces: DataFrame, settings: DetectionSettings) -> DataFrame:
     return flat_records(with_verdict(judged))
 
 
-def _subtract(arrivals: list[tuple], state: tuple | None, settings: DetectionSettings) -> Step:
+def _subtract(
+    key: tuple, arrivals: list[tuple], state: tuple | None, settings: DetectionSettings, length: int
+) -> Step:
     """Give each frame of one stripe its position, unless it is late, and its mask as bits."""
-    pixel_count = len(arrivals[0][-1])
-    last_frame_no, position, saved_pixels, size, samples = state or (-1, 0, pixel_count, 0, b"")
-    if saved_pixels != pixel_count:
-        raise ValueError("the checkpoint was made with another working size or stripe count")
-    model = StridedBackground(pixel_count, settings.strides)
+    camera_id, stripe = key
+    layout = f"{settings.background} {settings.width}x{settings.height} in stripes of {length}"
+    saved_layout, last_frame_no, position, size, samples = state or (layout, -1, 0, 0, b"")
+    if saved_layout != layout:
+        raise ValueError(f"the checkpoint's backgrounds are {saved_layout}, not {layout}")
+    model = background.new_model(settings, int(camera_id), len(arrivals[0][-1]), stripe * length)
     if size:
         model.restore(pa.decompress(samples, size, "zstd"))
 
@@ -224,11 +224,11 @@ def _subtract(arrivals: list[tuple], state: tuple | None, settings: DetectionSet
 
     samples = model.save()
     packed = pa.compress(samples, "zstd", asbytes=True)
-    return results, (last_frame_no, position, pixel_count, len(samples), packed)
+    return results, (layout, last_frame_no, position, len(samples), packed)
 
 
 def _trace_bits(bits: np.ndarray, settings: DetectionSettings) -> list[np.ndarray]:
     if not bits.any():
         return []
-    mask = np.unpackbits(bits, count=settings.height * settings.width)
+    mask = np.unpackbits(bits, count=settings.pixel_count)
     return outlines.trace(mask.reshape(settings.height, settings.width), settings.min_area)

@@ -123,10 +123,10 @@ class Alerts:
         return sinks.start_batches(alerts, self.table.append, checkpoint)
 
 
-def _raise_alerts(frames: list[tuple], state: tuple | None, cooldown: int) -> Step:
+def _raise_alerts(_: tuple, frames: list[tuple], state: tuple | None, cooldown: int) -> Step:
     last_alert, raised, suppressed = state or (None, 0, 0)
     alerts = []
-    for _, frame_no, time, contours_len in frames:
+    for _delivery_id, frame_no, time, contours_len in frames:
         if last_alert is None or time - last_alert >= cooldown:
             alerts.append((raised, frame_no, time, contours_len, suppressed))
             last_alert, raised, suppressed = time, raised + 1, 0

@@ -74,7 +74,7 @@ class ReorderBuffer:
     """
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int = HELD_FRAMES):
-        self._spark, self._capacity = spark, capacity
+        self._capacity = capacity
         self.released = AppendTable(spark, f"{folder}/released", _RELEASED_SCHEMA)
         self.outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
         self._flushes = AppendTable(spark, f"{folder}/flushes", "camera_id bigint")
@@ -126,7 +126,7 @@ def _fetch(decisions: Lookup, table: str, keys: list[str]) -> DataFrame:
     return rows.where(F.col("file").isNotNull()).dropDuplicates(keys)
 
 
-def _throttle(captures: list[tuple], state: tuple | None, interval: int) -> Step:
+def _throttle(_: tuple, captures: list[tuple], state: tuple | None, interval: int) -> Step:
     last_time, count = state or (None, 0)
     passed = []
     for capture_id, time, file in captures:
@@ -136,7 +136,7 @@ def _throttle(captures: list[tuple], state: tuple | None, interval: int) -> Step
     return passed, (last_time, count)
 
 
-def _reorder(arrivals: list[tuple], state: tuple | None, capacity: int) -> Step:
+def _reorder(_: tuple, arrivals: list[tuple], state: tuple | None, capacity: int) -> Step:
     last_delivery_id, last_frame_no, released, held = state or (None, -1, 0, [])
     held = [tuple(frame) for frame in held]
     decisions = []
@@ -144,7 +144,7 @@ def _reorder(arrivals: list[tuple], state: tuple | None, capacity: int) -> Step:
         delivery_id, frame_no, file = arrival
         if arrival != _FLUSH and (last_delivery_id is None or delivery_id > last_delivery_id):
             last_delivery_id = delivery_id
-            if frame_no <= last_frame_no or any(frame_no == number for number, _, _ in held):
+            if frame_no <= last_frame_no or any(frame_no == frame[0] for frame in held):
                 decisions.append((delivery_id, frame_no, "dropped", None, None))
             else:
                 heapq.heappush(held, (frame_no, delivery_id, file))

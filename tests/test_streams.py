@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stillwatch import Background, DetectionSettings
+from stillwatch.operators.detection import detect_motion
 from stillwatch.runtime import running
 from stillwatch.sources import replay, spool
 from stillwatch.sources.replay import ALL_FILES
@@ -127,12 +129,25 @@ def test_detection_in_text_files(spark, tmp_path, arrivals):
     assert_judged_in_order(stream.results.read(), arrivals)
 
 
-@pytest.mark.parametrize(
-    "options", [{"console": False}, {"settings": DetectionSettings(background=Background.RENEWING)}]
-)
-def test_a_stream_that_cannot_work_is_refused(spark, tmp_path, options):
-    with pytest.raises(ValueError):
-        MotionStream.watching(spark, SourceKind.FILES, str(tmp_path), **options)
+def test_a_stream_without_a_sink_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="results folder"):
+        MotionStream.watching(spark, SourceKind.FILES, str(tmp_path), console=False)
+
+
+def test_a_renewing_background_is_the_same_live_as_in_batch(spark, tmp_path):
+    settings = replace(ODD_SIZE, background=Background.RENEWING)
+    rows = fleet.recording(fleet.flicker(90, 9, 13, 1), camera_id=-4)
+    files = [file_row(str(n), envelope_of(row), START + n * 1000) for n, row in enumerate(rows)]
+    spool.write_files(fleet.table(spark, "spool_files", files), f"{tmp_path}/spool")
+    options = {"settings": settings, "stripes": 3, "max_files": 50}
+    stream = MotionStream.watching(
+        spark, SourceKind.FILES, f"{tmp_path}/spool", f"{tmp_path}/out", **options
+    )
+    run(spark, partial(stream.start, f"{tmp_path}/checkpoint"))
+
+    in_batch = detect_motion(fleet.table(spark, "frames", rows), settings)
+    live = stream.results.read().select(in_batch.columns)
+    assert sorted(live.collect()) == sorted(in_batch.collect())
 
 
 def test_a_checkpoint_of_other_stripes_is_refused(spark, tmp_path, arrivals):
@@ -143,7 +158,7 @@ def test_a_checkpoint_of_other_stripes_is_refused(spark, tmp_path, arrivals):
         run(spark, partial(stream.start, f"{tmp_path}/checkpoint"))
 
     send("a", stripes=2)
-    with pytest.raises(StreamingQueryException, match="stripe count"):
+    with pytest.raises(StreamingQueryException, match="in stripes of 153600, not"):
         send("b", stripes=1)
 
 
