@@ -75,14 +75,15 @@ def covered_cells(box: Column) -> Column:
     return F.when(is_across & is_down, cells).otherwise(F.array())
 
 
-def shared_pixels(a: Column, b: Column) -> Column:
-    """How many pixels lie in both boxes."""
-    return _shared_length(a, b, "x", "w") * _shared_length(a, b, "y", "h")
+def intersect(a: Column, b: Column) -> Column:
+    """Whether two boxes share a pixel."""
+    across = (a["x"] < b["x"] + b["w"]) & (b["x"] < a["x"] + a["w"])
+    return across & (a["y"] < b["y"] + b["h"]) & (b["y"] < a["y"] + a["h"])
 
 
 def overlap(a: Column, b: Column) -> Column:
     """The pixels in both boxes divided by the pixels in either."""
-    both = shared_pixels(a, b)
+    both = _shared_length(a, b, "x", "w") * _shared_length(a, b, "y", "h")
     return both / (_pixel_count(a) + _pixel_count(b) - both)
 
 

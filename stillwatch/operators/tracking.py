@@ -5,7 +5,7 @@
 so pairs of boxes never become rows themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -84,29 +84,37 @@ def track_objects(frames: DataFrame) -> DataFrame:
 
 
 def _absorb(merged: Column, box: Column) -> Column:
-    """Add a box to boxes that are apart, growing it over all that it reaches."""
+    """Add a box to boxes that are apart, in place of all those that it reaches."""
+
+    def replace_reached(grown: Column) -> Column:
+        reached = F.filter(merged, lambda entry: geometry.intersect(entry.box, grown))
+        others = F.filter(merged, lambda entry: ~geometry.intersect(entry.box, grown))
+        first = F.least(F.array_min(reached.first_contour_no), box.contour_no)
+        members = F.aggregate(reached.members, F.lit(1), lambda a, b: a + b)
+        return F.array_append(
+            others,
+            F.struct(first.alias("first_contour_no"), grown.alias("box"), members.alias("members")),
+        )
+
+    return _grow(box.dropFields("contour_no"), merged["box"], replace_reached)
 
-    def touches(a: Column, b: Column) -> Column:
-        return geometry.shared_pixels(a, b) > 0
+
+def _grow(box: Column, others: Column, then: Callable[[Column], Column]) -> Column:
+    """Grow a box over the others until a sweep adds nothing, and hand it to ``then``.
+
+    Each sweep but the last takes in a box, so one sweep per box is always enough.
+    """
 
     def take_in(grown: Column, other: Column) -> Column:
-        return F.when(touches(grown, other), geometry.hull(grown, other)).otherwise(grown)
+        is_reached = geometry.intersect(grown, other)
+        return F.when(is_reached, geometry.hull(grown, other)).otherwise(grown)
 
     def sweep(last_two: Column, _: Column) -> Column:
-        grown = F.aggregate(merged["box"], last_two[1], take_in)
-        return F.when(last_two[0] == last_two[1], last_two).otherwise(F.array(last_two[1], grown))
-
-    def replace(last_two: Column) -> Column:
-        grown = last_two[1]
-        inside = F.filter(merged, lambda entry: touches(entry.box, grown))
-        united = F.struct(
-            F.least(F.array_min(inside.first_contour_no), box.contour_no).alias("first_contour_no"),
-            grown.alias("box"),
-            F.aggregate(inside.members, F.lit(1), lambda a, b: a + b).alias("members"),
-        )
-        return F.array_append(F.filter(merged, lambda entry: ~touches(entry.box, grown)), united)
+        before, now = last_two[0], last_two[1]
+        after = F.aggregate(others, now, take_in)
+        return F.when(before == now, last_two).otherwise(F.array(now, after))
 
-    return F.aggregate(merged, F.array(F.lit(None), geometry.hull(box, box)), sweep, replace)
+    return F.aggregate(others, F.array(F.lit(None), box), sweep, lambda last_two: then(last_two[1]))
 
 
 def _with_predecessors(frames: DataFrame) -> DataFrame:
@@ -123,10 +131,10 @@ def _with_predecessors(frames: DataFrame) -> DataFrame:
 
 def _best_match(box: Column, others: Column) -> Column:
     ranked = F.transform(
-        others,
+        F.filter(others, lambda other: geometry.intersect(box, other)),
         lambda other: F.struct((-geometry.overlap(box, other)).alias("rank"), other.alias("box")),
     )
-    return F.array_min(F.filter(ranked, lambda entry: entry["rank"] < 0))["box"]
+    return F.array_min(ranked)["box"]
 
 
 def _shift(start: Column, end: Column) -> tuple[Column, Column]:
@@ -142,14 +150,15 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
         .sortWithinPartitions(*group, "first_frame_no", "first_box.contour_no")
         .mapInArrow(_label_tracks, StructType(pieces.schema.fields.copy()).add("track", "long"))
     )
-    return labelled.groupBy(*group, "track").agg(
+    tracks = labelled.groupBy(*group, "track").agg(
         F.min("first_frame_no").alias("first_frame_no"),
         F.max("last_frame_no").alias("last_frame_no"),
         F.min_by("first_box", "first_frame_no").alias("first_box"),
         F.max_by("last_box", "last_frame_no").alias("last_box"),
         F.min_by("continues", "first_frame_no").alias("continues"),
         F.sum("path_length").alias("path_length"),
-    ).drop("track")
+    )
+    return tracks.drop("track")
 
 
 def _label_tracks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

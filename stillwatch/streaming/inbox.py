@@ -38,7 +38,7 @@ class Inbox:
 
     def receive(self, files: DataFrame) -> None:
         """Put rows of ``path`` and ``content`` into the folder, whether or not the stream runs."""
-        spool.write_files(files, self._folder)
+        spool.write_files(files.select("path", "content"), self._folder)
 
     def start(self, max_files: int = spool.FILES_PER_BATCH) -> StreamingQuery:
         """Start the stream, or carry on where it was stopped."""
