@@ -1,7 +1,8 @@
 """Joins between pixel tables and narrow tables.
 
 Spark picks the side to broadcast by its size on disk, which says little about pictures that shrink
-a hundredfold. So the narrow side is measured, and the choice is made here.
+a hundredfold. So the narrow side is measured, and is broadcast only if it fits. Otherwise both
+sides are shuffled, and adaptive execution splits the keys that are hot.
 """
 
 from collections.abc import Sequence

@@ -16,9 +16,13 @@ from stillwatch import folders
 
 Stage = Callable[[], StreamingQuery]
 
-# A frame can take megabytes once read, so Spark's default of 4,096 rows at a time is too many.
-WIDE_ROW_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
-# Likewise, Parquet would buffer 100 rows or more before it looks at their size.
+TABLE_SETTINGS = {
+    # A frame can take megabytes once read, so Spark's 4,096 rows at a time are too many.
+    "spark.sql.parquet.columnarReaderBatchSize": 32,
+    # Split a hot key's join even where the aggregate after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
+# Parquet would buffer 100 rows or more before it looks at their size.
 WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": "4"}
 
 _TOLERABLE_IMBALANCE = 1.5
@@ -36,7 +40,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Create or join a session. Leave ``master`` out when ``spark-submit`` supplies it."""
     builder = SparkSession.builder.appName("stillwatch").config(map={**_SESSION, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, WIDE_ROW_SETTINGS)
+    set_defaults(spark, TABLE_SETTINGS)
     return spark
 
 

@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import partial
+from time import time_ns
 from uuid import uuid4
 
 import pyarrow as pa
@@ -53,19 +54,21 @@ def write_files(files: DataFrame, folder: str) -> None:
 
     A file is written under a hidden name and then renamed, so a reader never sees part of one and a
     retried task does no harm. If the rows have a ``modification_time``, the files get it, which
-    needs a mounted file system.
+    needs a mounted file system. Otherwise, on such a file system, the files that a partition writes
+    one after another into a folder get rising times, so that a watcher takes them in that order.
     """
     spark = files.sparkSession
     root = folders.qualified(spark, folder)
-    columns = [F.col("stored_name"), F.col("content")]
+    millis = F.lit(None).cast("bigint")
     if "modification_time" in files.columns:
         if not root.startswith("file:"):
             raise ValueError(f"file times can be set only on a mounted file system, not in {root}")
-        columns.append(F.unix_millis("modification_time").alias("millis"))
+        millis = F.unix_millis("modification_time")
+    rows = with_stored_name(files).select("stored_name", "content", millis.alias("millis"))
     ship_package(spark)
     with folders.Scratch(spark, root, ".staging") as staging:
         write = partial(_write_partition, root=root, staging=staging.path)
-        compute(with_stored_name(files).select(*columns).mapInArrow(write, "stored_name string"))
+        compute(rows.mapInArrow(write, "stored_name string"))
 
 
 def with_stored_name(files: DataFrame) -> DataFrame:
@@ -113,14 +116,19 @@ def _write_partition(
 ) -> Iterator[pa.RecordBatch]:
     store, root_path = open_store(root)
     hidden = f"{open_store(staging)[1]}/.{uuid4().hex}"
+    last_parent, last_millis = None, 0
     for batch in batches:
-        targets = [f"{root_path}/{path}" for path in batch["stored_name"].to_pylist()]
-        for parent in {target.rpartition("/")[0] for target in targets}:
-            store.create_dir(parent)
-        for row, target in enumerate(targets):
+        names, times = batch["stored_name"].to_pylist(), batch["millis"].to_pylist()
+        for name, content, millis in zip(names, batch["content"], times):
+            target = f"{root_path}/{name}"
+            parent = target.rpartition("/")[0]
+            if parent != last_parent:
+                store.create_dir(parent)
+                last_parent, last_millis = parent, 0
             with store.open_output_stream(hidden) as stream:
-                stream.write(batch["content"][row].as_buffer())
-            if "millis" in batch.column_names:
-                os.utime(hidden, ns=(batch["millis"][row].as_py() * 10**6,) * 2)
+                stream.write(content.as_buffer())
+            if isinstance(store, fs.LocalFileSystem):
+                last_millis = max(time_ns() // 10**6, last_millis + 1) if millis is None else millis
+                os.utime(hidden, ns=(last_millis * 10**6,) * 2)
             store.move(hidden, target)
         yield batch.select(["stored_name"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwatch.runtime import WIDE_ROW_OPTIONS, WIDE_ROW_SETTINGS, set_defaults, spread
+from stillwatch.runtime import TABLE_SETTINGS, WIDE_ROW_OPTIONS, set_defaults, spread
 
 FEED_FILES_PER_BATCH = 64
 PICTURE_FIELDS = "frame binary, frame_shape array<int>, frame_dtype string"
@@ -27,7 +27,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, a file or a folder, with its declared schema."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
+    set_defaults(spark, TABLE_SETTINGS)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
@@ -40,7 +40,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_files: int = FEED_FILES_PER_BATCH
 ) -> DataFrame:
     """Watch a folder for Parquet files with rows of table ``name``, oldest ``max_files`` first."""
-    set_defaults(spark, WIDE_ROW_SETTINGS)
+    set_defaults(spark, TABLE_SETTINGS)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**watch_options(max_files))
     return reader.parquet(folder)
 

@@ -33,13 +33,16 @@ def test_any_name_comes_back_unchanged_and_stays_inside_the_spool(spark, tmp_pat
     assert list(tmp_path.iterdir()) == [folder]
 
 
-def test_publishing_caps_at_frame_100_and_can_be_repeated(spark, tmp_path):
+def test_publishing_is_capped_ordered_and_repeatable(spark, tmp_path):
     table = fleet.table(spark, "captures", captures(150))
     workflows.publish_captures(table, str(tmp_path))
     first = on_disk(tmp_path)
     workflows.publish_captures(table, str(tmp_path))
-    assert set(first) == {f"data/1/{number}_data.frame" for number in range(101)}
+    in_order = [f"data/1/{number}_data.frame" for number in range(101)]
+    assert set(first) == set(in_order)
     assert on_disk(tmp_path) == first
+    arrived = spool.read_spool(spark, str(tmp_path)).orderBy("modification_time", "path")
+    assert [row.path for row in arrived.collect()] == in_order
     assert [entry.name for entry in tmp_path.iterdir()] == ["data"]
 
 
