@@ -27,6 +27,7 @@ _HISTORY_FRAMES = 500
 _FADING = (1.0, 0.7, 0.4, 0.1)
 _MEMORIES = len(_FADING) - 1
 _LOT_COUNT = 65521
+_SEGMENTS_AT_ONCE = 512
 
 
 class Model(ABC):
@@ -69,11 +70,10 @@ class Model(ABC):
         return np.dtype(fields)
 
     def _classify(self, pixels: np.ndarray, newest: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Return the mask, and which pixels are stable: near to at least two samples.
+        """Return the mask, and which pixels are stable.
 
-        A pixel is background if two stable samples are near it, and else shadow if two are at least
-        as bright but at most twice as bright. Most of a picture is settled by its two ``newest``
-        rows alone, so only the short segments where they fall short meet all samples.
+        Most of a picture is settled as background by its two ``newest`` rows alone. Only the short
+        segments where they fall short meet all samples, as many at a time as fit in the cache.
         """
         settled = np.full(len(pixels), len(newest) == _NEIGHBOURS)
         for row in newest:
@@ -83,18 +83,13 @@ class Model(ABC):
 
         count = len(self._labels)
         shape = (count, len(pixels) // width, width)
-        current = pixels.reshape(-1, width).take(segments, axis=0)
-        samples = self._values[:count].reshape(shape).take(segments, axis=1)
-        stable = self._stable[:count].reshape(shape).take(segments, axis=1)
-        near = _near(samples, current)
-        # A darker sample wraps around to more than 255 - current, so one comparison does for both.
-        brighter = samples - current <= np.minimum(current, 255 - current)
-
-        shadow = _enough(brighter & stable) & (current > 0)
-        verdict = FOREGROUND - shadow.view(np.uint8) * (FOREGROUND - SHADOW)
+        values, stable = self._values[:count].reshape(shape), self._stable[:count].reshape(shape)
         mask = np.zeros(shape[1:], dtype=np.uint8)
-        mask[segments] = verdict * ~_enough(near & stable)
-        settled.reshape(-1, width)[segments] = _enough(near)
+        for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
+            part = segments[start : start + _SEGMENTS_AT_ONCE]
+            mask[part], settled.reshape(-1, width)[part] = _compare(
+                pixels.reshape(-1, width)[part], values.take(part, 1), stable.take(part, 1)
+            )
         return mask.ravel(), settled
 
 
@@ -192,6 +187,22 @@ def new_model(
     return StridedBackground(pixel_count, settings.strides)
 
 
+def _compare(
+    pixels: np.ndarray, samples: np.ndarray, stable: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return each pixel's mask value, and whether it is stable: near to at least two samples.
+
+    A pixel is background if two stable samples are near it, and else shadow if two are at least as
+    bright as it but at most twice as bright.
+    """
+    near = _near(samples, pixels)
+    # A darker sample wraps around to more than 255 - pixel, so one comparison does for both bounds.
+    brighter = samples - pixels <= np.minimum(pixels, 255 - pixels)
+    shadow = _enough(brighter & stable) & (pixels > 0)
+    change = FOREGROUND - shadow.view(np.uint8) * (FOREGROUND - SHADOW)
+    return change * ~_enough(near & stable), _enough(near)
+
+
 def _near(samples: np.ndarray, pixels: np.ndarray) -> np.ndarray:
     return np.maximum(samples, pixels) - np.minimum(samples, pixels) < NEAR_DISTANCE
 
