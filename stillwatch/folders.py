@@ -25,9 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
+def fresh_path(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A path that nothing has used yet, in ``parent`` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{name}-{uuid4().hex}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakSet
 
@@ -34,6 +35,7 @@ _SESSION = {
 }
 
 _equipped: WeakSet[SparkContext] = WeakSet()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -122,7 +124,7 @@ def compute(rows: DataFrame) -> None:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
-    path = folders.fresh_path(spark, "checkpoint")
+    path = folders.fresh_path(spark, "checkpoint", parent=_temporary_folder.get())
     rows.write.options(**WIDE_ROW_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -134,6 +136,17 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the tables that this thread has materialized in it."""
+    with folders.Scratch(spark, folders.shared_folder(spark), "temporary") as scratch:
+        outer = _temporary_folder.set(scratch.path)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers, once per application."""
     context = spark.sparkContext

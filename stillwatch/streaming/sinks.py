@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import clock
-from stillwatch.runtime import WIDE_ROW_OPTIONS
+from stillwatch.runtime import WIDE_ROW_OPTIONS, temporary_tables
 from stillwatch.sources.stored import AppendTable, KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -24,9 +24,17 @@ logger = logging.getLogger(__name__)
 def start_batches(
     rows: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each micro-batch and its id to ``handle``, which must put up with a repeat."""
+    """Hand each micro-batch and its id to ``handle``, which must put up with a repeat.
+
+    What it materializes lasts only for that call, so a stream can run for months without littering.
+    """
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            handle(batch, batch_id)
+
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle_tidily).start()
 
 
 def start_console(

@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stillwatch import Background, DetectionSettings
+from stillwatch import Background, DetectionSettings, folders
 from stillwatch.operators.detection import detect_motion
-from stillwatch.runtime import running
+from stillwatch.runtime import materialize, running
 from stillwatch.sources import replay, spool
 from stillwatch.sources.replay import ALL_FILES
 from stillwatch.sources.stored import AppendTable, KeyedTable
@@ -219,6 +219,17 @@ def test_an_outage_is_open_until_the_camera_returns(spark, tmp_path):
     assert in_seconds(outages.read(), "silent_from", "resumed_at") == {(1, 90)}
 
 
+def test_a_micro_batch_leaves_no_intermediate_table(spark, tmp_path):
+    feed, inside = Feed(spark, tmp_path, "edge_contours"), []
+
+    def handle(batch, _):
+        inside.extend(materialize(batch).inputFiles())
+
+    feed.send([moving(0, 0, 1)], partial(sinks.start_batches, feed.rows, handle, feed.checkpoint))
+    outside = materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert [folders.exists(spark, path) for path in inside + outside] == [False, True]
+
+
 def test_a_reported_batch_replaces_its_row(spark, tmp_path):
     loads = sinks.load_table(spark, str(tmp_path))
     for batch_id, count in (0, 1), (1, 2), (1, 3):
