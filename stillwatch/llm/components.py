@@ -1,0 +1,87 @@
+"""Connected components of a graph that no single machine needs to hold.
+
+The rounds are the large-star and small-star steps of Kiveris et al., "Connected components in
+MapReduce and beyond" (2014). After each, every task also flattens the edges that it happens to hold.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stillwatch.runtime import materialize, ship_package
+
+TASK_EDGES = 2_000_000
+
+
+def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    """For each ``node`` that is not its component's smallest, that smallest one as ``root``.
+
+    ``links`` has two columns of integers, in any direction; loops, repeats and nulls are ignored.
+    Neighbours are only ever reduced to a minimum, so a node may have any number of them.
+    """
+    ship_package(links.sparkSession)
+    edges = _directed(links).hint("rebalance", "root")
+    while True:
+        edges = materialize(_flattened(edges, task_edges).distinct())
+        if _is_flat(edges):
+            return edges
+        edges = _small_star(materialize(_large_star(edges)))
+
+
+def _directed(links: DataFrame) -> DataFrame:
+    ends = links.toDF("a", "b").where("a != b")
+    node, root = F.greatest("a", "b").cast("bigint"), F.least("a", "b").cast("bigint")
+    return ends.select(node.alias("node"), root.alias("root"))
+
+
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether each node has one root, and no root has one."""
+    roles = edges.select(F.stack(F.lit(2), "node", F.lit(True), "root", F.lit(False)))
+    tally = roles.toDF("id", "points").groupBy("id").agg(F.max("points"), F.count("*"))
+    return tally.toDF("id", "points", "edges").where("points AND edges > 1").count() == 0
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at its smallest neighbour."""
+    smallest = _smallest_roots(edges).withColumnRenamed("node", "root")
+    return _directed(edges.join(smallest, "root", "left").select("node", F.nvl("least", "root")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    smallest = _smallest_roots(edges)
+    return _directed(edges.join(smallest, "node").select("root", "least").union(smallest))
+
+
+def _smallest_roots(edges: DataFrame) -> DataFrame:
+    # Stored, so that both sides of a join with it are plain shuffles, in which hot keys are split.
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
+
+
+def _flattened(edges: DataFrame, task_edges: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for start in range(0, len(batch), task_edges):
+                held.append(batch.slice(start, task_edges))
+                if sum(map(len, held)) >= task_edges:
+                    yield _stars(pa.concat_batches(held))
+                    held = []
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    return edges.mapInArrow(run, "node bigint, root bigint")
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ids, ends = np.unique(np.stack([edges["node"], edges["root"]]), return_inverse=True)
+    root = np.arange(len(ids))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    others = root != np.arange(len(ids))
+    return pa.record_batch({"node": ids[others], "root": ids[root[others]]})

@@ -12,13 +12,21 @@ from pyspark.sql import functions as F
 
 from stillwatch.llm import chat_format, spans
 from stillwatch.llm.decontamination import find_contamination
+from stillwatch.llm.html_extraction import Extractor
+from stillwatch.llm.jaccard_join import near_duplicate_groups
 from stillwatch.llm.line_dedup import remove_repeated_lines
 from stillwatch.llm.packing import pack
+from stillwatch.llm.quality_classifier import QualityClassifier
 from stillwatch.llm.quality_rules import MEASURES, judge_documents
+from stillwatch.llm.suffix_dedup import remove_repeated_substrings
 from stillwatch.llm.tables import read_table
 from stillwatch.llm.tokens import tokenize
+from stillwatch.llm.toxicity import ToxicityModel
+from stillwatch.llm.training import is_held_out, training_labels
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -26,6 +34,27 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is good, as learned from four fifths of the labels."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    classifier = QualityClassifier.fit(docs, training_labels(labels, "quality"))
+    return _predictions(classifier.score(docs), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic, as learned from four fifths of the labels."""
+    docs, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    model = ToxicityModel.fit(docs, training_labels(labels, "toxic"))
+    return _predictions(model.score(docs), TOXIC_FROM)
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of each web page, by a model learned from the pages that mark theirs."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return Extractor.fit(pages).extract(pages).select("page_id", "url", "text", n_chars)
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document goes among sequences of 1,024 tokens."""
     pieces = tokenize(read_table(spark, tables, "documents"), tokenizer_file())
@@ -67,6 +96,11 @@ FROM documents LEFT JOIN totals USING (doc_id)
 """
 
 
+def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its smallest id."""
+    return near_duplicate_groups(read_table(spark, tables, "documents")).drop("row_key")
+
+
 def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document repeat the benchmark, and from which items."""
     found = find_contamination(
@@ -121,6 +155,17 @@ FROM split LEFT JOIN totals USING (id) WHERE NOT is_item
 """
 
 
+def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return remove_repeated_substrings(read_table(spark, tables, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        spans.covered(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's rule measures, its source's failure rate, and whether it is kept."""
     return judge_documents(read_table(spark, tables, "documents")).select(
@@ -151,3 +196,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
