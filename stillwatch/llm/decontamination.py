@@ -95,8 +95,8 @@ class _Windows:
         first, end, item = np.concatenate([np.empty((3, 0), dtype=np.int64), *hits], axis=1)
         word_spans, byte_spans, item_ids = ([[]] * len(texts) for _ in range(3))
         for text, own in groups(words.text_of[first]):
-            origin = words.text_starts[text]
-            word_spans[text] = merge_spans(first[own], end[own])
+            first_word, origin = words.bounds[text], words.text_starts[text]
+            word_spans[text] = merge_spans(first[own] - first_word, end[own] - first_word)
             byte_spans[text] = merge_spans(
                 words.starts[first[own]] - origin, words.ends[end[own] - 1] - origin
             )
@@ -142,18 +142,16 @@ def _scan(docs: DataFrame, windows: _Windows) -> DataFrame:
 
 
 def _combine(found: DataFrame, more: DataFrame) -> DataFrame:
-    def united(extra: Column) -> dict[str, Column]:
-        def both(name: str) -> Column:
-            return F.coalesce(F.concat(name, extra[name]), name)
-
-        return {
-            "word_spans": spans.union(both("word_spans")),
-            "byte_spans": spans.union(both("byte_spans")),
-            "item_ids": F.sort_array(F.array_distinct(both("item_ids"))),
-        }
-
-    extras = _with_hits(more).select("row_key", F.struct("word_spans", "byte_spans", "item_ids"))
-    return materialize(with_findings(found, extras, united))
+    def both(name: str) -> Column:
+        return F.coalesce(F.concat(name, f"more.{name}"), name)
+
+    united = {
+        "word_spans": spans.union(both("word_spans")),
+        "byte_spans": spans.union(both("byte_spans")),
+        "item_ids": F.sort_array(F.array_distinct(both("item_ids"))),
+    }
+    more = _with_hits(more).select("row_key", F.struct(*united).alias("more"))
+    return materialize(found.join(more, "row_key", "left").withColumns(united)[found.columns])
 
 
 def _with_hits(found: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def parse_blocks(html: str) -> list[Node]:
     """A page's nodes in page order, after a root. Broken markup is read as far as it goes."""
     builder = _Builder()
     # The standard parser raises on unknown marked sections, which browsers take for comments.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    builder.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.nodes

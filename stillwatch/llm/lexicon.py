@@ -27,7 +27,7 @@ class _State(dict):
         super().__init__()
         self.edits = edits
         reached = [(node, n) for (node, owed), n in edits.items() if not owed]
-        self.words = tuple((node.word, n) for node, n in reached if node.word)
+        self.words = tuple((node.word, n) for node, n in reached if node.word is not None)
         self.stems = tuple((node.stem, 0) for node, n in reached if node.stem and not n)
 
 

@@ -29,7 +29,8 @@ REPORT_CUES = frozenset("said says wrote writes called calls quote quoted word t
 
 _LETTERS = byte_class(rb"[a-z0-9@$\x80-\xFF]")
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
-_PLAIN_MARKS = {**dict.fromkeys("“”„«»", '"'), **dict.fromkeys("‘’–—…¡¿\xa0", " "), "​": ""}
+_PLAIN_MARKS = {**dict.fromkeys("“”„«»", '"'), **dict.fromkeys("‘’–—…¡¿\xa0", " "), "\u200b": ""}
+_MIN_EXAMPLES = 5
 _MIN_FUZZY_LENGTH = 4
 _STEM_LENGTHS = 4, 10
 _MIN_STEM_FORMS = 3
@@ -86,12 +87,13 @@ class ToxicityModel:
         The lexicon takes, besides ``seed_terms``, up to ``max_terms`` words and stems that are
         significantly more common in toxic texts, and as many of their innocent neighbours. Null
         labels and ids are left out. Repeated rows and most near copies are one example, so that
-        their rare words do not look toxic. Without both labels, only the seeds are known.
+        their rare words do not look toxic. With under five examples of either label, as for an
+        empty table, nothing is learned and only the seeds are known.
         """
         sample = labelled_sample(docs, labels.select("doc_id", "label"), max_examples)
         sample, n_toxic, n_clean = _without_copies(sample)
         seeded = cls.from_terms(seed_terms)
-        if not n_toxic or not n_clean:
+        if min(n_toxic, n_clean) < _MIN_EXAMPLES:
             return seeded
         terms = {**_learn_terms(sample, n_toxic / n_clean, max_terms), **seeded.terms}
         described = map_texts(
