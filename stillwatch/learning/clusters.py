@@ -1,20 +1,25 @@
 """Groups of detected regions with similar size and proportions, found without labels.
 
-This is k-means over the distinct box sizes, weighted by how often they occur. That is the same
-problem as over all boxes, and the size of the view bounds it however many boxes there are. MLlib's
-k-means does not serve here: it ignores weights when it picks its start, and so spends its clusters
-on rare outliers.
+This is k-means over the distinct box sizes, weighted by how often they occur, which is the same
+problem as over all boxes. Several starts are seeded and moved side by side, each step in one
+aggregate over all sizes, so only centres are ever fetched. MLlib's k-means does not serve here: it
+ignores weights when it picks its start, and so spends its clusters on rare outliers.
 """
 
+import json
+from collections import defaultdict
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stillwatch.runtime import materialize
+from stillwatch.runtime import materialize, materialize_with_totals
+
+Centres = list[list[float]]
 
 _STARTS = 16
-_START_SIZES = 4096
-_START_STEPS = 50
+_TRIAL_STEPS = 4
+_MAX_STEPS = 500
 _SETTLED = 0.005
 
 
@@ -23,24 +28,82 @@ def cluster_shapes(boxes: DataFrame, count: int = 4) -> DataFrame:
 
     Adds ``cluster``, counted from the narrowest centre, and ``centre_ln_w`` and ``centre_ln_h``.
     There are fewer clusters only if there are fewer different sizes.
+
+    Raises:
+        RuntimeError: If the centres do not settle.
     """
     boxes = materialize(boxes)
-    sizes = materialize(boxes.groupBy("w", "h").agg(F.count("*").alias("weight")))
-    centres = _starting_centres(sizes, count)
-    while centres:
-        moved = _move_centres(sizes, centres)
-        if np.abs(np.subtract(moved, centres)).max() <= _SETTLED:
-            break
-        centres = sorted(moved)
-    nearest = boxes.withColumn("_nearest", _nearest(centres))
+    sizes, totals = materialize_with_totals(
+        boxes.groupBy("w", "h").agg(F.count("*").alias("weight")), sizes=F.count("*")
+    )
+    centres = _best_centres(sizes, min(count, totals["sizes"])) if totals["sizes"] else []
+    nearest = boxes.withColumn("_nearest", _nearest(_constant([centres])[0]))
     return nearest.select(*boxes.columns, "_nearest.*").drop("distance")
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _best_centres(sizes: DataFrame, count: int) -> Centres:
+    starts = _seed(sizes, count)
+    for _ in range(_TRIAL_STEPS):
+        costs, starts = zip(*_move_centres(sizes, starts))
+    _, centres = min(zip(costs, starts))
+    for _ in range(_MAX_STEPS):
+        centres = sorted(centres)
+        ((_, moved),) = _move_centres(sizes, [centres])
+        if np.abs(np.subtract(moved, centres)).max() <= _SETTLED:
+            return centres
+        centres = moved
+    raise RuntimeError(f"the centres have not settled after {_MAX_STEPS} steps")
+
+
+def _seed(sizes: DataFrame, count: int) -> list[Centres]:
+    """Draw each start's centres as in k-means++: by weight, times the squared distance so far.
+
+    Every size gets a repeatable, exponential waiting time at that rate, and the shortest wins.
+    """
+    starts = [[] for _ in range(_STARTS)]
+    rate = F.col("weight") * F.coalesce(F.col("nearest.distance") ** 2, F.lit(1))
+    for draw in range(count):
+        lot = (F.pmod(F.xxhash64("w", "h", "start", F.lit(draw)), F.lit(2**52)) + 1) / 2**52
+        winner = F.min_by(F.array(*_point()), F.try_divide(-F.ln(lot), rate))
+        for start, point in _assigned(sizes, starts).groupBy("start").agg(winner).collect():
+            starts[start].append(point)
+    return starts
+
+
+def _move_centres(sizes: DataFrame, starts: list[Centres]) -> list[tuple[float, Centres]]:
+    """Each start's summed squared distances, and its centres moved to their members' means.
+
+    A centre without members moves to the size that is served worst.
+    """
+    weight, clusters = F.col("weight"), defaultdict(dict)
+    summaries = _assigned(sizes, starts).groupBy("start", "nearest.cluster")
+    for row in summaries.agg(
+        F.array(*(F.sum(weight * axis) / F.sum(weight) for axis in _point())).alias("mean"),
+        F.sum(weight * F.col("nearest.distance") ** 2).alias("cost"),
+        F.max(F.array("nearest.distance", *_point())).alias("worst"),
+    ).collect():
+        clusters[row.start][row.cluster] = row
+
+    moved = []
+    for start, own in sorted(clusters.items()):
+        _, *worst = max(row.worst for row in own.values())
+        centres = [own[no].mean if no in own else worst for no in range(len(starts[start]))]
+        moved.append((sum(row.cost for row in own.values()), centres))
+    return moved
+
+
+def _assigned(sizes: DataFrame, starts: list[Centres]) -> DataFrame:
+    """Every size once for each ``start``, with its ``nearest`` centre there."""
+    each_start = sizes.select("*", F.posexplode(_constant(starts)).alias("start", "centres"))
+    return each_start.withColumn("nearest", _nearest(F.col("centres")))
+
+
+def _nearest(centres: Column) -> Column:
+    ln_w, ln_h = _point()
     options = F.transform(
-        F.lit(centres).cast("array<array<double>>"),
+        centres,
         lambda centre, number: F.struct(
-            F.hypot(F.ln("w") - centre[0], F.ln("h") - centre[1]).alias("distance"),
+            F.hypot(ln_w - centre[0], ln_h - centre[1]).alias("distance"),
             number.alias("cluster"),
             centre[0].alias("centre_ln_w"),
             centre[1].alias("centre_ln_h"),
@@ -49,50 +112,9 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(options)
 
 
-def _move_centres(sizes: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """Move each centre to its members' mean, or to the worst-served size if it has no member."""
-    point, weight = [F.ln("w"), F.ln("h")], F.col("weight")
-    clusters = (
-        sizes.withColumn("nearest", _nearest(centres))
-        .groupBy("nearest.cluster")
-        .agg(
-            F.array(*(F.sum(weight * axis) / F.sum(weight) for axis in point)).alias("mean"),
-            F.max(F.array("nearest.distance", *point)).alias("worst"),
-        )
-        .collect()
-    )
-    means = {row.cluster: row.mean for row in clusters}
-    _, *worst = max(row.worst for row in clusters)
-    return [means.get(number, worst) for number in range(len(centres))]
-
-
-def _starting_centres(sizes: DataFrame, count: int) -> list[list[float]]:
-    """The best of several k-means++ runs on a repeatable sample that favours frequent sizes."""
-    lot = (F.pmod(F.xxhash64("w", "h"), F.lit(2**32)) + 1) / 2**32
-    ranked = sizes.select(F.ln("w"), F.ln("h"), "weight", (F.col("weight") / lot).alias("priority"))
-    drawn = ranked.orderBy(F.desc("priority")).limit(_START_SIZES)
-    sample = np.reshape(drawn.collect(), (-1, 4))
-    points, weights = sample[:, :2], sample[:, 2]
-    if len(sample) <= count:
-        return sorted(points.tolist())
-    if len(sample) == _START_SIZES:
-        weights = np.maximum(weights, sample[-1, 3])
-    runs = (_run_on_sample(points, weights, count, seed) for seed in range(_STARTS))
-    return sorted(min(runs)[1])
-
-
-def _run_on_sample(
-    points: np.ndarray, weights: np.ndarray, count: int, seed: int
-) -> tuple[float, list[list[float]]]:
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return (points[:, 0] - centres[:, :1]) ** 2 + (points[:, 1] - centres[:, 1:]) ** 2
-
-    random, centres, chances = np.random.default_rng(seed), np.empty((0, 2)), weights
-    for _ in range(count):
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        chances = weights * squared_distances(centres).min(axis=0)
-    for _ in range(_START_STEPS):
-        shares = weights * (squared_distances(centres).argmin(axis=0) == np.arange(count)[:, None])
-        totals = shares.sum(axis=1, keepdims=True)
-        np.divide(shares @ points, totals, out=centres, where=totals > 0)
-    return weights @ squared_distances(centres).min(axis=0), centres.tolist()
+def _point() -> tuple[Column, Column]:
+    return F.ln("w"), F.ln("h")
+
+
+def _constant(starts: list[Centres]) -> Column:
+    return F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
