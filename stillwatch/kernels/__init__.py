@@ -1,7 +1,9 @@
 """Small NumPy helpers for one image at a time. They run only inside Spark tasks."""
 
 import numpy as np
+from pyspark import TaskContext
 
 # Once a large block has been freed, glibc keeps freed memory instead of handing it back after every
 # picture. That saves about a fifth of the time in page faults.
-np.empty(30 * 2**20, dtype=np.uint8)
+if TaskContext.get() is not None:
+    np.empty(30 * 2**20, dtype=np.uint8)

@@ -29,6 +29,7 @@ PICTURE_COLUMNS = ["frame", "frame_shape", "frame_dtype"]
 
 # Longer chunks would save little more lead-in, and make a lost task dearer.
 _MAX_CHUNK_LEAD_INS = 16
+_MIN_CHUNK_LEAD_INS = 3
 _MASK_FIELDS = "mask binary, foreground_pixels bigint, shadow_pixels bigint"
 
 
@@ -72,7 +73,7 @@ def detect_recordings(
     ship_package(spark)
     start = F.lit(0) if start is None else start
     model = background.new_model(settings, camera_id=0, pixel_count=1)
-    chunk_frames = _chunk_frames(recordings.frame_count, cores(spark), model)
+    chunk_frames = _chunk_frames(recordings, cores(spark), model)
     chunk_count = max(ceil(recordings.frame_count / chunk_frames), 1)
 
     kept = ["camera_id", "position", *carry]
@@ -110,11 +111,18 @@ def with_verdict(judged: DataFrame) -> DataFrame:
     )
 
 
-def _chunk_frames(frame_count: int, core_count: int, model: background.Model) -> int:
-    """A length that gives every core the same number of chunks, as few as may be."""
-    longest = _MAX_CHUNK_LEAD_INS * len(model.lead_in())
-    share = max(frame_count, 1) / core_count
-    return ceil(share / ceil(share / longest) / model.alignment) * model.alignment
+def _chunk_frames(recordings: Recordings, core_count: int, model: background.Model) -> int:
+    """A length that gives every core the same number of chunks, as few as may be.
+
+    Where recordings are long enough for whole lead-ins, cores are left idle rather than kept busy
+    with chunks that are mostly lead-in.
+    """
+    lead_in = len(model.lead_in())
+    share = max(recordings.frame_count, 1) / core_count
+    length = share / ceil(share / (_MAX_CHUNK_LEAD_INS * lead_in))
+    if recordings.longest > max(model.lead_in()):
+        length = max(length, _MIN_CHUNK_LEAD_INS * lead_in)
+    return ceil(length / model.alignment) * model.alignment
 
 
 def _lightened(

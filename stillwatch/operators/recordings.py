@@ -40,12 +40,14 @@ class Recordings:
     Attributes:
         frames: The rows, with those four columns.
         frame_count: How many distinct frames there are.
+        longest: How many frames the longest recording has.
         pixel_bytes: The size of all rows' pixels.
         split_count: Over at least how many partitions the rows are spread where they are read.
     """
 
     frames: DataFrame
     frame_count: int
+    longest: int
     pixel_bytes: int
     split_count: int
 
@@ -96,9 +98,10 @@ def _positioned(
         pixel_bytes=F.zeroifnull(F.sum("_bytes")),
         splits=F.approx_count_distinct("_split"),
     )
+    extents, longest = _end_to_end(stored.rows)
     index = with_preceding(
         stored.rows, ["camera_id"], order, F.col("_block"), _before=running_sum(F.col("_frames"))
-    ).join(_end_to_end(stored.rows), "camera_id")
+    ).join(extents, "camera_id")
     frames = (
         replace(stored, rows=index.drop("_frames", "_repeats", "_bytes", "_split", "_block"))
         .join_to(rows, ["camera_id", *order])
@@ -107,21 +110,23 @@ def _positioned(
     totals = stored.totals
     if totals["repeats"] > MAX_RIDING_REPEATS:
         frames = first_per_key(frames, ["camera_id", "position"], "precedence")
-    return Recordings(frames, totals["frames"], totals["pixel_bytes"], totals["splits"])
+    return Recordings(frames, totals["frames"], longest, totals["pixel_bytes"], totals["splits"])
 
 
-def _end_to_end(entries: DataFrame) -> DataFrame:
-    """Each camera's ``recording_length`` and ``recording_start``, in an arbitrary fixed order.
+def _end_to_end(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Each camera's ``recording_length`` and ``recording_start``, and the greatest length.
 
     Cameras are dealt onto a fixed number of shelves, and only the shelves' totals are fetched.
     """
     shelf = F.pmod(F.xxhash64("camera_id"), F.lit(_SHELVES))
-    shelved = entries.withColumn("_shelf", shelf)
-    totals = dict(shelved.groupBy("_shelf").sum("_frames").collect())
+    length = F.col("recording_length")
+    lengths = entries.groupBy(shelf.alias("_shelf"), "camera_id")
+    lengths = lengths.agg(F.sum("_frames").alias("recording_length"))
+    shelves = lengths.groupBy("_shelf").agg(F.sum(length), F.max(length)).collect()
+    totals = {number: total for number, total, _ in shelves}
     shelf_starts = accumulate((totals.get(number, 0) for number in range(_SHELVES)), initial=0)
 
-    length = F.col("recording_length")
     through = F.sum(length).over(Window.partitionBy("_shelf").orderBy("camera_id"))
     start = integer_array(shelf_starts)[F.col("_shelf")] + through - length
-    lengths = shelved.groupBy("_shelf", "camera_id").agg(F.sum("_frames").alias("recording_length"))
-    return lengths.select("camera_id", length, start.alias("recording_start"))
+    extents = lengths.select("camera_id", length, start.alias("recording_start"))
+    return extents, max((longest for *_, longest in shelves), default=0)

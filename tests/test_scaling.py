@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stillwatch.operators import activity, health, outlines, pixel_maps, tracking
+from stillwatch import Background, DetectionSettings
+from stillwatch.operators import activity, detection, health, outlines, pixel_maps, tracking
 from stillwatch.operators.detection import detect_motion
 from stillwatch.operators.ordering import BLOCK_FRAMES
 from stillwatch.plans import all_jobs
@@ -77,6 +78,22 @@ def test_detection_shuffles_pixels_once(spark, sample_tables):
     assert down_to_the_pixels.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("kind", list(Background))
+def test_lead_ins_stay_a_small_part_of_the_work_on_many_cores(spark, monkeypatch, kind):
+    route, routed = detection._route_to_chunks, []
+
+    def counting(*arguments):
+        routed.append(route(*arguments).count())
+        return route(*arguments)
+
+    monkeypatch.setattr(detection, "cores", lambda _: 1000)
+    monkeypatch.setattr(detection, "_route_to_chunks", counting)
+    frame = fleet.table(spark, "frames", fleet.recording([np.zeros((1, 1))]))
+    frames = frame.withColumn("frame_no", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    detect_motion(frames, DetectionSettings(background=kind))
+    assert 30_000 < routed[0] <= 40_000
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_tables, capsys):
     all_jobs()["frame_cap"](spark, sample_tables).explain("formatted")
     assert "LessThanOrEqual(frame_no,100)" in capsys.readouterr().out
