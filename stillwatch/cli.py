@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,6 +14,7 @@ from stillwatch.plans import all_jobs
 from stillwatch.runtime import build_session, running
 from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
 from stillwatch.sources.tables import write_parquet, write_table
+from stillwatch.sources.watch import POLL_INTERVAL
 from stillwatch.streaming.detection import DEFAULT_STRIPES, MotionStream, SourceKind
 
 _SETTINGS = {"width": int, "height": int, "blur_size": int, "min_area": float}
@@ -39,10 +41,10 @@ def _watch(args: argparse.Namespace) -> None:
         spark, args.kind, args.folder, args.results, settings=_settings(args), stripes=args.stripes
     )
     with running(spark, partial(stream.start, args.checkpoint)) as catch_up:
-        if args.once:
+        catch_up()
+        while not args.once:
+            time.sleep(POLL_INTERVAL.total_seconds())
             catch_up()
-        else:
-            spark.streams.awaitAnyTermination()
 
 
 def _replay(args: argparse.Namespace) -> None:

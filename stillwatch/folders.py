@@ -4,6 +4,7 @@ Jobs that are not told where to write make their own folders under ``spark.check
 only folders that the library ever removes are those of :class:`Scratch`, which it has just made.
 """
 
+import re
 import tempfile
 from contextlib import closing
 from typing import Self
@@ -64,6 +65,21 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder in one atomic step; fails if ``target`` is taken."""
+    file_system, source = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(source, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
+def is_scratch(path: str, prefix: str) -> bool:
+    """Whether ``path`` is named like a :class:`Scratch` with this prefix."""
+    return re.fullmatch(f"(.*/)?{re.escape(prefix)}-[0-9a-f]{{32}}", path) is not None
+
+
 class Scratch:
     """A new folder with a unique name, removed with its contents when the ``with`` block ends."""
 
@@ -78,12 +94,7 @@ class Scratch:
 
     def publish(self, name: str, target: str) -> None:
         """Give the finished entry ``name`` its final path in one atomic step."""
-        file_system, source = _locate(self._spark, f"{self._path}/{name}")
-        _, destination = _locate(self._spark, target)
-        if file_system.exists(destination):
-            raise FileExistsError(target)
-        if not file_system.rename(source, destination):
-            raise OSError(f"could not move {source} to {target}")
+        move(self._spark, f"{self._path}/{name}", target)
 
     def __enter__(self) -> Self:
         create(self._spark, self._path)

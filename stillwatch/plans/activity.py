@@ -22,6 +22,19 @@ FROM flags GROUP BY ALL
 """
 
 
+def frames_by_motion_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The same lists in pages of at most 4,096 numbers, which hold a recording of any length."""
+    return activity.frame_lists(flag_frames(read_spread(spark, tables, "edge_contours")))
+
+
+FRAMES_BY_MOTION_PAGES_SQL = f"""
+WITH {OUTLINES}
+SELECT camera_id, is_movement_present, frame_no // 4096 AS page, count(*) AS frame_count,
+       string_agg(frame_no, ',' ORDER BY frame_no) AS frame_nos
+FROM flags GROUP BY ALL
+"""
+
+
 def motion_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """Unbroken runs of moving frames, each with its most striking frame."""
     return activity.episodes(flag_frames(read_spread(spark, tables, "edge_contours")))

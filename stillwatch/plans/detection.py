@@ -7,7 +7,7 @@ from stillwatch import workflows
 from stillwatch.folders import fresh_path
 from stillwatch.functions import images
 from stillwatch.functions.text import sha256
-from stillwatch.operators import backfill, footage, records
+from stillwatch.operators import backfill, epochs, footage, records
 from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.operators.detection import PICTURE_COLUMNS, detect_motion
 from stillwatch.operators.screening import screen_for_motion
@@ -26,6 +26,12 @@ def motion_detect_batch(spark: SparkSession, tables: str) -> DataFrame:
     return report(stored, *FRAME_KEY, "ts", *VERDICT, "boxes")
 
 
+def counter_restart_epochs(spark: SparkSession, tables: str) -> DataFrame:
+    """Split each camera's deliveries where its counter restarts, and detect motion in each part."""
+    judged = epochs.detect_in_epochs(read_table(spark, tables, "frames"))
+    return report(judged, "delivery_id", *epochs.EPOCH_KEY, "frame_no", "ts", *VERDICT, "boxes")
+
+
 def frame_result_record(spark: SparkSession, tables: str) -> DataFrame:
     """Every frame's result record as one JSON value, with a digest in place of its pixels."""
     record = F.col("record").withField("frame", sha256("record.frame"))

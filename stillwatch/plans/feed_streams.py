@@ -16,9 +16,8 @@ from stillwatch.sources.replay import Replay, replay_table
 from stillwatch.sources.tables import read_table
 from stillwatch.streaming import detection, incidents, monitoring, pacing
 from stillwatch.streaming.deliveries import flag_new_frames
+from stillwatch.streaming.state import ROWS_PER_BATCH
 
-# A sequential rule sorts a camera's keys in one task, so its waves do not grow with the cluster.
-_SEQUENTIAL_WAVE_ROWS = 2_000_000
 _WAVE_ROWS_PER_CORE = 1_000_000
 
 
@@ -26,7 +25,7 @@ def frame_throttle_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Slow the captures to at most two a second and number them as they pass, across a restart."""
     captures = read_table(spark, tables, "captures")
     passed = pacing.throttled_table(spark, fresh_path(spark, "throttled"))
-    with replay_table(captures, F.col("capture_id"), _SEQUENTIAL_WAVE_ROWS) as feed:
+    with replay_table(captures, F.col("capture_id"), ROWS_PER_BATCH) as feed:
         start = partial(pacing.start_throttle, feed.rows("captures"), passed, feed.checkpoint)
         feed.run_with_restart(start)
     return report(passed.read(), *FRAME_KEY, "capture_id", "ts", "frame_sha256")
@@ -52,7 +51,8 @@ def sampled_motion_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Chain live thinning, detection and counting to keep each camera's motion totals."""
     folder, stripes = fresh_path(spark, "sampled-motion"), detection.stripes_for(spark)
     passed = pacing.throttled_table(spark, f"{folder}/frames")
-    frames = passed.stream().withColumn("arrival", detection.arrival_key(F.col("frame_no")))
+    frames = passed.watch("capture_id", detection.frames_per_batch(stripes))
+    frames = frames.transform(detection.arriving_by_number)
     judged = detection.MotionStream(frames, f"{folder}/detections", console=False, stripes=stripes)
     totals = monitoring.totals_table(spark, f"{folder}/totals")
 
@@ -71,7 +71,7 @@ def frame_reorder_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Put the frames back in order across a restart, and report what became of each delivery."""
     frames = read_table(spark, tables, "frames")
     buffer = pacing.ReorderBuffer(spark, fresh_path(spark, "reordered"))
-    with replay_table(frames, F.col("delivery_id"), _SEQUENTIAL_WAVE_ROWS) as feed:
+    with replay_table(frames, F.col("delivery_id"), ROWS_PER_BATCH) as feed:
         start = partial(buffer.start, feed.rows("frames"), feed.checkpoint)
         feed.run(start)
         buffer.flush(frames)
@@ -165,7 +165,7 @@ FROM numbered GROUP BY camera_id, session_no
 def motion_alerts_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Raise an alert when a camera sees motion, at most once in 30 seconds, across a restart."""
     alerts = incidents.Alerts(spark, fresh_path(spark, "alerts"))
-    with _replayed_flags(spark, tables, _SEQUENTIAL_WAVE_ROWS) as (feed, flags):
+    with _replayed_flags(spark, tables, ROWS_PER_BATCH) as (feed, flags):
         feed.run_with_restart(
             partial(alerts.start_collecting, flags, f"{feed.checkpoint}/collecting"),
             partial(alerts.start_raising, f"{feed.checkpoint}/raising"),

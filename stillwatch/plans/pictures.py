@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stillwatch.folders import fresh_path
 from stillwatch.functions import images
 from stillwatch.functions.text import shape_text
-from stillwatch.operators import pixel_maps
+from stillwatch.operators import pixel_maps, stopped
 from stillwatch.operators.deliveries import FRAME_KEY, first_deliveries, sound_frames
 from stillwatch.plans.shared_sql import GRAY_PIXELS
 from stillwatch.sources.tables import read_spread, write_table
@@ -68,6 +68,11 @@ FROM medians GROUP BY ALL
 """
 
 
+def stopped_objects(spark: SparkSession, tables: str) -> DataFrame:
+    """Where and for how long things stood still in ``long_frames``, such as parked vehicles."""
+    return stopped.stopped_objects(read_spread(spark, tables, "long_frames"))
+
+
 def _digests(spark: SparkSession, tables: str, image: Column) -> DataFrame:
     """Repeats are dropped after the pixel work, so that only digests are shuffled."""
     sound = sound_frames(read_spread(spark, tables, "frames"))

@@ -6,17 +6,15 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from typing import Protocol
 from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch import folders
 
-Stage = Callable[[], StreamingQuery]
-
 TABLE_SETTINGS = {
     # A frame can take megabytes once read, so Spark's 4,096 rows at a time are too many.
     "spark.sql.parquet.columnarReaderBatchSize": 32,
@@ -38,6 +36,22 @@ _equipped: WeakSet[SparkContext] = WeakSet()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
+class Query(Protocol):
+    """A running stream, such as Spark's ``StreamingQuery``."""
+
+    def processAllAvailable(self) -> None:
+        """Wait until the input so far is used up."""
+
+    def awaitTermination(self) -> bool | None:
+        """Wait until the stream fails or is stopped."""
+
+    def stop(self) -> None:
+        """Stop the stream."""
+
+
+Stage = Callable[[], Query]
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Create or join a session. Leave ``master`` out when ``spark-submit`` supplies it."""
     builder = SparkSession.builder.appName("stillwatch").config(map={**_SESSION, **(conf or {})})
@@ -79,9 +93,12 @@ def running(spark: SparkSession, *stages: Stage) -> Iterator[Callable[[], None]]
 
     The block gets a function that waits until they have used up their input. Where one query reads
     what another writes, name the writer first. Spark never coalesces the partitions of a stream's
-    state, so there is one per core unless the session says otherwise.
+    state, and a checkpoint fixes their number. So there is one per core, unless the session says
+    otherwise or its executors come and go.
     """
-    settings = {"spark.sql.shuffle.partitions": cores(spark), **small_file_settings(spark)}
+    settings = small_file_settings(spark)
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() != "true":
+        settings["spark.sql.shuffle.partitions"] = cores(spark)
     queries = []
 
     def catch_up() -> None:

@@ -1,7 +1,7 @@
 """Run streaming jobs over recorded input, to rebuild their tables or try out new settings.
 
 The record is written once into numbered waves, in order of arrival. Each wave is then moved into
-the watched folder in one step and becomes one micro-batch. Rows are neither changed nor left out.
+the watched folder in one step. Rows are neither changed nor left out.
 
 The order of arrival is given as a struct column, and a *cut* is the tuple of its values at which a
 new wave starts.
@@ -10,6 +10,7 @@ new wave starts.
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from math import ceil
 
@@ -20,8 +21,9 @@ from pyspark.sql.types import ArrayType
 from stillwatch import folders
 from stillwatch.functions import clock
 from stillwatch.runtime import WIDE_ROW_OPTIONS, Stage, cores, running, spread
-from stillwatch.sources.spool import stream_spool, write_files
+from stillwatch.sources import spool
 from stillwatch.sources.tables import stream_table
+from stillwatch.sources.watch import Watch
 
 MIN_WAVES = 3
 # The file limit for input that is bounded already, as a wave is, and must stay in one piece.
@@ -43,18 +45,13 @@ class Replay:
         self._spark, self._scratch, self._cuts = spark, scratch, sorted(cuts)
         written = set(folders.names_in(spark, f"{scratch.path}/{_PENDING}"))
         self._waves = [wave for wave in range(len(cuts) + 1) if f"wave={wave}" in written]
-        self._feed = f"{scratch.path}/feed"
-        self.folder = f"{self._feed}/*"
+        self.folder = f"{scratch.path}/feed"
         self.checkpoint = f"{scratch.path}/checkpoint"
-        folders.create(spark, self._feed)
-
-    def files(self) -> DataFrame:
-        """The stream of a replayed spool's files."""
-        return stream_spool(self._spark, self.folder, ALL_FILES)
 
     def rows(self, name: str) -> DataFrame:
-        """The stream of the rows of the replayed table ``name``."""
-        return stream_table(self._spark, self.folder, name, ALL_FILES)
+        """The rows of the replayed table ``name``, as a stream with one micro-batch per wave."""
+        folders.create(self._spark, self.folder)
+        return stream_table(self._spark, f"{self.folder}/*", name, ALL_FILES)
 
     def run(self, *stages: Stage, until: tuple | None = None) -> None:
         """Start the queries, feed them what is left, or up to the cut ``until``, and stop them."""
@@ -71,10 +68,41 @@ class Replay:
             if not waves:
                 catch_up()
             for wave in waves:
-                self._scratch.publish(f"{_PENDING}/wave={wave}", f"{self._feed}/{wave}")
+                self._show(wave)
                 self._waves.remove(wave)
                 catch_up()
 
+    def _show(self, wave: int) -> None:
+        folders.create(self._spark, self.folder)
+        self._scratch.publish(f"{_PENDING}/wave={wave}", f"{self.folder}/{wave}")
+
+
+class SpoolReplay(Replay):
+    """Recorded files. Each wave takes the place of the one before, so none is listed twice."""
+
+    def __init__(self, scratch: folders.Scratch, cuts: Sequence[tuple], files: DataFrame):
+        super().__init__(files.sparkSession, scratch, cuts)
+        self._shown, self._times = None, None
+        if not spool.keeps_times(scratch.path):
+            times, table = files.select("path", "modification_time", "wave"), f"{scratch.path}/times"
+            times.write.partitionBy("wave").parquet(table)
+            self._times = self._spark.read.schema(times.schema).parquet(table)
+
+    def timed(self, watch: Watch) -> Watch:
+        """Let a watch of the folder see the recorded times, also where files cannot keep them."""
+
+        def list_files() -> DataFrame:
+            times = self._times.where(F.col("wave") == self._shown).drop("wave")
+            return watch.list_files().drop("modification_time").join(times, "path")
+
+        return watch if self._times is None else replace(watch, list_files=list_files)
+
+    def _show(self, wave: int) -> None:
+        if self._shown is not None:
+            self._scratch.publish("feed", f"{self._scratch.path}/shown-{self._shown}")
+        self._scratch.publish(f"{_PENDING}/wave={wave}", self.folder)
+        self._shown = wave
+
 
 @contextmanager
 def replay_table(
@@ -92,20 +120,21 @@ def replay_table(
 
 
 @contextmanager
-def replay_spool(files: DataFrame, cuts: Sequence[tuple]) -> Iterator[Replay]:
+def replay_spool(files: DataFrame, cuts: Sequence[tuple]) -> Iterator[SpoolReplay]:
     """Replay archived spool files, with their times, cut in order of :func:`file_arrival`."""
     spark = files.sparkSession
     with folders.Scratch(spark, folders.shared_folder(spark), "replay") as scratch:
         waves = _with_wave(spread(files), file_arrival(), cuts)
+        waves = waves.withColumn("modification_time", F.timestamp_millis(file_arrival().millis))
         placed = waves.withColumn("path", F.format_string("wave=%d/%s", "wave", "path"))
-        write_files(placed, f"{scratch.path}/{_PENDING}")
-        yield Replay(spark, scratch, cuts)
+        spool.write_files(placed, f"{scratch.path}/{_PENDING}")
+        yield SpoolReplay(scratch, cuts, waves)
 
 
 def restore_spool(files: DataFrame) -> str:
     """Lay archived spool files out all at once in a new folder, and return it."""
-    folder = folders.fresh_path(files.sparkSession, "spool")
-    write_files(spread(files).select("path", "content"), folder)
+    folder = spool.new_spool(files.sparkSession)
+    spool.write_files(spread(files).select("path", "content"), folder)
     return folder
 
 

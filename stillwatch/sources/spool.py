@@ -1,13 +1,19 @@
-"""Spool folders: one file per frame, written by executors and read in batch or as a stream.
+"""Spool folders: one file per frame, listed, read and written by executors.
 
 Files are rows of ``path``, ``modification_time``, ``length`` and ``content``, with paths relative
-to the spool, just as in an archived ``spool_files`` table.
+to the spool, just as in an archived ``spool_files`` table. Spark's own file source does not serve:
+it holds an entry for every file in one process, skips folders that start with ``_`` or ``.``, and
+fails on a colon in a name.
 """
 
+import logging
 import os
 import re
 from collections.abc import Iterator
-from functools import partial
+from contextlib import suppress
+from functools import partial, reduce
+from hashlib import sha256
+from math import ceil
 from time import time_ns
 from uuid import uuid4
 
@@ -15,65 +21,130 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stillwatch import folders
 from stillwatch.functions import paths
 from stillwatch.operators import envelope
-from stillwatch.runtime import compute, defaults, ship_package, small_file_settings
-from stillwatch.sources.tables import watch_options
+from stillwatch.operators.deliveries import FRAME_KEY
+from stillwatch.operators.lookups import Lookup
+from stillwatch.operators.ordering import frame_block, running_sum, with_preceding
+from stillwatch.runtime import compute, cores, materialize_with_totals, ship_package
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-FILES_PER_BATCH = 100_000
+LISTING_SCHEMA = (
+    "path string, modification_time timestamp, length bigint, stored_name string, version string"
+)
+# A task that has listed so many entries hands its unvisited folders on to other tasks.
+ENTRIES_PER_TASK = 20_000
 
-# Hadoop cannot list some names, and others would lead out of the spool. They are stored in hex.
+_TASK_BYTES = 128 * 2**20
+_BATCH_BYTES = 8 * 2**20
+_ENTRY = pa.schema(dict(stored_name="string", micros="int64", length="int64", version="string"))
+_STAGING = ".staging"
+# Some stores refuse these names, and others would lead out of the spool. They are stored in hex.
 _ESCAPE = "%%"
-_AWKWARD_NAME = r"(?s)^\.{0,2}\z|^%%|[:\x00]|\._COPYING_\z"
-_AWKWARD_FOLDER = "^[._]"
+_AWKWARD_NAME = r"(?s)^\.{0,2}\z|^%%|[:\x00]"
+
+_made_here: set[str] = set()
+
+logger = logging.getLogger(__name__)
+
+
+def new_spool(spark: SparkSession) -> str:
+    """Make an empty spool that any program may fill, and from which this run may remove files."""
+    folder = folders.fresh_path(spark, "spool")
+    folders.create(spark, folder)
+    _made_here.add(folder)
+    return folder
+
+
+def check_own(folder: str) -> None:
+    """Raise unless :func:`new_spool` has made ``folder`` in this run."""
+    if folder not in _made_here:
+        raise ValueError(f"files are removed only from a spool made by new_spool, not from {folder}")
 
 
 def read_spool(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every visible file under ``folder`` once. A glob names several spools."""
-    with defaults(spark, small_file_settings(spark)):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _relative_to(files, folder)
+    """Read every visible file under ``folder`` once."""
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    listing, total_bytes = _list(spark, folder)
+    tasks = max(cores(spark), ceil(total_bytes / _TASK_BYTES))
+    return with_content(listing.repartition(tasks, "stored_name"), folder)
+
+
+def list_spool(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible files now in ``folder`` and its subfolders, without their content.
 
+    ``stored_name`` is where a file lies in the spool, and ``version`` changes when it is rewritten.
+    Symbolic links are not followed, and names that are not UTF-8 are skipped with a warning.
+    """
+    return _list(spark, folder)[0]
+
+
+def with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Read listed files, also as a stream. One that has changed or gone since then is left out."""
+    spark = listing.sparkSession
+    ship_package(spark)
+    files = listing.select("path", _micros(), "length", "stored_name", "version").mapInArrow(
+        partial(_read_partition, root=folders.qualified(spark, folder)),
+        "path string, micros bigint, length bigint, content binary",
+    )
+    return files.select("path", _modification_time(), "length", "content")
 
-def stream_spool(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """Watch ``folder`` and give one row per new visible file, at most ``max_files`` at a time."""
-    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
-    return _relative_to(reader.options(**watch_options(max_files)).load(folder), folder)
 
+def write_frames(frames: DataFrame, folder: str, position: Column | None = None) -> None:
+    """Write each sound frame as an envelope to ``data/<camera_id>/<frame_no>_data.frame``.
 
-def write_frames(frames: DataFrame, folder: str) -> None:
-    """Write each sound frame as an envelope to ``data/<camera_id>/<frame_no>_data.frame``."""
-    write_files(envelope.encode(frames).select(paths.frame_path().alias("path"), "content"), folder)
+    Where the store allows, a camera's files get times that rise with ``position``, by default their
+    rank by number, so a watcher takes them in order however many tasks wrote them. The first frames
+    of a spool also appear all at once.
+    """
+    spark = frames.sparkSession
+    if position is None:
+        keys, rank = frames.select(*FRAME_KEY).distinct(), running_sum(F.lit(1))
+        ranks = with_preceding(keys, ["camera_id"], ["frame_no"], frame_block(), _rank=rank)
+        frames, position = Lookup.of(ranks).join_to(frames, FRAME_KEY), F.col("_rank")
+    time = F.timestamp_millis(time_ns() // 10**6 + position).alias("modification_time")
+    files = envelope.encode(frames).select(paths.frame_path().alias("path"), time, "content")
+    if folders.exists(spark, f"{folder}/data"):
+        write_files(files, folder)
+        return
+    with folders.Scratch(spark, folder, _STAGING) as staging:
+        folders.create(spark, f"{staging.path}/data")
+        write_files(files, staging.path)
+        staging.publish("data", f"{folder}/data")
 
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write rows of ``path`` and ``content`` as files under ``folder``.
 
     A file is written under a hidden name and then renamed, so a reader never sees part of one and a
-    retried task does no harm. If the rows have a ``modification_time``, the files get it, which
-    needs a mounted file system. Otherwise, on such a file system, the files that a partition writes
-    one after another into a folder get rising times, so that a watcher takes them in that order.
+    retried task does no harm. It gets its row's ``modification_time``, if there is one and the
+    store :func:`keeps_times`.
     """
     spark = files.sparkSession
     root = folders.qualified(spark, folder)
-    millis = F.lit(None).cast("bigint")
-    if "modification_time" in files.columns:
-        if not root.startswith("file:"):
-            raise ValueError(f"file times can be set only on a mounted file system, not in {root}")
-        millis = F.unix_millis("modification_time")
-    rows = with_stored_name(files).select("stored_name", "content", millis.alias("millis"))
+    if "modification_time" not in files.columns or not keeps_times(root):
+        files = files.withColumn("modification_time", F.lit(None).cast("timestamp"))
+    stored_name = F.array_join(F.transform(F.split("path", "/"), _escaped), "/")
+    rows = files.select(stored_name.alias("stored_name"), "content", _micros())
     ship_package(spark)
-    with folders.Scratch(spark, root, ".staging") as staging:
+    with folders.Scratch(spark, root, _STAGING) as staging:
         write = partial(_write_partition, root=root, staging=staging.path)
         compute(rows.mapInArrow(write, "stored_name string"))
 
 
-def with_stored_name(files: DataFrame) -> DataFrame:
-    """Add ``stored_name``: where ``path`` lies on disk, which is always inside its spool."""
-    return files.withColumn("stored_name", _escaped(F.col("path")))
+def remove_files(files: DataFrame, folder: str) -> None:
+    """Remove from a :func:`new_spool` each ``stored_name`` that still has ``content_sha256``."""
+    check_own(folder)
+    rows = files.select("stored_name", "content_sha256").repartition(cores(files.sparkSession))
+    compute(rows.mapInArrow(partial(_remove_partition, root=folder), rows.schema))
+
+
+def keeps_times(uri: str) -> bool:
+    """Whether the times of files can be set there, as on a mounted file system."""
+    return uri.startswith("file:")
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -83,32 +154,91 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    depth = folders.qualified(files.sparkSession, folder).rstrip("/").count("/") + 1
-    names = F.split("path", "/")
-    relative = F.transform(F.slice(names, depth + 1, F.size(names)), _restored)
-    return files.select(
-        F.array_join(relative, "/").alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    ).where(paths.is_visible())
+def _list(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    ship_package(spark)
+    walk = partial(_walk, root=folders.qualified(spark, folder), budget=ENTRIES_PER_TASK)
+    is_folder, found, total_bytes = F.col("length").isNull(), [], 0
+    unvisited, tasks = spark.range(0, 1, 1, 1).select(F.lit("").alias("stored_name")), 1
+    while tasks:
+        entries, totals = materialize_with_totals(
+            unvisited.mapInArrow(walk, from_arrow_schema(_ENTRY)),
+            folders=F.count_if(is_folder),
+            bytes=F.zeroifnull(F.sum("length")),
+        )
+        found.append(entries)
+        total_bytes += totals["bytes"]
+        tasks = min(totals["folders"], 4 * cores(spark))
+        unvisited = entries.where(is_folder).repartition(max(tasks, 1))
+    path = F.array_join(F.transform(F.split("stored_name", "/"), _restored), "/").alias("path")
+    entries = reduce(lambda some, more: some.union(more), found)
+    files = entries.select(path, _modification_time(), "length", "stored_name", "version")
+    return files.where(paths.is_visible()), total_bytes
+
+
+def _micros() -> Column:
+    return F.unix_micros("modification_time").alias("micros")
 
 
-def _escaped(path: Column) -> Column:
-    names = F.split(path, "/")
+def _modification_time() -> Column:
+    return F.timestamp_micros("micros").alias("modification_time")
 
-    def escape(name: Column, index: Column) -> Column:
-        is_folder = index < F.size(names) - 1
-        is_awkward = name.rlike(_AWKWARD_NAME) | (is_folder & name.rlike(_AWKWARD_FOLDER))
-        return F.when(is_awkward, F.concat(F.lit(_ESCAPE), F.hex(name))).otherwise(name)
 
-    return F.array_join(F.transform(names, escape), "/")
+def _escaped(name: Column) -> Column:
+    return F.when(name.rlike(_AWKWARD_NAME), F.concat(F.lit(_ESCAPE), F.hex(name))).otherwise(name)
 
 
 def _restored(name: Column) -> Column:
     original = F.unhex(F.substring(name, len(_ESCAPE) + 1, F.length(name))).cast("string")
-    return F.when(name.rlike(f"^{_ESCAPE}([0-9A-F]{{2}})*$"), original).otherwise(name)
+    return F.when(name.startswith(_ESCAPE) & (_escaped(original) == name), original).otherwise(name)
+
+
+def _walk(batches: Iterator[pa.RecordBatch], root: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """List folders and what lies under them. Those left unvisited come out without a length."""
+    store, root_path = open_store(root)
+    unvisited = [name for batch in batches for name in batch["stored_name"].to_pylist()]
+    while unvisited and budget > 0:
+        folder, files = unvisited.pop(), []
+        entries = store.get_file_info(fs.FileSelector(f"{root_path}/{folder}", allow_not_found=True))
+        for entry in filter(partial(_is_usable, store), entries):
+            name = folder + entry.base_name
+            if entry.is_file:
+                fields = name, entry.mtime_ns // 1000, entry.size, _version(entry)
+                files.append(dict(zip(_ENTRY.names, fields)))
+            elif entry.type == fs.FileType.Directory and not folders.is_scratch(name, _STAGING):
+                unvisited.append(f"{name}/")
+        budget -= len(entries) + 1
+        yield pa.RecordBatch.from_pylist(files, _ENTRY)
+    yield pa.RecordBatch.from_pylist([{"stored_name": name} for name in unvisited], _ENTRY)
+
+
+def _is_usable(store: fs.FileSystem, entry: fs.FileInfo) -> bool:
+    try:
+        path = entry.path
+    except UnicodeDecodeError as error:
+        logger.warning("skipping %r, whose name is not UTF-8", error.object)
+        return False
+    return not (isinstance(store, fs.LocalFileSystem) and os.path.islink(path))
+
+
+def _version(entry: fs.FileInfo) -> str:
+    return f"{entry.mtime_ns}/{entry.size}"
+
+
+def _read_partition(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store, root_path = open_store(root)
+    held, held_bytes = [], 0
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        location = f"{root_path}/{file.pop('stored_name')}"
+        with suppress(FileNotFoundError), store.open_input_file(location) as stream:
+            content = stream.read()
+            if _version(store.get_file_info(location)) == file.pop("version"):
+                held.append(file | {"content": content})
+                held_bytes += len(content)
+        if held_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held)
+            held, held_bytes = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)
 
 
 def _write_partition(
@@ -116,19 +246,29 @@ def _write_partition(
 ) -> Iterator[pa.RecordBatch]:
     store, root_path = open_store(root)
     hidden = f"{open_store(staging)[1]}/.{uuid4().hex}"
-    last_parent, last_millis = None, 0
+    last_parent = None
     for batch in batches:
-        names, times = batch["stored_name"].to_pylist(), batch["millis"].to_pylist()
-        for name, content, millis in zip(names, batch["content"], times):
+        names, times = batch["stored_name"].to_pylist(), batch["micros"].to_pylist()
+        for name, content, micros in zip(names, batch["content"], times):
             target = f"{root_path}/{name}"
             parent = target.rpartition("/")[0]
             if parent != last_parent:
                 store.create_dir(parent)
-                last_parent, last_millis = parent, 0
+                last_parent = parent
             with store.open_output_stream(hidden) as stream:
                 stream.write(content.as_buffer())
-            if isinstance(store, fs.LocalFileSystem):
-                last_millis = max(time_ns() // 10**6, last_millis + 1) if millis is None else millis
-                os.utime(hidden, ns=(last_millis * 10**6,) * 2)
+            if micros is not None:
+                os.utime(hidden, ns=(micros * 1000,) * 2)
             store.move(hidden, target)
         yield batch.select(["stored_name"])
+
+
+def _remove_partition(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    store, root_path = open_store(root)
+    for batch in batches:
+        for name, digest in zip(*batch.to_pydict().values()):
+            location = f"{root_path}/{name}"
+            with suppress(FileNotFoundError), store.open_input_file(location) as stream:
+                if sha256(stream.read()).hexdigest() == digest:
+                    store.delete_file(location)
+        yield batch

@@ -2,7 +2,8 @@
 
 Each commit is written under a hidden name and then renamed, so readers see all of it or none, and a
 failed job leaves the table as it was. Nothing that was committed is ever rewritten or removed. A
-table has one writer at a time, and one that a stream writes belongs to that stream's checkpoint.
+table has one writer at a time. One that a stream writes belongs to that stream's checkpoint, and
+refuses the micro-batches of any other, whose ids would be mistaken for repeats.
 """
 
 import logging
@@ -15,9 +16,11 @@ from pyspark.sql.types import StructType
 from stillwatch import folders
 from stillwatch.runtime import compute
 from stillwatch.sources.tables import write_parquet
+from stillwatch.sources.watch import Watch, watch_table
 
 _COMMIT = "commit="
 _FULL = "-full"
+_OWNER = "_stream-"
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +39,8 @@ class AppendTable:
         rows = rows.select(*self.schema.names)
         if batch_id is None:
             batch_id = max(map(_number, _commits(self._spark, self.folder)), default=-1) + 1
+        else:
+            _claim(self._spark, self.folder)
         if folders.exists(self._spark, self._path(batch_id)):
             _skip(rows, batch_id, self.folder)
         else:
@@ -46,8 +51,16 @@ class AppendTable:
         reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder if batch_id is None else self._path(batch_id))
 
+    def read_last(self) -> DataFrame:
+        """The rows of the latest micro-batch; there must be one."""
+        return self.read(_number(_commits(self._spark, self.folder)[-1]))
+
+    def watch(self, order: str, max_rows: int) -> Watch:
+        """The rows by the integer ``order``, at most ``max_rows`` at a time whatever the backlog."""
+        return watch_table(self._spark, self.folder, self.schema, order, max_rows)
+
     def stream(self) -> DataFrame:
-        """The rows as a stream, in which micro-batches stay whole and in order."""
+        """The rows as a stream that takes a whole backlog at once, for queries that need no order."""
         reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder)
 
@@ -98,6 +111,8 @@ class KeyedTable:
                 nothing. Without it, the commit takes the next number and is left out if empty.
             replaced: Keys whose rows go away, unless ``rows`` holds them too.
         """
+        if batch_id is not None:
+            _claim(self._spark, self.folder)
         live = self._live_commits()
         following = _number(live[-1]) + 1 if live else 0
         number = following if batch_id is None else batch_id
@@ -137,6 +152,16 @@ def _live_rows(rows: DataFrame) -> DataFrame:
     return rows.where("_is_live").drop("_commit", "_is_live")
 
 
+def _claim(spark: SparkSession, folder: str) -> None:
+    """Tie a table to the checkpoint of the stream that is calling, or raise if it is another's."""
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None or folders.exists(spark, f"{folder}/{_OWNER}{query_id}"):
+        return
+    if any(name.startswith((_OWNER, _COMMIT)) for name in folders.names_in(spark, folder)):
+        raise ValueError(f"{folder} was not written from this stream's checkpoint")
+    folders.write_new_file(spark, f"{folder}/{_OWNER}{query_id}", b"")
+
+
 def _commits(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in folders.names_in(spark, folder) if name.startswith(_COMMIT)]
 

@@ -14,6 +14,7 @@ _DELIVERY_FIELDS = (
 SCHEMAS = {
     "captures": f"capture_id bigint, camera_id bigint, ts timestamp, {PICTURE_FIELDS}",
     "frames": f"{_DELIVERY_FIELDS}, {PICTURE_FIELDS}",
+    "long_frames": f"{_DELIVERY_FIELDS}, {PICTURE_FIELDS}",
     "spool_files": "path string, modification_time timestamp, length bigint, content binary",
     "feed_lines": "line_id bigint, value string",
     "edge_masks": f"{_DELIVERY_FIELDS}, mask binary, mask_shape array<int>",
@@ -41,13 +42,8 @@ def stream_table(
 ) -> DataFrame:
     """Watch a folder for Parquet files with rows of table ``name``, oldest ``max_files`` first."""
     set_defaults(spark, TABLE_SETTINGS)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**watch_options(max_files))
-    return reader.parquet(folder)
-
-
-def watch_options(max_files: int) -> dict[str, object]:
-    """Options of a file stream that looks into subfolders and misses no file for being old."""
-    return {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": max_files}
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": max_files}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(folder)
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:

@@ -12,22 +12,24 @@ from math import ceil
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stillwatch.functions import images
 from stillwatch.kernels import arrow, background, outlines
 from stillwatch.operators import envelope
 from stillwatch.operators.detection import with_verdict
 from stillwatch.operators.records import flat_records
-from stillwatch.runtime import cores, defaults
+from stillwatch.runtime import Query, cores, defaults
 from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
-from stillwatch.sources.lines import stream_lines
-from stillwatch.sources.spool import stream_spool
+from stillwatch.sources.lines import text_lines
 from stillwatch.sources.stored import AppendTable
-from stillwatch.sources.tables import stream_table
+from stillwatch.sources.tables import SCHEMAS
+from stillwatch.sources.watch import Watch, watch_spool, watch_table
 from stillwatch.streaming import sinks
 from stillwatch.streaming.state import Step, apply_in_order
 
@@ -65,22 +67,28 @@ def frames_per_batch(stripes: int) -> int:
     return stripes * _FRAMES_PER_STRIPE
 
 
-def arriving_frames(
-    spark: SparkSession, kind: SourceKind, folder: str, max_files: int
-) -> DataFrame:
-    """Stream the sound frames in ``folder``, each with its ``arrival``. Others are skipped."""
+def arriving_frames(spark: SparkSession, kind: SourceKind, folder: str, max_files: int) -> Watch:
+    """Watch for sound frames in ``folder``, each with its ``arrival``. Others are skipped."""
     by_file = F.concat(arrival_key(F.unix_micros("modification_time")), "path")
     match SourceKind(kind):
         case SourceKind.FILES:
-            decoded = envelope.decode(stream_spool(spark, folder, max_files))
+            decoded = watch_spool(spark, folder, max_files).transform(envelope.decode)
             arrival = by_file
         case SourceKind.LINES:
-            decoded = envelope.decode_lines(stream_table(spark, folder, "feed_lines", max_files))
+            schema = StructType.fromDDL(SCHEMAS["feed_lines"])
+            lines = watch_table(spark, folder, schema, "line_id", max_files)
+            decoded = lines.transform(envelope.decode_lines)
             arrival = arrival_key(F.col("line_id"))
         case SourceKind.TEXT:
-            decoded = stream_lines(spark, folder, max_files)
+            lines = watch_spool(spark, folder, max_files).transform(text_lines)
+            decoded = lines.transform(envelope.decode_lines)
             arrival = F.concat(by_file, F.lit("\0"), arrival_key(F.col("line_no")))
-    return envelope.readable(decoded).withColumn("arrival", arrival)
+    return decoded.transform(lambda rows: envelope.readable(rows).withColumn("arrival", arrival))
+
+
+def arriving_by_number(frames: DataFrame) -> DataFrame:
+    """Add ``arrival`` to frames that are known to come in order of their numbers."""
+    return frames.withColumn("arrival", arrival_key(F.col("frame_no")))
 
 
 def arrival_key(number: Column) -> Column:
@@ -100,7 +108,7 @@ class MotionStream:
 
     def __init__(
         self,
-        frames: DataFrame,
+        frames: DataFrame | Watch,
         results: str | None = None,
         *,
         console: bool = True,
@@ -113,18 +121,19 @@ class MotionStream:
             frames: Sound frames with ``arrival``, a text that is unique within a camera and sorts
                 in order of arrival; see :func:`arrival_key`.
             results: A folder to append the records to, exactly once each.
-            console: Whether to print the head of each micro-batch.
+            console: Whether to print the head of each micro-batch, and counts over all its rows.
             settings: What counts as motion. A checkpoint fixes the working size and background.
             stripes: Over how many tasks a camera's background is shared; also fixed by it.
         """
         if results is None and not console:
             raise ValueError("name a results folder or turn the console on")
-        self._spark, self._console, self._settings = frames.sparkSession, console, settings
-        self._pieces = _pieces(frames, settings, stripes)
+        self._frames, self._console = frames, console
+        self._settings, self._stripes = settings, stripes
         self.results = None
         if results is not None:
-            schema = _records(self._pieces, settings).schema
-            self.results = AppendTable(self._spark, results, schema)
+            rows = frames.no_rows() if isinstance(frames, Watch) else frames
+            schema = _records(_pieces(rows, settings, stripes), settings).schema
+            self.results = AppendTable(rows.sparkSession, results, schema)
 
     @classmethod
     def watching(
@@ -141,18 +150,24 @@ class MotionStream:
     ) -> Self:
         """Judge the frames that arrive in a folder.
 
-        ``max_files`` should keep a micro-batch within :func:`frames_per_batch`. By default it does
-        so as long as a file of lines holds no more than a thousand.
+        ``max_files`` is the most files, or lines of a Parquet feed, in a micro-batch, and changes
+        no result. By default it is :func:`frames_per_batch`, taking a text file for 1,024 frames.
         """
         if max_files is None:
-            max_files = frames_per_batch(stripes) if kind == SourceKind.FILES else stripes
+            max_files = stripes if kind == SourceKind.TEXT else frames_per_batch(stripes)
         frames = arriving_frames(spark, kind, folder, max_files)
         return cls(frames, results, console=console, settings=settings, stripes=stripes)
 
-    def start(self, checkpoint: str) -> StreamingQuery:
+    def start(self, checkpoint: str) -> Query:
         """Start, or carry on with the progress and backgrounds that ``checkpoint`` holds."""
-        with defaults(self._spark, _SMALL_BATCHES):
-            return sinks.start_batches(self._pieces, self._deliver, checkpoint)
+        if isinstance(self._frames, Watch):
+            return self._frames.start(checkpoint, self._start_on)
+        return self._start_on(self._frames, checkpoint)
+
+    def _start_on(self, frames: DataFrame, checkpoint: str) -> StreamingQuery:
+        pieces = _pieces(frames, self._settings, self._stripes)
+        with defaults(frames.sparkSession, _SMALL_BATCHES):
+            return sinks.start_batches(pieces, self._deliver, checkpoint)
 
     def _deliver(self, pieces: DataFrame, batch_id: int) -> None:
         records = _records(pieces, self._settings)
@@ -160,7 +175,7 @@ class MotionStream:
             self.results.append(records, batch_id)
             records = self.results.read(batch_id)
         if self._console:
-            sinks.print_batch(records, batch_id)
+            sinks.print_batch(records, batch_id, moving=F.count_if("is_movement_present"))
 
 
 def _pieces(frames: DataFrame, settings: DetectionSettings, stripes: int) -> DataFrame:
@@ -200,7 +215,7 @@ def _records(pieces: DataFrame, settings: DetectionSettings) -> DataFrame:
 
 
 def _subtract(
-    key: tuple, arrivals: list[tuple], state: tuple | None, settings: DetectionSettings, length: int
+    key: tuple, frames: pd.DataFrame, state: tuple | None, settings: DetectionSettings, length: int
 ) -> Step:
     """Give each frame of one stripe its position, unless it is late, and its mask as bits."""
     camera_id, stripe = key
@@ -208,6 +223,7 @@ def _subtract(
     saved_layout, last_frame_no, position, size, samples = state or (layout, -1, 0, 0, b"")
     if saved_layout != layout:
         raise ValueError(f"the checkpoint's backgrounds are {saved_layout}, not {layout}")
+    arrivals = list(frames.itertuples(index=False, name=None))
     model = background.new_model(settings, int(camera_id), len(arrivals[0][-1]), stripe * length)
     if size:
         model.restore(pa.decompress(samples, size, "zstd"))

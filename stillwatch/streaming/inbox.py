@@ -1,80 +1,126 @@
-"""A spool that does not grow, because each file is removed once it is safe in a table."""
+"""Services that take in a spool which others fill, and on request keep it from growing.
+
+All progress is kept under a service's ``home`` folder, so a new instance carries on where the last
+one stopped. A file is removed only after its micro-batch is committed, and only if it still has the
+content that was stored. Hidden and empty files are neither stored nor removed.
+"""
 
-from collections.abc import Iterator
-from contextlib import suppress
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stillwatch import folders
-from stillwatch.runtime import compute, ship_package
+from stillwatch.functions import paths
+from stillwatch.functions.text import sha256
+from stillwatch.operators import envelope
+from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
 from stillwatch.sources import spool
 from stillwatch.sources.stored import AppendTable
 from stillwatch.sources.tables import SCHEMAS
-from stillwatch.streaming import sinks
+from stillwatch.sources.watch import FILES_PER_BATCH, WatchingQuery, watch_spool
+from stillwatch.streaming import detection, sinks
 
 
 class Inbox:
-    """Takes files in through a new folder of its own and streams them into a table.
+    """Streams the files of a spool, sound or not, into a table.
 
-    The folder cannot be chosen, so ``remove_processed`` can only ever remove what :meth:`receive`
-    has written in this run. A file goes after its micro-batch is committed, the last one included.
-    Hidden and empty files are neither stored nor removed.
+    ``remove_processed`` is allowed only for a folder from :func:`stillwatch.sources.spool.new_spool`.
+    Without it any folder can be watched, and stays untouched.
 
     Attributes:
         stored: Every visible file that came in, exactly once.
     """
 
-    def __init__(self, spark: SparkSession, output: str, remove_processed: bool = False):
-        ship_package(spark)
-        self._spark, self._remove_processed = spark, remove_processed
-        home = folders.fresh_path(spark, "inbox")
-        self._folder, self._checkpoint = f"{home}/files", f"{home}/checkpoint"
-        folders.create(spark, self._folder)
-        self.stored = AppendTable(spark, output, SCHEMAS["spool_files"])
-
-    def receive(self, files: DataFrame) -> None:
-        """Put rows of ``path`` and ``content`` into the folder, whether or not the stream runs."""
-        spool.write_files(files.select("path", "content"), self._folder)
+    def __init__(self, spark: SparkSession, folder: str, home: str, remove_processed: bool = False):
+        if remove_processed:
+            spool.check_own(folder)
+        self._spark, self._folder, self._home = spark, folder, home
+        self._remove_processed = remove_processed
+        self.stored = AppendTable(spark, f"{home}/files", SCHEMAS["spool_files"])
 
-    def start(self, max_files: int = spool.FILES_PER_BATCH) -> StreamingQuery:
+    def start(self, max_files: int = FILES_PER_BATCH) -> WatchingQuery:
         """Start the stream, or carry on where it was stopped."""
-        files = spool.stream_spool(self._spark, self._folder, max_files)
-        return sinks.start_batches(files, self._store, self._checkpoint)
-
-    def whereabouts(self, files: DataFrame) -> DataFrame:
-        """For each ``path``, its ``times_stored`` and whether it ``remains`` in the folder."""
-        look = partial(_look_up, folder=self._folder)
-        names = spool.with_stored_name(files.select("path"))
-        found = names.mapInArrow(look, "path string, remains boolean")
-        counts = self.stored.read().groupBy("path").count()
-        return found.join(counts, "path", "left").select(
-            "path", F.zeroifnull("count").alias("times_stored"), "remains"
+        return watch_spool(self._spark, self._folder, max_files).start(
+            f"{self._home}/checkpoint",
+            partial(_start_storing, self.stored),
+            clear_away=self._remove if self._remove_processed else None,
         )
 
-    def _store(self, files: DataFrame, batch_id: int) -> None:
-        self.stored.append(files, batch_id)
-        if self._remove_processed:
-            committed = spool.with_stored_name(self.stored.read(batch_id).select("path"))
-            compute(committed.mapInArrow(partial(_remove, folder=self._folder), committed.schema))
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    store, root = spool.open_store(folder)
-    for batch in batches:
-        names = batch["stored_name"].to_pylist()
-        entries = store.get_file_info([f"{root}/{name}" for name in names])
-        remains = [entry.is_file for entry in entries]
-        yield pa.record_batch({"path": batch["path"], "remains": pa.array(remains, pa.bool_())})
-
-
-def _remove(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    store, root = spool.open_store(folder)
-    for batch in batches:
-        for name in batch["stored_name"].to_pylist():
-            with suppress(FileNotFoundError):
-                store.delete_file(f"{root}/{name}")
-        yield batch
+    def _remove(self, listed: DataFrame) -> None:
+        spool.remove_files(listed.join(_digests(self.stored.read_last()), "path"), self._folder)
+
+
+class DetectionService:
+    """Judges the frames that arrive in a spool, and sets broken files aside.
+
+    Files arrive by time, then by the number in their name, then by path. So frames keep their order
+    on a store whose times are whole seconds. ``remove_processed`` is as for :class:`Inbox`.
+
+    Attributes:
+        results: The result record of every sound file, late ones included.
+        quarantine: Every other visible file, with its content and ``error``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        home: str,
+        *,
+        remove_processed: bool = False,
+        settings: DetectionSettings = DEFAULT_SETTINGS,
+        stripes: int = detection.DEFAULT_STRIPES,
+        max_files: int | None = None,
+    ):
+        if remove_processed:
+            spool.check_own(folder)
+        self._folder, self._home, self._remove_processed = folder, home, remove_processed
+        time, number = F.unix_micros("modification_time"), paths.name_no("path")
+        keys = map(detection.arrival_key, [time, F.coalesce(number, F.lit(2**63 - 1))])
+        self._arrival = F.concat(*keys, "path")
+        max_files = max_files or detection.frames_per_batch(stripes)
+        self._watch = watch_spool(spark, folder, max_files, [self._arrival])
+        self._judge = partial(
+            detection.MotionStream,
+            results=f"{home}/results",
+            console=False,
+            settings=settings,
+            stripes=stripes,
+        )
+        self.results = self._judge(self._frames(self._watch.no_rows())).results
+        schema = f"{SCHEMAS['spool_files']}, error string"
+        self.quarantine = AppendTable(spark, f"{home}/quarantine", schema)
+
+    def start(self) -> WatchingQuery:
+        """Start the service, or carry on with the progress and backgrounds that it has stored."""
+        return self._watch.start(
+            f"{self._home}/checkpoint",
+            self._start_judging,
+            self._start_quarantine,
+            clear_away=self._remove if self._remove_processed else None,
+        )
+
+    def _frames(self, files: DataFrame) -> DataFrame:
+        marked = files.withColumns({"content_sha256": sha256("content"), "arrival": self._arrival})
+        return envelope.readable(envelope.decode(marked))
+
+    def _start_judging(self, files: DataFrame, checkpoint: str) -> StreamingQuery:
+        return self._judge(self._frames(files)).start(checkpoint)
+
+    def _start_quarantine(self, files: DataFrame, checkpoint: str) -> StreamingQuery:
+        broken = envelope.decode(files).where(F.col("error").isNotNull())
+        return _start_storing(self.quarantine, broken, checkpoint)
+
+    def _remove(self, listed: DataFrame) -> None:
+        judged = self.results.read_last().select("path", "content_sha256")
+        committed = judged.union(_digests(self.quarantine.read_last()))
+        spool.remove_files(listed.join(committed, "path"), self._folder)
+
+
+def _start_storing(table: AppendTable, rows: DataFrame, checkpoint: str) -> StreamingQuery:
+    return sinks.start_batches(rows, table.append, checkpoint)
+
+
+def _digests(files: DataFrame) -> DataFrame:
+    return files.select("path", sha256("content").alias("content_sha256"))

@@ -7,6 +7,8 @@
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +17,9 @@ from stillwatch.functions import clock
 from stillwatch.operators.ordering import blocks_between, merge_runs
 from stillwatch.runtime import materialize_with_totals
 from stillwatch.sources.stored import AppendTable, KeyedTable
+from stillwatch.sources.watch import WatchingQuery
 from stillwatch.streaming import sinks
-from stillwatch.streaming.state import Step, apply_in_order
+from stillwatch.streaming.state import ROWS_PER_BATCH, Step, apply_in_order, spaced_out
 
 SESSION_GAP = timedelta(seconds=5)
 ALERT_COOLDOWN = timedelta(seconds=30)
@@ -110,11 +113,13 @@ class Alerts:
         moving = flags.where("is_movement_present")
         return sinks.start_batches(moving, self._moving.append, checkpoint)
 
-    def start_raising(self, checkpoint: str) -> StreamingQuery:
-        """Raise alerts for the stored moving frames."""
-        moving = self._moving.stream().withColumn("received_at", F.unix_micros("received_at"))
+    def start_raising(self, checkpoint: str, max_rows: int = ROWS_PER_BATCH) -> WatchingQuery:
+        """Raise alerts for the stored moving frames, working off a backlog ``max_rows`` at a time."""
+        return self._moving.watch("delivery_id", max_rows).start(checkpoint, self._start_raising)
+
+    def _start_raising(self, moving: DataFrame, checkpoint: str) -> StreamingQuery:
         alerts = apply_in_order(
-            moving,
+            moving.withColumn("received_at", F.unix_micros("received_at")),
             ["camera_id"],
             partial(_raise_alerts, cooldown=self._cooldown),
             output_schema=_ALERT_FIELDS.format(time="bigint"),
@@ -123,13 +128,11 @@ class Alerts:
         return sinks.start_batches(alerts, self.table.append, checkpoint)
 
 
-def _raise_alerts(_: tuple, frames: list[tuple], state: tuple | None, cooldown: int) -> Step:
+def _raise_alerts(_: tuple, frames: pd.DataFrame, state: tuple | None, cooldown: int) -> Step:
     last_alert, raised, suppressed = state or (None, 0, 0)
-    alerts = []
-    for _delivery_id, frame_no, time, contours_len in frames:
-        if last_alert is None or time - last_alert >= cooldown:
-            alerts.append((raised, frame_no, time, contours_len, suppressed))
-            last_alert, raised, suppressed = time, raised + 1, 0
-        else:
-            suppressed += 1
-    return alerts, (last_alert, raised, suppressed)
+    chosen, last_alert = spaced_out(frames["received_at"], cooldown, last_alert)
+    between = np.diff(chosen, prepend=-1 - suppressed, append=len(frames)) - 1
+    alerts = frames.take(chosen).assign(
+        alert_no=raised + np.arange(len(chosen)), suppressed_before=between[:-1]
+    )
+    return alerts, (last_alert, raised + len(chosen), int(between[-1]))

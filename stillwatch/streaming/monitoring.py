@@ -21,7 +21,7 @@ from stillwatch.operators.ordering import (
     running_max,
     with_preceding,
 )
-from stillwatch.runtime import materialize_with_totals
+from stillwatch.runtime import materialize, materialize_with_totals
 from stillwatch.sources.stored import AppendTable, KeyedTable
 from stillwatch.streaming import sinks
 
@@ -88,13 +88,18 @@ def frame_lists_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_frame_lists(flags: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Keep each camera's frame numbers with and without motion, as ``runs`` of successive numbers.
 
-    Lists are stored in pages, so that a micro-batch publishes only the pages that it changes.
+    Lists rest in the table, in pages. A micro-batch rewrites only the pages that it adds to.
     """
-    pages = flags.groupBy(*_LIST_KEY, frame_block().alias("page")).agg(
-        F.sort_array(F.collect_list("frame_no")).alias("numbers")
-    )
-    lists = pages.withColumn("runs", _runs(F.col("numbers")))
-    return sinks.start_batches(lists, table.upsert, checkpoint, "update")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch.groupBy(*table.keys).agg(F.collect_list("frame_no").alias("added")))
+        stored = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
+        numbers = F.sort_array(F.coalesce(F.array_union("added", stored), "added"))
+        pages = new.join(table.read(), table.keys, "left").withColumn("numbers", numbers)
+        table.upsert(pages.withColumn("runs", _runs(F.col("numbers"))), batch_id)
+
+    paged = flags.select(*_LIST_KEY, frame_block().alias("page"), "frame_no")
+    return sinks.start_batches(paged, add, checkpoint)
 
 
 def frame_ranges(pages: DataFrame) -> DataFrame:

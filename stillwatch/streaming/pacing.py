@@ -11,6 +11,8 @@ from datetime import timedelta
 from functools import partial
 from urllib.parse import unquote
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,7 @@ from stillwatch.operators.sequence import FRAME_INTERVAL
 from stillwatch.sources.stored import AppendTable
 from stillwatch.sources.tables import SCHEMAS
 from stillwatch.streaming import sinks
-from stillwatch.streaming.state import Step, apply_in_order
+from stillwatch.streaming.state import Step, apply_in_order, spaced_out
 
 HELD_FRAMES = 8
 
@@ -126,21 +128,18 @@ def _fetch(decisions: Lookup, table: str, keys: list[str]) -> DataFrame:
     return rows.where(F.col("file").isNotNull()).dropDuplicates(keys)
 
 
-def _throttle(_: tuple, captures: list[tuple], state: tuple | None, interval: int) -> Step:
+def _throttle(_: tuple, captures: pd.DataFrame, state: tuple | None, interval: int) -> Step:
     last_time, count = state or (None, 0)
-    passed = []
-    for capture_id, time, file in captures:
-        if last_time is None or time - last_time >= interval:
-            passed.append((capture_id, count, file))
-            last_time, count = time, count + 1
-    return passed, (last_time, count)
+    chosen, last_time = spaced_out(captures["time"], interval, last_time)
+    passed = captures.take(chosen).assign(frame_no=count + np.arange(len(chosen)))
+    return passed, (last_time, count + len(chosen))
 
 
-def _reorder(_: tuple, arrivals: list[tuple], state: tuple | None, capacity: int) -> Step:
+def _reorder(_: tuple, arrivals: pd.DataFrame, state: tuple | None, capacity: int) -> Step:
     last_delivery_id, last_frame_no, released, held = state or (None, -1, 0, [])
     held = [tuple(frame) for frame in held]
     decisions = []
-    for arrival in arrivals:
+    for arrival in arrivals.itertuples(index=False, name=None):
         delivery_id, frame_no, file = arrival
         if arrival != _FLUSH and (last_delivery_id is None or delivery_id > last_delivery_id):
             last_delivery_id = delivery_id

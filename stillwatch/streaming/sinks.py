@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stillwatch.functions import clock
-from stillwatch.runtime import WIDE_ROW_OPTIONS, temporary_tables
+from stillwatch.runtime import WIDE_ROW_OPTIONS, materialize_with_totals, temporary_tables
 from stillwatch.sources.stored import AppendTable, KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -43,7 +43,7 @@ def start_console(
     """Print the head of each micro-batch, and count all of its frames per camera in ``tally``."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        print_batch(batch, batch_id)
+        batch = print_batch(batch, batch_id)
         if tally is not None:
             counts = batch.groupBy("camera_id").agg(F.count("*").alias("frame_count"))
             tally.append(counts, batch_id)
@@ -62,18 +62,22 @@ def start_parquet(rows: DataFrame, folder: str, checkpoint: str) -> StreamingQue
     return writer.option("checkpointLocation", checkpoint).start(folder)
 
 
-def print_batch(rows: DataFrame, batch_id: int) -> None:
-    """Print a micro-batch's first rows with truncated cells.
+def print_batch(rows: DataFrame, batch_id: int, **counts: Column) -> DataFrame:
+    """Print a micro-batch's first rows, then its size and further ``counts`` over all its rows.
 
-    Spark's own console sink would fetch every row, pictures and all, to show twenty of them.
+    Spark's own console sink would fetch every row, pictures and all, to show twenty of them. Here
+    they are computed once, with pictures cut to what a cell shows, and are returned in that form.
     """
     heads = {
         name: F.substring(name, 1, CONSOLE_CELL_WIDTH)
         for name, kind in rows.dtypes
         if kind == "binary"
     }
+    rows, totals = materialize_with_totals(rows.withColumns(heads), frames=F.count("*"), **counts)
     print(f"Batch: {batch_id}")
-    rows.withColumns(heads).show(CONSOLE_ROWS, truncate=CONSOLE_CELL_WIDTH)
+    rows.show(CONSOLE_ROWS, truncate=CONSOLE_CELL_WIDTH)
+    print("In all:", ", ".join(f"{totals[name]} {name}" for name in ["frames", *counts]))
+    return rows
 
 
 def load_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stillwatch import build_session
 from tests import fleet
@@ -38,3 +39,21 @@ def awkward_tables(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_tables", "awkward_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def crash_after(monkeypatch):
+    """Make a table's next write succeed and then fail its stream, before Spark notes the batch."""
+
+    def arrange(table_class, method):
+        write = getattr(table_class, method)
+
+        def write_then_crash(*args, **kwargs):
+            write(*args, **kwargs)
+            monkeypatch.undo()
+            raise ConnectionError("crashed")
+
+        monkeypatch.setattr(table_class, method, write_then_crash)
+        return pytest.raises(StreamingQueryException, match="crashed")
+
+    return arrange

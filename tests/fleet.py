@@ -24,6 +24,7 @@ _POINT = pa.struct({"x": pa.int32(), "y": pa.int32()})
 SCHEMAS = {
     "captures": {"capture_id": _ID, "camera_id": _ID, "ts": _TIME, **_PICTURE},
     "frames": {**_DELIVERY, **_PICTURE},
+    "long_frames": {**_DELIVERY, **_PICTURE},
     "spool_files": {
         "path": pa.string(),
         "modification_time": _TIME,
@@ -136,6 +137,7 @@ def awkward_rows(seed):
         "edge_masks": _deliveries(dice, 8, _mask, _BROKEN_MASKS),
         "edge_contours": contours,
         "frame_reviews": _reviews(dice, contours),
+        "long_frames": _deliveries(dice, 160, _yard, _BROKEN_PICTURES),
     }
 
 
@@ -196,6 +198,18 @@ def _scene(dice, step):
     return picture_fields(odd_sizes.get(step, image))
 
 
+def _yard(dice, step):
+    """Patches that stay for about twenty frames, touching in space and time, and an odd size."""
+    layout = random.Random(1)
+    image = np.full((21, 20), 100, np.uint8)
+    for _ in range(45):
+        x, y, size, first = (layout.randrange(limit) for limit in (20, 21, 4, 150))
+        stay, value = layout.choice([19, 23, 26, 70]), layout.choice([80, 81, 120, 255])
+        if 0 <= step - first < stay:
+            image[y : y + size + 1, x : x + size + 1] = value
+    return picture_fields(image[:5] if dice.random() < 0.02 else image)
+
+
 def _mask(dice, step):
     generator = np.random.default_rng(dice.randrange(2**32))
     shape = dice.choice([(70, 90), (70, 90), (1, 1), (1, 9)])

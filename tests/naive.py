@@ -175,6 +175,38 @@ def merge_boxes(numbered):
     return numbered
 
 
+def stopped_objects(grays):
+    """The objects in one view's stack of gray frames, each as its sorted ``(time, y, x)``."""
+    stack = np.array(grays, dtype=int)
+    differs = np.abs(stack - np.sort(stack, axis=0)[(len(stack) - 1) // 2]) >= 20
+    occupied = np.zeros_like(differs)
+    for time in range(len(stack) - 19):
+        occupied[time : time + 20] |= differs[time : time + 20].all(axis=0)
+    steps = [(-1, 0, 0), (1, 0, 0), *((0, y, x) for x, y in NEIGHBOURS)]
+    left = set(map(tuple, np.argwhere(occupied).tolist()))
+    for start in sorted(left):
+        if start in left:
+            left.remove(start)
+            found = [start]
+            for time, y, x in found:
+                touched = left.intersection((time + dt, y + dy, x + dx) for dt, dy, dx in steps)
+                left -= touched
+                found += touched
+            yield sorted(found)
+
+
+def with_epochs(rows):
+    """One camera's distinct sound deliveries, each with its ``epoch_no``."""
+    timed = sorted((r for r in rows if r["ts"] is not None), key=lambda r: (r["ts"], r["frame_no"]))
+    epochs, epoch = {}, 0
+    for before, row in zip(timed[:1] + timed, timed):
+        epoch += row["ts"] > before["ts"] and row["frame_no"] <= before["frame_no"]
+        epochs[row["delivery_id"]] = epoch
+    for row in rows:
+        earlier = (epoch for key, epoch in epochs.items() if key < row["delivery_id"])
+        yield row | {"epoch_no": epochs.get(row["delivery_id"], max(earlier, default=0))}
+
+
 def by_camera(rows):
     groups = defaultdict(list)
     for row in rows:

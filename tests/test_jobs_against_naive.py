@@ -2,14 +2,17 @@
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from math import ceil, floor
 
 import numpy as np
 import pytest
 
+from stillwatch.operators.stopped import stopped_objects
 from stillwatch.plans import detection, feed_streams, masks, pictures, spool_streams, tracking
+from stillwatch.plans.spool import frame_decode
+from stillwatch.sources.tables import read_table
 from tests import naive
 from tests.compare import assert_rows, sha256
 from tests.fleet import SECOND, plain_rows, read_rows
@@ -85,6 +88,39 @@ def test_batch_detection(spark, tables, detections):
     assert_rows(detection.motion_detect_batch(spark, tables), detections)
 
 
+def test_detection_across_counter_restarts(spark, tables):
+    sound = naive.sound(read_rows(tables, "frames"), naive.has_image)
+    expected = {}
+    for rows in naive.by_camera({row["delivery_id"]: row for row in sound}.values()).values():
+        rows = list(naive.with_epochs(rows))
+        expected |= {row["delivery_id"]: row | LATE | {"status": "duplicate"} for row in rows}
+        for epoch_no in {row["epoch_no"] for row in rows}:
+            epoch = [row for row in rows if row["epoch_no"] == epoch_no]
+            judged = naive.detect(naive.first_deliveries(epoch, naive.has_image))
+            expected |= {row["delivery_id"]: row for row in judged}
+    assert_rows(detection.counter_restart_epochs(spark, tables), expected.values())
+
+
+def test_stopped_objects_in_long_or_short_chunks(spark, tables):
+    views, expected = defaultdict(list), []
+    for row in naive.first_deliveries(read_rows(tables, "long_frames"), naive.has_image):
+        views[row["camera_id"], *row["frame_shape"][:2]].append(row)
+    for (camera_id, height, width), rows in views.items():
+        earlier = len(expected)
+        for voxels in naive.stopped_objects([naive.gray(naive.picture(row)) for row in rows]):
+            sizes = Counter(rows[time]["frame_no"] for time, _, _ in voxels)
+            if max(sizes.values()) * 307200 >= 2000 * height * width:
+                expected.append(
+                    {"camera_id": camera_id, "height": height, "width": width}
+                    | {"object_no": len(expected) - earlier, "frame_count": len(sizes)}
+                    | {"first_frame_no": min(sizes), "last_frame_no": max(sizes)}
+                    | {"peak_pixels": max(sizes.values())}
+                    | dict(zip("xywh", naive.box([(x, y) for _, y, x in voxels])))
+                )
+    assert_rows(pictures.stopped_objects(spark, tables), expected)
+    assert_rows(stopped_objects(read_table(spark, tables, "long_frames"), chunk_pixels=1), expected)
+
+
 def test_flat_records(spark, tables, detections):
     assert_rows(detection.result_flatten(spark, tables), map(as_record, detections))
 
@@ -201,6 +237,28 @@ def test_detection_across_restarts(spark, tables, streamed_files):
     assert_rows(spool_streams.motion_detect_stream_restart(spark, tables), streamed_files)
 
 
+def test_a_drained_spool(spark, tables):
+    def arrival(row):
+        match = re.match("([0-9]{1,18})(_|$)", row["path"].rpartition("/")[2])
+        number = int(match[1]) if match else np.inf
+        return row["modification_time"] // SECOND, number, row["path"].encode()
+
+    files = read_rows(tables, "spool_files")
+    judged = {r["path"]: r for r in streamed(sorted(naive.spooled_frames(files), key=arrival))}
+    errors = dict(frame_decode(spark, tables).select("path", "error").collect())
+    nothing = dict.fromkeys(["error", "camera_id", "frame_no", "frame_sha256", *FINDINGS])
+
+    def expected(row):
+        if row["path"] in judged:
+            return judged[row["path"]] | {"error": None, "remains": False}
+        if not row["content"] or row["path"].rpartition("/")[2][:1] in (".", "_"):
+            return row | nothing | {"status": "ignored", "remains": True}
+        outcome = {"status": "quarantined", "error": errors[row["path"]], "remains": False}
+        return row | nothing | outcome
+
+    assert_rows(spool_streams.spool_detect_drain(spark, tables), map(expected, files))
+
+
 def test_detection_in_lines(spark, tables):
     lines = sorted(read_rows(tables, "feed_lines"), key=lambda row: row["line_id"])
     arrivals = [

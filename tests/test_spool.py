@@ -33,6 +33,21 @@ def test_any_name_comes_back_unchanged_and_stays_inside_the_spool(spark, tmp_pat
     assert list(tmp_path.iterdir()) == [folder]
 
 
+@pytest.mark.parametrize("entries_per_task", [1000, 1])
+def test_every_visible_file_of_another_program_is_read(
+    spark, tmp_path, monkeypatch, entries_per_task
+):
+    monkeypatch.setattr(spool, "ENTRIES_PER_TASK", entries_per_task)
+    names = ["note 12:30.txt", "_old/1_data.frame", ".a/b/_c/x._COPYING_", "%%41", "k=v/[*].gz"]
+    for name in [*names, "_old/.lock"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    (tmp_path / "loop").symlink_to(tmp_path)
+    (tmp_path / "not UTF-8 \udcff").write_text("x")
+    found = spool.read_spool(spark, str(tmp_path)).select("path", "content").collect()
+    assert dict(found) == {name: name.encode() for name in names}
+
+
 def test_publishing_is_capped_ordered_and_repeatable(spark, tmp_path):
     table = fleet.table(spark, "captures", captures(150))
     workflows.publish_captures(table, str(tmp_path))

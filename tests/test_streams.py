@@ -3,24 +3,28 @@
 import base64
 import os
 import random
+import re
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stillwatch import Background, DetectionSettings, folders
+from stillwatch import Background, DetectionSettings, folders, workflows
 from stillwatch.operators.detection import detect_motion
+from stillwatch.plans import spool_streams
 from stillwatch.runtime import materialize, running
-from stillwatch.sources import replay, spool
+from stillwatch.sources import lines, replay, spool
 from stillwatch.sources.replay import ALL_FILES
 from stillwatch.sources.stored import AppendTable, KeyedTable
 from stillwatch.sources.tables import stream_table
+from stillwatch.sources.watch import watch_spool
 from stillwatch.streaming import incidents, monitoring, pacing, sinks
 from stillwatch.streaming.deliveries import flag_new_frames
 from stillwatch.streaming.detection import MotionStream, SourceKind
-from stillwatch.streaming.inbox import Inbox
 from tests import fleet, naive
 from tests.fleet import SECOND, START, envelope_of, file_row, plain_rows
 
@@ -57,24 +61,6 @@ def in_seconds(table, *names):
     return {tuple(time and (time - START) // SECOND for time in row) for row in times}
 
 
-@pytest.fixture
-def crash_after(monkeypatch):
-    """Make a table's next write succeed and then fail its stream, before Spark notes the batch."""
-
-    def arrange(table_class, method):
-        write = getattr(table_class, method)
-
-        def write_then_crash(*args, **kwargs):
-            write(*args, **kwargs)
-            monkeypatch.undo()
-            raise ConnectionError("crashed")
-
-        monkeypatch.setattr(table_class, method, write_then_crash)
-        return pytest.raises(StreamingQueryException, match="crashed")
-
-    return arrange
-
-
 @pytest.fixture(scope="module")
 def arrivals():
     rows = fleet.recording(fleet.flicker(150, 9, 13, 1))
@@ -114,13 +100,63 @@ def test_detection_depends_on_neither_cuts_nor_stripes_nor_a_crash(
     assert_judged_in_order(stream.results.read(), arrivals)
 
 
+@pytest.mark.parametrize("kind", [SourceKind.FILES, SourceKind.LINES])
+@pytest.mark.parametrize("max_files", [1000, 100, 45])
+def test_equal_file_times_give_the_same_rows_at_any_batch_size(
+    spark, tmp_path, arrivals, kind, max_files
+):
+    folder, payloads = tmp_path / "feed", list(enumerate(map(envelope_of, arrivals)))
+    folder.mkdir()
+    if kind == SourceKind.FILES:
+        for n, content in payloads:
+            (folder / f"{n:03}").write_bytes(content)
+    else:
+        rows = [{"line_id": n, "value": base64.b64encode(data).decode()} for n, data in payloads]
+        for n in range(4):
+            pq.write_table(pa.Table.from_pylist(rows[n::4][::-1]), folder / str(n), 40)
+    for path in folder.iterdir():
+        os.utime(path, (1, 1))
+    options = {"settings": ODD_SIZE, "max_files": max_files, "console": False}
+    stream = MotionStream.watching(spark, kind, str(folder), f"{tmp_path}/out", **options)
+    run(spark, partial(stream.start, f"{tmp_path}/checkpoint"))
+    assert_judged_in_order(stream.results.read(), arrivals)
+    assert stream.results.read(0).count() == min(max_files, len(arrivals))
+
+
+@pytest.mark.parametrize("kind, write", [("files", spool.write_frames), ("lines", lines.write_lines)])
+def test_an_export_by_many_tasks_has_no_late_frame(spark, tmp_path, kind, write):
+    rows = fleet.recording(fleet.flicker(120, 9, 13, 1))
+    write(fleet.table(spark, "frames", rows).repartition(7), f"{tmp_path}/export")
+    options = {"settings": ODD_SIZE, "max_files": 70, "console": False}
+    stream = MotionStream.watching(spark, kind, f"{tmp_path}/export", f"{tmp_path}/out", **options)
+    run(spark, partial(stream.start, f"{tmp_path}/checkpoint"))
+    statuses = dict(stream.results.read().groupBy("status").count().collect())
+    assert statuses == {"warmup": 4, "ok": 116}
+
+
+def test_a_fleet_is_published_and_judged_in_bounded_batches(spark, tmp_path, capsys):
+    rows = [
+        row | {"capture_id": 100 * camera + row["frame_no"]}
+        for camera in range(10)
+        for row in fleet.recording(fleet.flicker(12, 9, 13, camera), camera)
+    ]
+    captures = fleet.table(spark, "captures", rows)
+    live = workflows.publish_and_detect(captures, f"{tmp_path}/run", ODD_SIZE, max_files=50)
+    in_batch = detect_motion(fleet.table(spark, "frames", rows), ODD_SIZE)
+    assert sorted(live.select(in_batch.columns).collect()) == sorted(in_batch.collect())
+    totals = re.findall(r"In all: (\d+) frames, (\d+) moving", capsys.readouterr().out)
+    sizes, moving_frames = np.array(totals, dtype=int).T
+    assert sizes.tolist() == [50, 50, 20]
+    assert moving_frames.sum() == in_batch.where("is_movement_present").count()
+
+
 def test_detection_in_text_files(spark, tmp_path, arrivals):
     (tmp_path / "feed").mkdir()
     for second, name, rows in (1, "b", arrivals[:80]), (2, "a", arrivals[80:]):
         path = tmp_path / "feed" / name
         # The status message is made up.
-        lines = [b"# link up", *(base64.b64encode(envelope_of(row)) for row in rows)]
-        path.write_bytes(b"\r\n".join(lines))
+        text = [b"# link up", *(base64.b64encode(envelope_of(row)) for row in rows)]
+        path.write_bytes(b"\r\n".join(text))
         os.utime(path, (second, second))
     stream = MotionStream.watching(
         spark, SourceKind.TEXT, f"{tmp_path}/feed", f"{tmp_path}/out", settings=ODD_SIZE
@@ -238,42 +274,79 @@ def test_a_reported_batch_replaces_its_row(spark, tmp_path):
     assert sorted(loads.read().drop("week_start").collect()) == [(0, 1, 2), (1, 3, 6)]
 
 
-@pytest.mark.parametrize("options, remains", [({}, True), ({"remove_processed": True}, False)])
-def test_an_inbox_removes_only_on_request_and_after_the_commit(
-    spark, tmp_path, crash_after, options, remains
-):
-    files = fleet.table(spark, "spool_files", [file_row("a/1", b"x")])
-    inbox = Inbox(spark, str(tmp_path), **options)
-    inbox.receive(files)
+def test_a_crash_neither_repeats_nor_loses_an_alert_in_a_backlog(spark, tmp_path, crash_after):
+    feed = Feed(spark, tmp_path, "edge_contours")
+    alerts = incidents.Alerts(spark, feed.output)
+    collect = partial(alerts.start_collecting, flag_new_frames(feed.rows), f"{feed.checkpoint}/a")
+    start = partial(alerts.start_raising, f"{feed.checkpoint}/b", max_rows=3)
+    rows = [moving(n, n, seconds) for n, seconds in enumerate([0, 29, 30, 31, 10, 59, 60])]
+    feed.send([*rows, moving(7, 0, 61, camera_id=2)], collect)
     with crash_after(AppendTable, "append"):
-        run(spark, inbox.start)
-    assert inbox.whereabouts(files).collect() == [("a/1", 1, True)]
-    run(spark, inbox.start)
-    assert inbox.whereabouts(files).collect() == [("a/1", 1, remains)]
+        run(spark, start)
+    run(spark, start)
+    columns = "camera_id", "alert_no", "frame_no", "suppressed_before"
+    batches = [sorted(alerts.table.read(batch).select(*columns).collect()) for batch in range(3)]
+    assert batches == [[(1, 0, 0, 0), (1, 1, 2, 1)], [], [(1, 2, 6, 3), (2, 0, 0, 0)]]
+    assert alerts.table.read().count() == 4
 
 
-def test_an_inbox_recovers_from_a_crash_after_its_files_are_gone(spark, tmp_path, crash_after):
-    first, second = (fleet.table(spark, "spool_files", [file_row(name, b"x")]) for name in "ab")
-    inbox = Inbox(spark, str(tmp_path), remove_processed=True)
-    inbox.receive(first)
-    with crash_after(Inbox, "_store"):
-        run(spark, inbox.start)
-    inbox.receive(second)
-    run(spark, inbox.start)
-    found = inbox.whereabouts(first.union(second)).collect()
-    assert sorted(found) == [("a", 1, False), ("b", 1, False)]
+def test_a_replayed_batch_changes_neither_status_nor_lists(spark, tmp_path, crash_after):
+    feed = Feed(spark, tmp_path, "edge_contours")
+    status = monitoring.status_table(spark, f"{feed.output}/status")
+    lists = monitoring.frame_lists_table(spark, f"{feed.output}/lists")
+    flags = flag_new_frames(feed.rows)
+    starts = [
+        partial(monitoring.start_camera_status, flags, status, f"{feed.checkpoint}/status"),
+        partial(monitoring.start_frame_lists, flags, lists, f"{feed.checkpoint}/lists"),
+    ]
+    feed.send([moving(0, 1, 1), moving(1, 3, 2), moving(2, 7, 3) | {"contours": []}])
+    for start in starts:
+        with crash_after(KeyedTable, "upsert"):
+            run(spark, start)
+    feed.send([moving(3, 2, 4), moving(4, 3, 5)], *starts)
+    assert status.read().drop("last_ts").collect() == [(1, 4, 3, 7, False, 3)]
+    ranges = sorted(monitoring.frame_ranges(lists.read()).collect())
+    assert ranges == [(1, False, 1, "7"), (1, True, 3, "1-3")]
+
+
+@pytest.mark.parametrize("is_keyed", [False, True])
+def test_a_table_refuses_the_batches_of_another_checkpoint(spark, tmp_path, is_keyed):
+    feed = Feed(spark, tmp_path, "edge_contours")
+    table = (spark, feed.output, "frame_no bigint")
+    store = KeyedTable(*table, ["frame_no"]).upsert if is_keyed else AppendTable(*table).append
+    feed.send([moving(0, 0, 1)], partial(sinks.start_batches, feed.rows, store, feed.checkpoint))
+    with pytest.raises(StreamingQueryException, match="not written from this stream's checkpoint"):
+        run(spark, partial(sinks.start_batches, feed.rows, store, f"{tmp_path}/another"))
+
 
+def test_the_console_shows_a_head_and_counts_every_frame(spark, awkward_tables, capsys):
+    frames = naive.spooled_frames(fleet.read_rows(awkward_tables, "spool_files"))
+    spool_streams.console_sink(spark, awkward_tables)
+    printed = capsys.readouterr().out
+    sizes = [int(size) for size in re.findall(r"In all: (\d+) frames", printed)]
+    assert sum(sizes) == len(frames) and max(sizes) > 20
+    assert printed.count("|u1|") == sum(min(size, 20) for size in sizes)
 
-def test_a_replay_is_cut_into_bounded_waves_even_where_times_are_equal(spark):
+
+@pytest.mark.parametrize("keeps_times", [True, False])
+def test_a_replay_is_cut_into_bounded_waves_even_where_times_are_equal_or_cannot_be_set(
+    spark, monkeypatch, keeps_times
+):
+    monkeypatch.setattr(spool, "keeps_times", lambda _: keeps_times)
     rows = [file_row(f"{n * 7919 % 500:03}", b"x", START + (n >= 450) * SECOND) for n in range(500)]
     files, batches = fleet.table(spark, "spool_files", rows), []
 
-    def keep(batch, _):
-        batches.append(plain_rows(batch.orderBy("modification_time", "path")))
+    def start_keeping(stream, checkpoint):
+        def keep(batch, _):
+            batches.append(plain_rows(batch.orderBy("modification_time", "path")))
+
+        return sinks.start_batches(stream, keep, checkpoint)
 
     cuts = replay.even_cuts(files, replay.file_arrival(), rows_per_wave=100)
     with replay.replay_spool(files, cuts) as feed:
-        feed.run(partial(sinks.start_batches, feed.files(), keep, feed.checkpoint))
+        watch = feed.timed(watch_spool(spark, feed.folder))
+        feed.run(partial(watch.start, feed.checkpoint, start_keeping))
+        assert spool.list_spool(spark, feed.folder).count() == len(batches[-1])
     in_order = sorted(rows, key=lambda row: (row["modification_time"], row["path"]))
     assert [row for batch in batches for row in batch] == in_order
     assert [len(batch) for batch in batches] == pytest.approx([100] * 5, abs=3)
