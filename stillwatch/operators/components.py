@@ -1,10 +1,11 @@
 """Connected components of a graph that no single machine needs to hold.
 
 The rounds are the large-star and small-star steps of Kiveris et al., "Connected components in
-MapReduce and beyond" (2014). After each, every task also flattens the edges that it happens to hold.
+MapReduce and beyond" (2014). Before each, every task flattens the edges that it happens to hold.
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.kernels.graphs import smallest_connected
-from stillwatch.runtime import materialize, ship_package
+from stillwatch.runtime import materialize, materialize_with_totals, ship_package
 
 TASK_EDGES = 2_000_000
 
@@ -21,13 +22,15 @@ def connected_components(links: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """For each ``node`` that is not its component's smallest, that smallest one as ``root``.
 
     ``links`` has two columns of integers, in any direction; loops, repeats and nulls are ignored.
-    Neighbours are only ever reduced to a minimum, so a node may have any number of them.
+    Neighbours are only ever reduced to a minimum, so a node may have any number of them, and a
+    task holds about ``task_edges`` at a time.
     """
     ship_package(links.sparkSession)
-    edges = _directed(links).hint("rebalance", "root")
+    edges, totals = materialize_with_totals(_directed(links), count=F.count("*"))
+    tasks = max(ceil(totals["count"] / task_edges), 1)
     while True:
-        edges = materialize(_flattened(edges, task_edges).distinct())
-        if _is_flat(edges):
+        edges = materialize(_flattened(edges.coalesce(tasks), task_edges))
+        if tasks == 1 or _is_flat(edges := materialize(edges.distinct())):
             return edges
         edges = _small_star(materialize(_large_star(edges)))
 

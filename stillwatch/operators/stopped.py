@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,8 +48,8 @@ class StopRule:
     min_contrast: int = 20
     min_area: float = MIN_AREA
 
-    def is_large(self, pixels, view_pixels):
-        """Whether so many pixels of a view are enough; takes numbers or columns."""
+    def is_large(self, pixels: Column | int, view_pixels: Column | int) -> Column | bool:
+        """Whether so many pixels of a view are enough."""
         return pixels * (VIEW_WIDTH * VIEW_HEIGHT) >= view_pixels * float(self.min_area)
 
 
@@ -100,10 +100,10 @@ def _chunks(deliveries: DataFrame, reach: int, chunk_pixels: int) -> DataFrame:
         *FRAME_KEY, "delivery_id", *images.size_of("frame_shape"), gray
     )
     frames = materialize(first_deliveries(frames))
-    keys, position = frames.select(*VIEW_KEY, "frame_no"), F.col("position")
-    keys = with_preceding(keys, VIEW_KEY, ["frame_no"], frame_block(), position=running_sum(F.lit(1)))
+    keys, rank = frames.select(*VIEW_KEY, "frame_no"), running_sum(F.lit(1))
+    keys = with_preceding(keys, VIEW_KEY, ["frame_no"], frame_block(), position=rank)
     length = F.greatest(F.floor(chunk_pixels / F.col("height") / F.col("width")), F.lit(3 * reach))
-    first, own, last = (F.floor((position + step) / length) for step in (-reach, 0, reach))
+    first, own, last = (F.floor((F.col("position") + step) / length) for step in (-reach, 0, reach))
     routes = keys.withColumn("chunk", F.explode(F.sequence(first, last)))
     routes = Lookup.of(routes.withColumn("is_own", F.col("chunk") == own).drop("position"))
 
@@ -139,7 +139,7 @@ def _pieces(chunk: pa.Table, rule: StopRule) -> list[dict]:
 
 
 def _border_links(pieces: DataFrame) -> DataFrame:
-    """The pairs of pieces that have a run in common, in the first frame of the later one's chunk."""
+    """The pairs of pieces that share a run in the first frame of the later one's chunk."""
 
     def runs(side: str, chunks_ahead: int) -> DataFrame:
         border = (F.col("chunk") + chunks_ahead).alias("chunk"), F.explode(side).alias("pixel")
@@ -149,6 +149,6 @@ def _border_links(pieces: DataFrame) -> DataFrame:
     return met.select("leaving_node", "entering_node")
 
 
-def _hull() -> list:
+def _hull() -> list[Column]:
     sides = {"left": F.min, "top": F.min, "right": F.max, "bottom": F.max}
     return [outermost(side).alias(side) for side, outermost in sides.items()]

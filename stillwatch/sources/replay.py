@@ -84,7 +84,7 @@ class SpoolReplay(Replay):
         super().__init__(files.sparkSession, scratch, cuts)
         self._shown, self._times = None, None
         if not spool.keeps_times(scratch.path):
-            times, table = files.select("path", "modification_time", "wave"), f"{scratch.path}/times"
+            times, table = files["path", "modification_time", "wave"], f"{scratch.path}/times"
             times.write.partitionBy("wave").parquet(table)
             self._times = self._spark.read.schema(times.schema).parquet(table)
 

@@ -61,7 +61,7 @@ def new_spool(spark: SparkSession) -> str:
 def check_own(folder: str) -> None:
     """Raise unless :func:`new_spool` has made ``folder`` in this run."""
     if folder not in _made_here:
-        raise ValueError(f"files are removed only from a spool made by new_spool, not from {folder}")
+        raise ValueError(f"files are removed only from a spool made by new_spool, not {folder}")
 
 
 def read_spool(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +198,8 @@ def _walk(batches: Iterator[pa.RecordBatch], root: str, budget: int) -> Iterator
     unvisited = [name for batch in batches for name in batch["stored_name"].to_pylist()]
     while unvisited and budget > 0:
         folder, files = unvisited.pop(), []
-        entries = store.get_file_info(fs.FileSelector(f"{root_path}/{folder}", allow_not_found=True))
+        selector = fs.FileSelector(f"{root_path}/{folder}", allow_not_found=True)
+        entries = store.get_file_info(selector)
         for entry in filter(partial(_is_usable, store), entries):
             name = folder + entry.base_name
             if entry.is_file:

@@ -56,11 +56,11 @@ class AppendTable:
         return self.read(_number(_commits(self._spark, self.folder)[-1]))
 
     def watch(self, order: str, max_rows: int) -> Watch:
-        """The rows by the integer ``order``, at most ``max_rows`` at a time whatever the backlog."""
+        """The rows by the integer ``order``, at most ``max_rows`` of a backlog at a time."""
         return watch_table(self._spark, self.folder, self.schema, order, max_rows)
 
     def stream(self) -> DataFrame:
-        """The rows as a stream that takes a whole backlog at once, for queries that need no order."""
+        """The rows as a stream that takes a whole backlog at once, for unordered queries."""
         reader = self._spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder)
 

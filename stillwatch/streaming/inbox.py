@@ -25,8 +25,8 @@ from stillwatch.streaming import detection, sinks
 class Inbox:
     """Streams the files of a spool, sound or not, into a table.
 
-    ``remove_processed`` is allowed only for a folder from :func:`stillwatch.sources.spool.new_spool`.
-    Without it any folder can be watched, and stays untouched.
+    ``remove_processed`` needs a folder that :func:`stillwatch.sources.spool.new_spool` has made in
+    this run. Without it any folder can be watched, and stays untouched.
 
     Attributes:
         stored: Every visible file that came in, exactly once.

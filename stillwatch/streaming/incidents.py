@@ -114,7 +114,7 @@ class Alerts:
         return sinks.start_batches(moving, self._moving.append, checkpoint)
 
     def start_raising(self, checkpoint: str, max_rows: int = ROWS_PER_BATCH) -> WatchingQuery:
-        """Raise alerts for the stored moving frames, working off a backlog ``max_rows`` at a time."""
+        """Raise alerts for the stored moving frames, ``max_rows`` of a backlog at a time."""
         return self._moving.watch("delivery_id", max_rows).start(checkpoint, self._start_raising)
 
     def _start_raising(self, moving: DataFrame, checkpoint: str) -> StreamingQuery:

@@ -2,11 +2,22 @@
 
 import hashlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 from tests.fleet import plain_rows
 
+_, *_LINES = (Path(__file__).parent / "report_columns.txt").read_text().splitlines()
+PROMISED_COLUMNS = dict(line.split(": ") for line in _LINES)
+
+
+def report_of(job, spark, tables):
+    """Run a job, whose report must have exactly the promised columns and types."""
+    result = job(spark, tables)
+    assert ", ".join(map(" ".join, result.dtypes)) == PROMISED_COLUMNS[job.__name__]
+    return result
+
 
 def assert_rows(result, expected):
     """Compare on the result's columns; nested and binary values are expected in report form."""

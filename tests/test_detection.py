@@ -13,6 +13,7 @@ from stillwatch.operators.detection import detect_motion
 from stillwatch.plans import detection as jobs
 from stillwatch.runtime import cores
 from tests import fleet, naive
+from tests.compare import report_of
 
 TINY = DetectionSettings(width=16, height=8, blur_size=1, min_area=2)
 NAIVE_TINY = {"width": 16, "height": 8, "half": [4096], "min_area": 2}
@@ -116,7 +117,7 @@ def test_long_memory_keeps_seeing_a_stopped_object(spark, tmp_path):
     tables = fleet.write_tables(tmp_path, frames=fleet.recording(images))
 
     def moving(job):
-        rows = job(spark, tables).where("is_movement_present").collect()
+        rows = report_of(job, spark, tables).where("is_movement_present").collect()
         return sorted(row.frame_no for row in rows)
 
     assert moving(jobs.motion_detect_batch) == list(range(60, 64))
@@ -159,7 +160,8 @@ def test_boxes_are_drawn_at_the_frames_own_size(spark, scale, painted):
 @pytest.mark.parametrize("folder", ["sample_tables", "large_tables", "awkward_tables"])
 def test_screening_is_close_to_full_detection(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    full, screened = jobs.motion_detect_batch(spark, tables), jobs.motion_screen_fast(spark, tables)
+    full = report_of(jobs.motion_detect_batch, spark, tables)
+    screened = report_of(jobs.motion_screen_fast, spark, tables)
     rows = full.join(screened, ["camera_id", "frame_no", "status"], "full").collect()
     assert not any(None in (row.is_movement_present, row.likely_motion) for row in rows)
     for truth in True, False:

@@ -9,6 +9,7 @@ import pytest
 from stillwatch.learning.clusters import cluster_shapes
 from stillwatch.plans import activity, health, learning
 from tests import fleet, naive
+from tests.compare import report_of
 from tests.fleet import SECOND, plain_rows, read_rows
 
 
@@ -43,7 +44,7 @@ def test_area_quantiles(spark, tables):
     areas = defaultdict(list)
     for row in naive.first_deliveries(read_rows(tables, "edge_contours"), naive.has_outlines):
         areas[row["camera_id"]] += map(naive.area, naive.outlines_of(row))
-    found = activity.contour_area_quantiles(spark, tables).collect()
+    found = report_of(activity.contour_area_quantiles, spark, tables).collect()
     assert len(found) == sum(map(bool, areas.values()))
     for row in found:
         own = areas[row.camera_id]
@@ -56,7 +57,7 @@ def test_delay_quantiles(spark, tables):
     for row in read_rows(tables, "edge_contours"):
         if row["ts"] is not None:
             delays[day_of(row)][row["delivery_id"]] = row["received_at"] - row["ts"]
-    found = health.delivery_delay_quantiles(spark, tables).collect()
+    found = report_of(health.delivery_delay_quantiles, spark, tables).collect()
     assert len(found) == len(delays)
     for row in found:
         own = list(delays[row.day].values())
@@ -67,7 +68,7 @@ def test_delay_quantiles(spark, tables):
 def test_daily_estimates(spark, tables):
     rows = naive.sound(read_rows(tables, "edge_contours"), naive.has_outlines)
     moving = [row for row in rows if any(naive.area(p) >= 2000 for p in naive.outlines_of(row))]
-    found = activity.daily_motion_estimates(spark, tables).collect()
+    found = report_of(activity.daily_motion_estimates, spark, tables).collect()
     assert sorted(day.day for day in found) == sorted(set(map(day_of, rows)))
     for day in found:
         cameras = [row["camera_id"] for row in rows if day_of(row) == day.day]
@@ -79,7 +80,7 @@ def test_daily_estimates(spark, tables):
 
 
 def test_shape_clusters(spark, tables):
-    assert_good_clusters(plain_rows(learning.contour_shape_clusters(spark, tables)), 4)
+    assert_good_clusters(plain_rows(report_of(learning.contour_shape_clusters, spark, tables)), 4)
 
 
 @pytest.mark.parametrize(
@@ -89,16 +90,17 @@ def test_shape_clusters(spark, tables):
         [(50, 60), (50, 50), (50, 50), (90, 50)],
         [(50, 50), (60, 50), (50, 60), (60, 60)] * 3000
         + [(600, 9), (9, 400), (640, 480), (9, 300)],
+        [(w, h) for w in range(40, 640, 7) for h in range(40, 480, 7)],
     ],
 )
-def test_clusters_of_few_or_lopsided_sizes(spark, sizes):
+def test_clusters_of_few_lopsided_or_thousands_of_sizes(spark, sizes):
     rows = plain_rows(cluster_shapes(spark.createDataFrame(sizes, "w int, h int")))
     assert len(rows) == len(sizes)
     assert_good_clusters(rows, min(4, len(set(sizes))))
 
 
 def test_false_alarms_are_recognised_on_unseen_cameras(spark, large_tables):
-    rows = learning.false_alarm_model(spark, large_tables).collect()
+    rows = report_of(learning.false_alarm_model, spark, large_tables).collect()
     real, false = (
         np.array([row.real_score for row in rows if row.held_out and row.verdict is verdict])
         for verdict in (True, False)
@@ -111,7 +113,7 @@ def test_false_alarms_are_recognised_on_unseen_cameras(spark, large_tables):
 
 
 def test_subjects_are_recognised_on_unseen_cameras(spark, large_tables):
-    rows = learning.motion_subject_model(spark, large_tables).collect()
+    rows = report_of(learning.motion_subject_model, spark, large_tables).collect()
     hits = [row.predicted == row.label for row in rows if row.held_out and row.label]
     assert len(hits) >= 100
     assert np.mean(hits) >= 0.75
@@ -123,7 +125,7 @@ def test_reviews_of_unseen_cameras_change_no_prediction(spark, awkward_tables, t
     rows["frame_reviews"] = [row for row in rows["frame_reviews"] if row["camera_id"] % 4]
 
     def predictions(tables):
-        return sorted(job(spark, tables).drop("verdict", "label").collect())
+        return sorted(report_of(job, spark, tables).drop("verdict", "label").collect())
 
     assert predictions(fleet.write_tables(tmp_path, **rows)) == predictions(awkward_tables)
 
@@ -136,7 +138,7 @@ def test_few_labels_of_one_kind_still_give_predictions(spark, tmp_path, labelled
     review = {"reviewed_at": 0, "real_motion": False, "subject": "animal"}
     reviews = [row | review | {"review_id": n} for n, row in enumerate(frames[:labelled])]
     tables = fleet.write_tables(tmp_path, edge_contours=frames, frame_reviews=reviews)
-    scored = learning.false_alarm_model(spark, tables).collect()
+    scored = report_of(learning.false_alarm_model, spark, tables).collect()
     assert [row.real_score for row in scored] == [score] * 5
-    named = learning.motion_subject_model(spark, tables).collect()
+    named = report_of(learning.motion_subject_model, spark, tables).collect()
     assert [row.predicted for row in named] == [subject] * 5

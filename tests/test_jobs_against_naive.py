@@ -14,7 +14,7 @@ from stillwatch.plans import detection, feed_streams, masks, pictures, spool_str
 from stillwatch.plans.spool import frame_decode
 from stillwatch.sources.tables import read_table
 from tests import naive
-from tests.compare import assert_rows, sha256
+from tests.compare import assert_rows, report_of, sha256
 from tests.fleet import SECOND, plain_rows, read_rows
 
 FINDINGS = ["contours", "contours_len", "is_movement_present", "boxes"]
@@ -81,11 +81,11 @@ def test_picture_steps(spark, tables, frames, job, compute):
         values = {"pixel_min": image.min(), "pixel_max": image.max(), "pixel_sum": image.sum()}
         return row | size | values | {"pixel_sha256": sha256(image)}
 
-    assert_rows(job(spark, tables), map(expected, frames))
+    assert_rows(report_of(job, spark, tables), map(expected, frames))
 
 
 def test_batch_detection(spark, tables, detections):
-    assert_rows(detection.motion_detect_batch(spark, tables), detections)
+    assert_rows(report_of(detection.motion_detect_batch, spark, tables), detections)
 
 
 def test_detection_across_counter_restarts(spark, tables):
@@ -98,7 +98,7 @@ def test_detection_across_counter_restarts(spark, tables):
             epoch = [row for row in rows if row["epoch_no"] == epoch_no]
             judged = naive.detect(naive.first_deliveries(epoch, naive.has_image))
             expected |= {row["delivery_id"]: row for row in judged}
-    assert_rows(detection.counter_restart_epochs(spark, tables), expected.values())
+    assert_rows(report_of(detection.counter_restart_epochs, spark, tables), expected.values())
 
 
 def test_stopped_objects_in_long_or_short_chunks(spark, tables):
@@ -117,16 +117,16 @@ def test_stopped_objects_in_long_or_short_chunks(spark, tables):
                     | {"peak_pixels": max(sizes.values())}
                     | dict(zip("xywh", naive.box([(x, y) for _, y, x in voxels])))
                 )
-    assert_rows(pictures.stopped_objects(spark, tables), expected)
+    assert_rows(report_of(pictures.stopped_objects, spark, tables), expected)
     assert_rows(stopped_objects(read_table(spark, tables, "long_frames"), chunk_pixels=1), expected)
 
 
 def test_flat_records(spark, tables, detections):
-    assert_rows(detection.result_flatten(spark, tables), map(as_record, detections))
+    assert_rows(report_of(detection.result_flatten, spark, tables), map(as_record, detections))
 
 
 def test_nested_records(spark, tables, detections):
-    rows = plain_rows(detection.frame_result_record(spark, tables))
+    rows = plain_rows(report_of(detection.frame_result_record, spark, tables))
     found = {(row["camera_id"], row["frame_no"]): json.loads(row["record"]) for row in rows}
     assert len(rows) == len(detections)
     for row in map(as_record, detections):
@@ -144,7 +144,7 @@ def test_foreground_masks(spark, tables, detections):
         foreground, shadow = (mask == 255).sum(), (mask == 127).sum()
         return row | {"foreground_pixels": foreground, "shadow_pixels": shadow}
 
-    assert_rows(detection.foreground_mask(spark, tables), map(with_counts, detections))
+    assert_rows(report_of(detection.foreground_mask, spark, tables), map(with_counts, detections))
 
 
 def test_annotation(spark, tables, detections):
@@ -152,7 +152,7 @@ def test_annotation(spark, tables, detections):
         image, painted = naive.annotate(naive.picture(row), row["boxes"])
         return row | {"box_count": len(row["boxes"]), "painted_pixels": painted, "pixel": image}
 
-    assert_rows(detection.frame_annotate(spark, tables), map(expected, detections))
+    assert_rows(report_of(detection.frame_annotate, spark, tables), map(expected, detections))
 
 
 def test_crops(spark, tables, detections):
@@ -164,7 +164,7 @@ def test_crops(spark, tables, detections):
             crop = naive.picture(row)[top : ceil((y + h) * down), left : ceil((x + w) * across)]
             place = {"crop_x": left, "crop_y": top, "crop_w": crop.shape[1], "crop_h": len(crop)}
             expected.append(row | place | {"box_no": box_no, "crop": crop})
-    assert_rows(detection.motion_crops(spark, tables), expected)
+    assert_rows(report_of(detection.motion_crops, spark, tables), expected)
 
 
 def test_clips(spark, tables, detections):
@@ -188,7 +188,7 @@ def test_clips(spark, tables, detections):
                     "pixel_bytes": sum(len(row["frame"]) for row in clip),
                 }
             )
-    assert_rows(detection.motion_clip_export(spark, tables), expected)
+    assert_rows(report_of(detection.motion_clip_export, spark, tables), expected)
 
 
 def test_backfill(spark, tables, frames, detections):
@@ -204,13 +204,14 @@ def test_backfill(spark, tables, frames, detections):
         return row | {"old_contours_len": old["contours_len"], "outcome": outcome}
 
     assert late
-    assert_rows(detection.motion_backfill_upsert(spark, tables), map(expected, detections))
+    result = report_of(detection.motion_backfill_upsert, spark, tables)
+    assert_rows(result, map(expected, detections))
 
 
 def test_live_report(spark, tables, captures):
     judged = naive.detect(naive.numbered(in_capture_order(captures)))
     expected = [with_message(row) for row in judged if row["is_movement_present"]]
-    assert_rows(detection.live_motion_report(spark, tables), expected)
+    assert_rows(report_of(detection.live_motion_report, spark, tables), expected)
 
 
 def test_spool_replay(spark, tables):
@@ -225,16 +226,19 @@ def test_spool_replay(spark, tables):
         annotated, _ = naive.annotate(naive.picture(row), row["boxes"])
         return with_message(row) | {"replay_no": row["position"], "annotated": annotated}
 
-    assert_rows(detection.spool_replay_detect(spark, tables), map(expected, naive.detect(files)))
+    result = report_of(detection.spool_replay_detect, spark, tables)
+    assert_rows(result, map(expected, naive.detect(files)))
 
 
 def test_detection_in_a_watched_spool(spark, tables, streamed_files, capsys):
-    assert_rows(spool_streams.motion_detect_stream(spark, tables), map(as_record, streamed_files))
+    result = report_of(spool_streams.motion_detect_stream, spark, tables)
+    assert_rows(result, map(as_record, streamed_files))
     assert "Batch: 1" in capsys.readouterr().out
 
 
 def test_detection_across_restarts(spark, tables, streamed_files):
-    assert_rows(spool_streams.motion_detect_stream_restart(spark, tables), streamed_files)
+    result = report_of(spool_streams.motion_detect_stream_restart, spark, tables)
+    assert_rows(result, streamed_files)
 
 
 def test_a_drained_spool(spark, tables):
@@ -256,7 +260,7 @@ def test_a_drained_spool(spark, tables):
         outcome = {"status": "quarantined", "error": errors[row["path"]], "remains": False}
         return row | nothing | outcome
 
-    assert_rows(spool_streams.spool_detect_drain(spark, tables), map(expected, files))
+    assert_rows(report_of(spool_streams.spool_detect_drain, spark, tables), map(expected, files))
 
 
 def test_detection_in_lines(spark, tables):
@@ -266,7 +270,7 @@ def test_detection_in_lines(spark, tables):
         for row in lines
         if (frame := naive.decode(naive.line_payload(row["value"]) or b""))
     ]
-    assert_rows(spool_streams.line_motion_stream(spark, tables), streamed(arrivals))
+    assert_rows(report_of(spool_streams.line_motion_stream, spark, tables), streamed(arrivals))
 
 
 def test_captures_to_results(spark, tables, captures):
@@ -274,7 +278,8 @@ def test_captures_to_results(spark, tables, captures):
     for row in in_capture_order(captures):
         firsts.setdefault((row["camera_id"], row["ts"] // (SECOND // 2)), row)
     published = [row for row in naive.numbered(firsts.values()) if row["frame_no"] <= 100]
-    assert_rows(spool_streams.capture_to_motion_results(spark, tables), naive.detect(published))
+    result = report_of(spool_streams.capture_to_motion_results, spark, tables)
+    assert_rows(result, naive.detect(published))
 
 
 def test_totals_of_throttled_captures(spark, tables, captures):
@@ -298,7 +303,7 @@ def test_totals_of_throttled_captures(spark, tables, captures):
                 "last_motion_ts": max(times, default=None),
             }
         )
-    assert_rows(feed_streams.sampled_motion_stream(spark, tables), expected)
+    assert_rows(report_of(feed_streams.sampled_motion_stream, spark, tables), expected)
 
 
 def test_reordering(spark, tables):
@@ -316,7 +321,7 @@ def test_reordering(spark, tables):
                 released.append(held.pop(min(held)))
         released += [held[number] for number in sorted(held)]
         expected += [r | {"outcome": "released", "release_no": n} for n, r in enumerate(released)]
-    assert_rows(feed_streams.frame_reorder_stream(spark, tables), expected)
+    assert_rows(report_of(feed_streams.frame_reorder_stream, spark, tables), expected)
 
 
 def test_mask_outlines(spark, tables, uploaded_masks):
@@ -325,7 +330,7 @@ def test_mask_outlines(spark, tables, uploaded_masks):
         for row in uploaded_masks
         for number, points in enumerate(naive.trace(row["mask"]))
     ]
-    assert_rows(masks.mask_contours(spark, tables), expected)
+    assert_rows(report_of(masks.mask_contours, spark, tables), expected)
 
 
 def test_mask_motion(spark, tables, uploaded_masks):
@@ -342,7 +347,7 @@ def test_mask_motion(spark, tables, uploaded_masks):
             "shadow_alarm": bool(kept) and not solid,
         }
 
-    assert_rows(masks.mask_motion_detect(spark, tables), map(expected, uploaded_masks))
+    assert_rows(report_of(masks.mask_motion_detect, spark, tables), map(expected, uploaded_masks))
 
 
 def test_activity_maps(spark, tables, uploaded_masks):
@@ -359,7 +364,7 @@ def test_activity_maps(spark, tables, uploaded_masks):
             | {"restless_pixels": (counts > len(stack) / 2).sum()}
             | {"peak_count": counts.max(), "peak_x": peak_x, "peak_y": peak_y}
         )
-    assert_rows(masks.mask_activity_map(spark, tables), expected)
+    assert_rows(report_of(masks.mask_activity_map, spark, tables), expected)
 
 
 def test_box_merging(spark, tables):
@@ -369,4 +374,4 @@ def test_box_merging(spark, tables):
         boxes = [(no, *naive.box(p), 1) for no, p in outlines if naive.area(p) >= 2000]
         names = ["first_contour_no", "x", "y", "w", "h", "members"]
         expected += [row | dict(zip(names, merged)) for merged in naive.merge_boxes(boxes)]
-    assert_rows(tracking.box_merge(spark, tables), expected)
+    assert_rows(report_of(tracking.box_merge, spark, tables), expected)

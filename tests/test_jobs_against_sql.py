@@ -7,7 +7,7 @@ import pytest
 
 from stillwatch.plans import all_jobs
 from tests import fleet
-from tests.compare import assert_rows
+from tests.compare import PROMISED_COLUMNS, assert_rows, report_of
 
 
 def sql_of(job):
@@ -22,9 +22,13 @@ def database(tables):
         yield connection
 
 
+def test_every_job_promises_its_columns():
+    assert PROMISED_COLUMNS.keys() == all_jobs().keys()
+
+
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)])
 def test_job_agrees_with_its_sql(spark, tables, database, job):
     expected = database.sql(sql_of(job)).to_arrow_table()
-    result = job(spark, tables)
+    result = report_of(job, spark, tables)
     assert result.columns == expected.column_names
     assert_rows(result, fleet.plain_rows(expected))

@@ -123,7 +123,9 @@ def test_equal_file_times_give_the_same_rows_at_any_batch_size(
     assert stream.results.read(0).count() == min(max_files, len(arrivals))
 
 
-@pytest.mark.parametrize("kind, write", [("files", spool.write_frames), ("lines", lines.write_lines)])
+@pytest.mark.parametrize(
+    "kind, write", [("files", spool.write_frames), ("lines", lines.write_lines)]
+)
 def test_an_export_by_many_tasks_has_no_late_frame(spark, tmp_path, kind, write):
     rows = fleet.recording(fleet.flicker(120, 9, 13, 1))
     write(fleet.table(spark, "frames", rows).repartition(7), f"{tmp_path}/export")
