@@ -88,8 +88,9 @@ class Blocks:
             answers = answers.sort_by("shard").to_pydict()
             low_bits, sizes = _unpacked(answers["keys"])
             repeated = np.repeat(np.array(answers["shard"], np.uint64) << 32, sizes) | low_bits
-            counts_or_one = np.append(_unpacked(answers["counts"])[0], 1)
-            return work(block, lambda keys: counts_or_one[find(repeated, _shortened(keys, n_shards))])
+            # A key without an answer is found at -1, where the count is one.
+            counts = np.append(_unpacked(answers["counts"])[0], 1)
+            return work(block, lambda keys: counts[find(repeated, _shortened(keys, n_shards))])
 
         requests = self._rows.groupBy("block").applyInArrow(ask, _COUNTS)
         answers = requests.groupBy("shard").applyInArrow(answer, _COUNTS)

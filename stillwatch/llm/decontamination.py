@@ -48,7 +48,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_contamination` has found nothing."""
-    return without(docs, _with_hits(found))
+    return without(docs, found.where(F.size("word_spans") > 0))
 
 
 def cut_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def map_texts(
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, whose ``row_key`` is not among ``rejected``."""
     key = _unused_name(docs, "row_key")
-    keys = Lookup.of(rejected.select(F.col("row_key").alias(key)).distinct())
+    keys = Lookup.of(rejected.select(F.col("row_key").alias(key)))
     return keys.join_to(docs.withColumn(key, row_key()), [key], "left_anti").drop(key)
 
 

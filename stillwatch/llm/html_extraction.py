@@ -158,9 +158,13 @@ def _regions(nodes: list[Node], running: list[int]) -> tuple[list[bool], list[fl
     titles = _subtree_sums(nodes, [node.tag == "h1" for node in nodes])
     mains = _subtree_sums(nodes, [node.mark == "main" for node in nodes])
     # Forms and layout classes often wrap a whole page, which does not make it furniture.
-    wraps = [bool(m or t and 2 * r > running[0]) for m, t, r in zip(mains, titles, running)]
-    in_furniture = _inherited(nodes, [n.mark == "furniture" and not w for n, w in zip(nodes, wraps)])
-    own = [r * (n.tag == TEXT and not f) for n, r, f in zip(nodes, running, in_furniture)]
+    wraps = [
+        bool(has_main or has_title and 2 * length > running[0])
+        for has_main, has_title, length in zip(mains, titles, running)
+    ]
+    is_furniture = [node.mark == "furniture" and not wrapper for node, wrapper in zip(nodes, wraps)]
+    in_furniture = _inherited(nodes, is_furniture)
+    own = [running[i] * (node.tag == TEXT and not in_furniture[i]) for i, node in enumerate(nodes)]
     side = [0.0] * len(nodes)
     for landmark, certainty in ("article", 1.0), ("main", 1.0), ("content", 0.5):
         inside = _inherited(nodes, [node.mark == landmark for node in nodes])
@@ -168,8 +172,10 @@ def _regions(nodes: list[Node], running: list[int]) -> tuple[list[bool], list[fl
             leads_in = _subtree_sums(nodes, inside)
             side = [certainty * (within - (not leads)) for within, leads in zip(inside, leads_in)]
             break
-    page_headers = [n.mark == "header" and s <= 0 and not w for n, s, w in zip(nodes, side, wraps)]
-    return [a or b for a, b in zip(in_furniture, _inherited(nodes, page_headers))], side
+    # A header belongs to the article only if it is inside it.
+    for i, node in enumerate(nodes):
+        is_furniture[i] |= node.mark == "header" and side[i] <= 0 and not wraps[i]
+    return _inherited(nodes, is_furniture), side
 
 
 def _densest_container(nodes: list[Node], running: list[int], ignored: list[bool]) -> list[bool]:

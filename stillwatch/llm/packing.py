@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from stillwatch.llm.arrays import offsets, unroll
 from stillwatch.llm.bins import best_fit_decreasing, improve
 from stillwatch.llm.tokens import SEQUENCE_TOKENS
-from stillwatch.runtime import materialize_with_totals, ship_package
+from stillwatch.runtime import defaults, materialize_with_totals, ship_package
 
 SHARD_PIECES = 100_000
 
+# Token ids have few repeats but many zero bytes, which only an entropy coder takes out.
+_STORAGE = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def pack(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES
@@ -39,9 +42,9 @@ def pack(
     numbered = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("serial"), "length", F.struct("*").alias("piece")
     )
-    stored, totals = materialize_with_totals(
-        numbered, all=F.count("*"), fitting=F.count_if(F.col("length").between(1, capacity))
-    )
+    fitting = F.count_if(F.col("length").between(1, capacity))
+    with defaults(pieces.sparkSession, _STORAGE):
+        stored, totals = materialize_with_totals(numbered, all=F.count("*"), fitting=fitting)
     if totals["fitting"] < totals["all"]:
         raise ValueError(f"every piece must have 1 to {capacity} tokens")
     n_shards = max(ceil(totals["all"] / shard_pieces), 1)

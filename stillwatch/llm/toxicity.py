@@ -1,22 +1,21 @@
 """Scoring toxicity with a learned lexicon, misspellings included, and the context of each hit."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from math import log
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillwatch.llm.arrays import changes, groups, sigmoid
-from stillwatch.llm.documents import map_texts, row_key, slices, utf8
-from stillwatch.llm.lexicon import STEM_MARK, FuzzyLexicon
+from stillwatch.llm.arrays import groups, sigmoid
+from stillwatch.llm.documents import map_texts, row_key
+from stillwatch.llm.lexicon import FuzzyLexicon
+from stillwatch.llm.toxic_terms import Terms, learn_terms, plain_spelling, split_words
 from stillwatch.llm.training import labelled_sample
-from stillwatch.llm.words import Words, byte_class
-from stillwatch.runtime import materialize, materialize_with_totals
+from stillwatch.llm.words import Words
+from stillwatch.runtime import materialize_with_totals
 
 MAX_EXAMPLES = 40_000
 MAX_TERMS = 10_000
@@ -27,20 +26,11 @@ SEED_WEIGHT = 4.0
 ADDRESS_CUES = frozenset("you your yours yourself yourselves".split())
 REPORT_CUES = frozenset("said says wrote writes called calls quote quoted word term slur".split())
 
-_LETTERS = byte_class(rb"[a-z0-9@$\x80-\xFF]")
-_LOOKALIKES = str.maketrans("013457@$", "oieastas")
-_PLAIN_MARKS = {**dict.fromkeys("“”„«»", '"'), **dict.fromkeys("‘’–—…¡¿\xa0", " "), "\u200b": ""}
 _MIN_EXAMPLES = 5
+_SHINGLE_WORDS, _SHORT_TEXT_WORDS = 5, 50
 _MIN_FUZZY_LENGTH = 4
-_STEM_LENGTHS = 4, 10
-_MIN_STEM_FORMS = 3
-_MIN_ODDS_RATIO = 12
-# A term has to beat at least the luck that testing so many words would bring.
-_MIN_TESTS = 100
-_MIN_INNOCENT_DOCS = 3
-_MISSPELLED_SHARE = 0.1
 _LONGEST_QUOTATION_BYTES = 400
-_CACHED_WORDS = 400_000
+_CACHED_WORDS, _LONGEST_CACHED_WORD = 400_000, 64
 
 # The weights of a text's features before any labels are seen; training starts from and is drawn
 # towards them, so that what the labels do not show, such as quotations, still counts sensibly.
@@ -60,18 +50,18 @@ class ToxicityModel:
     """A weighted lexicon, and a logistic model of what its hits in a text amount to.
 
     Attributes:
-        terms: Each word or stem with the weight of an exact hit, and that of a misspelled one.
-            Words of weight 0 are known to be innocent, although they are one edit from a term.
+        terms: The abusive words and stems, and with weight 0 their innocent neighbours.
         weights: The weight of each feature of a text.
     """
 
-    terms: Mapping[str, tuple[float, float]]
+    terms: Terms
     weights: Mapping[str, float]
 
     @classmethod
     def from_terms(cls, terms: Sequence[str]) -> Self:
         """A model that needs no labels, from a list of abusive words and ``stems*``."""
-        return cls({_plain(term.lower()): (SEED_WEIGHT, SEED_WEIGHT / 2) for term in terms}, _PRIOR)
+        spellings = (plain_spelling(term.lower()) for term in terms)
+        return cls(dict.fromkeys(spellings, (SEED_WEIGHT, SEED_WEIGHT / 2)), _PRIOR)
 
     @classmethod
     def fit(
@@ -95,7 +85,7 @@ class ToxicityModel:
         seeded = cls.from_terms(seed_terms)
         if min(n_toxic, n_clean) < _MIN_EXAMPLES:
             return seeded
-        terms = {**_learn_terms(sample, n_toxic / n_clean, max_terms), **seeded.terms}
+        terms = {**learn_terms(sample, n_toxic / n_clean, max_terms), **seeded.terms}
         described = map_texts(
             sample,
             ["row_key", "label"],
@@ -125,12 +115,12 @@ class ToxicityModel:
 class _Weights(dict):
     """The weight of each word, as the lexicon gives it when the word is first seen."""
 
-    def __init__(self, terms: Mapping[str, tuple[float, float]]):
+    def __init__(self, terms: Terms):
         super().__init__()
         self._terms, self._lexicon = terms, FuzzyLexicon(terms)
 
     def __missing__(self, spelling: bytes) -> float:
-        word = _plain(spelling.decode())
+        word = plain_spelling(spelling.decode())
         if word in self._terms:
             weight = self._terms[word][0]
         else:
@@ -138,7 +128,7 @@ class _Weights(dict):
             weight = max(self._terms[term][edits] for term, edits in found) if found else 0.0
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        if len(spelling) <= 64:
+        if len(spelling) <= _LONGEST_CACHED_WORD:
             self[spelling] = weight
         return weight
 
@@ -149,25 +139,8 @@ def _weights(terms: frozenset) -> _Weights:
     return _Weights(dict(terms))
 
 
-def _plain(word: str) -> str:
-    """Read digits and signs as the letters that they resemble, unless the word is a number."""
-    if word.isalpha() or word.strip("@$").isdigit():
-        return word
-    return word.rstrip("@$").translate(_LOOKALIKES)
-
-
-def _split(texts: list[bytes]) -> Words:
-    def normalize(text: bytes) -> bytes:
-        lowered = text.decode(errors="replace").lower()
-        for mark, plain in _PLAIN_MARKS.items():
-            lowered = lowered.replace(mark, plain)
-        return lowered.encode()
-
-    return Words([normalize(text) for text in texts], _LETTERS)
-
-
-def _features(texts: list[bytes], terms: Mapping[str, tuple[float, float]]) -> np.ndarray:
-    words = _split(texts)
+def _features(texts: list[bytes], terms: Terms) -> np.ndarray:
+    words = split_words(texts)
     encoded = words.strings().dictionary_encode()
     spellings, codes = encoded.dictionary.to_numpy(False), encoded.indices.to_numpy()
     weight = np.fromiter(map(_weights(frozenset(terms.items())).__getitem__, spellings), float)
@@ -208,13 +181,16 @@ def _contexts(
 
 
 def _without_copies(sample: DataFrame) -> tuple[DataFrame, int, int]:
-    """One of the examples with the same label and smallest shingle hash; the toxic and the clean."""
+    """Keep one of the examples that share a label and a sketch; count the toxic and the clean.
+
+    The sketch is a text's smallest shingle hash, to which a short text adds all its words.
+    """
 
     def sketch(texts: list[bytes]) -> list[np.ndarray]:
         words = Words(texts)
         least = np.full(len(texts), 2**64 - 1, dtype=np.uint64)
-        is_short = words.counts[words.text_of] < 10 * CONTEXT_WORDS
-        first, hashes = words.windows(CONTEXT_WORDS)
+        is_short = words.counts[words.text_of] < _SHORT_TEXT_WORDS
+        first, hashes = words.windows(_SHINGLE_WORDS)
         np.minimum.at(least, words.text_of[first], hashes)
         np.add.at(least, words.text_of[is_short], words.hashes[is_short])
         return [least.view(np.int64)]
@@ -229,81 +205,13 @@ def _without_copies(sample: DataFrame) -> tuple[DataFrame, int, int]:
     return examples, totals["toxic"], totals["clean"]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, in how many toxic and clean texts of a slice it is."""
-    for part in slices(batches):
-        words = _split(part["text"].to_pylist())
-        encoded = words.strings().dictionary_encode()
-        uses = np.sort(words.text_of << 32 | encoded.indices.to_numpy())
-        text, code = np.divmod(uses[changes(uses)], 2**32)
-        is_toxic, size = part["label"].to_numpy()[text] == 1, len(encoded.dictionary)
-        plain = [_plain(word.decode()) for word in encoded.dictionary.to_numpy(False)]
-        counts = [np.bincount(code[side], minlength=size) for side in (is_toxic, ~is_toxic)]
-        yield pa.record_batch([pa.array(plain, pa.string()), *counts], ["term", "toxic", "clean"])
-
-
-def _learn_terms(sample: DataFrame, odds: float, limit: int) -> dict[str, tuple[float, float]]:
-    """The lexicon, given the ``odds`` that an example is toxic."""
-    totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    distinct = sample.select("row_key", "label", utf8()).distinct()
-    counted = distinct.mapInArrow(_count_words, "term string, toxic bigint, clean bigint")
-    words, size = materialize_with_totals(counted.groupBy("term").agg(*totals), all=F.count("*"))
-    is_abusive = F.col("toxic") >= _MIN_ODDS_RATIO * odds * F.col("clean")
-    surprise = _log_likelihood_ratio(odds / (1 + odds))
-    significant = words.union(_stems(words).agg(*totals)).where(
-        is_abusive & (surprise >= log(max(size["all"], _MIN_TESTS)))
-    )
-    abusive = significant.orderBy(surprise.desc(), "term").limit(limit).collect()
-
-    near = _neighbours(words, [row.term for row in abusive if not row.term.endswith(STEM_MARK)])
-    is_innocent = (F.col("clean") >= _MIN_INNOCENT_DOCS) & ~is_abusive
-    innocent = near.where(is_innocent).select("term", "clean").distinct()
-    terms = {row.term: (0.0, 0.0) for row in innocent.orderBy(F.desc("clean"), "term").take(limit)}
-    unexplained = dict(near.where(~is_innocent).groupBy("near").sum("clean").collect())
-    for term, toxic, clean in abusive:
-        misspelled = _MISSPELLED_SHARE * toxic / (clean + unexplained.get(term, 0) + 1)
-        terms[term] = log(1 + toxic / (clean + 1)), log(1 + misspelled)
-    return terms
-
-
-def _stems(words: DataFrame) -> GroupedData:
-    """The counts of words, grouped by each beginning that several words of toxic texts share."""
-    shortest, longest = _STEM_LENGTHS
-    lengths = F.sequence(F.lit(shortest), F.least(F.length("term"), F.lit(longest)))
-    stems = F.transform(lengths, lambda n: F.concat(F.left("term", n), F.lit(STEM_MARK)))
-    forms = words.where(F.length("term") >= shortest).withColumn("term", F.explode(stems))
-    shared = forms.where("toxic > clean").groupBy("term").count().where(f"count >= {_MIN_STEM_FORMS}")
-    return forms.join(shared, "term", "semi").groupBy("term")
-
-
-def _log_likelihood_ratio(toxic_share: float) -> Column:
-    """How much better a term's own toxic share explains its counts than that of all examples."""
-    total = F.col("toxic") + F.col("clean")
-    sides = ("toxic", toxic_share), ("clean", 1 - toxic_share)
-    return sum(F.zeroifnull(F.col(n) * F.log(F.col(n) / (total * share))) for n, share in sides)
-
-
-def _neighbours(words: DataFrame, terms: list[str]) -> DataFrame:
-    """The counted words that are no terms, once for each term that is ``near`` by one edit."""
-
-    def find_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, known = FuzzyLexicon(terms), set(terms)
-        for batch in batches:
-            others = (pair for pair in enumerate(batch["term"].to_pylist()) if pair[1] not in known)
-            if pairs := [(i, term) for i, word in others for term, _ in lexicon.matches(word)]:
-                rows, near = zip(*pairs)
-                yield batch.take(pa.array(rows)).append_column("near", pa.array(near))
-
-    return materialize(words.mapInArrow(find_near, "term string, toxic long, clean long, near string"))
-
-
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The most probable weights under a unit Gaussian around the prior, by damped Newton steps."""
     prior = np.array(list(_PRIOR.values()))
 
     def loss(weights: np.ndarray) -> float:
-        logits = features @ weights
-        return (np.logaddexp(0, logits) - labels * logits).sum() + ((weights - prior) ** 2).sum() / 2
+        logits, drift = features @ weights, weights - prior
+        return (np.logaddexp(0, logits) - labels * logits).sum() + drift @ drift / 2
 
     weights = prior
     while True:

@@ -36,9 +36,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     Null labels are left out, and conflicting ones go by majority, with a tie counting as 1. Texts
     are not shuffled: the chosen keys, which ``limit`` bounds, are broadcast.
     """
-    verdicts = labels.dropna().groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("mean"))
+    verdicts = labels.dropna().groupBy("doc_id").agg(F.expr("int(avg(int(label)) >= 0.5) AS label"))
     labelled = docs.select("doc_id", row_key()).distinct().join(verdicts, "doc_id")
-    keys = materialize(labelled.select("row_key", F.expr("int(mean >= 0.5) AS label")))
+    keys = materialize(labelled.select("row_key", "label"))
     chosen = materialize(bounded_sample(keys, F.col("row_key"), limit))
     return docs.select(row_key(), "text").join(F.broadcast(chosen), "row_key")
 

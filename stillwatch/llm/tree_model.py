@@ -64,7 +64,8 @@ class TreeModel:
         model = type(self)(self.weights.copy(), self.potentials.copy())
         optimizer = Adam([model.weights, model.potentials], _RATE)
         children = np.flatnonzero(forest.depths)
-        parents, kinds = forest.parents[children], np.eye(len(self.potentials))[forest.kinds[children]]
+        parents = forest.parents[children]
+        kinds = np.eye(len(self.potentials))[forest.kinds[children]]
         observed = np.eye(4)[2 * labels[parents] + labels[children]].reshape(-1, 2, 2)
         for _ in range(_STEPS):
             content, given_parent = model._sum_product(forest)
