@@ -1,19 +1,22 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from stillwatch.llm.arrays import offsets
 from stillwatch.llm.documents import slices, utf8
 from stillwatch.runtime import ship_package
 
@@ -22,8 +25,8 @@ END_OF_DOCUMENT = 2
 ID_BYTES = 4
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 32
+_CACHE_BYTES = 96 * 2**20
+_ENTRY_OVERHEAD_BYTES = 130
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
@@ -51,17 +54,18 @@ def tokenize(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for part in slices(batches):
+            texts = [text.decode(errors="replace") for text in part["text"].to_pylist()]
             pieces = [
                 (doc_id, *piece)
-                for doc_id, text in zip(*part.to_pydict().values())
-                for piece in _cut(encoder.encode(text.decode(errors="replace")) + end, max_tokens)
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts))
+                for piece in _cut(ids + end, max_tokens)
             ]
             yield pa.record_batch(list(zip(*pieces)), schema=arrow_schema)
 
     return docs.select(F.col("doc_id").cast("bigint"), utf8()).mapInArrow(run, schema)
 
 
-class Encoder(dict):
+class Encoder:
     """A tokenizer that remembers the ids of the words that it has seen after a space.
 
     Byte-level BPE never merges across the space before a word, so a text's ids are those of its
@@ -69,41 +73,62 @@ class Encoder(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self._tokenizer, self._known, self._known_bytes = tokenizer, {}, 0
+        splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._by_word = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and all(map(_stays_in_its_word, tokenizer.get_added_tokens_decoder().values()))
         )
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of ``text``, exactly as the tokenizer gives them."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text, exactly as the tokenizer gives them."""
         if not self._by_word:
-            return self._ids(text)
-        first, *words = _SPACE_BEFORE_WORD.split(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+            return self._ids(texts)
+        split = [_SPACE_BEFORE_WORD.split(text) for text in texts]
+        firsts = self._ids([words.pop(0) for words in split])
+        self._learn(list(set().union(*split).difference(self._known)))
+        ids_of = self._known.__getitem__
+        encoded = [first + b"".join(map(ids_of, words)) for first, words in zip(firsts, split)]
+        # The words that came last are the rare ones.
+        while self._known_bytes > _CACHE_BYTES:
+            self._known_bytes -= _entry_bytes(*self._known.popitem())
+        return encoded
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(f" {word}")
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize new words many to a call, and tell their ids apart by the tokens' lengths."""
+        packed = b"".join(self._ids([" ".join(("", *some)) for some in batched(words, 100)]))
+        token_edges = offsets(self._token_bytes[np.frombuffer(packed, "<u4")])
+        word_edges = offsets([1 + len(word.encode()) for word in words])
+        cuts = (ID_BYTES * np.searchsorted(token_edges, word_edges)).tolist()
+        ids = [packed[start:end] for start, end in pairwise(cuts)]
+        self._known.update(zip(words, ids))
+        self._known_bytes += sum(map(_entry_bytes, words, ids))
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+
+
+def _stays_in_its_word(token: AddedToken) -> bool:
+    return not (token.lstrip or token.rstrip) and re.fullmatch("[!-~]+", token.content) is not None
+
+
+def _entry_bytes(word: str, ids: bytes) -> int:
+    return _ENTRY_OVERHEAD_BYTES + len(word) + len(ids)
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes) -> Encoder:
     """One encoder for each worker process, so that its words outlive a task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(Tokenizer.from_buffer(definition))
 
 
