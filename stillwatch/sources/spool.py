@@ -70,16 +70,17 @@ def read_spool(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(folder)
     listing, total_bytes = _list(spark, folder)
     tasks = max(cores(spark), ceil(total_bytes / _TASK_BYTES))
-    return with_content(listing.repartition(tasks, "stored_name"), folder)
+    return with_content(listing.where(paths.is_visible()).repartition(tasks, "stored_name"), folder)
 
 
-def list_spool(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible files now in ``folder`` and its subfolders, without their content.
+def list_spool(spark: SparkSession, folder: str, visible_only: bool = True) -> DataFrame:
+    """The files that are now in ``folder`` and its subfolders, without their content.
 
     ``stored_name`` is where a file lies in the spool, and ``version`` changes when it is rewritten.
     Symbolic links are not followed, and names that are not UTF-8 are skipped with a warning.
     """
-    return _list(spark, folder)[0]
+    listing, _ = _list(spark, folder)
+    return listing.where(paths.is_visible()) if visible_only else listing
 
 
 def with_content(listing: DataFrame, folder: str) -> DataFrame:
@@ -172,7 +173,7 @@ def _list(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     path = F.array_join(F.transform(F.split("stored_name", "/"), _restored), "/").alias("path")
     entries = reduce(lambda some, more: some.union(more), found)
     files = entries.select(path, _modification_time(), "length", "stored_name", "version")
-    return files.where(paths.is_visible()), total_bytes
+    return files.where(~is_folder), total_bytes
 
 
 def _micros() -> Column:
