@@ -4,6 +4,10 @@
 other is indexed. Joining all of a list's probes with all of its postings would take quadratic time
 for a large group of near copies. So lists are worked off in rounds: each offers a few postings, the
 candidates are verified, and texts that are connected by then are never paired again.
+
+Copies that are edited just too much never get connected. Two lossless bounds keep them from being
+paired with the whole group: a text's unshared shingles limit the size of its partners, and two sets
+differ in at least as many elements as their parity sketches differ in bits.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,18 +19,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stillwatch.folders import fresh_path
+from stillwatch.llm.arrays import offsets, unroll
 from stillwatch.llm.blocks import BLOCK_BYTES, Block, Blocks
-from stillwatch.llm.components import connected_components
 from stillwatch.llm.documents import map_texts, row_key, utf8, without
 from stillwatch.llm.segments import Segments, Similarity
+from stillwatch.operators.components import connected_components
 from stillwatch.operators.lookups import Lookup
-from stillwatch.runtime import materialize, materialize_with_totals
+from stillwatch.runtime import materialize, materialize_with_totals, temporary_tables
+from stillwatch.sources.tables import write_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # By this factor the number of pairs that a list may make for each member grows from round to round.
-_REACH_GROWTH = 32
+_REACH_GROWTH = 256
+_SKETCH_WORDS = 8
+_ROWS_PER_FILE = 200_000
+_ENTRY = ["list", "doc_id", "size", "probes", "indexed"]
 
 
 def near_duplicate_groups(
@@ -52,26 +62,22 @@ def near_duplicate_groups(
         raise ValueError("the threshold must be between 0.1 and 1")
     similarity = Similarity(Fraction(threshold).limit_denominator(10_000), shingle_words)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    rows = materialize(
-        map_texts(
-            docs,
-            ["doc_id", row_key(), F.unhex(F.sha2("text", 256)).alias("digest")],
-            lambda texts: similarity.hashed_shingles(texts)[1:],
-            "n_shingles bigint",
+    keep = ["doc_id", row_key(), F.unhex(F.sha2("text", 256)).alias("digest")]
+    sized = map_texts(docs, keep, lambda texts: similarity.hashed_shingles(texts)[1:], "size long")
+    with temporary_tables(docs.sparkSession):
+        rows, totals = materialize_with_totals(sized, count=F.count("*"))
+        copies = _exact_copies(rows, totals["count"])
+        originals = without(docs.where(F.col("doc_id").isNotNull()), copies)
+        entries = Blocks(originals, block_bytes).with_key_counts(
+            lambda block: Segments(block.texts, similarity).all_keys(),
+            partial(_entries, similarity=similarity),
+            "list bigint, doc_id bigint, size int, probes boolean, indexed boolean",
         )
-    )
-    copies = _exact_copies(rows)
-    originals = without(docs.where(F.col("doc_id").isNotNull()), copies)
-    entries = Blocks(originals, block_bytes).with_key_counts(
-        lambda block: Segments(block.texts, similarity).all_keys(),
-        partial(_entries, similarity=similarity),
-        "list bigint, doc_id bigint, size int, probes boolean, indexed boolean",
-    )
-    linked = _link(materialize(entries), originals, similarity)
-    roots = connected_components(linked.union(copies.select("doc_id", "original")))
-    return rows.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "doc_id", "row_key", "n_shingles", F.nvl("root", "doc_id").alias("component_id")
-    )
+        roots = _link(entries, originals, copies.select("doc_id", "original"), similarity)
+        groups = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
+            "doc_id", "row_key", "size AS n_shingles", "nvl(root, doc_id) AS component_id"
+        )
+        return write_table(_sized(groups, totals["count"]), fresh_path(docs.sparkSession, "groups"))
 
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -79,12 +85,18 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return without(docs, groups.where("doc_id != component_id"))
 
 
-def _exact_copies(rows: DataFrame) -> DataFrame:
+def _sized(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Narrow rows in as few partitions as their number warrants; every file costs a commit."""
+    return rows.coalesce(most_rows // _ROWS_PER_FILE + 1)
+
+
+def _exact_copies(rows: DataFrame, count: int) -> DataFrame:
     """The rows whose very text a smaller id has, and that ``original``."""
-    rows = rows.where("n_shingles > 0")
+    rows = rows.where("size > 0")
     tally = rows.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copied = materialize(tally.where("n > 1"))
-    return rows.join(copied, "digest").where("doc_id != original")
+    copied = materialize(_sized(tally.where("n > 1"), count))
+    copies = rows.join(copied, "digest").where("doc_id != original")
+    return materialize(_sized(copies.select("doc_id", "row_key", "original"), count))
 
 
 def _entries(block: Block, count: Callable, similarity: Similarity) -> list:
@@ -93,29 +105,49 @@ def _entries(block: Block, count: Callable, similarity: Similarity) -> list:
     return [lists, np.array(block.doc_ids)[text], segments.set_sizes[text], probes, indexed]
 
 
-def _link(entries: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components, as ``node`` and ``root``, of all similar pairs that meet in a list."""
-    roots = entries.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
-    entries, reach, texts = entries.withColumn("component", F.col("doc_id")), 1, None
+def _link(
+    entries: DataFrame, docs: DataFrame, links: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components, as ``node`` and ``root``, of ``links`` and the similar pairs in all lists."""
+    entries, totals = materialize_with_totals(entries, count=F.count("*"))
+    involved = Lookup.of(_sized(entries.select("doc_id").distinct(), totals["count"]))
+    texts = materialize(involved.join_to(docs.select("doc_id", utf8()), ["doc_id"], "semi"))
+    profiles = materialize(_sized(_profiles(texts, similarity), totals["count"]))
+    entries, reach = entries.withColumn("component", F.col("doc_id")), 1
     while True:
         entries, totals = materialize_with_totals(
-            _offer(entries, reach),
-            open=F.count("*"),
+            _sized(_offer(entries, totals["count"], profiles, reach), totals["count"]),
+            count=F.count("*"),
             waiting=F.count_if(F.col("indexed") & ~F.col("offered")),
         )
-        if not totals["open"]:
-            return roots
-        if texts is None:
-            involved = Lookup.of(entries.select("doc_id").distinct())
-            texts = materialize(involved.join_to(docs.select("doc_id", utf8()), ["doc_id"], "semi"))
-        links = _verified(_candidates(entries, similarity), texts, similarity)
-        roots = connected_components(roots.union(links))
+        found = _verified(_candidates(entries, similarity), texts, similarity)
+        links = connected_components(links.union(found))
         if not totals["waiting"]:
-            return roots
-        entries, reach = _still_open(entries, roots), reach * _REACH_GROWTH
+            return links
+        entries, reach = _still_open(entries, links), reach * _REACH_GROWTH
+
+
+def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``largest_partner`` and ``sketch`` of each text whose unshared shingles allow a link."""
+
+    def describe(block: Block, count: Callable) -> list:
+        elements, sizes = similarity.hashed_shingles(block.texts)
+        shared = np.diff(offsets(count(elements) > 1)[offsets(sizes)])
+        largest = similarity.largest_partner(sizes, shared)
+        sketches = np.zeros((len(sizes), _SKETCH_WORDS), dtype=np.int64)
+        word, bit = np.divmod(elements.view(np.int64) % (64 * _SKETCH_WORDS), 64)
+        np.bitwise_xor.at(sketches, (unroll(sizes)[0], word), 1 << bit)
+        kept = largest >= similarity.smallest_partner(sizes)
+        return [np.array(block.doc_ids)[kept], sizes[kept], largest[kept], list(sketches[kept])]
+
+    return Blocks(texts).with_key_counts(
+        lambda block: similarity.hashed_shingles(block.texts)[0],
+        describe,
+        "doc_id bigint, size int, largest_partner bigint, sketch array<bigint>",
+    )
 
 
-def _offer(entries: DataFrame, reach: int) -> DataFrame:
+def _offer(entries: DataFrame, count: int, profiles: DataFrame, reach: int) -> DataFrame:
     """The entries of lists that span several components; marks the postings to try now.
 
     A list offers so many postings that it makes about ``reach`` pairs for each member, and at least
@@ -125,51 +157,63 @@ def _offer(entries: DataFrame, reach: int) -> DataFrame:
         F.count_if("probes").cast("double").alias("n_probes"),
         F.count_if("indexed").cast("double").alias("n_postings"),
         F.min(F.when(F.col("indexed"), F.col("doc_id"))).alias("first_posting"),
+        F.min("size").alias("least_size"),
     )
     probes, postings = F.col("n_probes"), F.col("n_postings")
     lists = by_component.groupBy("list").agg(
         F.max_by("component", probes + postings).alias("main_component"),
         F.min("first_posting").alias("first_posting"),
+        F.min("least_size").alias("least_size"),
         F.sum(probes + postings).alias("n_members"),
         (F.sum(probes) * F.sum(postings) - F.sum(probes * postings)).alias("n_pairs"),
         ((F.count("*") > 1) & (F.sum(probes) > 0) & (F.sum(postings) > 0)).alias("is_open"),
     )
     draw = F.pmod(F.xxhash64("doc_id", F.lit(reach)), F.lit(2**52)) / 2**52
-    drawn = draw * F.col("n_pairs") <= reach * F.col("n_members")
-    return entries.join(materialize(lists.where("is_open")), "list").select(
-        *entries.columns,
+    allowance = reach * F.col("n_members")
+    is_drawn = (draw * F.col("n_pairs") <= allowance) | (F.col("doc_id") == F.col("first_posting"))
+    open_lists = materialize(_sized(lists.where("is_open"), count))
+    described = entries.join(open_lists, "list").join(profiles, ["doc_id", "size"])
+    return described.where("largest_partner >= least_size").select(
+        *_ENTRY,
+        *["component", "largest_partner", "sketch"],
         (F.col("component") == F.col("main_component")).alias("in_main"),
-        (F.col("indexed") & (drawn | (F.col("doc_id") == F.col("first_posting")))).alias("offered"),
+        (F.col("indexed") & is_drawn).alias("offered"),
+        (F.col("n_pairs") <= allowance).alias("offers_all"),
     )
 
 
 def _still_open(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """The probes and the postings that have not been tried, with their new components."""
     rest = entries.withColumn("indexed", F.col("indexed") & ~F.col("offered"))
-    unfinished = materialize(rest.where("indexed").select("list").distinct())
-    rest = rest.where("probes OR indexed").join(unfinished, "list", "semi")
-    return rest.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "list", "doc_id", "size", "probes", "indexed", F.nvl("root", "doc_id").alias("component")
+    return (
+        rest.where("NOT offers_all AND (probes OR indexed)")
+        .join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        .select(*_ENTRY, F.nvl("root", "doc_id").alias("component"))
     )
 
 
 def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Distinct pairs of a probe and an offered posting, of two components and fitting sizes."""
+    """Distinct pairs of a probe and an offered posting, of two components, that may be similar."""
 
     def side(name: str, flag: str, in_main: Column) -> DataFrame:
-        member = F.struct("doc_id", "size", "component").alias(name)
+        member = F.struct("doc_id", "size", "component", "largest_partner", "sketch").alias(name)
         return entries.where(flag).select("list", in_main.alias("posting_in_main"), member)
 
     # Members of a list's main component do not even meet each other in the join.
     wanted = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_main"))))
-    met = side("a", "probes", wanted).join(
-        side("b", "offered", F.col("in_main")), ["list", "posting_in_main"]
+    probes, postings = side("a", "probes", wanted), side("b", "offered", F.col("in_main"))
+    differences = " + ".join(
+        f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(_SKETCH_WORDS)
+    )
+    part, whole = similarity.threshold.as_integer_ratio()
+    return (
+        probes.join(postings, ["list", "posting_in_main"])
+        .where("a.size <= b.largest_partner AND b.size <= a.largest_partner")
+        .where("a.component != b.component")
+        .where(f"({differences}) * {whole + part}L <= (a.size + b.size) * {whole - part}L")
+        .selectExpr("least(a.doc_id, b.doc_id) AS low", "greatest(a.doc_id, b.doc_id) AS high")
+        .distinct()
     )
-    smaller, larger = (pick("a.size", "b.size").cast("bigint") for pick in (F.least, F.greatest))
-    fitting = smaller * similarity.threshold.denominator >= larger * similarity.threshold.numerator
-    low, high = F.least("a.doc_id", "b.doc_id"), F.greatest("a.doc_id", "b.doc_id")
-    pairs = met.where(fitting & (F.col("a.component") != F.col("b.component")))
-    return pairs.select(low.alias("low"), high.alias("high")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

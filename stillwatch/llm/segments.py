@@ -4,7 +4,7 @@ The method is that of Deng, Li, Wen and Feng, "An efficient partition based meth
 similarity joins" (2015). Sets of similar size share a *band*, whose hash function cuts each of them
 into the same number of *segments*. Give every segment a budget of 0, 1 or 2. If the budgets add up
 to more than the number of elements in which two sets differ, then in some segment they differ by
-less than its budget. So a budget of 1 looks up the segment itself, a budget of 2 also finds segments
+less than its budget. So a budget of 1 looks up the segment itself, a budget of 2 also finds those
 that are one deletion away, and a segment that many documents share can be skipped altogether.
 """
 
@@ -63,6 +63,11 @@ class Similarity:
         """The least size of a set that is similar to one of each size."""
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
+    def largest_partner(self, sizes: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """The greatest size of a similar set, if only ``shared`` elements can be in common."""
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return shared * (numerator + denominator) // numerator - sizes
+
     def most_differences(self, total_sizes: np.ndarray) -> np.ndarray:
         """In how many elements two similar sets can differ, given the sum of their sizes."""
         share = (1 - self.threshold) / (1 + self.threshold)
@@ -79,13 +84,14 @@ class Segments:
         lowest = np.searchsorted(tops, similarity.smallest_partner(sizes))
         cut_text, bands_down = unroll(np.where(sizes > 0, own - lowest + 1, 0))
         band, size = own[cut_text] - bands_down, sizes[cut_text]
-        threshold = similarity.threshold
-        largest_prober = tops[band] * threshold.denominator // threshold.numerator
+        largest_prober = similarity.largest_partner(tops[band], tops[band])
         self._n_segments = similarity.most_differences(tops[band] + largest_prober) + 1
         self._total_budget = similarity.most_differences(size + np.minimum(size, tops[band])) + 1
+        largest_partner = similarity.largest_partner(sizes, sizes)
+        self._tolerance = similarity.most_differences(sizes + largest_partner)
 
         self._cut, number = unroll(self._n_segments)
-        self._text, self._is_indexed = cut_text[self._cut], bands_down[self._cut] == 0
+        self._text, self._is_own = cut_text[self._cut], bands_down[self._cut] == 0
         self._is_deep = number < np.maximum(self._n_segments // 8, _MIN_DEEP_SEGMENTS)[self._cut]
 
         cut, rank = unroll(size)
@@ -108,19 +114,23 @@ class Segments:
         """The lists that texts probe or are indexed in: the list, the text, and those two flags.
 
         ``count`` tells how often keys occur in the corpus; one that occurs once needs no list. The
-        lowest bit of a list says whether it indexes whole segments or deletion neighbours.
+        lowest bit of a list says whether it indexes whole segments or deletion neighbours. A text
+        whose unshared segments already prove too many differences from all others is not indexed.
         """
         others, deletion_others = count(self._keys) - 1, count(self._deletion_keys) - 1
         neighbourhood = np.bincount(self._deleted_from, deletion_others, len(self._keys))
         budget = self._allocate(others, others + neighbourhood.astype(np.int64))
+        differences = (others == 0) * (1 + (self._is_deep & (neighbourhood == 0))) * self._is_own
+        proven = np.bincount(self._text, differences, len(self.set_sizes))
+        is_indexed = self._is_own & (proven <= self._tolerance)[self._text]
         whole, deleted = np.flatnonzero(others), self._deleted_from[deletion_others > 0]
         keys = self._keys[whole].view(np.int64) << 1
         deletion_keys = self._deletion_keys[deletion_others > 0].view(np.int64) << 1
         kinds = [
-            (keys, whole, budget[whole] > 0, self._is_indexed[whole]),
+            (keys, whole, budget[whole] > 0, is_indexed[whole]),
             (keys | 1, whole, budget[whole] == 2, False),
             (deletion_keys, deleted, budget[deleted] == 2, False),
-            (deletion_keys | 1, deleted, False, self._is_indexed[deleted]),
+            (deletion_keys | 1, deleted, False, is_indexed[deleted]),
         ]
         columns = zip(*(np.broadcast_arrays(*kind) for kind in kinds))
         lists, segment, probes, indexed = map(np.concatenate, columns)

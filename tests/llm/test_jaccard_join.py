@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from stillwatch.llm import jaccard_join, jobs
-from stillwatch.llm.components import connected_components
 from stillwatch.llm.jaccard_join import near_duplicate_groups
 from stillwatch.llm.segments import Segments, Similarity
 from tests.llm import corpus, naive
@@ -70,8 +69,10 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     outsider = (0, f"{corpus.prose(1, 85)} {corpus.prose(2, 15)}")
     rows = [outsider, *((n, f"{corpus.prose(1, 100)} copy{n}") for n in range(1, 2001))]
-    groups = near_duplicate_groups(corpus.documents(spark, rows))
-    assert dict(groups.groupBy("component_id").count().collect()) == {0: 1, 1: 2000}
+    near_misses = {n: f"{corpus.prose(1, 88)} {corpus.prose(n, 13)}" for n in range(3000, 4000)}
+    groups = near_duplicate_groups(corpus.documents(spark, [*rows, *near_misses.items()]))
+    sizes = dict(groups.groupBy("component_id").count().collect())
+    assert sizes == {0: 1, 1: 2000} | dict.fromkeys(near_misses, 1)
     assert sum(compared) < 20 * len(rows)
 
 
@@ -85,11 +86,3 @@ def test_odd_rows(spark):
     groups = near_duplicate_groups(corpus.documents(spark, rows))
     naive.assert_same(groups.drop("row_key"), naive.near_duplicates(rows))
     assert near_duplicate_groups(corpus.documents(spark, [])).isEmpty()
-
-
-def test_components_of_a_chain_and_a_star_that_no_task_holds(spark):
-    nodes = random.Random(1).sample(range(-50, 200), 70)
-    links = [*zip(nodes[:30], nodes[1:30]), *((nodes[30], node) for node in nodes[30:])]
-    table = corpus.table(spark, {"a": "int64", "b": "int64"}, [*links, *links[:5], (None, 1)])
-    expected = [(node, root) for node, root in naive.components(links).items() if node != root]
-    naive.assert_same(connected_components(table, task_edges=8), expected)
