@@ -66,8 +66,9 @@ def near_duplicate_groups(
     sized = map_texts(docs, keep, lambda texts: similarity.hashed_shingles(texts)[1:], "size long")
     with temporary_tables(docs.sparkSession):
         rows, totals = materialize_with_totals(sized, count=F.count("*"))
-        copies = _exact_copies(rows, totals["count"])
+        copies, has_repeated_rows = _exact_copies(rows, totals["count"])
         originals = without(docs.where(F.col("doc_id").isNotNull()), copies)
+        originals = materialize(originals.distinct()) if has_repeated_rows else originals
         entries = Blocks(originals, block_bytes).with_key_counts(
             lambda block: Segments(block.texts, similarity).all_keys(),
             partial(_entries, similarity=similarity),
@@ -90,13 +91,14 @@ def _sized(rows: DataFrame, most_rows: int) -> DataFrame:
     return rows.coalesce(most_rows // _ROWS_PER_FILE + 1)
 
 
-def _exact_copies(rows: DataFrame, count: int) -> DataFrame:
-    """The rows whose very text a smaller id has, and that ``original``."""
-    rows = rows.where("size > 0")
+def _exact_copies(rows: DataFrame, count: int) -> tuple[DataFrame, bool]:
+    """The rows whose very text a smaller id, their ``original``, has; and whether others repeat."""
+    rows, is_copy = rows.where("size > 0 AND doc_id IS NOT NULL"), F.expr("doc_id != original")
     tally = rows.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copied = materialize(_sized(tally.where("n > 1"), count))
-    copies = rows.join(copied, "digest").where("doc_id != original")
-    return materialize(_sized(copies.select("doc_id", "row_key", "original"), count))
+    copied, texts = materialize_with_totals(_sized(tally.where("n > 1"), count), count=F.count("*"))
+    holders = rows.join(copied, "digest").select("doc_id", "row_key", "original")
+    holders, firsts = materialize_with_totals(_sized(holders, count), count=F.count_if(~is_copy))
+    return holders.where(is_copy), firsts["count"] > texts["count"]
 
 
 def _entries(block: Block, count: Callable, similarity: Similarity) -> list:
