@@ -16,6 +16,11 @@ CELL_COLUMNS = VIEW_WIDTH // CELL_SIZE
 CELL_ROWS = VIEW_HEIGHT // CELL_SIZE
 
 
+def is_whole(points: Column) -> Column:
+    """Whether an outline has points and no null among their coordinates."""
+    return (F.size(points) > 0) & F.forall(points, lambda p: p.x.isNotNull() & p.y.isNotNull())
+
+
 def area(points: Column) -> Column:
     """The area enclosed, by the shoelace formula; null for an empty outline or one with a null."""
     doubled = _sum_over_edges(
@@ -99,8 +104,7 @@ def hull(a: Column, b: Column) -> Column:
 
 
 def _sum_over_edges(points: Column, term: Callable[[Column, Column], Column]) -> Column:
-    following = F.concat(F.slice(points, 2, F.array_size(points)), F.slice(points, 1, 1))
-    return total(F.zip_with(points, following, term))
+    return total(F.transform(points, lambda p, i: term(p, points[(i + 1) % F.size(points)])))
 
 
 def _pixel_count(box: Column) -> Column:

@@ -42,7 +42,14 @@ def contour_areas(deliveries: DataFrame) -> DataFrame:
 
 def contour_boxes(deliveries: DataFrame, min_area: float = 0) -> DataFrame:
     """One row per outline of at least ``min_area``, with its ``contour_no`` and ``x, y, w, h``."""
-    return _per_contour(deliveries, kept_boxes(min_area))
+    if min_area > 0:
+        return _per_contour(deliveries, kept_boxes(min_area))
+    boxes = F.transform(
+        "contours", lambda points, no: geometry.bounding_box(points, no.alias("contour_no"))
+    )
+    sound = deliveries.where(is_numbered() & F.forall("contours", geometry.is_whole))
+    frames = first_deliveries(sound.select(*FRAME_KEY, "delivery_id", boxes.alias("boxes")))
+    return frames.select(*FRAME_KEY, F.inline("boxes"))
 
 
 def large_contours(deliveries: DataFrame, min_area: float = MIN_AREA) -> DataFrame:

@@ -66,7 +66,7 @@ def test_pixel_steps_share_one_python_stage(spark, sample_tables, name):
 
 
 @pytest.mark.parametrize(
-    "name, work", [("motion_events", "zip_with"), ("frame_decode", "from_json")]
+    "name, work", [("motion_events", "abs"), ("frame_decode", "from_json")]
 )
 def test_costly_expressions_are_evaluated_once(spark, sample_tables, name, work):
     assert final_plan(all_jobs()[name](spark, sample_tables)).count(f"{work}(") == 1
