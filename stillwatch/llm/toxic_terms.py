@@ -38,6 +38,8 @@ def plain_spelling(word: str) -> str:
 
 
 def split_words(texts: list[bytes]) -> Words:
+    """The lower-cased words of texts in which typographic marks have been made plain."""
+
     def normalize(text: bytes) -> bytes:
         lowered = text.decode(errors="replace").lower()
         for mark, plain in _PLAIN_MARKS.items():
