@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
@@ -31,7 +32,7 @@ from stillwatch.llm.words import eight_bytes
 MIN_MATCH_BYTES = 50
 HOT_ANCHOR_DOCS = 2000
 
-_RUNS = "shard int, block int, headers binary, tails binary, contexts binary, settled binary"
+_RUNS = "shard int, block int, run array<binary>, settled binary"
 _REMOVALS = "block int, spans binary"
 _RESULT = f"doc_id bigint, n_bytes bigint, removed {SPANS}, kept binary"
 _HEADER = np.dtype(
@@ -152,19 +153,27 @@ def _sorted_runs(
             if is_first(row, at, at + window):
                 send(row, at, at, at + window, window)
 
-    runs = [(shard, block.number, *_encode(run), b"") for shard, run in by_shard.items()]
-    runs.append((block.number, block.number, b"", b"", b"", np.array(settled, "<i4").tobytes()))
+    runs = [(shard, block.number, _encode(run), None) for shard, run in by_shard.items()]
+    runs.append((block.number, block.number, None, np.array(settled, "<i4").tobytes()))
     return list(zip(*runs))
 
 
-def _encode(run: list[_Suffix]) -> tuple[bytes, bytes, bytes]:
+def _encode(run: list[_Suffix]) -> list[bytes]:
+    """Sort and front-code a run. Headers go byte plane by byte plane, which compresses best."""
     strings, contexts, doc_ids, rows, positions = zip(*sorted(run))
     shared, tails = zip(*front_code(strings))
     columns = doc_ids, rows, positions, shared, list(map(len, strings)), list(map(len, contexts))
-    return np.rec.fromarrays(columns, _HEADER).tobytes(), b"".join(tails), b"".join(contexts)
+    planes = np.rec.fromarrays(columns, _HEADER).view(np.uint8).reshape(len(run), -1).T.tobytes()
+    return [zstandard.compress(part) for part in (planes, b"".join(tails), b"".join(contexts))]
 
 
-def _decode(headers: np.ndarray, tails: bytes) -> Iterator[tuple[int, bytes]]:
+def _decode(run: list[bytes]) -> tuple[np.ndarray, bytes, bytes]:
+    planes, tails, contexts = map(zstandard.decompress, run)
+    headers = np.frombuffer(planes, np.uint8).reshape(_HEADER.itemsize, -1).T.tobytes()
+    return np.frombuffer(headers, _HEADER), tails, contexts
+
+
+def _coded_strings(headers: np.ndarray, tails: bytes) -> Iterator[tuple[int, bytes]]:
     cuts = offsets(headers["length"] - headers["shared"]).tolist()
     return zip(headers["shared"].tolist(), (tails[a:b] for a, b in zip(cuts, cuts[1:])))
 
@@ -172,16 +181,17 @@ def _decode(headers: np.ndarray, tails: bytes) -> Iterator[tuple[int, bytes]]:
 def _removals(runs: list[dict], window: int) -> Iterator[tuple[int, bytes]]:
     """Merge a shard's runs; gives blocks, each with packed rows of its row, start and end."""
     yield from ((run["block"], run["settled"]) for run in runs if run["settled"])
-    per_run = [np.frombuffer(run["headers"], _HEADER) for run in runs]
-    headers = np.concatenate(per_run)
-    if not len(headers):
+    runs = [run for run in runs if run["run"]]
+    if not runs:
         return
-    merged = merge_runs([_decode(own, run["tails"]) for own, run in zip(per_run, runs)])
+    per_run, tails, packed_contexts = zip(*(_decode(run["run"]) for run in runs))
+    headers = np.concatenate(per_run)
+    merged = merge_runs(list(map(_coded_strings, per_run, tails)))
     source, shared = np.fromiter(((run, n) for run, n, _ in merged), (int, 2), len(headers)).T
     rank = np.argsort(source, kind="stable")
     contexts = np.zeros((len(headers), headers["context_length"].max() + 1), dtype=np.uint8)
     filled = np.arange(contexts.shape[1]) < headers["context_length"][:, None]
-    contexts[filled] = np.frombuffer(b"".join(run["contexts"] for run in runs), np.uint8)
+    contexts[filled] = np.frombuffer(b"".join(packed_contexts), np.uint8)
 
     nearest, farthest = _later_windows(headers, rank, shared, contexts, window)
     starts, ends = headers["position"] - farthest, headers["position"] - nearest + window
