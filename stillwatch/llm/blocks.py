@@ -16,8 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stillwatch.llm.arrays import changes, find, groups, offsets
-from stillwatch.llm.documents import utf8
-from stillwatch.runtime import ship_package
+from stillwatch.llm.documents import prepare_session, utf8
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -39,7 +38,7 @@ class Blocks:
     """Documents dealt into blocks of about ``block_bytes``. One plan shuffles their texts once."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        ship_package(docs.sparkSession)
+        prepare_session(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("bigint"), utf8())
         total = texts.agg(F.zeroifnull(F.sum(F.length("text") + 64))).first()[0]
         self.count = max(ceil(total / block_bytes), 1)

@@ -4,18 +4,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stillwatch.llm.arrays import groups, offsets
 from stillwatch.operators.lookups import Lookup
-from stillwatch.runtime import ship_package
+from stillwatch.runtime import set_defaults, ship_package
 
 # Arrays about a text take some twenty times its size, so tasks work on this much text at a time.
 SLICE_BYTES = 2**20
 
+_SETTINGS = {
+    # A batch for Python is held several times outside the heap, and is sliced there anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_BYTES,
+    # Split a hot key's join even where the aggregate after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Send the package to the workers, and apply the settings for texts that are still open."""
+    ship_package(spark)
+    set_defaults(spark, _SETTINGS)
+
 
 def row_key() -> Column:
     """Identifies a row by id and text, so that missing and reused ids mix up no findings."""
@@ -46,7 +59,7 @@ def map_texts(
 
     ``work`` gets some texts as UTF-8 bytes, and returns one array or list for each of the fields.
     """
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 

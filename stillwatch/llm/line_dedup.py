@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stillwatch.llm import spans
-from stillwatch.llm.documents import row_key, with_findings
+from stillwatch.llm.documents import prepare_session, row_key, with_findings
 from stillwatch.runtime import materialize
 
 WINDOW_LINES = 3
@@ -27,6 +27,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     equal in id and text count as one occurrence and get the same result; different texts under one
     id are ordered by their hash. An empty table gives no rows.
     """
+    prepare_session(docs.sparkSession)
     windows = materialize(_windows(docs.where(F.col("doc_id").isNotNull()), window))
     place = F.struct("doc_id", "row_key", "lines")
     tally = windows.groupBy(*_HASHES).agg(F.min(place).alias("first"), F.count("*").alias("n"))

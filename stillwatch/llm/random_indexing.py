@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stillwatch.llm.arrays import mix
-from stillwatch.llm.documents import slices, utf8
+from stillwatch.llm.documents import prepare_session, slices, utf8
 from stillwatch.llm.words import Words, byte_class
-from stillwatch.runtime import ship_package
 
 DIMENSIONS = 64
 POOLED_WIDTH = 2 * DIMENSIONS + 2
@@ -40,7 +39,7 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
 
     Each task adds up its own table. Stripes of these are then summed as they stream past.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     fields = "stripe bigint, cells binary"
     partial_sums = docs.select(utf8()).mapInArrow(_accumulate, fields)
     stripes = partial_sums.repartition("stripe").mapInArrow(_add_and_normalize, fields)

@@ -9,13 +9,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillwatch.runtime import set_defaults
-
-# Split a hot key's join even where the aggregate after it then needs a shuffle of its own.
-_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}
-
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, a file or a folder."""
-    set_defaults(spark, _SETTINGS)
     return spark.read.parquet(f"{tables}/{name}.parquet")

@@ -17,8 +17,7 @@ from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stillwatch.llm.arrays import offsets
-from stillwatch.llm.documents import slices, utf8
-from stillwatch.runtime import ship_package
+from stillwatch.llm.documents import prepare_session, slices, utf8
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -46,7 +45,7 @@ def tokenize(
     end id alone. Ids are only passed on, so they may be null, and each repeated row gives its own
     pieces. Other columns are ignored; no rows give no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
     schema = StructType.fromDDL(_PIECES)
     arrow_schema, end = to_arrow_schema(schema), end_id.to_bytes(ID_BYTES, "little")
