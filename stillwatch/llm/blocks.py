@@ -6,21 +6,24 @@ at about four bytes apiece, and hears back only about those that repeat.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stillwatch.llm.arrays import changes, find, groups, offsets
 from stillwatch.llm.documents import prepare_session, utf8
+from stillwatch.runtime import materialize
 
 BLOCK_BYTES = 4 * 2**20
 
 _COUNTS = "block int, shard int, keys binary, counts binary"
+_ROW_OVERHEAD_BYTES = 64
 _LOW_BITS = np.uint64(2**32 - 1)
 
 
@@ -33,17 +36,35 @@ class Block:
         self.doc_ids: list[int | None] = rows["doc_id"].to_pylist()
         self.texts: list[bytes] = rows["text"].to_pylist()
 
+    @cached_property
+    def first_rows(self) -> list[int]:
+        """For each row, the block's first row with the same id and text."""
+        first = {}
+        return [first.setdefault(key, row) for row, key in enumerate(zip(self.doc_ids, self.texts))]
+
 
 class Blocks:
-    """Documents dealt into blocks of about ``block_bytes``. One plan shuffles their texts once."""
+    """Documents dealt into blocks of about ``block_bytes``. One plan shuffles their texts once.
+
+    A row's id and text choose its block. If rows ``may_repeat``, and the repeats of one would
+    overfill a block, all are dealt by their place in the input instead. That deal is stored, since
+    a retried task might read them in another order.
+    """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, may_repeat: bool = False):
         prepare_session(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("bigint"), utf8())
-        total = texts.agg(F.zeroifnull(F.sum(F.length("text") + 64))).first()[0]
+        content = F.xxhash64("doc_id", "text")
+        total, pile = _measure(texts, content if may_repeat else None)
         self.count = max(ceil(total / block_bytes), 1)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._rows = texts.withColumn("block", block)
+
+        def dealt_by(draw: Column) -> DataFrame:
+            return texts.withColumn("block", F.pmod(draw, F.lit(self.count)).cast("int"))
+
+        if pile > block_bytes:
+            self._rows = materialize(dealt_by(F.xxhash64(F.monotonically_increasing_id())))
+        else:
+            self._rows = dealt_by(content)
 
     def receive(
         self, messages: DataFrame, work: Callable[[Block, pa.Table], list], fields: str
@@ -102,6 +123,15 @@ def table_maker(fields: str) -> Callable[[list], pa.Table]:
     return lambda columns: pa.table(columns, schema=schema) if columns else schema.empty_table()
 
 
+def _measure(texts: DataFrame, content: Column | None) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of one ``content`` add to them."""
+    size = F.length("text") + _ROW_OVERHEAD_BYTES
+    if content is None:
+        return texts.agg(F.zeroifnull(F.sum(size))).first()[0], 0
+    piles = texts.groupBy(content).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    return tuple(piles.selectExpr("zeroifnull(sum(total))", "zeroifnull(max(total - one))").first())
+
+
 def _answers(requests: dict[str, list]) -> list[tuple]:
     """For each request of a shard, those of its keys that occur more than once in all."""
     keys, sizes = _unpacked(requests["keys"])

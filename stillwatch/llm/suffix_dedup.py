@@ -63,7 +63,8 @@ def remove_repeated_substrings(
     Texts are UTF-8 bytes. Matches are exact, are judged on the input, may overlap, and never cross
     documents. Copies within a block are settled there, so only one travels. An anchor that is in
     over ``hot_docs`` documents is split into its windows, which spread over all shards. Neither
-    that nor ``block_bytes`` changes the result.
+    that nor ``block_bytes`` changes the result. A row that repeats very often is spread over all
+    blocks, and each works on it once.
 
     Returns, for each row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte spans and the
     ``kept`` bytes, in which a cut may fall inside a character. A null text is empty, and long ones
@@ -75,7 +76,7 @@ def remove_repeated_substrings(
     """
     if not 16 <= min_length <= 1000:
         raise ValueError("min_length must be between 16 and 1000")
-    blocks, make_removals = Blocks(docs, block_bytes), table_maker(_REMOVALS)
+    blocks, make_removals = Blocks(docs, block_bytes, may_repeat=True), table_maker(_REMOVALS)
 
     def merge(runs: pa.Table) -> pa.Table:
         return make_removals(list(zip(*_removals(runs.to_pylist(), min_length))))
@@ -108,7 +109,7 @@ def _anchors(text: bytes, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 def _stretches(block: Block, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for row, (doc_id, text) in enumerate(zip(block.doc_ids, block.texts)):
-        if doc_id is not None:
+        if doc_id is not None and block.first_rows[row] == row:
             yield from ((row, *found) for found in _anchors(text, window))
 
 
@@ -237,4 +238,5 @@ def _cut(block: Block, removals: pa.Table) -> list:
         removed[row] = merge_spans(starts[own], ends[own])
         edges = [0, *(edge for span in removed[row] for edge in span), None]
         kept[row] = b"".join(kept[row][a:b] for a, b in zip(edges[::2], edges[1::2]))
+    removed, kept = ([values[row] for row in block.first_rows] for values in (removed, kept))
     return [block.doc_ids, list(map(len, block.texts)), removed, kept]

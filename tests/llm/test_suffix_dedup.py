@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stillwatch.llm import jobs, string_merge
+from stillwatch.llm.blocks import Blocks
 from stillwatch.llm.string_merge import front_code, merge_runs
 from stillwatch.llm.suffix_dedup import remove_repeated_substrings
 from tests.llm import corpus, naive
@@ -61,6 +62,22 @@ def test_the_sample_agrees_with_brute_force(spark, sample_tables):
     naive.assert_same(jobs.repeated_substrings(spark, sample_tables), expected)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_and_kept_whole(spark):
+    passage = corpus.prose(0, 20)
+    rows = [(n, f"{corpus.prose(n, 20)} {passage * (n % 50 == 0)}") for n in range(1, 201)]
+    rows += [(120, f"{passage} and {corpus.prose(180, 20)}")] * 100
+    docs = corpus.documents(spark, rows)
+
+    blocks = Blocks(docs, block_bytes=6000, may_repeat=True)
+    no_messages = spark.createDataFrame([], "block int")
+    sizes = blocks.receive(no_messages, lambda block, _: [[len(block.texts)]], "size int")
+    sizes = [size for (size,) in sizes.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 2 * len(rows) / blocks.count
+
+    result = remove_repeated_substrings(docs, block_bytes=6000)
+    naive.assert_same(result, naive.repeated_substrings(rows))
+
+
 def test_odd_rows(spark):
     rows = corpus.odd_rows()
     result = remove_repeated_substrings(corpus.documents(spark, rows), block_bytes=50_000)
