@@ -51,6 +51,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Make ``folder`` and its parents where they are missing."""
     file_system, location = _locate(spark, folder)

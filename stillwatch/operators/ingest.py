@@ -10,7 +10,7 @@ from stillwatch.operators.deliveries import FRAME_KEY
 from stillwatch.sources.stored import KeyedTable
 from stillwatch.sources.tables import PICTURE_FIELDS, SCHEMAS
 
-_RUNS_PER_REWRITE = 1024
+_RUNS_PER_COMPACTION = 1024
 _FRAME_SCHEMA = (
     "camera_id bigint, frame_no bigint, path string, modification_time timestamp, ts timestamp,"
     f" {PICTURE_FIELDS}"
@@ -28,7 +28,7 @@ class FrameStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.frames = KeyedTable(
-            spark, f"{folder}/frames", _FRAME_SCHEMA, FRAME_KEY, compact_after=_RUNS_PER_REWRITE
+            spark, f"{folder}/frames", _FRAME_SCHEMA, FRAME_KEY, compact_after=_RUNS_PER_COMPACTION
         )
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ["path"])
 

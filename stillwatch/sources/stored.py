@@ -20,6 +20,7 @@ from stillwatch.sources.watch import Watch, watch_table
 
 _COMMIT = "commit="
 _FULL = "-full"
+_SINCE = "-since-"
 _OWNER = "_stream-"
 
 logger = logging.getLogger(__name__)
@@ -72,8 +73,9 @@ class KeyedTable:
     """A table with one row per key, changed by upserts that cost only as much as they change.
 
     A commit holds the new rows of the keys that it touches, and reading takes each key's newest.
-    To keep reads short, a commit holds the whole table once ``compact_after`` commits have piled
-    up. Earlier commits are then no longer read, and a retention policy may expire them.
+    To keep reads short, a commit absorbs the latest ones once ``compact_after`` have piled up. It
+    reaches back to the oldest that all later ones together outweigh, so a large table is rewritten
+    only when as much has changed. Absorbed commits are no longer read, and may be expired.
     """
 
     def __init__(
@@ -125,18 +127,27 @@ class KeyedTable:
             gone = _stamped(replaced.select(*self.keys), number, is_live=False)
             changes = changes.unionByName(gone, allowMissingColumns=True)
         path = _commit_path(self.folder, number)
-        if len(live) >= self._compact_after:
-            whole = _live_rows(self._newest(self._history(live).unionByName(changes)))
-            _commit(_stamped(whole, number, is_live=True), self.folder, path + _FULL)
-        else:
+        if len(live) < self._compact_after:
             _commit(changes, self.folder, path, even_if_empty=batch_id is not None)
+            return
+        absorbed = self._to_absorb(live)
+        merged = self._newest(self._history(absorbed).unionByName(changes))
+        if absorbed == live:
+            _commit(merged.where("_is_live"), self.folder, path + _FULL)
+        else:
+            _commit(merged, self.folder, f"{path}{_SINCE}{_first_covered(absorbed[0])}")
 
     def _live_commits(self) -> list[str]:
         live = []
         for name in _commits(self._spark, self.folder):
-            live = [name] if name.endswith(_FULL) else [*live, name]
+            live = [*(older for older in live if _number(older) < _first_covered(name)), name]
         return live
 
+    def _to_absorb(self, live: list[str]) -> list[str]:
+        sizes = [folders.size_of(self._spark, f"{self.folder}/{name}") for name in live]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return live[next(outweighed, -1) :]
+
     def _history(self, commits: list[str]) -> DataFrame:
         schema = StructType([*self.schema, *StructType.fromDDL("_commit bigint, _is_live boolean")])
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
@@ -171,7 +182,12 @@ def _commit_path(folder: str, number: int) -> str:
 
 
 def _number(commit: str) -> int:
-    return int(commit.removeprefix(_COMMIT).removesuffix(_FULL))
+    return int(commit.removeprefix(_COMMIT).partition("-")[0])
+
+
+def _first_covered(commit: str) -> int:
+    """The number of the oldest commit whose changes this one holds."""
+    return 0 if commit.endswith(_FULL) else int(commit.partition(_SINCE)[2] or _number(commit))
 
 
 def _stamped(rows: DataFrame, number: int, is_live: bool) -> DataFrame:

@@ -42,6 +42,30 @@ def test_upserts_replace_and_remove_rows(spark, tmp_path, rows, compact_after):
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == min(compact_after, 4)
 
 
+def test_a_large_table_is_rewritten_only_when_as_much_has_changed(spark, tmp_path, rows):
+    def many(first, end):
+        values = "int(id) AS key", "sha2(string(id), 256) AS value"
+        return spark.range(first, end, 1, 1).selectExpr(*values)
+
+    def commits_read():
+        return {path.split("/")[-2] for path in table.read().inputFiles()}
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3)
+    table.upsert(many(0, 2000))
+    base = commits_read()
+    table.upsert(rows({1: "a"}), replaced=rows({0: ""}))
+    for value in "bcde":
+        table.upsert(rows({2: value}))
+        assert base < commits_read() and len(commits_read()) <= 3
+    assert dict(table.read().where("key < 3").collect()) == {1: "a", 2: "e"}
+
+    for first in 2000, 5000, 8000:
+        table.upsert(many(first, first + 3000))
+    assert not base & commits_read()
+    assert dict(table.read().where("key < 3").collect()) == {1: "a", 2: "e"}
+    assert table.read().count() == 10_999
+
+
 def test_a_failed_write_leaves_no_trace(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows({1: "a"}))
