@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from stillwatch import workflows
 from stillwatch.operators.sequence import LAST_FRAME_NO
 from stillwatch.plans import all_jobs
-from stillwatch.runtime import build_session, running
+from stillwatch.runtime import build_session, running, temporary_tables
 from stillwatch.settings import DEFAULT_SETTINGS, DetectionSettings
 from stillwatch.sources.tables import write_parquet, write_table
 from stillwatch.sources.watch import POLL_INTERVAL
@@ -31,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _live(args: argparse.Namespace) -> None:
     """Publish raw camera output to a new spool and stream it through detection."""
     captures = _session(args).read.parquet(args.captures)
-    workflows.publish_and_detect(captures, args.folder, _settings(args), args.last_frame)
+    with temporary_tables(captures.sparkSession):
+        workflows.publish_and_detect(captures, args.folder, _settings(args), args.last_frame)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -49,17 +50,21 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _replay(args: argparse.Namespace) -> None:
     """Judge a recorded spool, and write each frame's mask and boxed picture."""
-    judged = workflows.detect_in_spool(_session(args), args.folder, _settings(args))
-    write_table(judged, args.output).select("camera_id", "message").show(truncate=False)
+    spark = _session(args)
+    with temporary_tables(spark):
+        judged = workflows.detect_in_spool(spark, args.folder, _settings(args))
+        write_table(judged, args.output).select("camera_id", "message").show(truncate=False)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
-    result = all_jobs()[args.job](_session(args), args.tables)
-    if args.output:
-        write_parquet(result, args.output)
-    else:
-        result.show()
+    spark = _session(args)
+    with temporary_tables(spark):
+        result = all_jobs()[args.job](spark, args.tables)
+        if args.output:
+            write_parquet(result, args.output)
+        else:
+            result.show()
 
 
 def _jobs(_: argparse.Namespace) -> None:

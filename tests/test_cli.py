@@ -2,6 +2,7 @@ from pathlib import Path
 
 import numpy as np
 
+from stillwatch import folders
 from stillwatch.cli import main
 from stillwatch.plans import all_jobs
 from tests import fleet
@@ -36,6 +37,17 @@ def test_jobs_can_be_listed_and_run(spark, awkward_tables, tmp_path, capsys):
     assert "message" in spark.read.parquet(f"{tmp_path}/events").columns
 
 
+def test_a_run_leaves_no_intermediate_tables(spark, awkward_tables, tmp_path):
+    def shared_tables():
+        names = folders.names_in(spark, folders.shared_folder(spark))
+        return [name for name in names if not name.endswith(".zip")]
+
+    before = shared_tables()
+    main(["run", "frame_numbering", awkward_tables, "--output", f"{tmp_path}/numbered"])
+    assert shared_tables() == before
+    assert not spark.read.parquet(f"{tmp_path}/numbered").isEmpty()
+
+
 def test_every_job_is_in_the_catalogue():
     catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text()
     assert [name for name in all_jobs() if f"`{name}`" not in catalogue] == []
