@@ -150,7 +150,7 @@ def _combine(found: DataFrame, more: DataFrame) -> DataFrame:
         "byte_spans": spans.union(both("byte_spans")),
         "item_ids": F.sort_array(F.array_distinct(both("item_ids"))),
     }
-    more = _with_hits(more).select("row_key", F.struct(*united).alias("more"))
+    more = materialize(_with_hits(more).select("row_key", F.struct(*united).alias("more")))
     return materialize(found.join(more, "row_key", "left").withColumns(united)[found.columns])
 
 

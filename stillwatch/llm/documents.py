@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stillwatch.llm.arrays import groups, offsets
 from stillwatch.operators.lookups import Lookup
-from stillwatch.runtime import set_defaults, ship_package
+from stillwatch.runtime import materialize, set_defaults, ship_package
 
 # Arrays about a text take some twenty times its size, so tasks work on this much text at a time.
 SLICE_BYTES = 2**20
@@ -83,10 +83,12 @@ def with_findings(
 ) -> DataFrame:
     """Add or replace ``columns`` of ``docs``, given each row's finding or null.
 
-    ``findings`` has a unique ``row_key`` and then the finding.
+    ``findings`` has a unique ``row_key`` and then the finding. It is stored, so that both sides of
+    the join are plain shuffles, in which Spark shares a much repeated row out over several tasks.
     """
     key, finding = _unused_name(docs, "row_key"), _unused_name(docs, "finding")
-    joined = docs.withColumn(key, row_key()).join(findings.toDF(key, finding), key, "left")
+    stored = materialize(findings.toDF(key, finding))
+    joined = docs.withColumn(key, row_key()).join(stored, key, "left")
     return joined.withColumns(columns(F.col(finding))).drop(key, finding)
 
 

@@ -34,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     # Stored, so that both sides of the join are plain shuffles, in which Spark splits hot keys.
     repeated = materialize(tally.where("n > 1").drop("n"))
     later = windows.join(repeated, list(_HASHES)).where(place != F.col("first"))
-    removed = later.groupBy("row_key").agg(spans.union(F.collect_list("lines")))
+    removed = later.groupBy("row_key").agg(spans.union(F.collect_set("lines")))
     return with_findings(docs, removed, _shortened)
 
 
