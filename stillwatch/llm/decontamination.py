@@ -151,7 +151,8 @@ def _combine(found: DataFrame, more: DataFrame) -> DataFrame:
         "item_ids": F.sort_array(F.array_distinct(both("item_ids"))),
     }
     more = materialize(_with_hits(more).select("row_key", F.struct(*united).alias("more")))
-    return materialize(found.join(more, "row_key", "left").withColumns(united)[found.columns])
+    joined = found.join(more.hint("merge"), "row_key", "left")
+    return materialize(joined.withColumns(united)[found.columns])
 
 
 def _with_hits(found: DataFrame) -> DataFrame:

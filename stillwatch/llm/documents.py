@@ -85,9 +85,10 @@ def with_findings(
 
     ``findings`` has a unique ``row_key`` and then the finding. It is stored, so that both sides of
     the join are plain shuffles, in which Spark shares a much repeated row out over several tasks.
+    It is never broadcast, since its size on disk does not bound its lists in memory.
     """
     key, finding = _unused_name(docs, "row_key"), _unused_name(docs, "finding")
-    stored = materialize(findings.toDF(key, finding))
+    stored = materialize(findings.toDF(key, finding)).hint("merge")
     joined = docs.withColumn(key, row_key()).join(stored, key, "left")
     return joined.withColumns(columns(F.col(finding))).drop(key, finding)
 
