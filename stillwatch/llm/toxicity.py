@@ -1,5 +1,6 @@
 """Scoring toxicity with a learned lexicon, misspellings included, and the context of each hit."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,6 +30,7 @@ REPORT_CUES = frozenset("said says wrote writes called calls quote quoted word t
 _MIN_EXAMPLES = 5
 _SHINGLE_WORDS, _SHORT_TEXT_WORDS = 5, 50
 _MIN_FUZZY_LENGTH = 4
+_STRETCHED_LETTER = re.compile(r"(\D)\1{2,}")
 _LONGEST_QUOTATION_BYTES = 400
 _CACHED_WORDS, _LONGEST_CACHED_WORD = 400_000, 64
 
@@ -99,10 +101,11 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``row_key`` and ``score``, the probability that it is toxic.
 
-        Case, digits that stand for letters and one edit in a word hide no term. A hit counts more
-        near a word that addresses the reader, and little inside quotation marks or after a word
-        that reports speech. A score depends on the whole text, however long, and on nothing else.
-        Null and empty texts have no hits. Ids may be null or repeated; no rows give no rows.
+        Case, digits that stand for letters, and one edit or stretched letter in a word hide no
+        term. A hit counts more near a word that addresses the reader, and little inside quotation
+        marks or after a word that reports speech. A score depends on the whole text, however long,
+        and on nothing else. Null and empty texts have no hits. Ids may be null or repeated, other
+        columns are ignored, and no rows give no rows.
         """
         weights = np.array([self.weights[name] for name in _PRIOR])
 
@@ -124,6 +127,7 @@ class _Weights(dict):
         if word in self._terms:
             weight = self._terms[word][0]
         else:
+            word = _STRETCHED_LETTER.sub(r"\1\1", word)
             found = self._lexicon.matches(word) if len(word) >= _MIN_FUZZY_LENGTH else ()
             weight = max(self._terms[term][edits] for term, edits in found) if found else 0.0
         if len(self) >= _CACHED_WORDS:

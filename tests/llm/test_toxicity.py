@@ -55,7 +55,9 @@ def test_disguises_are_seen_through_and_innocent_neighbours_are_not_blamed(spark
         "what a NUMBSKULL and blockhead": True,
         "what a numb5kull and bl0ckh3ad": True,
         "what a numbskul and blokchead": True,
+        "what a numbskulllll and blooooockhead": True,
         "closer and closer": False,
+        "sooooo much cloooooser": False,
         "what a numeral and blockade": False,
     }
     assert verdicts(spark, learned, list(expected)) == expected
