@@ -1,8 +1,10 @@
 """What live detection holds in memory and sends between tasks."""
 
 import tracemalloc
+from functools import partial
 
-from stillwatch.streaming import state
+from stillwatch.runtime import running
+from stillwatch.streaming import sinks, state
 
 
 def test_bulky_rows_are_put_in_order_without_being_held():
@@ -14,3 +16,24 @@ def test_bulky_rows_are_put_in_order_without_being_held():
     tracemalloc.stop()
     assert found == [(n, 399 - n, 250_000) for n in range(400)]
     assert peak < 20 * 2**20
+
+
+def test_a_busy_key_keeps_its_order_and_state_across_a_restart(spark, tmp_path):
+    def number(key, rows, memory):
+        (count,) = memory.getOption or (0,)
+        for place, content in rows:
+            yield place, count, content.count(b"%03d " % place)
+            count += 1
+        memory.update((count,))
+
+    content = "binary(repeat(format_string('%03d ', id), 20000)) AS content"
+    for first in 0, 150:
+        rows = spark.range(first + 149, first - 1, -1).selectExpr("1 AS key", "id", content)
+        rows.write.mode("append").parquet(f"{tmp_path}/feed")
+        feed = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/feed")
+        found = state.apply_row_by_row(feed, ["key"], number, "id int, n int, size int", "n int")
+        start = partial(sinks.start_parquet, found, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        with running(spark, start) as catch_up:
+            catch_up()
+    stored = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted(stored) == [(1, n, n, 20000) for n in range(300)]
