@@ -3,8 +3,24 @@
 import tracemalloc
 from functools import partial
 
+import numpy as np
+import pytest
+
+from stillwatch import DetectionSettings
 from stillwatch.runtime import running
-from stillwatch.streaming import sinks, state
+from stillwatch.sources import lines
+from stillwatch.streaming import detection, sinks, state
+from tests import fleet, naive
+
+
+def judge_lines(spark, folder, rows, **options):
+    lines.write_lines(fleet.table(spark, "frames", rows), f"{folder}/feed")
+    stream = detection.MotionStream.watching(
+        spark, "lines", f"{folder}/feed", f"{folder}/out", console=False, **options
+    )
+    with running(spark, partial(stream.start, f"{folder}/checkpoint")) as catch_up:
+        catch_up()
+    return stream.results
 
 
 def test_bulky_rows_are_put_in_order_without_being_held():
@@ -37,3 +53,20 @@ def test_a_busy_key_keeps_its_order_and_state_across_a_restart(spark, tmp_path):
             catch_up()
     stored = spark.read.parquet(f"{tmp_path}/out").collect()
     assert sorted(stored) == [(1, n, n, 20000) for n in range(300)]
+
+
+@pytest.mark.parametrize("size, most_bytes", [((60, 80), 20_000), ((720, 1280), 640 * 480)])
+def test_stripes_travel_in_their_smaller_form(size, most_bytes):
+    stripes = detection._cut(np.zeros((*size, 3), np.uint8), DetectionSettings(), 120)
+    assert len(stripes) == 4
+    assert sum(len(stripe["pixels"]) for stripe in stripes) <= most_bytes
+
+
+def test_small_and_large_frames_of_one_camera_are_judged_exactly(spark, tmp_path):
+    pictures = list(fleet.flicker(24, 6, 8, 1))
+    pictures[::3] = [picture.repeat(9, 0).repeat(9, 1) for picture in pictures[::3]]
+    rows, size = fleet.recording(pictures), {"width": 90, "height": 70, "min_area": 20}
+    results = judge_lines(spark, tmp_path, rows, settings=DetectionSettings(**size), stripes=3)
+    found = {row["frame_no"]: naive.outlines_of(row) for row in fleet.plain_rows(results.read())}
+    assert found == {row["frame_no"]: row["contours"] for row in naive.detect(rows, **size)}
+    assert any(found.values())

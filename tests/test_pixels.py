@@ -44,6 +44,16 @@ def test_camera_sizes_are_exact_at_the_working_size(size):
         assert np.array_equal(pixels.prepare(image, 640, 480, 21), naive.prepare(image))
 
 
+@given(colour_images, sides, sides, sides)
+@settings(deadline=None)
+def test_stripes_prepared_apart_make_the_whole_picture(image, width, height, step):
+    stripes = []
+    for rows in (range(height)[top : top + step] for top in range(0, height, step)):
+        part = image[pixels.source_rows(len(image), rows, height, 21)]
+        stripes.append(pixels.prepare_rows(part, len(image), rows, width, height, 21))
+    assert np.array_equal(np.concatenate(stripes), naive.prepare(image, width, height))
+
+
 def test_gray_is_exact_for_every_colour():
     colours = np.arange(2**24, dtype="<u4").view(np.uint8).reshape(4096, 4096, 4)[..., :3]
     assert np.array_equal(pixels.gray(colours), naive.gray(colours))
