@@ -70,3 +70,9 @@ def test_small_and_large_frames_of_one_camera_are_judged_exactly(spark, tmp_path
     found = {row["frame_no"]: naive.outlines_of(row) for row in fleet.plain_rows(results.read())}
     assert found == {row["frame_no"]: row["contours"] for row in naive.detect(rows, **size)}
     assert any(found.values())
+
+
+def test_backgrounds_are_kept_off_the_heap(spark, tmp_path):
+    judge_lines(spark, tmp_path, fleet.recording(fleet.flicker(2, 6, 8, 1)))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/query-0/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
