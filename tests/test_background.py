@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -63,3 +65,24 @@ def test_renewal_depends_on_the_seed_alone():
     frames = list(fleet.flicker(100, 8, 8, seed=4))
     first, again, other = (run(RenewingBackground(64, s), frames, range(100)) for s in (1, 1, 2))
     assert first == again != other
+
+
+def test_a_model_takes_little_more_than_a_byte_per_sample():
+    tracemalloc.start()
+    StridedBackground(64_000, STRIDES)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.2 * 22 * 64_000
+
+
+def test_saved_flags_start_at_the_highest_bit():
+    model = StridedBackground(3, (1,))
+    run(model, np.uint8([[9, 0, 0], [9, 100, 100], [9, 200, 200]]), range(3))
+    assert model.save()[-12:] == (2).to_bytes(8, "little") + bytes([9, 200, 200, 0b10000000])
+
+
+def test_masks_are_exact_when_a_large_picture_settles_bit_by_bit():
+    frames = [frame.repeat(2, 0).repeat(50, 1) for frame in fleet.flicker(40, 100, 10, seed=5)]
+    model = StridedBackground(frames[0].size, STRIDES)
+    found = [model.apply(t, frame.ravel()).reshape(frame.shape) for t, frame in enumerate(frames)]
+    assert np.array_equal(found[4:], list(naive.masks(frames))[4:])
