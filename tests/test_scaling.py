@@ -143,3 +143,14 @@ def test_rejected_deliveries_are_kept_whole_with_a_reason(spark):
         (2, "conflicting", other["frame"]),
         (3, "broken: frame_no", good["frame"]),
     ]
+
+
+def test_pictures_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    def sizes(batches):
+        return (pa.record_batch([[batch.nbytes]], ["size"]) for batch in batches)
+
+    tables = fleet.write_tables(tmp_path, frames=fleet.recording([np.zeros((200, 200))] * 200))
+    pictures = read_table(spark, tables, "frames").select("frame").coalesce(1)
+    found = [row.size for row in pictures.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 200 * 120_000
+    assert max(found) < 3 * 2**20
