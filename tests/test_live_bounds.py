@@ -76,3 +76,8 @@ def test_backgrounds_are_kept_off_the_heap(spark, tmp_path):
     judge_lines(spark, tmp_path, fleet.recording(fleet.flicker(2, 6, 8, 1)))
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/query-0/offsets/0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_backlog_is_not_cut_into_needlessly_many_batches(spark, tmp_path):
+    rows, settings = fleet.recording([np.zeros((1, 1))] * 1500), DetectionSettings(4, 4, 1)
+    assert judge_lines(spark, tmp_path, rows, settings=settings, stripes=1).read(0).count() == 1500
