@@ -61,3 +61,24 @@ def test_noise_is_traced_as_by_a_pixel_walk(seed, density, height, width):
     mask = np.random.default_rng(seed).random((height, width)) < density
     assert trace(mask) == naive.trace(mask)
     assert trace(mask, 2.5) == naive.kept_outlines(mask, 2.5)
+
+
+@pytest.mark.parametrize("density", [0.1, 0.3, 0.4, 0.5, 0.7])
+@pytest.mark.parametrize("min_area", [2.5, 30, 2000])
+def test_a_large_speckled_mask_keeps_exactly_its_large_outlines(density, min_area):
+    mask = np.random.default_rng(1).random((100, 160)) < density
+    assert trace(mask, min_area) == naive.kept_outlines(mask, min_area)
+
+
+def test_specks_are_dropped_without_being_walked(monkeypatch):
+    walk, walked = outlines._outermost_loops, []
+
+    def counting(successor, rows):
+        walked.append(len(successor))
+        return walk(successor, rows)
+
+    monkeypatch.setattr(outlines, "_outermost_loops", counting)
+    mask = np.zeros((200, 200), np.uint8)
+    mask[:100:2, ::2] = mask[120:180, 20:80] = 255
+    assert trace(mask, 2000) == [[(20, 120), (20, 179), (79, 179), (79, 120)]]
+    assert walked == [120]
