@@ -2,13 +2,16 @@
 
 import tracemalloc
 from functools import partial
+from itertools import chain
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stillwatch import DetectionSettings
-from stillwatch.runtime import running
-from stillwatch.sources import lines
+from stillwatch.runtime import defaults, running
+from stillwatch.sources import lines, spool
 from stillwatch.streaming import detection, sinks, state
 from tests import fleet, naive
 
@@ -81,3 +84,43 @@ def test_backgrounds_are_kept_off_the_heap(spark, tmp_path):
 def test_a_backlog_is_not_cut_into_needlessly_many_batches(spark, tmp_path):
     rows, settings = fleet.recording([np.zeros((1, 1))] * 1500), DetectionSettings(4, 4, 1)
     assert judge_lines(spark, tmp_path, rows, settings=settings, stripes=1).read(0).count() == 1500
+
+
+@pytest.mark.parametrize("stripes, session_rows", [(1, None), (12, None), (4, 10_000), (4, 0)])
+def test_a_worker_gets_only_a_few_stripes_at_a_time(
+    spark, tmp_path, monkeypatch, stripes, session_rows
+):
+    key, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+
+    def lengths(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    def deliver(_, pieces, batch_id):
+        seen.extend(row.rows for row in pieces.mapInArrow(lengths, "rows bigint").collect())
+
+    monkeypatch.setattr(detection.MotionStream, "_deliver", deliver)
+    feed, rows = f"{tmp_path}/feed", fleet.recording([np.zeros((6, 8))] * 70)
+    lines.write_lines(fleet.table(spark, "frames", rows), feed)
+    stream = detection.MotionStream.watching(spark, "lines", feed, stripes=stripes)
+    with defaults(spark, {} if session_rows is None else {key: session_rows}):
+        before = spark.conf.get(key, None)
+        with running(spark, partial(stream.start, f"{tmp_path}/checkpoint")) as catch_up:
+            catch_up()
+        assert spark.conf.get(key, None) == before
+
+    background_bytes = 22 * 640 * 480 * 9 / 8 / stripes
+    assert sum(seen) == 70 * (stripes + 1)
+    assert max(seen) <= min(64, 64 * 2**20 / background_bytes)
+
+
+def test_files_are_read_in_small_batches_whose_memory_is_handed_back(tmp_path, monkeypatch):
+    for number in range(100):
+        (tmp_path / str(number)).write_bytes(bytes([number]) * 100_000)
+    root, pool = f"file:{tmp_path}", Mock()
+    listing = spool._walk([pa.record_batch({"stored_name": [""]})], root, budget=1000)
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batches = [batch["content"].to_pylist() for batch in spool._read_partition(listing, root)]
+
+    assert sorted(chain(*batches)) == [bytes([number]) * 100_000 for number in range(100)]
+    assert max(map(len, batches)) == 11
+    pool.release_unused.assert_called_once()
